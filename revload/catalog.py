@@ -1,0 +1,181 @@
+"""The reports, audits, models and streams that run on a stored lakehouse, by name."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+
+from revload.functions.ratios import TOXIC_THRESHOLD
+from revload.models import churn, hours, priority, projections, segments, tiers
+from revload.plans import bronze, gold, measures, silver, star
+from revload.plans.silver import Silver
+from revload.quality import keys, profile, reconciliation
+from revload.quality import subscriptions as subscription_audits
+from revload.quality import tickets as ticket_audits
+from revload.reports import accounts, industries, retention, subscriptions, support
+from revload.schemas import COMPANIES, SUBSCRIPTIONS, TICKETS
+from revload.sources.extracts import Feeds, all_dumps
+from revload.sources.lakehouse import Lakehouse
+from revload.streaming import tickets as ticket_streams
+from revload.streaming.revenue import MonthlyRevenue
+
+
+@dataclass(frozen=True)
+class Stored:
+    """A lakehouse's tables, each read by name only when asked for, and a report's parameters.
+
+    ``dumps`` is a folder of typed full dumps that stands in for the bronze layer.
+    """
+
+    lake: Lakehouse
+    dumps: str | None = None
+    given_as_of: date | None = None
+    threshold: Decimal = TOXIC_THRESHOLD
+
+    @property
+    def as_of(self) -> date:
+        """The given date, or else the one that the stored fact was built for."""
+        return self.given_as_of or gold.as_of_date(gold.fact_table(self.lake).stored_state())
+
+    @property
+    def raw(self) -> Feeds:
+        if self.dumps:
+            return all_dumps(self.lake.spark, self.dumps)
+        return bronze.read_layer(self.lake)
+
+    @property
+    def silver(self) -> Silver:
+        return silver.read_layer(self.lake)
+
+    @property
+    def companies(self) -> DataFrame:
+        return self.lake.silver(COMPANIES.name).read()
+
+    @property
+    def subscriptions(self) -> DataFrame:
+        return self.lake.silver(SUBSCRIPTIONS.name).read()
+
+    @property
+    def tickets(self) -> DataFrame:
+        return self.lake.silver(TICKETS.name).read()
+
+    @property
+    def fact(self) -> DataFrame:
+        return gold.fact_table(self.lake).read()
+
+
+# Each of these modules has ``train`` and ``score``; the function picks the table that they take.
+MODELS = {
+    churn.NAME: (churn, lambda t: t.fact),
+    segments.NAME: (segments, lambda t: t.fact),
+    priority.NAME: (priority, lambda t: t.tickets),
+    hours.NAME: (hours, lambda t: t.tickets),
+}
+
+# The schema in which each stream's rows arrive, and its job.
+STREAMS = {
+    "silver_tickets": (
+        TICKETS.schema,
+        lambda t, rows: ticket_streams.keep_silver_tickets(t.lake, rows),
+    ),
+    "support_metrics": (
+        TICKETS.schema,
+        lambda t, rows: ticket_streams.keep_support_metrics(t.lake, rows),
+    ),
+    "spike_alerts": (
+        TICKETS.schema,
+        lambda t, rows: ticket_streams.keep_spike_alerts(t.lake, rows),
+    ),
+    "toxic_alerts": (
+        TICKETS.schema,
+        lambda t, rows: ticket_streams.keep_toxic_alerts(
+            t.lake, rows, t.companies, t.subscriptions, t.as_of, t.threshold
+        ),
+    ),
+    "ticket_states": (
+        TICKETS.change_schema,
+        lambda t, rows: ticket_streams.keep_ticket_states(t.lake, rows),
+    ),
+    "current_mrr": (
+        SUBSCRIPTIONS.change_schema,
+        lambda t, rows: MonthlyRevenue(t.lake, t.as_of).keep_current(t.subscriptions, rows),
+    ),
+}
+
+REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
+    # Accounts
+    "toxic_score": lambda t: accounts.toxic_scores(t.fact),
+    "toxic_streaks": lambda t: accounts.toxic_runs(t.fact, t.as_of, t.threshold),
+    "rolling_toxic_accounts": lambda t: accounts.rolling_toxicity(t.fact, t.as_of, t.threshold),
+    "most_expensive_companies": lambda t: accounts.most_expensive(t.fact),
+    "unpaid_support": lambda t: accounts.unpaid_load(t.fact, t.as_of),
+    "support_load_concentration": lambda t: accounts.load_concentration(t.fact, t.as_of),
+    "toxic_threshold_sweep": lambda t: accounts.threshold_sweep(t.fact, t.as_of),
+    "expiring_accounts": lambda t: accounts.expiring(
+        t.fact, t.subscriptions, t.as_of, threshold=t.threshold
+    ),
+    "support_tier_recommendation": lambda t: tiers.recommend(
+        t.fact, churn.score(t.lake, t.fact, t.as_of), t.as_of, t.threshold
+    ),
+    # Industries
+    "most_expensive_industries": lambda t: industries.most_expensive(t.fact),
+    "industry_ratio_by_basis": lambda t: industries.ratio_by_basis(
+        gold.build_fact(t.silver, t.as_of), gold.build_fact(t.silver, t.as_of, gold.LEGACY_RULES)
+    ),
+    "toxic_segments": lambda t: industries.toxic_years(t.fact, t.threshold),
+    "growth_divergence": lambda t: industries.monthly_divergence(t.fact),
+    "industry_sustainability_scorecard": lambda t: industries.scorecard(
+        t.fact, t.as_of, t.threshold
+    ),
+    "approx_toxic_score_quantiles": lambda t: industries.toxic_score_quantiles(t.fact),
+    "account_health_outlook": lambda t: projections.health_outlook(
+        t.fact, t.as_of, threshold=t.threshold
+    ),
+    "industry_trend_forecast": lambda t: projections.trend_forecast(
+        t.fact, t.as_of, threshold=t.threshold
+    ),
+    "star_schema_rollup": lambda t: star.industry_rollup(star.read_star(t.lake)),
+    # Revenue and plans
+    "company_mrr_by_month": lambda t: measures.mrr_by_month(t.subscriptions, t.as_of),
+    "churn_after_spike": lambda t: retention.churn_by_warning_sign(t.fact, t.as_of, t.threshold),
+    "mrr_movements": lambda t: retention.revenue_bridge(t.fact, t.as_of),
+    "net_revenue_retention": lambda t: retention.yearly_retention(t.fact, t.as_of),
+    "cohort_revenue_and_load": lambda t: retention.cohorts(t.fact, t.as_of),
+    "subscription_active_months": lambda t: subscriptions.lifetime_revenue(
+        t.subscriptions, t.as_of
+    ),
+    "plan_transitions": lambda t: subscriptions.transitions(t.subscriptions),
+    "company_coverage_spells": lambda t: subscriptions.coverage_spells(t.subscriptions),
+    "ticket_plan_at_creation": lambda t: subscriptions.plan_at_creation(t.tickets, t.subscriptions),
+    "plan_cost_to_serve": lambda t: subscriptions.cost_to_serve(t.fact, t.subscriptions, t.as_of),
+    "plan_prorated_revenue": lambda t: subscriptions.prorated_revenue(t.subscriptions, t.as_of),
+    # Help desk
+    "company_support_metrics": lambda t: measures.support_by_month(t.tickets),
+    "high_priority_spikes": lambda t: support.priority_spikes(t.tickets),
+    "platform_support_load": lambda t: support.platform_load(t.tickets),
+    "resolution_time_percentiles": lambda t: support.resolution_percentiles(t.tickets),
+    "resolution_outlier_limits": lambda t: support.resolution_outliers(t.tickets),
+    "open_ticket_aging": lambda t: support.open_ticket_ages(t.tickets, t.companies, t.as_of),
+    "daily_ticket_backlog": lambda t: support.daily_backlog(t.tickets, t.as_of),
+    "approx_ticketing_companies": lambda t: support.ticketing_companies(t.tickets, t.companies),
+    "approx_heavy_ticket_companies": lambda t: support.heavy_companies(t.tickets),
+    # Data quality
+    "approx_source_profile": lambda t: profile.profile_columns(t.raw),
+    "dq_duplicate_keys": lambda t: keys.duplicate_keys(t.raw),
+    "dq_orphan_references": lambda t: keys.orphan_references(t.raw),
+    "duplicate_account_groups": lambda t: keys.duplicate_accounts(t.raw.companies),
+    "dq_industry_labels": lambda t: keys.stray_industry_labels(t.companies),
+    "dq_subscription_conflicts": lambda t: subscription_audits.status_conflicts(
+        t.subscriptions, t.as_of
+    ),
+    "dq_subscription_overlaps": lambda t: subscription_audits.overlapping(t.subscriptions),
+    "dq_ticket_conflicts": lambda t: ticket_audits.status_conflicts(t.tickets, t.as_of),
+    "dq_telemetry_payloads": lambda t: ticket_audits.telemetry_verdicts(t.raw.support_tickets),
+    "telemetry_priority_recovery": lambda t: ticket_audits.recover_priorities(
+        t.raw.support_tickets
+    ),
+    "dq_repeated_row_impact": lambda t: reconciliation.repeated_row_impact(t.raw, t.fact, t.as_of),
+    "dq_fact_reconciliation": lambda t: reconciliation.reconcile(t.silver, t.fact, t.as_of),
+}

@@ -1,0 +1,305 @@
+"""The command line: ``python -m revload <command> --help``.
+
+The exit status is 0 on success, 1 if a check has failed, and 2 for a wrong call or missing input.
+"""
+
+import argparse
+import sys
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from decimal import Decimal
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row
+
+from revload.catalog import MODELS, REPORTS, STREAMS, Stored
+from revload.functions.ratios import TOXIC_THRESHOLD
+from revload.plans import bronze, gold, rebuild, refresh, silver, star, upsert
+from revload.quality import profile, validation
+from revload.schemas import ENTITIES, Entity
+from revload.session import get_session
+from revload.sources import extracts, landing
+from revload.sources.extracts import Feeds
+from revload.sources.lakehouse import Lakehouse, MissingTableError
+from revload.streaming.inbox import catch_up, read_inbox
+
+CHECK_FAILED = 1
+BAD_CALL = 2
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    try:
+        return args.run(args) or 0
+    except MissingTableError as error:
+        problem = str(error)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        problem = str(error).splitlines()[0]
+    print(f"revload: {problem}", file=sys.stderr)
+    return BAD_CALL
+
+
+def _audit(args: Namespace) -> int:
+    """Tell which CSV files would be refused, without loading any."""
+    refused = profile.audit_landing(_all_lines(args)).where("NOT loadable")
+    return CHECK_FAILED if _print_refusals(refused) else 0
+
+
+def _bronze(args: Namespace) -> None:
+    """Load CSV files into the bronze tables."""
+    lake = _lake(args)
+    for entity in _entities(args):
+        lines = _lines(args, entity)
+        if args.mode == "salvage":
+            salvage = bronze.salvage_lines(lake, entity, lines)
+            print(f"{salvage.table.name}: {salvage.rows_loaded} rows loaded")
+            print(f"{salvage.quarantine.name}: {salvage.lines_quarantined} lines set aside")
+        else:
+            job = bronze.append_new_files if args.mode == "append" else bronze.load_files
+            _print_load(job(lake, entity, lines))
+
+
+def _silver(args: Namespace) -> None:
+    """Build the four silver tables from bronze."""
+    tables = _stored(args)
+    _print_row_counts(silver.store_layer(tables.lake, tables.raw, args.as_of))
+
+
+def _gold(args: Namespace) -> None:
+    """Build the company-by-month fact from silver."""
+    _print_row_counts({gold.FACT: gold.store_fact(_lake(args), args.as_of, args.rules).rows})
+
+
+def _star(args: Namespace) -> None:
+    """Publish the stored fact as a star of two dimensions and a narrow fact."""
+    tables = _stored(args)
+    _print_row_counts(star.publish_star(tables.lake, tables.silver, tables.fact))
+
+
+def _validate(args: Namespace) -> int:
+    """Run all checks of the chosen layers; the exit status tells whether they passed."""
+    lake = _lake(args)
+    raw = extracts.all_dumps(lake.spark, args.dumps) if args.dumps else None
+    checks = validation.validate_layers(lake, args.as_of, args.layers, raw).collect()
+    _print_checks(checks)
+    return 0 if all(check.passed for check in checks) else CHECK_FAILED
+
+
+def _rebuild(args: Namespace) -> None:
+    """Take CSV files to bronze, silver and gold, and report the checks."""
+    report = rebuild.rebuild_all(_lake(args), _all_lines(args), args.as_of, args.rules)
+    _print_row_counts(report.rows)
+    for load in report.loads.values():
+        _print_refusals(load.refused_files())
+    _print_checks(report.checks)
+
+
+def _resume(args: Namespace) -> None:
+    """Build silver and gold so that the same command finishes a run that has stopped."""
+    tables = _stored(args)
+    states = rebuild.resumable_rebuild(tables.lake, tables.raw, args.as_of, args.label)
+    for name, state in states.items():
+        print(f"{name}: {state.rows} rows, finished in run {state.notes['run']}")
+
+
+def _merge(args: Namespace) -> None:
+    """Merge change feeds into silver, leaving gold to a later refresh."""
+    lake = _lake(args)
+    for entity in _entities(args):
+        feed = extracts.read_changes(lake.spark, args.changes, entity)
+        _print_row_counts({entity.name: upsert.merge_feed(lake, entity, feed).rows})
+
+
+def _refresh(args: Namespace) -> None:
+    """Merge the three change feeds and bring the stored fact up to a new date."""
+    lake = _lake(args)
+    changes = extracts.all_changes(lake.spark, args.changes)
+    _print_row_counts({gold.FACT: refresh.refresh(lake, changes, args.as_of).rows})
+
+
+def _restatements(args: Namespace) -> None:
+    """Show which reported months a refresh would change, without changing any table."""
+    tables = Stored(_lake(args))
+    rules = gold.rules_of(gold.fact_table(tables.lake).stored_state())
+    changes = extracts.all_changes(tables.lake.spark, args.changes)
+    refreshed = refresh.preview(tables.silver, changes, args.as_of, rules)
+    _deliver(refresh.restatements(tables.fact, refreshed, tables.as_of), args)
+
+
+def _report(args: Namespace) -> None:
+    """Run a report or an audit on the stored tables."""
+    _deliver(REPORTS[args.report](_stored(args)), args)
+
+
+def _train(args: Namespace) -> None:
+    """Train a model, store it and show its quality."""
+    tables, (model, input_of) = _stored(args), MODELS[args.model]
+    model.train(tables.lake, input_of(tables), tables.as_of)
+    tables.lake.model(args.model).read().show(truncate=False)
+
+
+def _score(args: Namespace) -> None:
+    """Apply a stored model to the stored tables."""
+    tables, (model, input_of) = _stored(args), MODELS[args.model]
+    _deliver(model.score(tables.lake, input_of(tables), tables.as_of), args)
+
+
+def _stream(args: Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    tables, (schema, job) = _stored(args), STREAMS[args.job]
+    writer = job(tables, read_inbox(tables.lake.spark, args.inbox, schema, args.files_per_batch))
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
+def _unused(args: Namespace) -> None:
+    """List the folders that no table uses any more. Nothing is deleted."""
+    for folder in _lake(args).unused_folders():
+        print(folder)
+
+
+def _fraction(text: str) -> Decimal:
+    if not 0 < float(text) < 1_000:
+        raise argparse.ArgumentTypeError("expected a fraction above 0, such as 0.30")
+    return Decimal(text)
+
+
+def _parser() -> argparse.ArgumentParser:
+    def options() -> argparse.ArgumentParser:
+        return argparse.ArgumentParser(add_help=False)
+
+    lake = options()
+    lake.add_argument("--lakehouse", required=True, help="root folder of the tables")
+    lake.add_argument("--prefix", default="", help="put before the layer names in the catalog")
+    lake.add_argument("--format", default="parquet", choices=["parquet", "orc"])
+    source = options()
+    either = source.add_mutually_exclusive_group(required=True)
+    either.add_argument("--source", help="folder with raw_companies*, raw_subscriptions*, ... CSVs")
+    either.add_argument("--lines", help="folder with the same CSV files as Parquet tables of lines")
+    dumps = options()
+    dumps.add_argument("--dumps", help="folder of typed Parquet dumps to use in place of bronze")
+    changes = options()
+    changes.add_argument("--changes", required=True, help="folder of Parquet change feeds")
+    feeds = options()
+    feeds.add_argument("--only", nargs="+", choices=[entity.name for entity in ENTITIES])
+    dated = options()
+    dated.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    stored = argparse.ArgumentParser(add_help=False, parents=[lake])
+    stored.add_argument("--as-of", type=date.fromisoformat, help="default: that of the stored fact")
+    toxic = options()
+    toxic.add_argument("--threshold", type=_fraction, default=TOXIC_THRESHOLD, help="toxic above")
+    rules = options()
+    rules.add_argument(
+        "--legacy-rules",
+        dest="rules",
+        action="store_const",
+        const=gold.LEGACY_RULES,
+        default=gold.STANDARD_RULES,
+        help="count a missing priority as high, ignore rises from zero, drop falling months",
+    )
+    result = options()
+    result.add_argument("--output", help="new folder for the whole result, as Parquet")
+    result.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+
+    parser = argparse.ArgumentParser(prog="revload", epilog=__doc__.splitlines()[-1])
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, summary = run.__name__.lstrip("_"), run.__doc__
+        subparser = commands.add_parser(name, help=summary, description=summary, parents=shared)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    command(_audit, source)
+    command(_bronze, lake, source, feeds).add_argument(
+        "--mode",
+        choices=["overwrite", "append", "salvage"],
+        default="overwrite",
+        help="append skips files that are stored; salvage refuses lines instead of whole files",
+    )
+    command(_silver, lake, dated, dumps)
+    command(_gold, lake, dated, rules)
+    command(_star, lake)
+    command(_validate, lake, dated, dumps).add_argument(
+        "--layers", nargs="+", choices=validation.LAYERS, default=validation.LAYERS
+    )
+    command(_rebuild, lake, source, dated, rules)
+    command(_resume, lake, dated, dumps).add_argument(
+        "--label", required=True, help="names this rebuild; take a new one for new bronze data"
+    )
+    command(_merge, lake, changes, feeds)
+    command(_refresh, lake, changes, dated)
+    command(_restatements, lake, changes, dated, result)
+    command(_report, stored, dumps, toxic, result).add_argument(
+        "report", choices=REPORTS, metavar="report", help=", ".join(REPORTS)
+    )
+    command(_train, stored).add_argument("model", choices=MODELS)
+    command(_score, stored, result).add_argument("model", choices=MODELS)
+    stream = command(_stream, stored, toxic)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--files-per-batch", type=int, default=1_000)
+    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    command(_unused, lake)
+    return parser
+
+
+def _lake(args: Namespace) -> Lakehouse:
+    return Lakehouse(get_session(), args.lakehouse, args.prefix, args.format)
+
+
+def _stored(args: Namespace) -> Stored:
+    given = vars(args)
+    threshold = given.get("threshold", TOXIC_THRESHOLD)
+    return Stored(_lake(args), given.get("dumps"), given.get("as_of"), threshold)
+
+
+def _entities(args: Namespace) -> list[Entity]:
+    return [entity for entity in ENTITIES if not args.only or entity.name in args.only]
+
+
+def _lines(args: Namespace, entity: Entity) -> DataFrame:
+    if args.lines:
+        return extracts.read_lines(get_session(), args.lines, entity)
+    return landing.landed_lines(get_session(), args.source, entity)
+
+
+def _all_lines(args: Namespace) -> Feeds:
+    return Feeds(*(_lines(args, entity) for entity in ENTITIES))
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _print_row_counts(rows: dict[str, int]) -> None:
+    for name, count in rows.items():
+        print(f"{name}: {count} rows")
+
+
+def _print_load(load: bronze.Load) -> None:
+    print(f"{load.table.name}: {load.rows_loaded} rows loaded from {load.files_loaded} files")
+    _print_refusals(load.refused_files())
+
+
+def _print_refusals(refused: DataFrame) -> int:
+    """Name the refused files, fetching a partition at a time, and return their number."""
+    count = 0
+    for count, file in enumerate(refused.toLocalIterator(), start=1):
+        records = f"{file.bad_records} bad records, the first on line {file.first_bad_line}"
+        print(f"refused {file.source_file}: {records if file.header_ok else 'wrong header'}")
+    return count
+
+
+def _print_checks(checks: list[Row]) -> None:
+    for check in checks:
+        outcome = "ok" if check.passed else f"FAILED by {check.violations}"
+        print(f"{check.table_name} {check.check_name} ({check.rows_checked} rows): {outcome}")

@@ -1,11 +1,11 @@
-"""The split by time on which the ticket models are measured."""
+"""Which tickets the ticket models are trained on, and which they score."""
 
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revload.functions.dates import first_of_month, utc_midnight
+from revload.functions.dates import first_of_month, utc_day, utc_midnight
 
 HELD_OUT_MONTHS = 6
 
@@ -14,3 +14,8 @@ def in_training_period(as_of: date) -> Column:
     """Whether a ticket was filed before the last six months; false if it is undated."""
     cut = utc_midnight(F.lit(first_of_month(as_of, 1 - HELD_OUT_MONTHS)))
     return F.col("created_at").isNotNull() & (F.col("created_at") < cut)
+
+
+def not_filed_after(as_of: date) -> Column:
+    """Whether a ticket was filed by the end of ``as_of``, or is undated."""
+    return F.col("created_at").isNull() | (utc_day("created_at") <= as_of)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revload.functions.ratios import or_zero
-from revload.models.holdout import in_training_period
+from revload.models.holdout import in_training_period, not_filed_after
 from revload.models.store import current_model_folder, new_model_folder, publish_model
 from revload.operators.joins import lookup_join
 from revload.sources.folders import Folder
@@ -51,9 +51,9 @@ def train(lake: Lakehouse, tickets: DataFrame, as_of: date) -> DataFrame:
     return estimates
 
 
-def score(lake: Lakehouse, tickets: DataFrame) -> DataFrame:
-    """The stored model's estimate for each ticket without hours."""
-    unresolved = _describe(tickets.where(F.col(_HOURS).isNull()))
+def score(lake: Lakehouse, tickets: DataFrame, as_of: date) -> DataFrame:
+    """The stored model's estimate for each ticket without hours filed by ``as_of``."""
+    unresolved = _describe(tickets.where(F.col(_HOURS).isNull() & not_filed_after(as_of)))
     return _estimate(current_model_folder(lake, NAME), unresolved)
 
 

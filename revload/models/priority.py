@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revload.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_day
 from revload.functions.telemetry import PRIORITIES, UNKNOWN_PRIORITY, priority_class
-from revload.models.holdout import in_training_period
+from revload.models.holdout import in_training_period, not_filed_after
 from revload.models.store import current_model_folder, new_model_folder, publish_model
 from revload.operators.stacking import stack
 from revload.sources.lakehouse import Lakehouse
@@ -63,10 +63,11 @@ def train(lake: Lakehouse, tickets: DataFrame, as_of: date) -> DataFrame:
     return predictions
 
 
-def score(lake: Lakehouse, tickets: DataFrame) -> DataFrame:
-    """The stored model's prediction for each ticket of unknown priority."""
+def score(lake: Lakehouse, tickets: DataFrame, as_of: date) -> DataFrame:
+    """The stored model's prediction for each ticket of unknown priority filed by ``as_of``."""
     model = PipelineModel.load(current_model_folder(lake, NAME).uri)
-    return _predict(model, _describe(tickets).where(F.col("priority_class") == UNKNOWN_PRIORITY))
+    described = _describe(tickets.where(not_filed_after(as_of)))
+    return _predict(model, described.where(F.col("priority_class") == UNKNOWN_PRIORITY))
 
 
 def _describe(tickets: DataFrame) -> DataFrame:

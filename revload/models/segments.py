@@ -9,9 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revload.functions.dates import in_trailing_months
 from revload.models.store import current_model_folder, new_model_folder, publish_model
-from revload.reports.fact import is_paid, revenue_and_load
+from revload.reports.fact import paying_year
 from revload.sources.lakehouse import Lakehouse
 from revload.sources.scratch import materialize
 
@@ -25,7 +24,7 @@ def train(lake: Lakehouse, fact: DataFrame, as_of: date, segments: int = 5) -> D
     The sums are heavy-tailed, so k-means runs on their standardized logarithms. Without a paying
     company there is nothing to learn, and no model is stored.
     """
-    companies = materialize(_last_year(fact, as_of))
+    companies = materialize(paying_year(fact, as_of))
     count = companies.count()
     if not count:
         return companies.withColumn("segment", F.lit(0))
@@ -52,16 +51,7 @@ def train(lake: Lakehouse, fact: DataFrame, as_of: date, segments: int = 5) -> D
 def score(lake: Lakehouse, fact: DataFrame, as_of: date) -> DataFrame:
     """Assign companies to the stored segments, whose numbers so keep their meaning over time."""
     model = PipelineModel.load(current_model_folder(lake, NAME).uri)
-    return _assign(model, _last_year(fact, as_of))
-
-
-def _last_year(fact: DataFrame, as_of: date) -> DataFrame:
-    return (
-        fact.where(in_trailing_months("metric_month", as_of, 12))
-        .groupBy("company_id")
-        .agg(*revenue_and_load(), F.sum("priority_tickets").alias("priority_tickets"))
-        .where(is_paid())
-    )
+    return _assign(model, paying_year(fact, as_of))
 
 
 def _with_logs(companies: DataFrame) -> DataFrame:

@@ -64,32 +64,41 @@ def build_fact(silver: Silver, as_of: date, rules: SpikeRules = STANDARD_RULES)
 
 
 def store_fact(
-    lake: Lakehouse, as_of: date, rules: SpikeRules = STANDARD_RULES, **notes: Any
+    lake: Lakehouse,
+    as_of: date,
+    rules: SpikeRules = STANDARD_RULES,
+    silver: Silver | None = None,
+    **notes: Any,
 ) -> TableState:
-    """Overwrite the gold table from the stored silver tables."""
-    provenance = fact_provenance(lake, as_of, rules)
-    fact = build_fact(silver_layer.read_layer(lake), as_of, rules)
-    return fact_table(lake).overwrite(fact, **provenance, **notes)
+    """Overwrite the gold table from the stored silver tables, or from the ones given."""
+    notes |= {"as_of": as_of.isoformat(), "rules": asdict(rules)}
+    if silver is None:
+        notes |= silver_provenance(lake)
+        silver = silver_layer.read_layer(lake)
+    return fact_table(lake).overwrite(build_fact(silver, as_of, rules), **notes)
 
 
 def fact_table(lake: Lakehouse) -> Table:
     return lake.gold(FACT)
 
 
-def fact_provenance(lake: Lakehouse, as_of: date, rules: SpikeRules) -> dict[str, Any]:
+def silver_provenance(lake: Lakehouse) -> dict[str, Any]:
     """What a fact built now is made from, so that a later refresh can tell what has changed."""
     states = {entity.name: lake.silver(entity.name).stored_state() for entity in ENTITIES}
     return {
-        "as_of": as_of.isoformat(),
-        "rules": asdict(rules),
         "silver_bases": {name: merge_base(state) for name, state in states.items()},
         "silver_versions": {name: state.version for name, state in states.items()},
     }
 
 
+def as_of_date(stored: TableState) -> date:
+    """The date for which a stored fact was built."""
+    return date.fromisoformat(stored.notes["as_of"])
+
+
 def rules_of(stored: TableState) -> SpikeRules:
     """The rules by which a stored fact was built."""
-    return SpikeRules(**stored.notes.get("rules", {}))
+    return SpikeRules(**stored.notes["rules"])
 
 
 def activity(silver: Silver, months: MonthRange, as_of: date, rules: SpikeRules) -> DataFrame:

@@ -8,25 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revload.plans import bronze, gold, measures, rebuild, refresh, silver, star, upsert
-from revload.plans.dumps import companies_of, fact_of, silver_of, subscriptions_of, tickets_of
+from revload.plans.dumps import companies_of, silver_of, subscriptions_of, tickets_of
 from revload.plans.gold import LEGACY_RULES, STANDARD_RULES, SpikeRules
 from revload.schemas import COMPANIES, SUBSCRIPTIONS, TICKETS, Entity
 from revload.sources import extracts
 from revload.sources.extracts import CHANGES_DATE, DUMP_DATE
-from revload.sources.lakehouse import Lakehouse, Table
-
-
-def stored_fact_of(spark: SparkSession, data_dir: str, rules: SpikeRules) -> Table:
-    """The gold table of a scratch lakehouse, filled from the folder's full dumps."""
-    table = gold.fact_table(Lakehouse.scratch(spark))
-    table.overwrite(fact_of(spark, data_dir, rules))
-    return table
+from revload.sources.lakehouse import Lakehouse
 
 
 def job_summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A job's few result figures as a DataFrame, made without starting a Python worker."""
     records = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(records.cast(f"array<struct<{schema}>>")))
+    typed = records.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def bronze_ingest_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +102,7 @@ def run_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_mrr_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring revenue per company in every month that one of its subscriptions covers."""
-    return measures.mrr_by_month(extracts.read_dump(spark, data_dir, SUBSCRIPTIONS), DUMP_DATE)
+    return measures.mrr_by_month(subscriptions_of(spark, data_dir), DUMP_DATE)
 
 
 def company_support_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,19 +112,19 @@ def company_support_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_company_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact: revenue, support load and the spike flag of every company in every month."""
-    return stored_fact_of(spark, data_dir, STANDARD_RULES).read()
+    return _publish_fact(spark, data_dir, STANDARD_RULES)
 
 
 def gold_metrics_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact by the legacy rules: no priority is high, zero is no base, falling months vanish."""
-    return stored_fact_of(spark, data_dir, LEGACY_RULES).read()
+    return _publish_fact(spark, data_dir, LEGACY_RULES)
 
 
 def star_schema_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star; its measures by industry, year and quarter, with subtotals."""
-    tables = silver_of(spark, data_dir)
-    fact = gold.build_fact(tables, DUMP_DATE)
-    return star.industry_rollup(star.publish_star(Lakehouse.scratch(spark), tables, fact))
+    lake, tables = Lakehouse.scratch(spark), silver_of(spark, data_dir)
+    star.publish_star(lake, tables, gold.build_fact(tables, DUMP_DATE))
+    return star.industry_rollup(star.read_star(lake))
 
 
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +177,12 @@ def _publish_silver(name: str, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
+def _publish_fact(spark: SparkSession, data_dir: str, rules: SpikeRules) -> DataFrame:
+    lake = Lakehouse.scratch(spark)
+    gold.store_fact(lake, DUMP_DATE, rules, silver_of(spark, data_dir))
+    return gold.fact_table(lake).read()
+
+
 def _upsert(start: DataFrame, data_dir: str, entity: Entity) -> DataFrame:
     lake = Lakehouse.scratch(start.sparkSession)
     lake.silver(entity.name).overwrite(start)

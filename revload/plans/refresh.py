@@ -47,18 +47,18 @@ def update_fact(lake: Lakehouse, as_of: date) -> TableState:
     table = gold.fact_table(lake)
     stored = table.stored_state()
     rules = gold.rules_of(stored)
-    provenance = gold.fact_provenance(lake, as_of, rules)
-    if provenance.items() <= stored.notes.items():
+    notes = stored.notes | gold.silver_provenance(lake) | {"as_of": as_of.isoformat()}
+    if notes == stored.notes:
         return stored
 
     silver, reported = silver_layer.read_layer(lake), table.read()
     months = calendar_range(silver.calendar)
     reported_months = calendar_range(reported.select(F.col("metric_month").alias("months")))
-    if reported_months.first != months.first or not _only_merged(lake, stored.notes, provenance):
+    if reported_months.first != months.first or not _only_merged(lake, stored.notes, notes):
         log.info("%s has no rows to carry over and is built anew", table.name)
         return gold.store_fact(lake, as_of, rules)
 
-    closing_day = min(as_of, date.fromisoformat(stored.notes["as_of"]))
+    closing_day = min(as_of, gold.as_of_date(stored))
     last_closed = min(number_of_month(closing_day), reported_months.last, months.last)
     closed = MonthRange(months.first, max(last_closed, months.first - 1))
     is_closed = F.col("metric_month") <= month_start(F.lit(closed.last))
@@ -79,16 +79,18 @@ def update_fact(lake: Lakehouse, as_of: date) -> TableState:
     opened = gold.fill_months(
         silver.companies, gold.activity(silver, recent, as_of, rules), recent, rules
     ).where(~is_closed)
-    return table.overwrite(copied.unionByName(corrected).unionByName(opened), **provenance)
+    return table.overwrite(stack(copied, corrected, opened), **notes)
 
 
-def preview(silver: Silver, changes: Feeds, as_of: date) -> DataFrame:
+def preview(
+    silver: Silver, changes: Feeds, as_of: date, rules: gold.SpikeRules = gold.STANDARD_RULES
+) -> DataFrame:
     """The fact that a refresh with these feeds would give, with no table being changed."""
     companies, subscriptions, tickets = (
         apply_feed(stored, feed, entity) for entity, stored, feed in zip(ENTITIES, silver, changes)
     )
     merged = Silver(companies, subscriptions, tickets, build_calendar(subscriptions, as_of))
-    return gold.build_fact(merged, as_of)
+    return gold.build_fact(merged, as_of, rules)
 
 
 def restatements(reported: DataFrame, refreshed: DataFrame, reported_as_of: date) -> DataFrame:

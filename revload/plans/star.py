@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revload.operators.joins import lookup_join
 from revload.plans.silver import Silver
 from revload.schemas import COMPANIES
 from revload.sources.lakehouse import Lakehouse
@@ -18,8 +19,8 @@ class Star(NamedTuple):
     fact_company_month: DataFrame
 
 
-def publish_star(lake: Lakehouse, silver: Silver, fact: DataFrame) -> Star:
-    """Store the star of a fact and the silver tables it was built from, and read it back."""
+def publish_star(lake: Lakehouse, silver: Silver, fact: DataFrame) -> dict[str, int]:
+    """Store the star of a fact and the silver tables it was built from; return its row counts."""
     star = Star(
         silver.companies.select(*COMPANIES.columns),
         silver.calendar.select(
@@ -27,9 +28,7 @@ def publish_star(lake: Lakehouse, silver: Silver, fact: DataFrame) -> Star:
         ),
         fact.drop("company_name", "industry"),
     )
-    for name, rows in star._asdict().items():
-        lake.gold(name).overwrite(rows)
-    return read_star(lake)
+    return {name: lake.gold(name).overwrite(rows).rows for name, rows in star._asdict().items()}
 
 
 def read_star(lake: Lakehouse) -> Star:
@@ -42,7 +41,7 @@ def industry_rollup(star: Star) -> DataFrame:
     The fact is cut to a third, by quarter, before it meets the companies and the four levels.
     """
     quarters = (
-        star.fact_company_month.join(star.dim_month, "metric_month")
+        lookup_join(star.fact_company_month, star.dim_month, ["metric_month"], "inner")
         .groupBy("company_id", "year", "quarter")
         .agg(
             F.sum("mrr").alias("mrr"),

@@ -1,8 +1,9 @@
-"""Audits of identity: repeated ids, unknown companies and customers with several ids."""
+"""Audits of identity: repeated ids, unknown companies, and one thing under several names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revload.functions.ordering import sort_key
 from revload.functions.ratios import total
 from revload.operators.components import link_by_shared_label
 from revload.operators.joins import lookup_join
@@ -31,8 +32,8 @@ def orphan_references(raw: Feeds) -> DataFrame:
     """
     referenced = (
         stack(
-            raw.subscriptions.select("company_id", F.lit(1).alias("billed"), "monthly_amount"),
-            raw.support_tickets.select("company_id", F.lit(1).alias("filed"), "resolution_time_hours"),
+            raw.subscriptions.withColumn("billed", F.lit(1)),
+            raw.support_tickets.withColumn("filed", F.lit(1)),
         )
         .groupBy("company_id")
         .agg(
@@ -81,6 +82,22 @@ def duplicate_accounts(raw_companies: DataFrame) -> DataFrame:
     )
 
 
+def stray_industry_labels(companies: DataFrame) -> DataFrame:
+    """Labels that differ from a commoner one only in case or outer spaces.
+
+    Reports group by the exact label, so each of these splits an industry in two, and its few
+    companies can top a ranking by chance.
+    """
+    variants = Window.partitionBy(F.lower(F.trim("industry")))
+    commonest = F.min_by("industry", sort_key(-F.col("companies"), "industry")).over(variants)
+    return (
+        companies.groupBy("industry")
+        .agg(F.count("*").alias("companies"))
+        .withColumn("usual_label", commonest)
+        .where(F.col("industry") != F.col("usual_label"))
+    )
+
+
 def _repeated_ids(rows: DataFrame, entity: Entity) -> DataFrame:
     return (
         rows.groupBy(*entity.columns)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from revload.plans import gold, silver
+from revload.plans.dumps import companies_of, fact_of, silver_of
 from revload.plans.gold import LEGACY_RULES
-from revload.plans.queries import silver_of, stored_fact_of
 from revload.quality import keys, profile, reconciliation, subscriptions, tickets, validation
 from revload.schemas import COMPANIES, SUBSCRIPTIONS, TICKETS
 from revload.sources.extracts import DUMP_DATE, all_dumps, all_lines, read_dump
@@ -25,8 +25,9 @@ def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of the legacy-rule fact, as stored, for its grain, signs and flags."""
-    fact = stored_fact_of(spark, data_dir, LEGACY_RULES).read_folder()
-    return validation.check_gold(fact, LEGACY_RULES)
+    lake = Lakehouse.scratch(spark)
+    gold.store_fact(lake, DUMP_DATE, LEGACY_RULES, silver_of(spark, data_dir))
+    return validation.validate_layers(lake, DUMP_DATE, ["gold"])
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,11 @@ def duplicate_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.duplicate_accounts(read_dump(spark, data_dir, COMPANIES))
 
 
+def dq_industry_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry labels that are mere respellings of a commoner one."""
+    return keys.stray_industry_labels(companies_of(spark, data_dir))
+
+
 def dq_subscription_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions whose status and dates disagree."""
     return subscriptions.status_conflicts(read_dump(spark, data_dir, SUBSCRIPTIONS), DUMP_DATE)
@@ -64,6 +70,11 @@ def dq_subscription_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.overlapping(read_dump(spark, data_dir, SUBSCRIPTIONS))
 
 
+def dq_ticket_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets whose status, hours and time disagree."""
+    return tickets.status_conflicts(read_dump(spark, data_dir, TICKETS), DUMP_DATE)
+
+
 def dq_telemetry_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the share of tickets with missing, malformed or incomplete telemetry."""
     return tickets.telemetry_verdicts(read_dump(spark, data_dir, TICKETS))
@@ -74,6 +85,12 @@ def telemetry_priority_recovery(spark: SparkSession, data_dir: str) -> DataFrame
     return tickets.recover_priorities(read_dump(spark, data_dir, TICKETS))
 
 
+def dq_repeated_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue and load is there only because source rows repeat."""
+    fact = fact_of(spark, data_dir)
+    return reconciliation.repeated_row_impact(all_dumps(spark, data_dir), fact, DUMP_DATE)
+
+
 def dq_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of all subscription and ticket rows, tied out against the fact's totals."""
     tables = silver_of(spark, data_dir)

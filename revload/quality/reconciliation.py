@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from revload.functions.ratios import or_zero, total
 from revload.operators.stacking import stack, stack_labelled
+from revload.plans.gold import build_fact
 from revload.plans.measures import with_billed_months
-from revload.plans.silver import Silver, calendar_range
-from revload.schemas import SUBSCRIPTIONS, TICKETS
+from revload.plans.silver import Silver, calendar_range, derive_layer
+from revload.reports.fact import revenue_and_load
+from revload.schemas import ENTITIES, SUBSCRIPTIONS, TICKETS
+from revload.sources.extracts import Feeds
 
 FATES = ("unknown_company", "no_date", "no_month", "counted")
 _TOTAL_TYPE = "decimal(33,2)"
@@ -40,6 +43,26 @@ def reconcile(silver: Silver, fact: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def repeated_row_impact(raw: Feeds, fact: DataFrame, as_of: date) -> DataFrame:
+    """Per month, the fact's revenue and load, and how much of each comes from exact repeats."""
+    once = Feeds(*(rows.select(*entity.columns).distinct() for entity, rows in zip(ENTITIES, raw)))
+    variants = {"reported": fact, "once": build_fact(derive_layer(once, as_of), as_of)}
+    is_reported = F.col("variant") == "reported"
+    mrr, load = F.col("mrr"), F.col("support_load")
+    return (
+        stack_labelled("variant", variants)
+        .groupBy("metric_month")
+        .agg(*revenue_and_load(is_reported), *revenue_and_load(~is_reported, prefix="once_"))
+        .select(
+            "metric_month",
+            mrr,
+            (mrr - F.col("once_mrr")).alias("repeated_mrr"),
+            load,
+            (load - F.col("once_support_load")).alias("repeated_load"),
+        )
+    )
+
+
 def _fate(dated: Column, in_calendar: Column) -> Column:
     fate = F.when(dated.isNull(), "no_date").when(in_calendar, "counted").otherwise("no_month")
     return fate.alias("fate")

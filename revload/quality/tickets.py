@@ -1,9 +1,11 @@
 """Audits of the help-desk dump, on which support load and spikes rest."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revload.functions.dates import utc_month
+from revload.functions.dates import utc_day, utc_month
 from revload.functions.telemetry import (
     PRIORITIES,
     inspect_telemetry,
@@ -11,6 +13,24 @@ from revload.functions.telemetry import (
     parse_telemetry,
     priority_in_text,
 )
+from revload.quality.checks import each_issue
+
+
+def status_conflicts(tickets: DataFrame, as_of: date) -> DataFrame:
+    """One row per ticket row and way in which its status, hours and time disagree.
+
+    The load score takes the hours as they are, so each of these may weigh too much or too little.
+    """
+    status, hours = F.lower("status"), F.col("resolution_time_hours")
+    issue = each_issue(
+        solved_without_hours=(status == "solved") & hours.isNull(),
+        open_with_hours=(status == "open") & hours.isNotNull(),
+        unknown_status=status.isNull() | ~status.isin("open", "solved"),
+        hours_not_positive=hours <= 0,
+        undated=F.col("created_at").isNull(),
+        filed_in_future=utc_day("created_at") > as_of,
+    )
+    return tickets.select("ticket_id", "company_id", issue, "status", "created_at", hours)
 
 
 def telemetry_verdicts(raw_tickets: DataFrame) -> DataFrame:

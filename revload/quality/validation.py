@@ -1,6 +1,6 @@
 """The checks of each layer. Every check runs and is reported, whatever the others find."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -101,11 +101,16 @@ def check_gold(fact: DataFrame, rules: SpikeRules = STANDARD_RULES) -> DataFrame
     return run_checks(fact, gold.FACT, **checks)
 
 
-def validate_layers(lake: Lakehouse, as_of: date, layers: Iterable[str] = LAYERS) -> DataFrame:
-    """Check stored layers. They are read by folder, so the files are judged and not the catalog."""
+def validate_layers(
+    lake: Lakehouse, as_of: date, layers: Collection[str] = LAYERS, raw: Feeds | None = None
+) -> DataFrame:
+    """Check stored layers. They are read by folder, so the files are judged and not the catalog.
+
+    The sources are the bronze tables unless ``raw`` gives others.
+    """
     reports = []
     if "sources" in layers:
-        raw = Feeds(*(lake.bronze(entity.raw_table).read_folder() for entity in ENTITIES))
+        raw = raw or Feeds(*(lake.bronze(entity.raw_table).read_folder() for entity in ENTITIES))
         reports.append(check_sources(raw))
     if "silver" in layers:
         silver = Silver(*(lake.silver(name).read_folder() for name in Silver._fields))

@@ -1,9 +1,10 @@
 """Which companies cost more support than their revenue carries."""
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revload.functions.dates import first_of_month, month_number
@@ -14,17 +15,22 @@ from revload.functions.ratios import (
     is_toxic,
     ratio,
     rounded_percent,
+    total,
 )
 from revload.operators.ranking import top_per_key, with_cumulative_sums
+from revload.plans.measures import coverage_spans
 from revload.reports.fact import (
     company_timeline,
     elapsed_months,
     first_paid_month,
     is_loaded,
     is_paid,
+    paying_year,
     revenue_and_load,
 )
 
+CANDIDATE_THRESHOLDS = tuple(Decimal(percent).scaleb(-2) for percent in range(10, 101, 10))
+
 
 def toxic_scores(fact: DataFrame) -> DataFrame:
     """Support load as a percentage of revenue, for each company month that has both."""
@@ -117,6 +123,51 @@ def unpaid_load(fact: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def threshold_sweep(
+    fact: DataFrame, as_of: date, thresholds: Sequence[Decimal] = CANDIDATE_THRESHOLDS
+) -> DataFrame:
+    """How many accounts each threshold would call toxic over the last year, and what they weigh."""
+    mrr, load = F.col("mrr"), F.col("support_load")
+
+    def outcome(threshold: Decimal) -> Column:
+        toxic = is_toxic(load, mrr, threshold)
+        return F.struct(
+            F.lit(threshold).alias("threshold"),
+            F.count("*").alias("companies"),
+            F.count_if(toxic).alias("toxic_companies"),
+            ratio(total(mrr, toxic), F.sum(mrr)).alias("mrr_share"),
+            ratio(total(load, toxic), F.sum(load)).alias("load_share"),
+        )
+
+    outcomes = F.array(*map(outcome, thresholds)).alias("outcomes")
+    return paying_year(fact, as_of).agg(outcomes).select(F.inline("outcomes"))
+
+
+def expiring(
+    fact: DataFrame,
+    subscriptions: DataFrame,
+    as_of: date,
+    within_days: int = 90,
+    threshold: Decimal = TOXIC_THRESHOLD,
+) -> DataFrame:
+    """Paying accounts whose last subscription ends soon: the moment to win them back or reprice.
+
+    ``needed_uplift`` is the price rise, as a fraction, at which the last year's load would have
+    stayed within ``threshold`` of revenue.
+    """
+    mrr, load = F.col("mrr"), F.col("support_load")
+    days_left = F.max("last").cast("long") - F.unix_date(F.lit(as_of))
+    uplift = ratio(load - mrr * F.lit(threshold), mrr * F.lit(threshold))
+    return (
+        coverage_spans(subscriptions)
+        .groupBy("company_id")
+        .agg(F.max("end_date").alias("last_day"), days_left.alias("days_left"))
+        .where(F.col("days_left").between(0, within_days))
+        .join(paying_year(fact, as_of).drop("priority_tickets"), "company_id")
+        .withColumn("needed_uplift", F.greatest(uplift, F.lit(0.0)))
+    )
+
+
 def load_concentration(fact: DataFrame, as_of: date) -> DataFrame:
     """All companies ranked by load, with the share of all load and revenue down to each rank."""
     companies = fact.groupBy("company_id").agg(*revenue_and_load(F.col("metric_month") <= as_of))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from revload.functions.dates import in_trailing_months
 from revload.functions.ratios import total
 
 
@@ -37,3 +38,13 @@ def revenue_and_load(where: Column | None = None, prefix: str = "") -> list[Colu
         total("mrr", where).alias(f"{prefix}mrr"),
         total("support_load_score", where).alias(f"{prefix}support_load"),
     ]
+
+
+def paying_year(fact: DataFrame, as_of: date) -> DataFrame:
+    """The last twelve months' sums of each company that brought revenue in them."""
+    return (
+        fact.where(in_trailing_months("metric_month", as_of, 12))
+        .groupBy("company_id")
+        .agg(*revenue_and_load(), F.sum("priority_tickets").alias("priority_tickets"))
+        .where(is_paid())
+    )

@@ -38,6 +38,16 @@ def support_load_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.load_concentration(fact_of(spark, data_dir), DUMP_DATE)
 
 
+def toxic_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts, revenue and load that toxic thresholds from 10 to 100 percent would flag."""
+    return accounts.threshold_sweep(fact_of(spark, data_dir), DUMP_DATE)
+
+
+def expiring_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that run out within 90 days, with the price rise their support load calls for."""
+    return accounts.expiring(fact_of(spark, data_dir), subscriptions_of(spark, data_dir), DUMP_DATE)
+
+
 def most_expensive_industries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five industries with the most support load per revenue."""
     return industries.most_expensive(fact_of(spark, data_dir))
@@ -116,6 +126,11 @@ def plan_cost_to_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.cost_to_serve(fact_of(spark, data_dir), history, DUMP_DATE)
 
 
+def plan_prorated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's monthly MRR beside its revenue by the day, to see what whole months add."""
+    return subscriptions.prorated_revenue(subscriptions_of(spark, data_dir), DUMP_DATE)
+
+
 def high_priority_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company months in which high-priority tickets more than tripled, or rose from none."""
     return support.priority_spikes(tickets_of(spark, data_dir))

@@ -15,6 +15,7 @@ from revload.operators.spans import (
     totals_in_force,
     with_unbroken_run,
 )
+from revload.operators.stacking import stack
 from revload.plans.measures import (
     MRR_TYPE,
     billing_spans,
@@ -115,12 +116,7 @@ def plan_at_creation(tickets: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def cost_to_serve(fact: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Per plan and month, revenue against load shared out by what each company pays for it."""
-    this_month = number_of_month(as_of)
-    paid = (
-        billing_spans(subscriptions, as_of)
-        .where((F.col("amount") > 0) & (F.col("first") <= this_month))
-        .withColumn("last", F.least("last", F.lit(this_month)))
-    )
+    paid = _billed_so_far(subscriptions, as_of).where(F.col("amount") > 0)
     company_month = ["company_id", "metric_month"]
     share = ratio(F.col("mrr"), F.sum("mrr").over(Window.partitionBy(*company_month)))
     return (
@@ -135,3 +131,38 @@ def cost_to_serve(fact: DataFrame, subscriptions: DataFrame, as_of: date) -> Dat
         )
         .withColumn("load_ratio", ratio(F.col("allocated_load"), F.col("mrr")))
     )
+
+
+def prorated_revenue(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """Per plan and elapsed month, MRR beside what billing by the day would have brought.
+
+    MRR counts a month in full for any day of it, and both plans of a change in mid-month. Only a
+    subscription's first and last month can differ, so just those two are corrected.
+    """
+    spans = _billed_so_far(subscriptions, as_of)
+    start, month = F.col("start_date"), F.col("metric_month")
+    end = F.when(F.col("end_date") < start, F.date_sub(start, 1)).otherwise(F.col("end_date"))
+    edges = F.array(
+        F.struct(start.alias("day"), (F.day(start) - 1).alias("idle_days")),
+        F.struct(end.alias("day"), F.date_diff(F.last_day(end), end).alias("idle_days")),
+    )
+    idle = spans.select("plan_name", "amount", F.inline(edges)).select(
+        "plan_name",
+        F.trunc("day", "month").alias("metric_month"),
+        (F.col("amount") * F.col("idle_days")).alias("idle"),
+    )
+    days = F.day(F.last_day(month))
+    return (
+        stack(spread_over_months(spans, ["plan_name"]), idle.where(month <= as_of))
+        .groupBy("plan_name", month)
+        .agg(
+            F.sum("mrr").alias("mrr"),
+            ratio(F.sum("mrr") * days - total("idle"), days).alias("prorated_revenue"),
+        )
+    )
+
+
+def _billed_so_far(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    this_month = F.lit(number_of_month(as_of))
+    begun = billing_spans(subscriptions, as_of).where(F.col("first") <= this_month)
+    return begun.withColumn("last", F.least("last", this_month))

@@ -191,7 +191,7 @@ class Lakehouse:
     def unused_folders(self) -> list[str]:
         """Overwritten versions and abandoned writes, for a retention job to expire.
 
-        Ask while no job is running: a write in progress looks like an abandoned one.
+        A write in progress looks like an abandoned one, so expire only what is old enough.
         """
         versions = [part.rpartition("/")[0] for part in self.root.matches("*/*/v*/part=00000000")]
         current = {version.rpartition("/")[0]: version for version in versions}

@@ -1,5 +1,7 @@
 """One month's recurring revenue per company, kept current from the billing change feed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +16,6 @@ from revload.plans.measures import MRR_TYPE, with_billed_months
 from revload.plans.upsert import silver_changes
 from revload.schemas import SUBSCRIPTIONS
 from revload.sources.lakehouse import Lakehouse
-from revload.sources.scratch import materialize
 from revload.streaming.sinks import STANDS, LiveTable, has_batch, once_per_batch
 
 _BEFORE_FIRST_BATCH = -1
@@ -31,9 +32,9 @@ class MonthlyRevenue:
     def __init__(self, lake: Lakehouse, month: date):
         self._month = first_of_month(month)
         name = f"mrr_{self._month:%Y_%m}"
-        self.totals = LiveTable(lake.gold, name, ["company_id"])
+        self.totals = LiveTable(lake.gold(name), ["company_id"])
         self._opening = lake.silver(f"{name}_opening")
-        self._changed = LiveTable(lake.silver, f"{name}_changed", ["subscription_id"])
+        self._changed = LiveTable(lake.silver(f"{name}_changed"), ["subscription_id"])
 
     def keep_current(self, subscriptions: DataFrame, changes: DataFrame) -> DataStreamWriter:
         """Follow a stream of changes. Only the job's first start reads ``subscriptions``."""
@@ -48,45 +49,48 @@ class MonthlyRevenue:
         )
         if self.totals.log.state() is None:
             self.totals.apply(_sum_by_company(_entries(billed, 1)), _BEFORE_FIRST_BATCH)
-        self._remember(billed.where(F.col(VERSION).isNotNull()), _BEFORE_FIRST_BATCH)
+        self._changed.apply(billed.where(F.col(VERSION).isNotNull()), _BEFORE_FIRST_BATCH)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """``changed`` is written last: until then a batch that is run again finds the same input."""
-        latest = materialize(self._billing(silver_changes(batch, SUBSCRIPTIONS)))
-        known = self._changed.rows_of(latest).select(
-            "subscription_id", F.struct(VERSION, "company_id", "amount").alias("known")
-        )
-        is_first_change = F.col("known").isNull()
-        accepted = materialize(
-            latest.join(known, "subscription_id", "left").where(
-                is_first_change | (F.col(VERSION) > F.col(f"known.{VERSION}"))
+        """``changed`` is written last, so a batch that is run again finds the same input."""
+        with _cached(self._billing(silver_changes(batch, SUBSCRIPTIONS))) as latest:
+            known = self._changed.rows_of(latest).select(
+                "subscription_id", F.struct(VERSION, "company_id", "amount").alias("known")
             )
+            is_newer = F.col("known").isNull() | (F.col(VERSION) > F.col("known")[VERSION])
+            with _cached(latest.join(known, "subscription_id", "left").where(is_newer)) as accepted:
+                if not has_batch(self.totals.log, batch_id):
+                    self._correct_totals(accepted, batch_id)
+                self._changed.apply(accepted.drop("known"), batch_id)
+
+    def _correct_totals(self, accepted: DataFrame, batch_id: int) -> None:
+        first_changed = accepted.where(F.col("known").isNull()).select("subscription_id")
+        replaced = lookup_join(
+            self._opening.read_folder(), first_changed, ["subscription_id"], "left_semi"
         )
-        if not has_batch(self.totals.log, batch_id):
-            first_changed = accepted.where(is_first_change).select("subscription_id")
-            opening = self._opening.read_folder()
-            corrections = materialize(
-                _sum_by_company(
-                    _entries(accepted, 1),
-                    _entries(accepted.select("known.*"), -1),
-                    _entries(lookup_join(opening, first_changed, ["subscription_id"], "left_semi"), -1),
-                )
-            )
-            totals = _sum_by_company(self.totals.rows_of(corrections), corrections)
-            self.totals.apply(totals, batch_id)
-        self._remember(accepted.drop("known"), batch_id)
-
-    def _remember(self, billing: DataFrame, batch_id: int) -> None:
-        self._changed.apply(billing.withColumn(STANDS, F.lit(True)), batch_id)
+        taken_back = stack(replaced, accepted.select("known.*"))
+        with _cached(_sum_by_company(_entries(accepted, 1), _entries(taken_back, -1))) as shifts:
+            self.totals.apply(_sum_by_company(self.totals.rows_of(shifts), shifts), batch_id)
 
     def _billing(self, subscriptions: DataFrame) -> DataFrame:
         """Each row's amount and the company it bills in the month, null if it bills none."""
         bills = F.lit(number_of_month(self._month)).between(F.col("first"), F.col("last"))
+        billed_company = F.when(bills, F.col("company_id")).alias("company_id")
         return with_billed_months(subscriptions, self._month).select(
-            "subscription_id", VERSION, F.when(bills, F.col("company_id")).alias("company_id"), "amount"
+            "subscription_id", VERSION, billed_company, "amount"
         )
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for one batch. Filling the cache at once tells the join planner their true size."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _entries(billing: DataFrame, sign: int) -> DataFrame:
     return billing.where(F.col("company_id").isNotNull()).select(
         "company_id", F.lit(sign).alias("subscriptions"), (F.col("amount") * sign).alias("mrr")
@@ -97,6 +101,9 @@ def _sum_by_company(*entries: DataFrame) -> DataFrame:
     return (
         stack(*entries)
         .groupBy("company_id")
-        .agg(F.sum("subscriptions").alias("subscriptions"), F.sum("mrr").cast(MRR_TYPE).alias("mrr"))
+        .agg(
+            F.sum("subscriptions").alias("subscriptions"),
+            F.sum("mrr").cast(MRR_TYPE).alias("mrr"),
+        )
         .withColumn(STANDS, F.col("subscriptions") > 0)
     )

@@ -5,6 +5,7 @@ same step as its rows, which is how the second delivery is recognised.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ STANDS = "stands"
 
 COMPACT_AFTER_BATCHES = 64
 
-_LATEST_ROWS = """
+_STANDING_ROWS = """
 SELECT {columns}
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY batch_id DESC) AS age FROM {log}
+    SELECT {merged}, row_number() OVER (PARTITION BY {keys} ORDER BY {version} DESC) AS age
+    FROM {log}
 )
 WHERE age = 1 AND stands
 """
@@ -59,56 +61,67 @@ def append_to(stream: DataFrame, table: Table) -> DataStreamWriter:
     return once_per_batch(stream, table, lambda rows, number: table.append(rows, batch_id=number))
 
 
+@dataclass(frozen=True)
 class LiveTable:
-    """One row per key, kept as the table ``<name>_log`` of changes and the view ``<name>``.
+    """One row per key, kept as a table of changes, ``log``, and the view ``<log>_current``.
 
-    A batch appends only the keys it changed, so its cost does not grow with the table. The log is
-    compacted now and then, which bounds the rows per key that the view has to choose from.
+    A batch appends only the keys it changed instead of rewriting the table. A key's row is its
+    change with the highest ``version``, except that ``summed`` columns add up over its changes.
+    Compacting the log every so many batches bounds the rows per key that the view has to merge.
     """
 
-    def __init__(
-        self,
-        layer: Callable[[str], Table],
-        name: str,
-        keys: list[str],
-        compact_after: int = COMPACT_AFTER_BATCHES,
-    ):
-        self.log = layer(f"{name}_log")
-        self.name = f"{self.log.namespace}.{name}"
-        self.keys = keys
-        self._compact_after = compact_after
+    log: Table
+    keys: list[str]
+    version: str = "batch_id"
+    summed: tuple[str, ...] = ()
+    compact_after: int = COMPACT_AFTER_BATCHES
+
+    @property
+    def name(self) -> str:
+        return f"{self.log.name}_current"
 
     def follow(self, changes: DataFrame) -> DataStreamWriter:
         """Apply a stream that has at most one change per key and batch, as aggregations do."""
         return once_per_batch(changes, self.log, self.apply)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch of changes: whole rows, each with the ``STANDS`` column."""
+        """Store a batch of changes. Without a ``STANDS`` column none of them is a withdrawal."""
+        if STANDS not in changes.columns:
+            changes = changes.withColumn(STANDS, F.lit(True))
         logged = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        state = self.log.append(logged, batch_id=batch_id)
-        if state.part >= self._compact_after:
-            self.log.overwrite(self._latest(self.log.read(), logged.columns), batch_id=batch_id)
-        self._register(state.schema.fieldNames())
+        if self.log.append(logged, batch_id=batch_id).part >= self.compact_after:
+            self.log.overwrite(self._standing(self.log.read()), batch_id=batch_id)
+        self._register(logged.columns)
 
     def read(self) -> DataFrame:
         """The rows that stand now, read by name."""
         self._register(self.log.read().columns)
         return self.log.spark.table(self.name)
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The standing rows of some keys. The log is narrowed to them before it is shuffled."""
-        changes = self.log.read_folder().join(keys.select(*self.keys), self.keys, "left_semi")
-        return self._latest(changes, changes.columns).drop(STANDS, "batch_id")
-
-    def _latest(self, changes: DataFrame, columns: list[str]) -> DataFrame:
-        return self.log.spark.sql(self._query(columns, "{log}"), log=changes)
-
-    def _register(self, logged_columns: list[str]) -> None:
-        spark = self.log.spark
-        if not spark.catalog.tableExists(self.name):
-            columns = [name for name in logged_columns if name not in (STANDS, "batch_id")]
-            query = self._query(columns, self.log.name)
-            spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {query}")
-
-    def _query(self, columns: list[str], log: str) -> str:
-        return _LATEST_ROWS.format(columns=", ".join(columns), keys=", ".join(self.keys), log=log)
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The standing rows of some keys. The log is narrowed to them before it is merged."""
+        changes = self.log.read_folder().join(wanted.select(*self.keys), self.keys, "left_semi")
+        return self._standing(changes).drop(STANDS, "batch_id")
+
+    def _standing(self, changes: DataFrame) -> DataFrame:
+        query = self._query("{log}", changes.columns, hidden=())
+        return self.log.spark.sql(query, log=changes)
+
+    def _register(self, logged: list[str]) -> None:
+        if not self.log.spark.catalog.tableExists(self.name):
+            query = self._query(self.log.name, logged, hidden=(STANDS, "batch_id"))
+            self.log.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {query}")
+
+    def _query(self, log: str, logged: list[str], hidden: tuple[str, ...]) -> str:
+        keys = ", ".join(self.keys)
+        merged = [
+            f"sum({name}) OVER (PARTITION BY {keys}) AS {name}" if name in self.summed else name
+            for name in logged
+        ]
+        return _STANDING_ROWS.format(
+            columns=", ".join(name for name in logged if name not in hidden),
+            merged=", ".join(merged),
+            keys=keys,
+            version=self.version,
+            log=log,
+        )

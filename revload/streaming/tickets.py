@@ -25,23 +25,23 @@ from revload.plans.measures import (
 from revload.plans.silver import clean_tickets
 from revload.schemas import TICKETS
 from revload.sources.lakehouse import Lakehouse
-from revload.streaming.sinks import STANDS, LiveTable, append_to
+from revload.streaming.sinks import STANDS, LiveTable, append_to, once_per_batch
 
 
 def support_metrics(lake: Lakehouse) -> LiveTable:
-    return LiveTable(lake.gold, "company_support_metrics", ["company_id", "ticket_month"])
+    return LiveTable(lake.gold("support_metrics"), ["company_id", "ticket_month"])
 
 
 def spike_alerts(lake: Lakehouse) -> LiveTable:
-    return LiveTable(lake.gold, "spike_alerts", ["company_id", "ticket_month"])
+    return LiveTable(lake.gold("spike_alerts"), ["company_id", "ticket_month"])
 
 
 def toxic_alerts(lake: Lakehouse) -> LiveTable:
-    return LiveTable(lake.gold, "toxic_alerts", ["company_id", "metric_month"])
+    return LiveTable(lake.gold("toxic_alerts"), ["company_id", "metric_month"])
 
 
 def ticket_states(lake: Lakehouse) -> LiveTable:
-    return LiveTable(lake.silver, "ticket_states", ["ticket_id"])
+    return LiveTable(lake.silver("ticket_states"), ["ticket_id"], VERSION, summed=("changes",))
 
 
 def keep_silver_tickets(lake: Lakehouse, raw_tickets: DataFrame) -> DataStreamWriter:
@@ -51,8 +51,7 @@ def keep_silver_tickets(lake: Lakehouse, raw_tickets: DataFrame) -> DataStreamWr
 
 def keep_support_metrics(lake: Lakehouse, raw_tickets: DataFrame) -> DataStreamWriter:
     """Keep each company's monthly tickets and load current, by the batch job's own aggregate."""
-    months = support_by_month(clean_tickets(raw_tickets))
-    return support_metrics(lake).follow(months.withColumn(STANDS, F.lit(True)))
+    return support_metrics(lake).follow(support_by_month(clean_tickets(raw_tickets)))
 
 
 def keep_spike_alerts(lake: Lakehouse, raw_tickets: DataFrame) -> DataStreamWriter:
@@ -94,10 +93,13 @@ def keep_toxic_alerts(
     """
     revenue = lake.gold("toxic_alerts_revenue")
     if revenue.state() is None:
-        paid = mrr_by_month(subscriptions, as_of).where(F.col("mrr") > 0).join(companies, "company_id")
-        revenue.overwrite(
-            paid.select("company_id", "metric_month", "industry", "mrr"), as_of=as_of.isoformat()
+        paid = (
+            mrr_by_month(subscriptions, as_of)
+            .where(F.col("mrr") > 0)
+            .join(companies, "company_id")
+            .select("company_id", "metric_month", "industry", "mrr")
         )
+        revenue.overwrite(paid, as_of=as_of.isoformat())
     fixed_as_of = revenue.stored_state().notes["as_of"]
     if fixed_as_of != as_of.isoformat():
         raise ValueError(f"these alerts were started on the revenue as of {fixed_as_of}")
@@ -123,18 +125,30 @@ def keep_toxic_alerts(
 
 
 def keep_ticket_states(lake: Lakehouse, ticket_changes: DataFrame) -> DataStreamWriter:
-    """Keep each ticket's latest state and its number of changes, however those arrive."""
-    state = ["company_id", "created_at", "resolution_time_hours", "status", "priority", "changed_at"]
-    states = (
+    """Keep each ticket's latest state and its number of changes, however those arrive.
+
+    Changes that are sent again are weeded out by an aggregate rather than ``dropDuplicates``, which
+    would send a flood of copies to one task uncombined. In a stream the current time is that of the
+    batch, so a change is new if all its copies so far carry the same one.
+    """
+    table = ticket_states(lake)
+    state = F.struct(
+        "company_id", "created_at", "resolution_time_hours", "status", "priority", "changed_at"
+    )
+    new_changes = (
         clean_tickets(ticket_changes, "change_id", "changed_at")
-        .select("ticket_id", "change_id", F.struct(*state).alias("state"))
-        .dropDuplicates(["change_id"])
-        .groupBy("ticket_id")
-        .agg(
+        .withColumn("arrived", F.current_timestamp())
+        .groupBy("ticket_id", "change_id", state.alias("state"))
+        .agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
+        .where("is_new")
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.groupBy("ticket_id").agg(
             F.max_by("state", "change_id").alias("state"),
             F.max("change_id").alias(VERSION),
             F.count("*").alias("changes"),
         )
-        .select("ticket_id", "state.*", VERSION, "changes", F.lit(True).alias(STANDS))
-    )
-    return ticket_states(lake).follow(states)
+        table.apply(latest.select("ticket_id", "state.*", VERSION, "changes"), batch_id)
+
+    return once_per_batch(new_changes, table.log, store)
