@@ -68,10 +68,6 @@ class MonthRange:
     first: int
     last: int
 
-    @property
-    def is_empty(self) -> bool:
-        return self.last < self.first
-
     def holds_instant(self, instant: Column) -> Column:
         """A plain range test on the timestamp, so that it reaches the file scan."""
         begin, end = (utc_midnight(month_start(F.lit(n))) for n in (self.first, self.last + 1))

@@ -5,7 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Support is toxic above this share of revenue, with one unit of load costing this much.
 TOXIC_THRESHOLD = Decimal("0.30")
+UNIT_COST = Decimal(1)
+
 DIVERGENCE_FACTOR = 2
 
 

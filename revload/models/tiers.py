@@ -39,7 +39,8 @@ def recommend(
         )
         .join(current.select("company_id", risk), "company_id")
     )
-    mean_mrr, mean_load, mean_risk = map(F.lit, accounts.agg(*map(F.avg, (mrr, load, risk))).first())
+    means = accounts.agg(F.avg(mrr), F.avg(load), F.avg(risk)).first()
+    mean_mrr, mean_load, mean_risk = map(F.lit, means)
 
     costly = (load > 0) & (load > mrr * F.lit(threshold))
     engaged, at_risk = F.col("engagement") >= ENGAGED_FROM, risk >= mean_risk * AT_RISK_FROM

@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -81,8 +80,8 @@ def clip_log_outliers(
             (F.sum(offset * offset * F.col("count")) / F.sum("count")).alias("square"),
             F.min("log").alias("least"),
             F.max("log").alias("greatest"),
-        )
-        revised = {row[key]: _revise(limits[row[key]], row, deviations) for row in moments.collect()}
+        ).collect()
+        revised = {row[key]: _revise(limits[row[key]], row, deviations) for row in moments}
         unsettled = {name for name in revised if revised[name] != limits[name]}
         limits.update(revised)
 

@@ -89,7 +89,8 @@ def salvage_lines(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Salvage:
         lines.groupBy("source_file").agg(F.bool_or(is_header(entity)).alias("header_ok"))
     )
     content = lines.where(~is_blank() & ~is_header(entity))
-    judged = parse_lines(lookup_join(content, headers, ["source_file"], "inner"), entity).withColumn(
+    parsed = parse_lines(lookup_join(content, headers, ["source_file"], "inner"), entity)
+    judged = parsed.withColumn(
         "reason", F.when(F.col("header_ok"), F.col("fault")).otherwise("bad_header")
     )
     refused = F.col("reason").isNotNull()
@@ -111,7 +112,8 @@ def salvage_lines(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Salvage:
 def _audit(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Load:
     audit = lake.bronze(f"{entity.raw_table}_files")
     files = audit.overwrite(audit_files(lines, entity)).rows
-    rows, loadable = audit.read_folder().where("loadable").agg(total("records"), F.count("*")).first()
+    passed = audit.read_folder().where("loadable")
+    rows, loadable = passed.agg(total("records"), F.count("*")).first()
     load = Load(lake.bronze(entity.raw_table), audit, rows, loadable, files - loadable)
     if load.files_refused:
         named = load.refused_files().orderBy("source_file").take(REFUSALS_IN_LOG)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revload.plans import gold, silver
-from revload.plans.gold import STANDARD_RULES, SpikeRules
 from revload.plans.silver import Silver
 from revload.schemas import COMPANIES, SUBSCRIPTIONS, TICKETS
 from revload.sources.extracts import DUMP_DATE, Feeds, all_dumps, read_dump
@@ -30,8 +29,8 @@ def silver_of(spark: SparkSession, data_dir: str) -> Silver:
     return silver.derive_layer(all_dumps(spark, data_dir), DUMP_DATE)
 
 
-def fact_of(spark: SparkSession, data_dir: str, rules: SpikeRules = STANDARD_RULES) -> DataFrame:
-    return gold.build_fact(silver_of(spark, data_dir), DUMP_DATE, rules)
+def fact_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.build_fact(silver_of(spark, data_dir), DUMP_DATE)
 
 
 def revenue_fact_of(spark: SparkSession, data_dir: str) -> DataFrame:

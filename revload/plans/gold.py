@@ -30,7 +30,7 @@ from revload.plans.measures import (
 from revload.plans.silver import Silver, calendar_range
 from revload.plans.upsert import merge_base
 from revload.schemas import ENTITIES
-from revload.sources.lakehouse import Lakehouse, Table, TableState
+from revload.sources.lakehouse import Buckets, Lakehouse, Table, TableState
 
 FACT = "company_monthly_metrics"
 
@@ -68,14 +68,21 @@ def store_fact(
     as_of: date,
     rules: SpikeRules = STANDARD_RULES,
     silver: Silver | None = None,
+    buckets: int | None = None,
     **notes: Any,
 ) -> TableState:
-    """Overwrite the gold table from the stored silver tables, or from the ones given."""
+    """Overwrite the gold table from the stored silver tables, or from the ones given.
+
+    Stored in ``buckets`` by company, the fact is never shuffled again by a report that follows
+    companies through time. With as many buckets as shuffle partitions that costs no shuffle here
+    either.
+    """
     notes |= {"as_of": as_of.isoformat(), "rules": asdict(rules)}
     if silver is None:
         notes |= silver_provenance(lake)
         silver = silver_layer.read_layer(lake)
-    return fact_table(lake).overwrite(build_fact(silver, as_of, rules), **notes)
+    by_company = Buckets("company_id", buckets) if buckets else None
+    return fact_table(lake).overwrite(build_fact(silver, as_of, rules), by_company, **notes)
 
 
 def fact_table(lake: Lakehouse) -> Table:

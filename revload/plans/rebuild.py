@@ -12,6 +12,7 @@ from revload.plans import gold
 from revload.plans import silver as silver_layer
 from revload.plans.bronze import Load
 from revload.plans.gold import STANDARD_RULES, SpikeRules
+from revload.plans.silver import UNLIMITED, CalendarLimits, Silver
 from revload.quality import validation
 from revload.sources.extracts import Feeds
 from revload.sources.lakehouse import Lakehouse, Table, TableState
@@ -19,6 +20,18 @@ from revload.sources.lakehouse import Lakehouse, Table, TableState
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class BuildOptions:
+    """How a rebuild limits the calendar, flags spikes and buckets the fact."""
+
+    limits: CalendarLimits = UNLIMITED
+    rules: SpikeRules = STANDARD_RULES
+    buckets: int | None = None
+
+
+USUAL_OPTIONS = BuildOptions()
+
+
 @dataclass(frozen=True)
 class RebuildReport:
     """Rows stored per table, the file outcomes per bronze table, and one row per check."""
@@ -29,7 +42,7 @@ class RebuildReport:
 
 
 def rebuild_all(
-    lake: Lakehouse, lines: Feeds, as_of: date, rules: SpikeRules = STANDARD_RULES
+    lake: Lakehouse, lines: Feeds, as_of: date, options: BuildOptions = USUAL_OPTIONS
 ) -> RebuildReport:
     """Take CSV lines to bronze, silver and gold, each from the stored layer before, and validate.
 
@@ -37,8 +50,8 @@ def rebuild_all(
     """
     loads = bronze_layer.load_layer(lake, lines)
     rows = {name: load.rows_loaded for name, load in loads.items()}
-    rows |= silver_layer.store_layer(lake, bronze_layer.read_layer(lake), as_of)
-    rows[gold.FACT] = gold.store_fact(lake, as_of, rules).rows
+    rows |= silver_layer.store_layer(lake, bronze_layer.read_layer(lake), as_of, options.limits)
+    rows[gold.FACT] = gold.store_fact(lake, as_of, options.rules, buckets=options.buckets).rows
     checks = validation.validate_layers(lake, as_of).collect()
     for check in checks:
         log.log(
@@ -53,13 +66,17 @@ def rebuild_all(
 
 
 def resumable_rebuild(
-    lake: Lakehouse, bronze: Feeds, as_of: date, label: str = "rebuild"
+    lake: Lakehouse,
+    bronze: Feeds,
+    as_of: date,
+    label: str = "rebuild",
+    options: BuildOptions = USUAL_OPTIONS,
 ) -> dict[str, TableState]:
     """Build silver and gold, keeping the tables that an earlier run of this rebuild finished.
 
-    Runs with the same ``label`` and ``as_of`` are one rebuild, so new bronze data takes a new
-    label. A table is stored together with notes naming the ``rebuild`` and the ``run`` that wrote
-    it; there is no separate record that a stop could leave behind the tables.
+    Runs with the same ``label`` and ``as_of`` are one rebuild, so new bronze data or other options
+    take a new label. A table is stored together with notes naming the ``rebuild`` and the ``run``
+    that wrote it; there is no separate record that a stop could leave behind the tables.
     """
     if not re.fullmatch(r"[\w.-]+", label):
         raise ValueError(f"a rebuild label takes letters, digits and . _ -, not {label!r}")
@@ -72,10 +89,13 @@ def resumable_rebuild(
         inputs_kept = all(earlier.notes["run"] < stamp["run"] for earlier in states.values())
         return state if inputs_kept and state and state.notes.get("rebuild") == rebuild else None
 
-    for name, rows in silver_layer.table_builders(lake, bronze, as_of).items():
-        table = lake.silver(name)
-        states[name] = finished(table) or table.overwrite(rows(), **stamp)
-    states[gold.FACT] = finished(gold.fact_table(lake)) or gold.store_fact(lake, as_of, **stamp)
+    for name in Silver._fields:
+        states[name] = finished(lake.silver(name)) or silver_layer.store_table(
+            lake, name, bronze, as_of, options.limits, **stamp
+        )
+    states[gold.FACT] = finished(gold.fact_table(lake)) or gold.store_fact(
+        lake, as_of, options.rules, buckets=options.buckets, **stamp
+    )
     return states
 
 

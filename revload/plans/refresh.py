@@ -21,7 +21,7 @@ from revload.operators.merge import VERSION, newer_than_stored
 from revload.operators.stacking import stack
 from revload.plans import gold
 from revload.plans import silver as silver_layer
-from revload.plans.silver import CALENDAR, Silver, build_calendar, calendar_range
+from revload.plans.silver import UNLIMITED, CalendarLimits, Silver, build_calendar, calendar_range
 from revload.plans.upsert import apply_feed, merge_feed
 from revload.schemas import ENTITIES, SUBSCRIPTIONS, TICKETS, Entity
 from revload.sources.extracts import Feeds
@@ -38,7 +38,7 @@ def refresh(lake: Lakehouse, changes: Feeds, as_of: date) -> TableState:
     """
     for entity, feed in zip(ENTITIES, changes):
         merge_feed(lake, entity, feed)
-    lake.silver(CALENDAR).overwrite(build_calendar(lake.silver(SUBSCRIPTIONS.name).read(), as_of))
+    silver_layer.store_calendar(lake, as_of, silver_layer.stored_limits(lake))
     return update_fact(lake, as_of)
 
 
@@ -48,15 +48,14 @@ def update_fact(lake: Lakehouse, as_of: date) -> TableState:
     stored = table.stored_state()
     rules = gold.rules_of(stored)
     notes = stored.notes | gold.silver_provenance(lake) | {"as_of": as_of.isoformat()}
-    if notes == stored.notes:
-        return stored
-
     silver, reported = silver_layer.read_layer(lake), table.read()
     months = calendar_range(silver.calendar)
     reported_months = calendar_range(reported.select(F.col("metric_month").alias("months")))
+    if notes == stored.notes and months == reported_months:
+        return stored
     if reported_months.first != months.first or not _only_merged(lake, stored.notes, notes):
         log.info("%s has no rows to carry over and is built anew", table.name)
-        return gold.store_fact(lake, as_of, rules)
+        return table.overwrite(gold.build_fact(silver, as_of, rules), stored.buckets, **notes)
 
     closing_day = min(as_of, gold.as_of_date(stored))
     last_closed = min(number_of_month(closing_day), reported_months.last, months.last)
@@ -79,18 +78,22 @@ def update_fact(lake: Lakehouse, as_of: date) -> TableState:
     opened = gold.fill_months(
         silver.companies, gold.activity(silver, recent, as_of, rules), recent, rules
     ).where(~is_closed)
-    return table.overwrite(stack(copied, corrected, opened), **notes)
+    return table.overwrite(stack(copied, corrected, opened), stored.buckets, **notes)
 
 
 def preview(
-    silver: Silver, changes: Feeds, as_of: date, rules: gold.SpikeRules = gold.STANDARD_RULES
+    silver: Silver,
+    changes: Feeds,
+    as_of: date,
+    rules: gold.SpikeRules = gold.STANDARD_RULES,
+    limits: CalendarLimits = UNLIMITED,
 ) -> DataFrame:
     """The fact that a refresh with these feeds would give, with no table being changed."""
     companies, subscriptions, tickets = (
         apply_feed(stored, feed, entity) for entity, stored, feed in zip(ENTITIES, silver, changes)
     )
-    merged = Silver(companies, subscriptions, tickets, build_calendar(subscriptions, as_of))
-    return gold.build_fact(merged, as_of, rules)
+    calendar = build_calendar(subscriptions, as_of, limits)
+    return gold.build_fact(Silver(companies, subscriptions, tickets, calendar), as_of, rules)
 
 
 def restatements(reported: DataFrame, refreshed: DataFrame, reported_as_of: date) -> DataFrame:

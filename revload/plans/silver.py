@@ -1,19 +1,26 @@
 """Silver: the company and month dimensions, the subscription history and the parsed tickets."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revload.functions.dates import MonthRange, month_number, month_start, utc_midnight, utc_month
+from revload.functions.dates import (
+    MonthRange,
+    month_number,
+    month_start,
+    number_of_month,
+    utc_midnight,
+    utc_month,
+)
 from revload.functions.ordering import sort_key
 from revload.functions.telemetry import parse_telemetry
 from revload.operators.ranking import best_per_key
 from revload.schemas import COMPANIES, SUBSCRIPTIONS, TICKETS
 from revload.sources.extracts import Feeds
-from revload.sources.lakehouse import Lakehouse
+from revload.sources.lakehouse import Lakehouse, TableState
 
 CALENDAR = "calendar"
 
@@ -27,6 +34,22 @@ class Silver(NamedTuple):
     calendar: DataFrame
 
 
+@dataclass(frozen=True)
+class CalendarLimits:
+    """Where the calendar begins, and how many months it may run past the as-of month.
+
+    The fact has a row for every company in every month, so one placeholder such as an end date in
+    9999 would multiply its size. ``first_month`` may also lie before the first subscription, to
+    take in the tickets of prospects.
+    """
+
+    first_month: date | None = None
+    months_ahead: int | None = None
+
+
+UNLIMITED = CalendarLimits()
+
+
 def clean_companies(raw: DataFrame) -> DataFrame:
     """One row per company id: the latest created, then the smallest name and industry."""
     preference = sort_key(-F.unix_micros("created_at"), "company_name", "industry")
@@ -50,10 +73,18 @@ def clean_tickets(raw: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def build_calendar(subscriptions: DataFrame, as_of: date) -> DataFrame:
+def build_calendar(
+    subscriptions: DataFrame, as_of: date, limits: CalendarLimits = UNLIMITED
+) -> DataFrame:
     """Every month from the earliest start to the latest end; an open end counts as ``as_of``."""
+    first = month_number(F.min("start_date"))
+    last = month_number(F.max(F.coalesce("end_date", F.lit(as_of))))
+    if limits.first_month is not None:
+        first = F.lit(number_of_month(limits.first_month))
+    if limits.months_ahead is not None:
+        last = F.least(last, F.lit(number_of_month(as_of) + limits.months_ahead))
     return (
-        _calendar_bounds(subscriptions, as_of)
+        subscriptions.agg(first.alias("first"), last.alias("last"))
         .where(F.col("first") <= F.col("last"))
         .select(F.explode(F.sequence("first", "last")).alias("number"))
         .select(month_start(F.col("number")).alias("months"))
@@ -77,33 +108,47 @@ def derive_layer(bronze: Feeds, as_of: date) -> Silver:
     )
 
 
-def table_builders(
-    lake: Lakehouse, bronze: Feeds, as_of: date
-) -> dict[str, Callable[[], DataFrame]]:
-    """How to get each table's rows, in build order. The calendar reads the stored history."""
-    derived = derive_layer(bronze, as_of)
-    return {
-        COMPANIES.name: lambda: derived.companies,
-        SUBSCRIPTIONS.name: lambda: derived.subscriptions,
-        TICKETS.name: lambda: derived.support_tickets,
-        CALENDAR: lambda: build_calendar(lake.silver(SUBSCRIPTIONS.name).read(), as_of),
-    }
-
-
-def store_layer(lake: Lakehouse, bronze: Feeds, as_of: date) -> dict[str, int]:
+def store_table(
+    lake: Lakehouse,
+    name: str,
+    bronze: Feeds,
+    as_of: date,
+    limits: CalendarLimits = UNLIMITED,
+    **notes: Any,
+) -> TableState:
+    """Overwrite one silver table. The calendar needs the subscriptions to be stored before it."""
+    if name == CALENDAR:
+        return store_calendar(lake, as_of, limits, **notes)
+    clean = {
+        COMPANIES.name: clean_companies,
+        SUBSCRIPTIONS.name: clean_subscriptions,
+        TICKETS.name: clean_tickets,
+    }[name]
+    return lake.silver(name).overwrite(clean(getattr(bronze, name)), **notes)
+
+
+def store_calendar(
+    lake: Lakehouse, as_of: date, limits: CalendarLimits = UNLIMITED, **notes: Any
+) -> TableState:
+    """Overwrite the calendar from the stored subscriptions."""
+    months = build_calendar(lake.silver(SUBSCRIPTIONS.name).read(), as_of, limits)
+    notes["first_month"] = limits.first_month and limits.first_month.isoformat()
+    return lake.silver(CALENDAR).overwrite(months, months_ahead=limits.months_ahead, **notes)
+
+
+def stored_limits(lake: Lakehouse) -> CalendarLimits:
+    """The limits of the stored calendar, which a refresh keeps to."""
+    notes = lake.silver(CALENDAR).stored_state().notes
+    first = notes.get("first_month")
+    return CalendarLimits(first and date.fromisoformat(first), notes.get("months_ahead"))
+
+
+def store_layer(
+    lake: Lakehouse, bronze: Feeds, as_of: date, limits: CalendarLimits = UNLIMITED
+) -> dict[str, int]:
     """Overwrite the four silver tables and return their row counts."""
-    return {
-        name: lake.silver(name).overwrite(rows()).rows
-        for name, rows in table_builders(lake, bronze, as_of).items()
-    }
+    return {name: store_table(lake, name, bronze, as_of, limits).rows for name in Silver._fields}
 
 
 def read_layer(lake: Lakehouse) -> Silver:
     return Silver(*(lake.silver(name).read() for name in Silver._fields))
-
-
-def _calendar_bounds(subscriptions: DataFrame, as_of: date) -> DataFrame:
-    return subscriptions.agg(
-        month_number(F.min("start_date")).alias("first"),
-        month_number(F.max(F.coalesce("end_date", F.lit(as_of)))).alias("last"),
-    )

@@ -2,13 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revload.operators.joins import lookup_join
 from revload.plans.silver import Silver
 from revload.schemas import COMPANIES
-from revload.sources.lakehouse import Lakehouse
+from revload.sources.lakehouse import Buckets, Lakehouse
 
 
 class Star(NamedTuple):
@@ -19,8 +19,13 @@ class Star(NamedTuple):
     fact_company_month: DataFrame
 
 
-def publish_star(lake: Lakehouse, silver: Silver, fact: DataFrame) -> dict[str, int]:
-    """Store the star of a fact and the silver tables it was built from; return its row counts."""
+def publish_star(
+    lake: Lakehouse, silver: Silver, fact: DataFrame, by_company: Buckets | None = None
+) -> dict[str, int]:
+    """Store the star of a fact and the silver tables it was built from; return its row counts.
+
+    In the same buckets ``by_company``, the fact and the companies join without a shuffle.
+    """
     star = Star(
         silver.companies.select(*COMPANIES.columns),
         silver.calendar.select(
@@ -28,7 +33,10 @@ def publish_star(lake: Lakehouse, silver: Silver, fact: DataFrame) -> dict[str,
         ),
         fact.drop("company_name", "industry"),
     )
-    return {name: lake.gold(name).overwrite(rows).rows for name, rows in star._asdict().items()}
+    return {
+        name: lake.gold(name).overwrite(rows, None if rows is star.dim_month else by_company).rows
+        for name, rows in star._asdict().items()
+    }
 
 
 def read_star(lake: Lakehouse) -> Star:
@@ -38,9 +46,65 @@ def read_star(lake: Lakehouse) -> Star:
 def industry_rollup(star: Star) -> DataFrame:
     """Measures by industry, year and quarter, with subtotals and a total told apart by ``level``.
 
-    The fact is cut to a third, by quarter, before it meets the companies and the four levels.
+    A company is counted in its first paying quarter of a year, or of all. That makes the different
+    companies a sum like the other measures, so subtotals come from a few rows per industry.
     """
+    earlier = (
+        Window.partitionBy("company_id")
+        .orderBy("year", "quarter")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    paying, year, paid_before = F.col("paying"), F.col("year"), F.col("paid_before")
+    measures = {
+        "mrr": "decimal(30,2)",
+        "support_load": "decimal(33,2)",
+        "priority_tickets": "bigint",
+        "spike_months": "bigint",
+    }
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in measures.items()]
     quarters = (
+        _company_quarters(star)
+        .withColumn("paid_before", F.max(F.when(paying, year)).over(earlier))
+        .join(star.dim_company.select("company_id", "industry"), "company_id")
+        .groupBy("industry", "year", "quarter")
+        .agg(
+            *sums,
+            F.count_if(paying).alias("paying"),
+            F.count_if(paying & ~paid_before.eqNullSafe(year)).alias("first_in_year"),
+            F.count_if(paying & paid_before.isNull()).alias("first_of_all"),
+        )
+    )
+    by_quarter, by_year = F.grouping("quarter") == 0, F.grouping("year") == 0
+    level = (
+        F.when(by_quarter, "quarter")
+        .when(by_year, "year")
+        .when(F.grouping("industry") == 0, "industry")
+        .otherwise("total")
+    )
+    companies = (
+        F.when(by_quarter, F.sum("paying"))
+        .when(by_year, F.sum("first_in_year"))
+        .otherwise(F.sum("first_of_all"))
+    )
+    return (
+        quarters.rollup("industry", "year", "quarter")
+        .agg(level.alias("level"), companies.alias("paying_companies"), *sums)
+        .select(
+            "level",
+            "industry",
+            "year",
+            "quarter",
+            "mrr",
+            "support_load",
+            "priority_tickets",
+            "paying_companies",
+            "spike_months",
+        )
+    )
+
+
+def _company_quarters(star: Star) -> DataFrame:
+    return (
         lookup_join(star.fact_company_month, star.dim_month, ["metric_month"], "inner")
         .groupBy("company_id", "year", "quarter")
         .agg(
@@ -51,22 +115,3 @@ def industry_rollup(star: Star) -> DataFrame:
             F.count_if("high_priority_mom_spike_flag").alias("spike_months"),
         )
     )
-    level = (
-        F.when(F.grouping("quarter") == 0, "quarter")
-        .when(F.grouping("year") == 0, "year")
-        .when(F.grouping("industry") == 0, "industry")
-        .otherwise("total")
-    )
-    measures = {
-        "mrr": F.sum("mrr").cast("decimal(30,2)"),
-        "support_load": F.sum("support_load").cast("decimal(33,2)"),
-        "priority_tickets": F.sum("priority_tickets"),
-        "paying_companies": F.count_distinct(F.when(F.col("paying"), F.col("company_id"))),
-        "spike_months": F.sum("spike_months"),
-    }
-    return (
-        quarters.join(star.dim_company.select("company_id", "industry"), "company_id")
-        .rollup("industry", "year", "quarter")
-        .agg(level.alias("level"), *[measure.alias(name) for name, measure in measures.items()])
-        .select("level", "industry", "year", "quarter", *measures)
-    )

@@ -21,17 +21,20 @@ _TOTAL_TYPE = "decimal(33,2)"
 def reconcile(silver: Silver, fact: DataFrame, as_of: date) -> DataFrame:
     """Rows and their worth per source and fate. For ``counted`` the fact's own total must agree.
 
-    A subscription is worth its amount in every month it bills, a ticket 1 plus its hours.
+    A subscription is worth its amount in every calendar month it bills, a ticket 1 plus its hours.
     """
+    calendar = calendar_range(silver.calendar)
+    shared = F.least("last", F.lit(calendar.last)) - F.greatest("first", F.lit(calendar.first)) + 1
+    months = F.least("billed_months", F.greatest(shared, F.lit(0)))
     subscriptions = with_billed_months(silver.subscriptions, as_of).select(
         "company_id",
-        _fate(F.col("start_date"), in_calendar=F.col("billed_months") > 0),
-        (F.col("amount") * F.col("billed_months")).alias("worth"),
+        _fate(F.col("start_date"), in_calendar=months > 0),
+        (F.col("amount") * months).alias("worth"),
     )
     created = F.col("created_at")
     tickets = silver.support_tickets.select(
         "company_id",
-        _fate(created, in_calendar=calendar_range(silver.calendar).holds_instant(created)),
+        _fate(created, in_calendar=calendar.holds_instant(created)),
         (or_zero("resolution_time_hours") + 1).alias("worth"),
     )
     return stack_labelled(

@@ -36,5 +36,9 @@ def overlapping(subscriptions: DataFrame) -> DataFrame:
     spans = coverage_spans(subscriptions)
     counts = overlap_counts(spans, keys).where(F.col("overlaps") > 0)
     return salted_join(spans, counts, [*keys, "first", "last"], "inner").select(
-        "subscription_id", *keys, "start_date", "end_date", F.col("overlaps").alias("overlapping_rows")
+        "subscription_id",
+        *keys,
+        "start_date",
+        "end_date",
+        F.col("overlaps").alias("overlapping_rows"),
     )

@@ -4,10 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from revload.functions.ratios import TOXIC_THRESHOLD
+from revload.functions.ratios import TOXIC_THRESHOLD, UNIT_COST
 from revload.models import churn, hours, priority, projections, segments, tiers
 from revload.plans import bronze, gold, measures, silver, star
 from revload.plans.silver import Silver
@@ -33,6 +36,7 @@ class Stored:
     dumps: str | None = None
     given_as_of: date | None = None
     threshold: Decimal = TOXIC_THRESHOLD
+    unit_cost: Decimal = UNIT_COST
 
     @property
     def as_of(self) -> date:
@@ -66,41 +70,61 @@ class Stored:
         return gold.fact_table(self.lake).read()
 
 
-# Each of these modules has ``train`` and ``score``; the function picks the table that they take.
+class Model(NamedTuple):
+    """How a model is trained and applied, and the stored table that both steps take."""
+
+    train: Callable[[Lakehouse, DataFrame, date], DataFrame]
+    score: Callable[[Lakehouse, DataFrame, date], DataFrame]
+    table: Callable[[Stored], DataFrame]
+
+
+class Stream(NamedTuple):
+    """The schema in which a stream's rows arrive, its job, and the rows that it keeps current."""
+
+    schema: StructType
+    job: Callable[[Stored, DataFrame], DataStreamWriter]
+    result: Callable[[Stored], DataFrame]
+
+
 MODELS = {
-    churn.NAME: (churn, lambda t: t.fact),
-    segments.NAME: (segments, lambda t: t.fact),
-    priority.NAME: (priority, lambda t: t.tickets),
-    hours.NAME: (hours, lambda t: t.tickets),
+    churn.NAME: Model(churn.train, churn.score, lambda t: t.fact),
+    segments.NAME: Model(segments.train, segments.score, lambda t: t.fact),
+    priority.NAME: Model(priority.train, priority.score, lambda t: t.tickets),
+    hours.NAME: Model(hours.train, hours.score, lambda t: t.tickets),
 }
 
-# The schema in which each stream's rows arrive, and its job.
 STREAMS = {
-    "silver_tickets": (
+    "silver_tickets": Stream(
         TICKETS.schema,
         lambda t, rows: ticket_streams.keep_silver_tickets(t.lake, rows),
+        lambda t: t.tickets,
     ),
-    "support_metrics": (
+    "support_metrics": Stream(
         TICKETS.schema,
         lambda t, rows: ticket_streams.keep_support_metrics(t.lake, rows),
+        lambda t: ticket_streams.support_metrics(t.lake).read(),
     ),
-    "spike_alerts": (
+    "spike_alerts": Stream(
         TICKETS.schema,
         lambda t, rows: ticket_streams.keep_spike_alerts(t.lake, rows),
+        lambda t: ticket_streams.spike_alerts(t.lake).read(),
     ),
-    "toxic_alerts": (
+    "toxic_alerts": Stream(
         TICKETS.schema,
         lambda t, rows: ticket_streams.keep_toxic_alerts(
             t.lake, rows, t.companies, t.subscriptions, t.as_of, t.threshold
         ),
+        lambda t: ticket_streams.toxic_alerts(t.lake).read(),
     ),
-    "ticket_states": (
+    "ticket_states": Stream(
         TICKETS.change_schema,
         lambda t, rows: ticket_streams.keep_ticket_states(t.lake, rows),
+        lambda t: ticket_streams.ticket_states(t.lake).read(),
     ),
-    "current_mrr": (
+    "current_mrr": Stream(
         SUBSCRIPTIONS.change_schema,
         lambda t, rows: MonthlyRevenue(t.lake, t.as_of).keep_current(t.subscriptions, rows),
+        lambda t: MonthlyRevenue(t.lake, t.as_of).totals.read(),
     ),
 }
 
@@ -121,10 +145,8 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     ),
     # Industries
     "most_expensive_industries": lambda t: industries.most_expensive(t.fact),
-    "industry_ratio_by_basis": lambda t: industries.ratio_by_basis(
-        gold.build_fact(t.silver, t.as_of), gold.build_fact(t.silver, t.as_of, gold.LEGACY_RULES)
-    ),
-    "toxic_segments": lambda t: industries.toxic_years(t.fact, t.threshold),
+    "industry_ratio_by_basis": lambda t: industries.ratio_by_basis(t.silver, t.as_of),
+    "toxic_segments": lambda t: industries.toxic_years(t.fact, t.threshold, t.unit_cost),
     "growth_divergence": lambda t: industries.monthly_divergence(t.fact),
     "industry_sustainability_scorecard": lambda t: industries.scorecard(
         t.fact, t.as_of, t.threshold

@@ -3,6 +3,7 @@
 An industry is its exact label, and companies without one form a group of their own.
 """
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ from revload.functions.dates import first_of_month, in_trailing_months
 from revload.functions.ordering import sort_key
 from revload.functions.ratios import (
     TOXIC_THRESHOLD,
+    UNIT_COST,
     exact_ratio,
     growth,
     is_diverging,
@@ -21,55 +23,72 @@ from revload.functions.ratios import (
     ratio_of_positive,
 )
 from revload.operators.ranking import top
+from revload.plans.gold import LEGACY_RULES, build_fact
+from revload.plans.silver import Silver
 from revload.reports.fact import is_loaded, revenue_and_load
 
 # A quantile is off by at most one part in this many of its group's rows.
 QUANTILE_ACCURACY = 5_000
 
 
-def most_expensive(fact: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` industries with the most load per revenue in their companies' loaded months."""
-    sums = fact.where(is_loaded()).groupBy("industry").agg(*revenue_and_load())
-    return top(sums, _dearest_first(), n, "ratio_rank").select(
-        "ratio_rank", "industry", _expense_ratio()
-    )
+def most_expensive(
+    fact: DataFrame, n: int = 5, by: str = "industry", loaded_only: bool = True
+) -> DataFrame:
+    """The ``n`` industries, or other segments, with the most load per revenue.
+
+    Unless ``loaded_only`` is off, quiet months add no revenue and unpaid months no load.
+    """
+    sums = (fact.where(is_loaded()) if loaded_only else fact).groupBy(by).agg(*revenue_and_load())
+    return top(sums, _dearest_first(by), n, "ratio_rank").select("ratio_rank", by, _expense_ratio())
 
 
-def ratio_by_basis(fact: DataFrame, legacy_fact: DataFrame) -> DataFrame:
+def ratio_by_basis(silver: Silver, as_of: date) -> DataFrame:
     """All industries ranked three times, to show how the choice of months moves the answer.
 
     The bases are ``all`` months, the ``loaded`` ones, and ``as_coded``: the loaded months that the
-    legacy rules keep.
+    legacy rules keep. The rules change neither revenue nor load, so one fact serves all three.
     """
-    bases = F.when(is_loaded(), F.lit(["all", "loaded"])).otherwise(F.lit(["all"]))
-    legacy = legacy_fact.where(is_loaded()).withColumn("basis", F.lit("as_coded"))
-    rank = F.row_number().over(Window.partitionBy("basis").orderBy(_dearest_first()))
+    fact = build_fact(silver, as_of, replace(LEGACY_RULES, keep_falling_months=True))
+    bases = {
+        "all": F.lit(True),
+        "loaded": is_loaded(),
+        "as_coded": is_loaded() & (F.col("high_priority_mom_pct_spike") >= 0),
+    }
+    sums = [
+        F.struct(F.lit(name).alias("basis"), F.bool_or(rows).alias("met"), *revenue_and_load(rows))
+        for name, rows in bases.items()
+    ]
+    rank = F.row_number().over(Window.partitionBy("basis").orderBy(_dearest_first("industry")))
     return (
-        fact.withColumn("basis", F.explode(bases))
-        .unionByName(legacy)
-        .groupBy("basis", "industry")
-        .agg(*revenue_and_load())
-        .select("*", _expense_ratio(), rank.alias("ratio_rank"))
+        fact.groupBy("industry")
+        .agg(F.array(*sums).alias("sums"))
+        .select("industry", F.inline("sums"))
+        .where("met")
+        .select("basis", "industry", "mrr", "support_load", _expense_ratio())
+        .withColumn("ratio_rank", rank)
     )
 
 
 def toxic_years(
-    fact: DataFrame, threshold: Decimal = TOXIC_THRESHOLD, unit_cost: Decimal = Decimal(1)
+    fact: DataFrame,
+    threshold: Decimal = TOXIC_THRESHOLD,
+    unit_cost: Decimal = UNIT_COST,
+    by: str = "industry",
 ) -> DataFrame:
-    """Industry years, flagged where load at ``unit_cost`` eats over ``threshold`` of revenue."""
+    """Segment years, flagged where load at ``unit_cost`` eats over ``threshold`` of revenue."""
     mrr, cost = F.col("mrr"), F.col("support_load") * F.lit(unit_cost)
     return (
         fact.where(is_loaded())
-        .groupBy("company_id", "industry", F.year("metric_month").alias("year"))
+        .groupBy("company_id", by, F.year("metric_month").alias("year"))
         .agg(*revenue_and_load())
-        .groupBy("industry", "year")
+        .groupBy(by, "year")
         .agg(
             F.count("*").alias("companies"),
             F.sum("mrr").cast("decimal(30,2)").alias("mrr"),
             F.sum("support_load").cast("decimal(33,2)").alias("support_load"),
         )
         .select(
-            "industry",
+            by,
             "year",
             "companies",
             mrr,
@@ -83,10 +102,11 @@ def toxic_years(
 def monthly_divergence(fact: DataFrame) -> DataFrame:
     """Monthly growth of revenue and load, flagged where load outgrows rising revenue twofold."""
     in_order = Window.partitionBy("industry").orderBy("metric_month")
+    prior = {f"prior_{name}": F.lag(name).over(in_order) for name in ("mrr", "support_load")}
     return (
         fact.groupBy("industry", "metric_month")
         .agg(*revenue_and_load())
-        .withColumns({f"prior_{name}": F.lag(name).over(in_order) for name in ("mrr", "support_load")})
+        .withColumns(prior)
         .select(
             "industry",
             "metric_month",
@@ -142,8 +162,8 @@ def _expense_ratio() -> Column:
     return ratio(F.col("support_load"), F.col("mrr")).alias("expense_ratio")
 
 
-def _dearest_first() -> Column:
-    return sort_key(exact_ratio(-F.col("support_load"), F.col("mrr")), "industry")
+def _dearest_first(segment: str) -> Column:
+    return sort_key(exact_ratio(-F.col("support_load"), F.col("mrr")), segment)
 
 
 def _growth_rates() -> list[Column]:

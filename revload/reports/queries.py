@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revload.plans.dumps import companies_of, fact_of, revenue_fact_of, subscriptions_of, tickets_of
-from revload.plans.gold import LEGACY_RULES
+from revload.plans.dumps import (
+    companies_of,
+    fact_of,
+    revenue_fact_of,
+    silver_of,
+    subscriptions_of,
+    tickets_of,
+)
 from revload.reports import accounts, industries, retention, subscriptions, support
 from revload.sources.extracts import DUMP_DATE
 
@@ -55,8 +61,7 @@ def most_expensive_industries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_ratio_by_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry ranking over all months, over loaded months and by the legacy rules."""
-    legacy_fact = fact_of(spark, data_dir, LEGACY_RULES)
-    return industries.ratio_by_basis(fact_of(spark, data_dir), legacy_fact)
+    return industries.ratio_by_basis(silver_of(spark, data_dir), DUMP_DATE)
 
 
 def toxic_segments(spark: SparkSession, data_dir: str) -> DataFrame:

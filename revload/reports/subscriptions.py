@@ -26,7 +26,7 @@ from revload.plans.measures import (
 
 
 def lifetime_revenue(subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """Each subscription's billed months and their revenue, earned by ``as_of`` or agreed for later."""
+    """Each subscription's billed months, with the revenue earned by ``as_of`` and due later."""
     months, amount = F.col("billed_months"), F.col("amount")
     elapsed = F.least(F.greatest(number_of_month(as_of) - F.col("first") + 1, F.lit(0)), months)
     return with_billed_months(subscriptions, as_of).select(

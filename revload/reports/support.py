@@ -17,8 +17,9 @@ from revload.functions.ratios import ratio, total
 from revload.functions.sketches import distinct_sketch
 from revload.functions.telemetry import PRIORITIES, UNKNOWN_PRIORITY, is_high, priority_class
 from revload.operators.distributions import clip_log_outliers, exact_percentiles
-from revload.operators.joins import frequent_values, salted_join
+from revload.operators.joins import frequent_values, lookup_join
 from revload.plans.measures import LOAD_TYPE, is_spike, percent_change, support_by_month
+from revload.sources.scratch import materialize
 
 HEAVY_SHARE = Decimal("0.001")
 
@@ -103,9 +104,14 @@ def open_ticket_ages(tickets: DataFrame, companies: DataFrame, as_of: date) -> D
         .where((status == "open") & (F.col("age") >= 0))
         .select("ticket_id", "company_id", "created_at", "age")
     )
-    solved = tickets.where(status == "solved").select("ticket_id").dropna().distinct()
+    stale = materialize(
+        tickets.groupBy("ticket_id")
+        .agg((F.bool_or(status == "open") & F.bool_or(status == "solved")).alias("is_stale"))
+        .where(F.col("is_stale") & F.col("ticket_id").isNotNull())
+        .select("ticket_id")
+    )
     return (
-        salted_join(marked_open, solved, ["ticket_id"], "left_anti")
+        lookup_join(marked_open, stale, ["ticket_id"], "left_anti")
         .distinct()
         .groupBy("company_id", _age_band(F.col("age")).alias("age_band"))
         .agg(F.count("*").alias("open_tickets"), F.max("age").alias("oldest_days"))

@@ -1,6 +1,7 @@
 """The Spark session of the command line. Library functions run on any session they are given."""
 
 from pyspark import SparkConf
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
@@ -16,11 +17,11 @@ SQL_DEFAULTS = {
 
 
 def get_session(app_name: str = "revload") -> SparkSession:
-    """Return the active session, or start one in which the deployment's own settings win."""
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """Return the running session, or start one in which the deployment's own settings win."""
+    try:
+        return SparkSession.active()
+    except PySparkRuntimeError:
+        spark = SparkSession.builder.appName(app_name).getOrCreate()
     deployed = SparkConf()
     for setting, value in SQL_DEFAULTS.items():
         if not deployed.contains(setting):

@@ -1,13 +1,14 @@
 """The few folder operations the jobs need, on whichever file system Spark is set up for."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on a Hadoop-compatible file system. It has no way to delete anything."""
+    """A path on a Hadoop-compatible file system. It cannot delete what it has not made itself."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -33,6 +34,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def temporary_child(self, prefix: str) -> "Folder":
+        """Make a new, empty folder in this one, to be removed when the application ends."""
+        child = self / f"{prefix}{uuid.uuid4().hex}"
+        child.create()
+        self._files.deleteOnExit(child._path)
+        return child
+
     def matches(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, sorted."""
         return [status.getPath().toString() for status in self._glob(pattern)]

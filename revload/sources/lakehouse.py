@@ -12,8 +12,8 @@ query that reads it. Each table takes one writer at a time.
 import logging
 import re
 import uuid
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,13 +24,19 @@ from revload.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 _RECORD = "_record.json"
-_READ_OPTIONS = {"recursiveFileLookup": "true"}
 
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has stored."""
 
 
+class Buckets(NamedTuple):
+    """Files cut by the hash of a column, so that joins and windows on it need no shuffle."""
+
+    column: str
+    number: int
+
+
 @dataclass(frozen=True)
 class TableState:
     """A table after a finished write. ``notes`` are the writing job's, stored with the rows."""
@@ -40,8 +46,28 @@ class TableState:
     rows: int
     schema: StructType
     file_format: str
+    buckets: Buckets | None
     notes: dict[str, Any]
 
+    @classmethod
+    def load(cls, part: Folder) -> "TableState":
+        record = part.read_json(_RECORD)
+        folder, _, number = part.uri.rpartition("/part=")
+        record["schema"] = StructType.fromJson(record["schema"])
+        record["buckets"] = record["buckets"] and Buckets(*record["buckets"])
+        return cls(folder=folder, part=int(number), **record)
+
+    def save(self, part: Folder) -> None:
+        """Leave the state beside the rows. It holds no path, so a lakehouse can be moved."""
+        record = {
+            "rows": self.rows,
+            "schema": self.schema.jsonValue(),
+            "file_format": self.file_format,
+            "buckets": self.buckets,
+            "notes": self.notes,
+        }
+        part.write_json(_RECORD, record)
+
     @property
     def version(self) -> int:
         return int(self.folder.rpartition("/v")[2])
@@ -64,12 +90,7 @@ class Table:
     def state(self) -> TableState | None:
         """The last finished write, or None if there has been none."""
         part = self.home.last_match("v*/part=*")
-        if part is None:
-            return None
-        record = part.read_json(_RECORD)
-        folder, _, number = part.uri.rpartition("/part=")
-        schema = StructType.fromJson(record.pop("schema"))
-        return TableState(folder=folder, part=int(number), schema=schema, **record)
+        return None if part is None else TableState.load(part)
 
     def stored_state(self) -> TableState:
         """Like :meth:`state`, for jobs that cannot go on without the table."""
@@ -78,12 +99,21 @@ class Table:
             raise MissingTableError(f"{self.name} has not been stored under {self.home.uri}")
         return state
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> TableState:
-        """Replace the table's rows and schema."""
+    def overwrite(
+        self, rows: DataFrame, buckets: Buckets | None = None, **notes: Any
+    ) -> TableState:
+        """Replace the table's rows, schema and bucketing."""
         before = self.state()
-        folder = self._version_folder(before.version + 1 if before else 1)
-        start = TableState(folder, -1, 0, rows.schema, self._file_format, notes)
-        return self._add_part(start, rows, notes)
+        empty = TableState(
+            folder=self._version_folder(before.version + 1 if before else 1),
+            part=-1,
+            rows=0,
+            schema=rows.schema,
+            file_format=self._file_format,
+            buckets=buckets,
+            notes={},
+        )
+        return self._add_part(empty, rows, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> TableState:
         """Add all of the rows or none of them. Table columns that they lack read as null."""
@@ -96,22 +126,29 @@ class Table:
             raise ValueError(f"columns {strangers} do not match those of {self.name}")
         return self._add_part(before, rows, notes)
 
+    def register(self) -> TableState:
+        """Point the catalog at the current folder, if it lacks the table or lags behind."""
+        state = self.stored_state()
+        self._register(state)
+        return state
+
     def read(self) -> DataFrame:
-        """Read by name, first registering the folder if the catalog lacks it or lags behind."""
-        self._register(self.stored_state())
+        """Read by name."""
+        self.register()
         return self.spark.table(self.name)
 
     def read_folder(self, version: int | None = None) -> DataFrame:
         """Read the current folder, or that of an earlier overwrite, without the catalog."""
         state = self.stored_state()
         folder = state.folder if version is None else self._version_folder(version)
-        return self.spark.read.load(folder, state.file_format, state.schema, **_READ_OPTIONS)
+        reader = self.spark.read
+        return reader.load(folder, state.file_format, state.schema, recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
         """The current folder as a stream: its rows so far, then whatever is appended."""
         state = self.stored_state()
         reader = self.spark.readStream
-        return reader.load(state.folder, state.file_format, state.schema, **_READ_OPTIONS)
+        return reader.load(state.folder, state.file_format, state.schema, recursiveFileLookup=True)
 
     def has_version(self, version: int) -> bool:
         return Folder(self.spark, self._version_folder(version)).exists()
@@ -121,20 +158,28 @@ class Table:
 
     def _add_part(self, before: TableState, rows: DataFrame, notes: dict[str, Any]) -> TableState:
         incoming = self.home / f"incoming-{uuid.uuid4().hex}"
-        rows.write.save(incoming.uri, before.file_format)
-        written = self.spark.read.load(incoming.uri, before.file_format, before.schema)
-        record = {
-            "rows": before.rows + written.count(),
-            "file_format": before.file_format,
-            "notes": notes,
-        }
-        incoming.write_json(_RECORD, {**record, "schema": before.schema.jsonValue()})
-        after = TableState(before.folder, before.part + 1, schema=before.schema, **record)
+        if before.buckets:
+            self._write_buckets(rows, incoming, before)
+        else:
+            rows.write.save(incoming.uri, before.file_format)
+        # This reads only the footers of the files.
+        written = self.spark.read.load(incoming.uri, before.file_format, before.schema).count()
+        after = replace(before, part=before.part + 1, rows=before.rows + written, notes=notes)
+        after.save(incoming)
         incoming.move_to(Folder(self.spark, f"{after.folder}/part={after.part:08d}"))
         self._register(after)
         log.info("%s now holds %d rows", self.name, after.rows)
         return after
 
+    def _write_buckets(self, rows: DataFrame, folder: Folder, state: TableState) -> None:
+        """Spark writes buckets only through a catalog entry; dropping that one keeps the files."""
+        column, number = state.buckets
+        entry = f"{self.name}_{uuid.uuid4().hex}"
+        self._create_namespace()
+        writer = rows.repartition(number, column).write.bucketBy(number, column)
+        writer.saveAsTable(entry, state.file_format, path=folder.uri)
+        self.spark.sql(f"DROP TABLE {entry}")
+
     def _register(self, state: TableState) -> None:
         catalog = self.spark.catalog
         if catalog.tableExists(self.name):
@@ -145,18 +190,19 @@ class Table:
             if entry.tableType != "EXTERNAL":
                 raise ValueError(f"{self.name} is taken by a catalog object that owns its data")
             self.spark.sql(f"DROP TABLE {self.name}")
-        elif not catalog.databaseExists(self.namespace):
-            location = self.home.parent.uri.replace("'", "\\'")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION '{location}'")
-        catalog.createTable(
-            self.name,
-            path=state.folder,
-            source=state.file_format,
-            schema=state.schema,
-            description=state.folder,
-            **_READ_OPTIONS,
+        self._create_namespace()
+        folder = _sql_text(state.folder)
+        layout = "CLUSTERED BY ({}) INTO {} BUCKETS".format(*state.buckets) if state.buckets else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({state.schema.toNullable().toDDL()}) "
+            f"USING {state.file_format} OPTIONS (recursiveFileLookup 'true') {layout} "
+            f"LOCATION {folder} COMMENT {folder}"
         )
 
+    def _create_namespace(self) -> None:
+        location = _sql_text(self.home.parent.uri)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {location}")
+
 
 class Lakehouse:
     """The tables below one root folder, named ``<prefix><layer>.<table>`` in the catalog."""
@@ -173,7 +219,7 @@ class Lakehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
-        """An empty lakehouse in the shared checkpoint folder, with namespaces of its own."""
+        """An empty lakehouse with namespaces of its own, whose files end with the application."""
         return cls(spark, scratch_folder(spark).uri, prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def bronze(self, name: str) -> Table:
@@ -188,12 +234,28 @@ class Lakehouse:
     def model(self, name: str) -> Table:
         return Table(self, "models", name)
 
+    def register_tables(self) -> dict[str, TableState]:
+        """Enter every stored table in the catalog, which a session without a metastore lacks."""
+        states = {}
+        for home in sorted(self._current_versions()):
+            table = Table(self, *home.split("/")[-2:])
+            states[table.name] = table.register()
+        return states
+
     def unused_folders(self) -> list[str]:
         """Overwritten versions and abandoned writes, for a retention job to expire.
 
         A write in progress looks like an abandoned one, so expire only what is old enough.
         """
-        versions = [part.rpartition("/")[0] for part in self.root.matches("*/*/v*/part=00000000")]
-        current = {version.rpartition("/")[0]: version for version in versions}
-        overwritten = set(versions) - set(current.values())
+        overwritten = set(self._versions()) - set(self._current_versions().values())
         return sorted([*overwritten, *self.root.matches("*/*/incoming-*")])
+
+    def _versions(self) -> list[str]:
+        return [part.rpartition("/")[0] for part in self.root.matches("*/*/v*/part=00000000")]
+
+    def _current_versions(self) -> dict[str, str]:
+        return {version.rpartition("/")[0]: version for version in self._versions()}
+
+
+def _sql_text(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"

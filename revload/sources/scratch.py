@@ -1,7 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,13 +8,13 @@ from revload.sources.folders import Folder
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, unused folder below ``spark.checkpoint.dir``."""
-    return Folder(spark, f"{_shared_root(spark)}/revload-{uuid.uuid4().hex}")
+    """A new, empty folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return Folder(spark, _shared_root(spark)).temporary_child("revload-")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back: lineage is cut and Spark learns their size."""
-    folder = scratch_folder(rows.sparkSession)
+    folder = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 

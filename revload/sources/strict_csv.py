@@ -16,6 +16,11 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIMESTAMP = _DATE + r" \d\d:\d\d:\d\d"
 _TWO_DECIMALS = r"[+-]?(?=\.?\d)\d*+(\.\d{0,2}+0*+)?"
 
+_FIELD_AND_COMMA = r'(?>"(?:[^"]++|"")*+"(?=,|\z)|[^,]*+),'
+
+# Spark's parser fails the job, whatever its mode, on a line with this many fields.
+_PARSER_MAX_COLUMNS = 20_480
+
 _FAULT_NAMES = {
     "created_at": "bad_timestamp",
     "start_date": "bad_date",
@@ -41,10 +46,8 @@ def is_record() -> Column:
 
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """Add the entity's typed columns and ``fault``: the first thing wrong with the line, if any."""
-    text = F.col("line_text")
-    content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     fields = F.from_csv(
-        content,
+        _parsable_text(len(entity.columns)),
         ", ".join(f"{name} string" for name in [*entity.columns, "unsplit"]),
         {"escape": '"', "columnNameOfCorruptRecord": "unsplit"},
     )
@@ -84,6 +87,15 @@ def audit_files(lines: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def _parsable_text(columns: int) -> Column:
+    """The line without its carriage return. A huge, ragged one gives way to a short one."""
+    text = F.col("line_text")
+    content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    is_huge = F.octet_length(text) >= _PARSER_MAX_COLUMNS - 1
+    has_too_many = content.rlike(rf"\A(?:{_FIELD_AND_COMMA}){{{columns}}}")
+    return F.when(is_huge & has_too_many, "," * columns).otherwise(content)
+
+
 def _typed(written: Column, kind: DataType) -> Column:
     """The field as a value of its column's type, null if it is none."""
 

@@ -16,9 +16,7 @@ from revload.plans.measures import MRR_TYPE, with_billed_months
 from revload.plans.upsert import silver_changes
 from revload.schemas import SUBSCRIPTIONS
 from revload.sources.lakehouse import Lakehouse
-from revload.streaming.sinks import STANDS, LiveTable, has_batch, once_per_batch
-
-_BEFORE_FIRST_BATCH = -1
+from revload.streaming.sinks import BEFORE_FIRST_BATCH, STANDS, LiveTable, has_batch, once_per_batch
 
 
 class MonthlyRevenue:
@@ -48,8 +46,8 @@ class MonthlyRevenue:
             billed.where(F.col("company_id").isNotNull() & F.col(VERSION).isNull()).drop(VERSION)
         )
         if self.totals.log.state() is None:
-            self.totals.apply(_sum_by_company(_entries(billed, 1)), _BEFORE_FIRST_BATCH)
-        self._changed.apply(billed.where(F.col(VERSION).isNotNull()), _BEFORE_FIRST_BATCH)
+            self.totals.apply(_sum_by_company(_entries(billed, 1)), BEFORE_FIRST_BATCH)
+        self._changed.apply(billed.where(F.col(VERSION).isNotNull()), BEFORE_FIRST_BATCH)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """``changed`` is written last, so a batch that is run again finds the same input."""

@@ -16,6 +16,7 @@ from revload.sources.lakehouse import Table
 # Boolean column of a change: false withdraws the row of its key.
 STANDS = "stands"
 
+BEFORE_FIRST_BATCH = -1
 COMPACT_AFTER_BATCHES = 64
 
 _STANDING_ROWS = """
@@ -28,12 +29,15 @@ WHERE age = 1 AND stands
 """
 
 
+class LostCheckpointError(RuntimeError):
+    """A table holds batches that its stream's checkpoint does not know of."""
+
+
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table already holds this micro-batch."""
-    state = table.state()
-    stored = state.notes.get("batch_id", -1) if state else -1
+    stored = _last_batch(table)
     if batch_id < stored:
-        raise RuntimeError(f"{table.name} is ahead of its stream; was the checkpoint removed?")
+        raise LostCheckpointError(table.name)
     return batch_id == stored
 
 
@@ -41,6 +45,9 @@ def once_per_batch(
     stream: DataFrame, table: Table, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Call ``write`` for each batch that ``table`` lacks; it must store the ``batch_id`` note."""
+    checkpoint = table.home / "_checkpoint"
+    if _last_batch(table) > BEFORE_FIRST_BATCH and not checkpoint.exists():
+        raise LostCheckpointError(table.name)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
@@ -51,7 +58,7 @@ def once_per_batch(
 
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", (table.home / "_checkpoint").uri)
+        .option("checkpointLocation", checkpoint.uri)
         .foreachBatch(deliver)
     )
 
@@ -61,6 +68,11 @@ def append_to(stream: DataFrame, table: Table) -> DataStreamWriter:
     return once_per_batch(stream, table, lambda rows, number: table.append(rows, batch_id=number))
 
 
+def _last_batch(table: Table) -> int:
+    state = table.state()
+    return state.notes.get("batch_id", BEFORE_FIRST_BATCH) if state else BEFORE_FIRST_BATCH
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """One row per key, kept as a table of changes, ``log``, and the view ``<log>_current``.

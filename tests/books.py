@@ -32,7 +32,9 @@ def company(company_id, name="Acme", industry="Retail", created="2025-01-01"):
     return company_id, name, instant(created), industry
 
 
-def subscription(subscription_id, company_id, amount, start, end=None, plan="Base", status="active"):
+def subscription(
+    subscription_id, company_id, amount, start, end=None, plan="Base", status="active"
+):
     return subscription_id, company_id, plan, number(amount), status, day(start), day(end)
 
 

@@ -1,10 +1,13 @@
+import itertools
 import os
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from revload.sources.folders import Folder
 from revload.sources.lakehouse import Lakehouse
 from tests.books import write_book
 from tests.odd_book import odd_tables
@@ -50,13 +53,37 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """A context in which a job dies just before, or just ``after``, its n-th write is published."""
+    publish = Folder.move_to
+
+    @contextmanager
+    def stop(write, after=False):
+        writes = itertools.count(1)
+
+        def publish_or_die(folder, target):
+            fatal = next(writes) == write
+            if after or not fatal:
+                publish(folder, target)
+            if fatal:
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "move_to", publish_or_die)
+            yield
+
+    return stop
+
+
 @pytest.fixture(scope="session")
 def books(tmp_path_factory):
-    """Folders of extracts by name: two supplied ones, one full of odd rows and an empty one."""
+    """Folders of extracts by name: three supplied ones, one full of odd rows and an empty one."""
     supplied = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(supplied / "sf0.001"),
         "medium": str(supplied / "sf0.01"),
+        "large": str(supplied / "sf0.1"),
         "odd": write_book(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1)),
         "empty": write_book(tmp_path_factory.mktemp("empty")),
     }

@@ -22,6 +22,18 @@ NAMED_QUERIES = {
     and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }
 
+# These have no exact result. They are held to bounds in test_estimates.py and test_models.py.
+ESTIMATED = {
+    "approx_source_profile",
+    "approx_ticketing_companies",
+    "approx_toxic_score_quantiles",
+    "churn_risk_model",
+    "company_segments",
+    "open_ticket_hours_estimate",
+    "priority_imputation",
+    "support_tier_recommendation",
+}
+
 
 def run_sql(folder, sql):
     """The result of DuckDB SQL over the extracts in a folder, as an Arrow table."""
@@ -38,6 +50,10 @@ def rows_of(result):
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def in_order(rows):
     def place(value):
         return (value is None, float(f"{value:.7g}") if isinstance(value, float) else value)
