@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from revload.cli.arguments import build_parser
+from revload.cli.commands import run_sql
 from revload.sources.lakehouse import MissingTableError
 
 BAD_CALL = 2
@@ -22,8 +23,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except MissingTableError as error:
         problem = str(error)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+        wrong_path = error.getCondition() in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
+        if not wrong_path and args.run is not run_sql:
             raise
-        problem = str(error).splitlines()[0]
+        problem = str(error).strip().splitlines()[0]
     print(f"revload: {problem}", file=sys.stderr)
     return BAD_CALL

@@ -51,6 +51,7 @@ def build_parser() -> ArgumentParser:
 
     report = command("report", commands.report, _lakehouse, _stored_as_of, _dumps, _toxic, _result)
     report.add_argument("report", choices=REPORTS, metavar="report", help=", ".join(REPORTS))
+    report.add_argument("--changes", help="folder of change feeds, for the reports on those")
     report.add_argument(
         "--unit-cost", type=_factor, default=UNIT_COST, help="of one unit of load in toxic_segments"
     )
@@ -83,6 +84,9 @@ def _csv_source(parser: ArgumentParser) -> None:
     either = parser.add_mutually_exclusive_group(required=True)
     either.add_argument("--source", help="folder with raw_companies*, raw_subscriptions*, ... CSVs")
     either.add_argument("--lines", help="folder with the same CSV files as Parquet tables of lines")
+    parser.add_argument(
+        "--since", type=date.fromisoformat, help="leave out --source files older than this UTC day"
+    )
 
 
 def _dumps(parser: ArgumentParser) -> None:
@@ -133,7 +137,10 @@ def _toxic(parser: ArgumentParser) -> None:
 
 
 def _result(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", help="new folder for the whole result, as Parquet")
+    parser.add_argument("--output", help="new folder for the whole result")
+    parser.add_argument(
+        "--output-format", default="parquet", help="any that the session can write: csv, delta, ..."
+    )
     parser.add_argument("--rows", type=int, default=50, help="rows to show without --output")
 
 

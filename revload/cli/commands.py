@@ -112,7 +112,8 @@ def preview_refresh(args: Namespace) -> None:
 
 def report(args: Namespace) -> None:
     """Run a report or an audit on the stored tables."""
-    tables = Stored(_lake(args), args.dumps, args.as_of, args.threshold, args.unit_cost)
+    lake = _lake(args)
+    tables = Stored(lake, args.dumps, args.as_of, args.threshold, args.unit_cost, args.changes)
     _deliver(REPORTS[args.report](tables), args)
 
 
@@ -186,7 +187,7 @@ def _entities(args: Namespace) -> list[Entity]:
 def _lines(args: Namespace, entity: Entity) -> DataFrame:
     if args.lines:
         return extracts.read_lines(get_session(), args.lines, entity)
-    return landing.landed_lines(get_session(), args.source, entity)
+    return landing.landed_lines(get_session(), args.source, entity, args.since)
 
 
 def _all_lines(args: Namespace) -> Feeds:
@@ -195,7 +196,8 @@ def _all_lines(args: Namespace) -> Feeds:
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
-        result.write.parquet(args.output)
+        options = {"header": True, "escape": '"'} if args.output_format == "csv" else {}
+        result.write.save(args.output, args.output_format, **options)
     else:
         result.show(args.rows, truncate=False)
 

@@ -19,7 +19,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
 
     ``lookup`` is read once more to be measured, so it should be a stored or materialized table.
     """
-    if measured_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)
 
@@ -52,13 +52,13 @@ def frequent_values(rows: DataFrame, value: Column, counters: int) -> list:
     return rows.select(value.alias("value")).freqItems(["value"], 1 / counters).first()[0]
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """An upper bound on the memory that rows of plain (not nested) columns take in a join."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows of plain (not nested) columns, counted generously, fit ``BROADCAST_BYTES``."""
     text_bytes = [
         F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"
     ]
     row_bytes = reduce(add, text_bytes, F.lit(24 * (len(rows.columns) + 1)))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def _join(

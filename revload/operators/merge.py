@@ -17,10 +17,10 @@ def versioned(stored: DataFrame) -> DataFrame:
     return stored.withColumn(VERSION, F.lit(None).cast("long"))
 
 
-def latest_changes(feed: DataFrame, key: str) -> DataFrame:
-    """Each record's change with the highest ``change_id``, which becomes its ``last_change_id``."""
+def latest_changes(feed: DataFrame, *keys: str) -> DataFrame:
+    """Each key's change with the highest ``change_id``, which becomes its ``last_change_id``."""
     newest_first = F.bitwise_not("change_id")
-    return best_per_key(feed, [key], newest_first).withColumnRenamed("change_id", VERSION)
+    return best_per_key(feed, list(keys), newest_first).withColumnRenamed("change_id", VERSION)
 
 
 def newer_than_stored(latest: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revload.operators.stacking import literal_rows
 from revload.sources.scratch import materialize
 
 
@@ -43,8 +44,9 @@ def with_cumulative_sums(rows: DataFrame, order: list[Column], measures: list[st
     that are summed apart. Only one row of sums per range, so no more than there are shuffle
     partitions, is collected to find what precedes each range.
     """
+    # The rows are stored first because finding the ranges takes a pass of its own over them.
     ranged = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+        materialize(rows).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
     sums = ranged.groupBy("_range").agg(
         F.count("*").alias("_rows_before"),
@@ -52,7 +54,7 @@ def with_cumulative_sums(rows: DataFrame, order: list[Column], measures: list[st
     )
     offsets, reached = [], [0] * (1 + len(measures))
     for number, *own in sorted(sums.collect()):
-        offsets.append((number, *[type(value)(so_far) for so_far, value in zip(reached, own)]))
+        offsets.append((number, *reached))
         reached = [so_far + value for so_far, value in zip(reached, own)]
 
     in_range = Window.partitionBy("_range").orderBy(*order)
@@ -61,5 +63,5 @@ def with_cumulative_sums(rows: DataFrame, order: list[Column], measures: list[st
     for measure, overall in zip(measures, reached[1:]):
         added[f"cumulative_{measure}"] = F.col(f"_before_{measure}") + F.sum(measure).over(running)
         added[f"total_{measure}"] = F.lit(overall)
-    preceding = F.broadcast(rows.sparkSession.createDataFrame(offsets, sums.schema))
+    preceding = F.broadcast(literal_rows(rows.sparkSession, offsets, sums.schema))
     return ranged.join(preceding, "_range").withColumns(added).drop(*sums.columns)

@@ -1,9 +1,11 @@
-"""Putting the results of several tables or variants under each other."""
+"""Putting the results of several tables, variants or steps under each other."""
 
+import json
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -14,3 +16,11 @@ def stack(*parts: DataFrame) -> DataFrame:
 def stack_labelled(label: str, parts: dict[str, DataFrame]) -> DataFrame:
     """Like :func:`stack`, with each part's name in a leading ``label`` column."""
     return stack(*[part.select(F.lit(name).alias(label), "*") for name, part in parts.items()])
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows of text and numbers. Unlike ``createDataFrame``, this starts no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = json.dumps([dict(zip(schema.fieldNames(), row)) for row in rows], default=str)
+    parsed = F.from_json(F.lit(records), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

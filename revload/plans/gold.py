@@ -59,8 +59,12 @@ def build_fact(silver: Silver, as_of: date, rules: SpikeRules = STANDARD_RULES)
 
     Rows of unknown companies and tickets outside the calendar count nowhere; empty months hold 0.
     """
-    months = calendar_range(silver.calendar)
-    return fill_months(silver.companies, activity(silver, months, as_of, rules), months, rules)
+    return build_months(silver, calendar_range(silver.calendar), as_of, rules)
+
+
+def build_months(silver: Silver, months: MonthRange, as_of: date, rules: SpikeRules) -> DataFrame:
+    """The fact as if the calendar held just these months."""
+    return _fill_months(silver.companies, _activity(silver, months, as_of, rules), months, rules)
 
 
 def store_fact(
@@ -108,7 +112,7 @@ def rules_of(stored: TableState) -> SpikeRules:
     return SpikeRules(**stored.notes["rules"])
 
 
-def activity(silver: Silver, months: MonthRange, as_of: date, rules: SpikeRules) -> DataFrame:
+def _activity(silver: Silver, months: MonthRange, as_of: date, rules: SpikeRules) -> DataFrame:
     """Per company and month number ``at``: the step in MRR, the high tickets and the load.
 
     Revenue that began before ``months`` steps in at their first.
@@ -139,10 +143,10 @@ def activity(silver: Silver, months: MonthRange, as_of: date, rules: SpikeRules)
     )
 
 
-def fill_months(
+def _fill_months(
     companies: DataFrame, active: DataFrame, months: MonthRange, rules: SpikeRules
 ) -> DataFrame:
-    """Turn :func:`activity` into the fact rows of the given companies.
+    """Turn :func:`_activity` into the fact rows of the given companies.
 
     Each company opens its own timeline with a row placed just before the first month. That row
     hands on its name and industry, and a timeline without one belongs to an unknown company.

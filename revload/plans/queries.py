@@ -7,7 +7,8 @@ command line runs the same jobs against a lasting one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revload.plans import bronze, gold, measures, rebuild, refresh, silver, star, upsert
+from revload.operators.stacking import literal_rows
+from revload.plans import bronze, gold, history, measures, rebuild, refresh, silver, star, upsert
 from revload.plans.dumps import companies_of, silver_of, subscriptions_of, tickets_of
 from revload.plans.gold import LEGACY_RULES, STANDARD_RULES, SpikeRules
 from revload.schemas import COMPANIES, SUBSCRIPTIONS, TICKETS, Entity
@@ -16,13 +17,6 @@ from revload.sources.extracts import CHANGES_DATE, DUMP_DATE
 from revload.sources.lakehouse import Lakehouse
 
 
-def job_summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A job's few result figures as a DataFrame, made without starting a Python worker."""
-    records = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
-    typed = records.cast(f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(typed))
-
-
 def bronze_ingest_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the well-formed company CSV files, each with its file's name."""
     return _ingest(spark, data_dir, COMPANIES)
@@ -41,7 +35,7 @@ def bronze_ingest_support_tickets(spark: SparkSession, data_dir: str) -> DataFra
 def run_bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three CSV feeds; per table, the rows stored and the files loaded and refused."""
     loads = bronze.load_layer(Lakehouse.scratch(spark), extracts.all_lines(spark, data_dir))
-    return job_summary(
+    return literal_rows(
         spark,
         [(name, it.rows_loaded, it.files_loaded, it.files_refused) for name, it in loads.items()],
         "table_name string, rows_loaded bigint, files_loaded bigint, files_refused bigint",
@@ -97,7 +91,7 @@ def run_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four silver tables; the rows stored in each."""
     dumps = extracts.all_dumps(spark, data_dir)
     rows = silver.store_layer(Lakehouse.scratch(spark), dumps, DUMP_DATE)
-    return job_summary(spark, list(rows.items()), "table_name string, rows_loaded bigint")
+    return literal_rows(spark, list(rows.items()), "table_name string, rows_loaded bigint")
 
 
 def company_mrr_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +143,12 @@ def upsert_support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert(tickets_of(spark, data_dir), data_dir, TICKETS)
 
 
+def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name and industry that each company has had, with the days on which it held."""
+    changes = extracts.read_changes(spark, data_dir, COMPANIES)
+    return history.company_periods(companies_of(spark, data_dir), changes)
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and gold from the dumps, then refresh them from the feeds; the new fact."""
     lake = Lakehouse.scratch(spark)

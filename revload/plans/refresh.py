@@ -3,6 +3,9 @@
 Months up to the previous as-of date are *closed*. Their rows are copied unless a change reaches
 back into them, in which case that company alone is *restated*. The months after are built for all
 companies, from those months' tickets only.
+
+That pays as long as the changed ids can be broadcast. Beyond that, finding the restated companies
+would shuffle every ticket and every fact row, which is more than building the fact anew shuffles.
 """
 
 import logging
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from revload.functions.dates import MonthRange, month_number, month_start, number_of_month
 from revload.functions.ratios import total
-from revload.operators.joins import lookup_join
+from revload.operators.joins import fits_broadcast
 from revload.operators.merge import VERSION, newer_than_stored
 from revload.operators.stacking import stack
 from revload.plans import gold
@@ -45,40 +48,36 @@ def refresh(lake: Lakehouse, changes: Feeds, as_of: date) -> TableState:
 def update_fact(lake: Lakehouse, as_of: date) -> TableState:
     """Make the stored fact equal to one built anew from stored silver, by the fact's own rules."""
     table = gold.fact_table(lake)
-    stored = table.stored_state()
-    rules = gold.rules_of(stored)
+    stored, reported = table.stored_state(), table.read()
+    rules, silver = gold.rules_of(stored), silver_layer.read_layer(lake)
     notes = stored.notes | gold.silver_provenance(lake) | {"as_of": as_of.isoformat()}
-    silver, reported = silver_layer.read_layer(lake), table.read()
     months = calendar_range(silver.calendar)
     reported_months = calendar_range(reported.select(F.col("metric_month").alias("months")))
     if notes == stored.notes and months == reported_months:
         return stored
-    if reported_months.first != months.first or not _only_merged(lake, stored.notes, notes):
-        log.info("%s has no rows to carry over and is built anew", table.name)
-        return table.overwrite(gold.build_fact(silver, as_of, rules), stored.buckets, **notes)
 
     closing_day = min(as_of, gold.as_of_date(stored))
     last_closed = min(number_of_month(closing_day), reported_months.last, months.last)
     closed = MonthRange(months.first, max(last_closed, months.first - 1))
+    restated = None
+    if reported_months.first == months.first and _only_merged(lake, stored.notes, notes):
+        restated = _restated_companies(lake, silver, stored.notes["silver_versions"], closed)
+    if restated is None:
+        log.info("%s is built anew", table.name)
+        return table.rewrite(stored, gold.build_months(silver, months, as_of, rules), **notes)
+
+    log.info("%s keeps the closed months of unchanged companies", table.name)
     is_closed = F.col("metric_month") <= month_start(F.lit(closed.last))
-    restated = _restated_companies(lake, silver, stored.notes["silver_versions"], closed)
-
-    def of_restated(rows: DataFrame) -> DataFrame:
-        return rows.join(restated, "company_id", "left_semi")
-
     copied = reported.where(is_closed).join(restated, "company_id", "left_anti")
-    corrected = gold.fill_months(
-        of_restated(silver.companies),
-        of_restated(gold.activity(silver, closed, as_of, rules)),
-        closed,
-        rules,
-    )
+    of_restated = {
+        entity.name: rows.join(restated, "company_id", "left_semi")
+        for entity, rows in zip(ENTITIES, silver)
+    }
+    corrected = gold.build_months(silver._replace(**of_restated), closed, as_of, rules)
     # The last closed month is built along because the first open one is compared with it.
     recent = MonthRange(max(closed.last, months.first), months.last)
-    opened = gold.fill_months(
-        silver.companies, gold.activity(silver, recent, as_of, rules), recent, rules
-    ).where(~is_closed)
-    return table.overwrite(stack(copied, corrected, opened), stored.buckets, **notes)
+    opened = gold.build_months(silver, recent, as_of, rules).where(~is_closed)
+    return table.rewrite(stored, stack(copied, corrected, opened), **notes)
 
 
 def preview(
@@ -137,8 +136,11 @@ def _only_merged(lake: Lakehouse, built_from: dict[str, Any], current: dict[str,
 
 def _restated_companies(
     lake: Lakehouse, silver: Silver, versions: dict[str, int], closed: MonthRange
-) -> DataFrame:
-    """The companies whose closed months a changed record touches, before or after its change."""
+) -> DataFrame | None:
+    """The companies whose closed months a changed record touches, before or after its change.
+
+    They come marked for broadcast; the result is None if they or the records are too many for one.
+    """
     touched = [silver.companies.select("company_id").limit(0)]
     for entity, current in zip(ENTITIES, silver):
         table = lake.silver(entity.name)
@@ -152,9 +154,13 @@ def _restated_companies(
         earlier = table.read_folder(versions[entity.name]).select(*columns)
         merged_in = current.where(F.col(VERSION).isNotNull()).select(*columns)
         after = newer_than_stored(merged_in, earlier, "record")
-        before = lookup_join(earlier, after.select("record"), ["record"], "left_semi")
+        records = after.select("record")
+        if not fits_broadcast(records):
+            return None
+        before = earlier.join(F.broadcast(records), "record", "left_semi")
         touched += [before.select("company_id"), after.select("company_id")]
-    return materialize(stack(*touched).dropna().distinct())
+    companies = materialize(stack(*touched).dropna().distinct())
+    return F.broadcast(companies) if fits_broadcast(companies) else None
 
 
 def _reaches(entity: Entity, closed: MonthRange) -> Column:

@@ -37,8 +37,8 @@ def merge_feed(lake: Lakehouse, entity: Entity, feed: DataFrame) -> TableState:
     newer = newer_than_stored(silver_changes(feed, entity), stored, entity.key)
     if VERSION in stored.columns and newer.isEmpty():
         return before
-    notes = before.notes | {"merged_onto": merge_base(before)}
-    return table.overwrite(replace_records(stored, newer, entity.key), **notes)
+    merged = replace_records(stored, newer, entity.key)
+    return table.rewrite(before, merged, merged_onto=merge_base(before))
 
 
 def merge_base(state: TableState) -> str:

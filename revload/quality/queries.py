@@ -5,9 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from revload.plans import gold, silver
 from revload.plans.dumps import companies_of, fact_of, silver_of
 from revload.plans.gold import LEGACY_RULES
-from revload.quality import keys, profile, reconciliation, subscriptions, tickets, validation
+from revload.quality import (
+    feeds,
+    keys,
+    profile,
+    reconciliation,
+    repair,
+    subscriptions,
+    tickets,
+    validation,
+)
 from revload.schemas import COMPANIES, SUBSCRIPTIONS, TICKETS
-from revload.sources.extracts import DUMP_DATE, all_dumps, all_lines, read_dump
+from revload.sources.extracts import DUMP_DATE, all_changes, all_dumps, all_lines, read_dump
 from revload.sources.lakehouse import Lakehouse
 
 
@@ -85,6 +94,11 @@ def telemetry_priority_recovery(spark: SparkSession, data_dir: str) -> DataFrame
     return tickets.recover_priorities(read_dump(spark, data_dir, TICKETS))
 
 
+def dq_change_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per change feed, the rows sent again and the new, backdated and out-of-order records."""
+    return feeds.feed_summary(all_dumps(spark, data_dir), all_changes(spark, data_dir), DUMP_DATE)
+
+
 def dq_repeated_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's revenue and load is there only because source rows repeat."""
     fact = fact_of(spark, data_dir)
@@ -95,3 +109,8 @@ def dq_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of all subscription and ticket rows, tied out against the fact's totals."""
     tables = silver_of(spark, data_dir)
     return reconciliation.reconcile(tables, gold.build_fact(tables, DUMP_DATE), DUMP_DATE)
+
+
+def repaired_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after dropping repeated ids and correcting respelled ids, labels and priorities."""
+    return gold.build_fact(repair.repaired_layer(all_dumps(spark, data_dir), DUMP_DATE), DUMP_DATE)

@@ -12,15 +12,15 @@ from pyspark.sql.types import StructType
 
 from revload.functions.ratios import TOXIC_THRESHOLD, UNIT_COST
 from revload.models import churn, hours, priority, projections, segments, tiers
-from revload.plans import bronze, gold, measures, silver, star
+from revload.plans import bronze, gold, history, measures, silver, star
 from revload.plans.silver import Silver
-from revload.quality import keys, profile, reconciliation
+from revload.quality import feeds, keys, profile, reconciliation, repair
 from revload.quality import subscriptions as subscription_audits
 from revload.quality import tickets as ticket_audits
 from revload.reports import accounts, industries, retention, subscriptions, support
 from revload.schemas import COMPANIES, SUBSCRIPTIONS, TICKETS
-from revload.sources.extracts import Feeds, all_dumps
-from revload.sources.lakehouse import Lakehouse
+from revload.sources.extracts import Feeds, all_changes, all_dumps
+from revload.sources.lakehouse import Lakehouse, MissingTableError
 from revload.streaming import tickets as ticket_streams
 from revload.streaming.revenue import MonthlyRevenue
 
@@ -29,7 +29,8 @@ from revload.streaming.revenue import MonthlyRevenue
 class Stored:
     """A lakehouse's tables, each read by name only when asked for, and a report's parameters.
 
-    ``dumps`` is a folder of typed full dumps that stands in for the bronze layer.
+    ``dumps`` is a folder of typed full dumps that stands in for the bronze layer, and
+    ``change_feeds`` a folder of change feeds.
     """
 
     lake: Lakehouse
@@ -37,6 +38,7 @@ class Stored:
     given_as_of: date | None = None
     threshold: Decimal = TOXIC_THRESHOLD
     unit_cost: Decimal = UNIT_COST
+    change_feeds: str | None = None
 
     @property
     def as_of(self) -> date:
@@ -49,6 +51,12 @@ class Stored:
             return all_dumps(self.lake.spark, self.dumps)
         return bronze.read_layer(self.lake)
 
+    @property
+    def changes(self) -> Feeds:
+        if not self.change_feeds:
+            raise MissingTableError("no folder of change feeds is given")
+        return all_changes(self.lake.spark, self.change_feeds)
+
     @property
     def silver(self) -> Silver:
         return silver.read_layer(self.lake)
@@ -140,6 +148,12 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "expiring_accounts": lambda t: accounts.expiring(
         t.fact, t.subscriptions, t.as_of, threshold=t.threshold
     ),
+    "customer_group_toxicity": lambda t: accounts.group_toxicity(
+        t.fact, keys.duplicate_accounts(t.raw.companies), t.as_of, t.threshold
+    ),
+    "company_history": lambda t: history.company_periods(
+        silver.clean_companies(t.raw.companies), t.changes.companies
+    ),
     "support_tier_recommendation": lambda t: tiers.recommend(
         t.fact, churn.score(t.lake, t.fact, t.as_of), t.as_of, t.threshold
     ),
@@ -151,6 +165,9 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "industry_sustainability_scorecard": lambda t: industries.scorecard(
         t.fact, t.as_of, t.threshold
     ),
+    "industry_heaviest_account": lambda t: industries.heaviest_account(
+        t.fact, t.as_of, t.threshold
+    ),
     "approx_toxic_score_quantiles": lambda t: industries.toxic_score_quantiles(t.fact),
     "account_health_outlook": lambda t: projections.health_outlook(
         t.fact, t.as_of, threshold=t.threshold
@@ -177,6 +194,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "company_support_metrics": lambda t: measures.support_by_month(t.tickets),
     "high_priority_spikes": lambda t: support.priority_spikes(t.tickets),
     "platform_support_load": lambda t: support.platform_load(t.tickets),
+    "load_growth_causes": lambda t: support.growth_causes(t.tickets, t.companies, t.as_of),
     "resolution_time_percentiles": lambda t: support.resolution_percentiles(t.tickets),
     "resolution_outlier_limits": lambda t: support.resolution_outliers(t.tickets),
     "open_ticket_aging": lambda t: support.open_ticket_ages(t.tickets, t.companies, t.as_of),
@@ -198,6 +216,10 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "telemetry_priority_recovery": lambda t: ticket_audits.recover_priorities(
         t.raw.support_tickets
     ),
+    "dq_change_feeds": lambda t: feeds.feed_summary(t.raw, t.changes, t.as_of),
     "dq_repeated_row_impact": lambda t: reconciliation.repeated_row_impact(t.raw, t.fact, t.as_of),
     "dq_fact_reconciliation": lambda t: reconciliation.reconcile(t.silver, t.fact, t.as_of),
+    "repaired_monthly_metrics": lambda t: gold.build_fact(
+        repair.repaired_layer(t.raw, t.as_of, silver.stored_limits(t.lake)), t.as_of
+    ),
 }

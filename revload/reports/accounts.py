@@ -21,12 +21,14 @@ from revload.operators.ranking import top_per_key, with_cumulative_sums
 from revload.plans.measures import coverage_spans
 from revload.reports.fact import (
     company_timeline,
+    company_year,
     elapsed_months,
     first_paid_month,
     is_loaded,
     is_paid,
     paying_year,
     revenue_and_load,
+    summed_again,
 )
 
 CANDIDATE_THRESHOLDS = tuple(Decimal(percent).scaleb(-2) for percent in range(10, 101, 10))
@@ -168,6 +170,28 @@ def expiring(
     )
 
 
+def group_toxicity(
+    fact: DataFrame, groups: DataFrame, as_of: date, threshold: Decimal = TOXIC_THRESHOLD
+) -> DataFrame:
+    """The last year of each customer that has several company ids, judged as a whole.
+
+    An account can look toxic only because the same customer pays under another id. ``groups`` is
+    the result of :func:`revload.quality.keys.duplicate_accounts`.
+    """
+    toxic = is_toxic(F.col("support_load"), F.col("mrr"), threshold)
+    return (
+        company_year(fact, as_of)
+        .join(groups.where(F.col("group_size") > 1), "company_id")
+        .groupBy("group_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(toxic).alias("toxic_accounts"),
+            *summed_again(),
+        )
+        .withColumn("is_toxic", toxic)
+    )
+
+
 def load_concentration(fact: DataFrame, as_of: date) -> DataFrame:
     """All companies ranked by load, with the share of all load and revenue down to each rank."""
     companies = fact.groupBy("company_id").agg(*revenue_and_load(F.col("metric_month") <= as_of))

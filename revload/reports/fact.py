@@ -40,6 +40,20 @@ def revenue_and_load(where: Column | None = None, prefix: str = "") -> list[Colu
     ]
 
 
+def summed_again() -> list[Column]:
+    """Aggregates: the results of :func:`revenue_and_load` added up, keeping names and types."""
+    return [
+        F.sum("mrr").cast("decimal(30,2)").alias("mrr"),
+        F.sum("support_load").cast("decimal(33,2)").alias("support_load"),
+    ]
+
+
+def company_year(fact: DataFrame, as_of: date) -> DataFrame:
+    """Every company's industry, and its revenue and load over the last twelve months."""
+    year = fact.where(in_trailing_months("metric_month", as_of, 12))
+    return year.groupBy("company_id", "industry").agg(*revenue_and_load())
+
+
 def paying_year(fact: DataFrame, as_of: date) -> DataFrame:
     """The last twelve months' sums of each company that brought revenue in them."""
     return (

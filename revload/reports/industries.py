@@ -25,7 +25,7 @@ from revload.functions.ratios import (
 from revload.operators.ranking import top
 from revload.plans.gold import LEGACY_RULES, build_fact
 from revload.plans.silver import Silver
-from revload.reports.fact import is_loaded, revenue_and_load
+from revload.reports.fact import company_year, is_loaded, revenue_and_load, summed_again
 
 # A quantile is off by at most one part in this many of its group's rows.
 QUANTILE_ACCURACY = 5_000
@@ -82,11 +82,7 @@ def toxic_years(
         .groupBy("company_id", by, F.year("metric_month").alias("year"))
         .agg(*revenue_and_load())
         .groupBy(by, "year")
-        .agg(
-            F.count("*").alias("companies"),
-            F.sum("mrr").cast("decimal(30,2)").alias("mrr"),
-            F.sum("support_load").cast("decimal(33,2)").alias("support_load"),
-        )
+        .agg(F.count("*").alias("companies"), *summed_again())
         .select(
             by,
             "year",
@@ -143,6 +139,32 @@ def scorecard(fact: DataFrame, as_of: date, threshold: Decimal = TOXIC_THRESHOLD
     )
 
 
+def heaviest_account(
+    fact: DataFrame, as_of: date, threshold: Decimal = TOXIC_THRESHOLD
+) -> DataFrame:
+    """Each industry's last year with and without the company that caused the most load.
+
+    Where that one company ``decides_verdict``, it is an account to talk to and not a market.
+    """
+    mrr, load = F.col("mrr"), F.col("support_load")
+    heaviest = F.min_by(F.struct("company_id", mrr, load), sort_key(-load, "company_id"))
+    other_mrr, other_load = mrr - F.col("heaviest.mrr"), load - F.col("heaviest.support_load")
+    decides = is_toxic(load, mrr, threshold) != is_toxic(other_load, other_mrr, threshold)
+    return (
+        company_year(fact, as_of)
+        .groupBy("industry")
+        .agg(heaviest.alias("heaviest"), *summed_again())
+        .select(
+            "industry",
+            "heaviest.company_id",
+            ratio_of_positive(F.col("heaviest.support_load"), load).alias("load_share"),
+            ratio_of_positive(load, mrr).alias("load_ratio"),
+            ratio_of_positive(other_load, other_mrr).alias("ratio_without"),
+            decides.alias("decides_verdict"),
+        )
+    )
+
+
 def toxic_score_quantiles(fact: DataFrame) -> DataFrame:
     """The estimated median and tail of each industry's toxic scores, to place the threshold by."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -10,6 +10,7 @@ from revload.plans.dumps import (
     subscriptions_of,
     tickets_of,
 )
+from revload.quality.queries import duplicate_account_groups
 from revload.reports import accounts, industries, retention, subscriptions, support
 from revload.sources.extracts import DUMP_DATE
 
@@ -54,6 +55,12 @@ def expiring_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.expiring(fact_of(spark, data_dir), subscriptions_of(spark, data_dir), DUMP_DATE)
 
 
+def customer_group_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with several company ids, and whether they are toxic when taken as a whole."""
+    groups = duplicate_account_groups(spark, data_dir)
+    return accounts.group_toxicity(fact_of(spark, data_dir), groups, DUMP_DATE)
+
+
 def most_expensive_industries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five industries with the most support load per revenue."""
     return industries.most_expensive(fact_of(spark, data_dir))
@@ -79,6 +86,11 @@ def industry_sustainability_scorecard(spark: SparkSession, data_dir: str) -> Dat
     return industries.scorecard(fact_of(spark, data_dir), DUMP_DATE)
 
 
+def industry_heaviest_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each industry's heaviest company, and whether the industry's verdict hangs on it."""
+    return industries.heaviest_account(fact_of(spark, data_dir), DUMP_DATE)
+
+
 def approx_toxic_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of toxic scores in each industry."""
     return industries.toxic_score_quantiles(fact_of(spark, data_dir))
@@ -146,6 +158,12 @@ def platform_support_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return support.platform_load(tickets_of(spark, data_dir))
 
 
+def load_growth_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each industry's yearly change in load as more companies, more tickets and more effort."""
+    companies = companies_of(spark, data_dir)
+    return support.growth_causes(tickets_of(spark, data_dir), companies, DUMP_DATE)
+
+
 def resolution_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail resolution hours per month and priority."""
     return support.resolution_percentiles(tickets_of(spark, data_dir))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from revload.functions.dates import (
     SECONDS_PER_HOUR,
+    MonthRange,
     day_of_second,
     month_number,
+    number_of_month,
     utc_day,
     utc_month,
 )
@@ -18,7 +20,13 @@ from revload.functions.sketches import distinct_sketch
 from revload.functions.telemetry import PRIORITIES, UNKNOWN_PRIORITY, is_high, priority_class
 from revload.operators.distributions import clip_log_outliers, exact_percentiles
 from revload.operators.joins import frequent_values, lookup_join
-from revload.plans.measures import LOAD_TYPE, is_spike, percent_change, support_by_month
+from revload.plans.measures import (
+    LOAD_TYPE,
+    is_spike,
+    percent_change,
+    support_by_month,
+    support_load,
+)
 from revload.sources.scratch import materialize
 
 HEAVY_SHARE = Decimal("0.001")
@@ -71,6 +79,40 @@ def platform_load(tickets: DataFrame) -> DataFrame:
     )
 
 
+def growth_causes(tickets: DataFrame, companies: DataFrame, as_of: date) -> DataFrame:
+    """Each industry's change in load over the year before, split into three parts that add up.
+
+    They come from more companies asking for support, from each asking more often, and from more
+    effort per ticket. All three are null for an industry without tickets in the earlier year.
+    """
+    last, created = number_of_month(as_of), F.col("created_at")
+    recent = F.col("recent")
+    years = (
+        tickets.where(MonthRange(last - 23, last).holds_instant(created))
+        .groupBy("company_id", MonthRange(last - 11, last).holds_instant(created).alias("recent"))
+        .agg(F.count("*").alias("tickets"), support_load().alias("load"))
+        .join(companies, "company_id")
+        .groupBy("industry")
+        .agg(
+            total("load", ~recent).alias("prior_load"),
+            total("load", recent).alias("support_load"),
+            ratio(F.count_if(recent), F.count_if(~recent)).alias("company_factor"),
+            ratio(total("tickets", recent), total("tickets", ~recent)).alias("ticket_factor"),
+        )
+    )
+    prior, load = F.col("prior_load"), F.col("support_load")
+    at_old_frequency = prior * F.col("company_factor")
+    at_old_effort = prior * F.col("ticket_factor")
+    return years.select(
+        "industry",
+        prior,
+        load,
+        (at_old_frequency - prior).alias("from_companies"),
+        (at_old_effort - at_old_frequency).alias("from_frequency"),
+        (load - at_old_effort).alias("from_effort"),
+    )
+
+
 def resolution_percentiles(tickets: DataFrame) -> DataFrame:
     """Exact median, tail and longest resolution hours per month and priority class."""
     solved = _timed(tickets).where(F.col("created_at").isNotNull())

@@ -1,5 +1,6 @@
 """The few folder operations the jobs need, on whichever file system Spark is set up for."""
 
+import copy
 import json
 import uuid
 from typing import Any
@@ -11,14 +12,13 @@ class Folder:
     """A path on a Hadoop-compatible file system. It cannot delete what it has not made itself."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._hadoop_path(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(path)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._files.makeQualified(path).toString()
 
     def __truediv__(self, child: str) -> "Folder":
-        return Folder(self.spark, f"{self.uri}/{child}")
+        return self._at(f"{self.uri}/{child}")
 
     @property
     def name(self) -> str:
@@ -26,7 +26,7 @@ class Folder:
 
     @property
     def parent(self) -> "Folder":
-        return Folder(self.spark, self.uri.rpartition("/")[0])
+        return self._at(self.uri.rpartition("/")[0])
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -48,7 +48,7 @@ class Folder:
     def last_match(self, pattern: str) -> "Folder | None":
         """The last of :meth:`matches`, without fetching the others from the JVM."""
         found = self._glob(pattern)
-        return Folder(self.spark, found[len(found) - 1].getPath().toString()) if found else None
+        return self._at(found[len(found) - 1].getPath().toString()) if found else None
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a name that must still be free."""
@@ -73,5 +73,15 @@ class Folder:
         finally:
             stream.close()
 
+    @property
+    def _path(self):
+        return self._hadoop_path(self.uri)
+
+    def _at(self, uri: str) -> "Folder":
+        """Another folder of the same file system, without asking the JVM for that again."""
+        other = copy.copy(self)
+        other.uri = uri
+        return other
+
     def _glob(self, pattern: str):
         return self._files.globStatus((self / pattern)._path) or []

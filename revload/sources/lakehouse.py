@@ -6,7 +6,8 @@ Rows are written to a folder of their own and then renamed into place::
     <root>/<layer>/<table>/v00000002/part=00000001    rows appended since
 
 So a job may stop at any moment without exposing half a write, and may overwrite a table from a
-query that reads it. Each table takes one writer at a time.
+query that reads it. Each table takes one writer at a time: a write that finds the table changed
+when it is done fails instead of undoing the other.
 """
 
 import logging
@@ -24,12 +25,17 @@ from revload.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 _RECORD = "_record.json"
+_FIRST_PART = "part=00000000"
 
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has stored."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job has written to the table since this one looked at it."""
+
+
 class Buckets(NamedTuple):
     """Files cut by the hash of a column, so that joins and windows on it need no shuffle."""
 
@@ -89,8 +95,8 @@ class Table:
 
     def state(self) -> TableState | None:
         """The last finished write, or None if there has been none."""
-        part = self.home.last_match("v*/part=*")
-        return None if part is None else TableState.load(part)
+        first_part = self.home.last_match(f"v*/{_FIRST_PART}")
+        return first_part and TableState.load(first_part.parent.last_match("part=*"))
 
     def stored_state(self) -> TableState:
         """Like :meth:`state`, for jobs that cannot go on without the table."""
@@ -104,16 +110,28 @@ class Table:
     ) -> TableState:
         """Replace the table's rows, schema and bucketing."""
         before = self.state()
-        empty = TableState(
+        planned = TableState(
             folder=self._version_folder(before.version + 1 if before else 1),
-            part=-1,
+            part=0,
             rows=0,
             schema=rows.schema,
             file_format=self._file_format,
             buckets=buckets,
-            notes={},
+            notes=notes,
+        )
+        return self._publish(rows, before, planned)
+
+    def rewrite(self, before: TableState, rows: DataFrame, **notes: Any) -> TableState:
+        """Replace the rows by ones worked out from ``before``, whose layout and notes stay."""
+        planned = replace(
+            before,
+            folder=self._version_folder(before.version + 1),
+            part=0,
+            rows=0,
+            schema=rows.schema,
+            notes=before.notes | notes,
         )
-        return self._add_part(empty, rows, notes)
+        return self._publish(rows, before, planned)
 
     def append(self, rows: DataFrame, **notes: Any) -> TableState:
         """Add all of the rows or none of them. Table columns that they lack read as null."""
@@ -124,7 +142,7 @@ class Table:
         strangers = [name for name, kind in rows.dtypes if stored_types.get(name) != kind]
         if strangers:
             raise ValueError(f"columns {strangers} do not match those of {self.name}")
-        return self._add_part(before, rows, notes)
+        return self._publish(rows, before, replace(before, part=before.part + 1, notes=notes))
 
     def register(self) -> TableState:
         """Point the catalog at the current folder, if it lacks the table or lags behind."""
@@ -156,16 +174,21 @@ class Table:
     def _version_folder(self, version: int) -> str:
         return f"{self.home.uri}/v{version:08d}"
 
-    def _add_part(self, before: TableState, rows: DataFrame, notes: dict[str, Any]) -> TableState:
+    def _publish(
+        self, rows: DataFrame, before: TableState | None, planned: TableState
+    ) -> TableState:
+        """Write the ``planned`` part aside, add its rows to the count and rename it into place."""
         incoming = self.home / f"incoming-{uuid.uuid4().hex}"
-        if before.buckets:
-            self._write_buckets(rows, incoming, before)
+        if planned.buckets:
+            self._write_buckets(rows, incoming, planned)
         else:
-            rows.write.save(incoming.uri, before.file_format)
+            rows.write.save(incoming.uri, planned.file_format)
         # This reads only the footers of the files.
-        written = self.spark.read.load(incoming.uri, before.file_format, before.schema).count()
-        after = replace(before, part=before.part + 1, rows=before.rows + written, notes=notes)
+        written = self.spark.read.load(incoming.uri, planned.file_format, planned.schema).count()
+        after = replace(planned, rows=planned.rows + written)
         after.save(incoming)
+        if self.state() != before:
+            raise ConcurrentWriteError(self.name)
         incoming.move_to(Folder(self.spark, f"{after.folder}/part={after.part:08d}"))
         self._register(after)
         log.info("%s now holds %d rows", self.name, after.rows)
@@ -212,6 +235,8 @@ class Lakehouse:
     ):
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"a namespace prefix takes letters, digits and _, not {prefix!r}")
+        if re.search(r"[*?{}\[\]]", str(root)):
+            raise ValueError(f"Spark would read the folder name {root} as a pattern")
         self.spark = spark
         self.root = Folder(spark, root)
         self.prefix = prefix
@@ -251,7 +276,7 @@ class Lakehouse:
         return sorted([*overwritten, *self.root.matches("*/*/incoming-*")])
 
     def _versions(self) -> list[str]:
-        return [part.rpartition("/")[0] for part in self.root.matches("*/*/v*/part=00000000")]
+        return [part.rpartition("/")[0] for part in self.root.matches(f"*/*/v*/{_FIRST_PART}")]
 
     def _current_versions(self) -> dict[str, str]:
         return {version.rpartition("/")[0]: version for version in self._versions()}

@@ -1,5 +1,7 @@
 """CSV exports in a landing folder, read as numbered lines."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,13 +10,22 @@ from revload.schemas import Entity
 from revload.sources.scratch import materialize
 
 
-def landed_lines(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """The lines of the files and folders whose name begins with the entity's raw table name."""
-    return numbered_lines(spark, f"{folder}/{entity.raw_table}*")
+def landed_lines(
+    spark: SparkSession, folder: str, entity: Entity, since: date | None = None
+) -> DataFrame:
+    """The lines of the files and folders whose name begins with the entity's raw table name.
+
+    Files last modified before the UTC day ``since`` are not even opened. A file of zero bytes has
+    no lines, so it is neither loaded nor refused.
+    """
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    if since:
+        reader = reader.options(modifiedAfter=f"{since}T00:00:00", timeZone="UTC")
+    return _numbered(reader.text(f"{folder}/{entity.raw_table}*"))
 
 
-def numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """``source_file``, ``line_no`` and ``line_text`` of every line of the matching files.
+def _numbered(text: DataFrame) -> DataFrame:
+    """``source_file``, ``line_no`` and ``line_text`` of every line of a text scan.
 
     Large files stay split: a line's number is its place in its split plus the lines of the
     splits before. The lines are copied once, which fixes those places and lets the audit and
@@ -22,7 +33,7 @@ def numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """
     escaped_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     lines = materialize(
-        spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True).select(
+        text.select(
             F.url_decode(escaped_path).alias("source_file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),

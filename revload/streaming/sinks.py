@@ -101,8 +101,9 @@ class LiveTable:
         if STANDS not in changes.columns:
             changes = changes.withColumn(STANDS, F.lit(True))
         logged = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if self.log.append(logged, batch_id=batch_id).part >= self.compact_after:
-            self.log.overwrite(self._standing(self.log.read()), batch_id=batch_id)
+        appended = self.log.append(logged, batch_id=batch_id)
+        if appended.part >= self.compact_after:
+            self.log.rewrite(appended, self._standing(self.log.read()))
         self._register(logged.columns)
 
     def read(self) -> DataFrame:

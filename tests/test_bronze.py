@@ -1,6 +1,7 @@
 """Loading CSV files. All of their content is made up, and some of it is damaged on purpose."""
 
 import gzip
+import os
 
 import pytest
 
@@ -8,7 +9,7 @@ from revload.plans import bronze
 from revload.schemas import COMPANIES, LINES_SCHEMA, SUBSCRIPTIONS, TICKETS
 from revload.sources.landing import landed_lines
 from revload.sources.strict_csv import parse_lines
-from tests.books import file_lines, frame, instant, number
+from tests.books import day, file_lines, frame, instant, number
 from tests.results import in_order, rows_of
 
 HEADER = ",".join(TICKETS.columns)
@@ -154,3 +155,17 @@ def test_landed_lines_are_numbered_across_the_splits_of_a_file(spark, settings,
         for name, texts in files.items()
         for line in file_lines(f"file:{tmp_path / name}", *texts, "no line feed at the end")
     )
+
+
+def test_files_that_landed_before_a_day_can_be_left_out(spark, tmp_path):
+    for text, landed in {"old": "2026-06-29 23:59:00", "new": "2026-06-30 00:01:00"}.items():
+        file = tmp_path / f"raw_companies {text}.csv"
+        file.write_text(text)
+        os.utime(file, (instant(landed).timestamp(),) * 2)
+
+    def lines_since(first_day):
+        landed = landed_lines(spark, str(tmp_path), COMPANIES, day(first_day))
+        return rows_of(landed.select("line_text"))
+
+    assert lines_since("2026-06-30") == [("new",)]
+    assert lines_since("2026-07-01") == []

@@ -75,7 +75,7 @@ def output(spark, revload, tmp_path):
     return run
 
 
-def test_layer_by_layer(revload, output, landing, capsys):
+def test_layer_by_layer(revload, output, landing, tmp_path, capsys):
     assert main(["audit", "--source", str(landing)]) == 0
     assert revload("bronze", "--source", landing) == 0
     assert revload("silver", *JUNE) == 0
@@ -86,8 +86,11 @@ def test_layer_by_layer(revload, output, landing, capsys):
     assert rows_of(output("report", "most_expensive_industries")) == [(1, "Law", 0.5)]
     lenient = output("report", "toxic_segments", "--threshold", "0.75", "--unit-cost", "1.5")
     assert rows_of(lenient) == [("Law", 2026, 1, 40, 30, 0.75, False)]
-    revenue = output("sql", "SELECT sum(mrr) AS mrr FROM {prefix}gold.company_monthly_metrics")
-    assert rows_of(revenue) == [(80,)]
+
+    query = "SELECT company_name, sum(mrr) mrr FROM {prefix}gold.company_monthly_metrics GROUP BY 1"
+    assert revload("sql", query, "--output", tmp_path / "export", "--output-format", "csv") == 0
+    (exported,) = (tmp_path / "export").glob("*.csv")
+    assert exported.read_text() == 'company_name,mrr\n"Lark, Finch",80.00\n'
 
 
 def test_a_rebuild_names_refused_files_and_can_be_repeated(revload, landing, damaged, capsys):
@@ -124,6 +127,8 @@ def test_missing_input_is_told_without_a_traceback(revload, tmp_path, capsys):
     assert "silver.companies has not been stored" in capsys.readouterr().err
     assert revload("bronze", "--source", tmp_path / "nowhere") == 2
     assert "nowhere" in capsys.readouterr().err
+    assert revload("sql", "SELEKT 1") == 2
+    assert "SELEKT" in capsys.readouterr().err
 
 
 def test_the_month_end(revload, output, books):
@@ -157,8 +162,12 @@ def stored_reports(spark, books, tmp_path_factory):
     run("star")
     run("train", "churn_risk")
     run("score", "churn_risk", "--output", folder / "churn_risk")
+
+    def report(name):
+        return run("report", name, *dumps, "--changes", books["odd"], "--output", folder / name)
+
     with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(lambda name: run("report", name, *dumps, "--output", folder / name), REPORTS))
+        assert set(pool.map(report, REPORTS)) == {0}
     return folder
 
 

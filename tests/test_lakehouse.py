@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revload.sources import scratch
-from revload.sources.lakehouse import Buckets, Lakehouse, MissingTableError
+from revload.sources.lakehouse import Buckets, ConcurrentWriteError, Lakehouse, MissingTableError
 from tests.results import physical_plan, rows_of
 
 
@@ -64,7 +64,16 @@ def test_an_append_has_to_match_the_stored_columns(spark, lake):
     assert rows_of(table.read()) == [(0, "x"), (1, None)]
 
 
-def test_the_later_of_two_writers_fails(spark, lake, monkeypatch):
+def test_a_rewrite_does_not_undo_an_append_that_came_in_between(spark, lake):
+    table = lake.silver("t")
+    seen = table.overwrite(spark.range(1))
+    table.append(spark.range(1, 2))
+    with pytest.raises(ConcurrentWriteError):
+        table.rewrite(seen, spark.range(7, 8))
+    assert ids(table.read()) == [0, 1]
+
+
+def test_of_two_writers_that_publish_at_once_one_fails(spark, lake, monkeypatch):
     winner, loser = lake.silver("t"), lake.silver("t")
     seen_by_both = winner.overwrite(spark.range(1))
     winner.append(spark.range(1, 2))
@@ -124,6 +133,11 @@ def test_a_namespace_prefix_cannot_carry_sql(spark, tmp_path):
         Lakehouse(spark, str(tmp_path), prefix="a; b")
 
 
+def test_a_root_that_spark_cannot_read_back_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Lakehouse(spark, str(tmp_path / "lake [1]"))
+
+
 def test_materialized_rows_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     stored = scratch.materialize(spark.range(3))

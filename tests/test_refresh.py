@@ -4,6 +4,7 @@ import itertools
 
 import pytest
 
+from revload.operators import joins
 from revload.plans import gold, rebuild, refresh, silver, upsert
 from revload.plans.silver import UNLIMITED, CalendarLimits
 from revload.schemas import SUBSCRIPTIONS
@@ -80,14 +81,27 @@ def test_a_feed_may_be_merged_twice_and_in_pieces_in_any_order(spark, lake):
 
 
 @pytest.mark.parametrize("case", FEEDS)
-def test_a_refresh_equals_building_anew(spark, lake, case):
+def test_a_refresh_equals_building_anew(spark, lake, caplog, case):
+    caplog.set_level("INFO", "revload")
     feeds = change_feeds(spark, **FEEDS[case])
     start(spark, lake)
     refreshed = refresh.refresh(lake, feeds, JULY)
     assert stored_fact(lake) == built_anew(spark, feeds)
+    assert ("keeps the closed months" in caplog.text) == (case != "earlier calendar")
     assert refresh.refresh(lake, feeds, JULY) == refreshed
 
 
+def test_changes_too_many_to_broadcast_give_the_same_fact(spark, lake, caplog, monkeypatch):
+    caplog.set_level("INFO", "revload")
+    feeds = change_feeds(spark, **FEEDS["late and moved"])
+    expected = built_anew(spark, feeds)
+    start(spark, lake)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    refresh.refresh(lake, feeds, JULY)
+    assert stored_fact(lake) == expected
+    assert "is built anew" in caplog.text
+
+
 def test_a_refresh_keeps_to_the_rules_limits_and_buckets_of_the_fact(spark, lake):
     feeds = change_feeds(spark, **FEEDS["late and moved"])
     options = {"rules": gold.LEGACY_RULES, "limits": CalendarLimits(day("2026-04-01"), 0)}
