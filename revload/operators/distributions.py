@@ -80,8 +80,9 @@ def clip_log_outliers(
             (F.sum(offset * offset * F.col("count")) / F.sum("count")).alias("square"),
             F.min("log").alias("least"),
             F.max("log").alias("greatest"),
-        ).collect()
-        revised = {row[key]: _revise(limits[row[key]], row, deviations) for row in moments}
+        )
+        measured = {row[key]: row for row in moments.collect()}
+        revised = {name: _revise(limits[name], measured[name], deviations) for name in measured}
         unsettled = {name for name in revised if revised[name] != limits[name]}
         limits.update(revised)
 

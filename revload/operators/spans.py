@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revload.operators.joins import salted_join
+from revload.operators.stacking import stack
 
 # The ``last`` of a span without an end: a day number after every date, with room to add one.
 NO_END = 2**31 - 2
@@ -43,42 +44,35 @@ def totals_in_force(spans: DataFrame, keys: list[str], measures: list[str]) -> D
     ).where(F.col("spans") > 0)
 
 
-def least_in_force(spans: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """The least ``value`` among the spans in force ``at`` each point where one starts or has ended.
+def with_least_in_force(
+    stretches: DataFrame, spans: DataFrame, keys: list[str], value: str
+) -> DataFrame:
+    """Add to the result of :func:`totals_in_force` the least ``value`` of the spans in force.
 
     A minimum cannot be undone when a span ends, so no running total gives it. Instead each span
     is cut where the highest bit that differs between its ends flips, as in an interval tree. One
     half then reaches to the end of an aligned block of ``2 ** level`` points and the other from
-    the start of the next block, so within a block a running minimum is the answer.
+    the start of the next block, so within a block a running minimum is the answer. A stretch asks
+    for it once at each of the at most 32 levels that its key uses. Values may not be null.
     """
-    first, last = _unsigned(F.col("first")), _unsigned(F.col("last"))
-    level = F.length(F.bin(first.bitwiseXOR(last))) - 1
-    marks = F.array(
-        F.struct(F.col("first").alias("at"), F.lit(True).alias("inside")),
-        F.struct(F.col("last").alias("at"), F.lit(True).alias("inside")),
-        F.struct((F.col("last") + 1).alias("at"), F.lit(False).alias("inside")),
-    )
-    # There are at most 32 levels, so the map and the set below stay small.
-    points = (
-        spans.select(*keys, value, level.alias("level"), F.inline(marks))
-        .groupBy(*keys, "at", "level")
-        .agg(F.min(F.when(F.col("inside"), F.col(value))).alias(value))
-        .repartition(*keys)
-        .groupBy(*keys, "at")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("level", value))).alias("by_level"),
-            F.bit_or(F.expr("shiftleft(1L, level)")).alias("levels"),
-        )
-        .withColumn("levels", F.bit_or("levels").over(Window.partitionBy(*keys)))
+    first, last, at = _unsigned(F.col("first")), _unsigned(F.col("last")), F.col("at")
+    leveled = spans.withColumn("level", F.length(F.bin(first.bitwiseXOR(last))) - 1)
+    ends = (
+        leveled.withColumn("at", F.explode(F.array(first, last)))
+        .groupBy(*keys, "level", "at")
+        .agg(F.min(value).alias(value))
     )
-    levels_used = F.filter(F.sequence(F.lit(0), F.lit(31)), lambda n: F.getbit("levels", n) == 1)
-    block = F.call_function("shiftright", _unsigned(F.col("at")), F.col("level"))
-    towards_cut = F.when(block.bitwiseAND(1) == 0, F.col("at")).otherwise(-F.col("at"))
+    asking = stretches.join(leveled.select(*keys, "level").distinct(), keys).withColumn("at", first)
+
+    block = F.call_function("shiftright", at, F.col("level"))
+    towards_cut = F.when(block % 2 == 0, at).otherwise(-at)
     in_block = Window.partitionBy(*keys, "level", block).orderBy(towards_cut)
     return (
-        points.withColumn("level", F.explode(levels_used))
-        .withColumn(value, F.min(F.try_element_at("by_level", "level")).over(in_block))
-        .groupBy(*keys, "at")
+        stack(ends, asking)
+        .repartition(*keys)
+        .withColumn(value, F.min(value).over(in_block))
+        .where(F.col("first").isNotNull() & F.col(value).isNotNull())
+        .groupBy(*stretches.columns)
         .agg(F.min(value).alias(value))
     )
 

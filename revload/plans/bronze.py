@@ -16,18 +16,22 @@ from revload.sources.strict_csv import audit_files, is_blank, is_header, is_reco
 
 log = logging.getLogger(__name__)
 
-REFUSALS_IN_LOG = 50
+NAMED_REFUSALS = 50
 
 
 @dataclass(frozen=True)
 class Load:
-    """The outcome of offering files to a bronze table; ``audit`` has a row for each of them."""
+    """The outcome of offering files to a bronze table; ``audit`` has a row for each of them.
+
+    ``first_refused`` names up to ``NAMED_REFUSALS`` files, and :meth:`refused_files` all of them.
+    """
 
     table: Table
     audit: Table
     rows_loaded: int
     files_loaded: int
     files_refused: int
+    first_refused: list[str]
 
     def refused_files(self) -> DataFrame:
         """Every refused file, with what is wrong with it and where."""
@@ -112,24 +116,25 @@ def salvage_lines(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Salvage:
 def _audit(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Load:
     audit = lake.bronze(f"{entity.raw_table}_files")
     files = audit.overwrite(audit_files(lines, entity)).rows
-    passed = audit.read_folder().where("loadable")
-    rows, loadable = passed.agg(total("records"), F.count("*")).first()
-    load = Load(lake.bronze(entity.raw_table), audit, rows, loadable, files - loadable)
+    verdicts = audit.read_folder()
+    rows, loadable = verdicts.where("loadable").agg(total("records"), F.count("*")).first()
+    refused = verdicts.where("NOT loadable").orderBy("source_file").take(NAMED_REFUSALS)
+    names = [file.source_file for file in refused]
+    load = Load(lake.bronze(entity.raw_table), audit, rows, loadable, files - loadable, names)
     if load.files_refused:
-        named = load.refused_files().orderBy("source_file").take(REFUSALS_IN_LOG)
         log.warning(
             "%s refused %d files, all listed in %s: %s",
             load.table.name,
             load.files_refused,
             audit.name,
-            ", ".join(row.source_file for row in named),
+            ", ".join(names),
         )
     return load
 
 
 def _records_of_loadable_files(load: Load, entity: Entity, lines: DataFrame) -> DataFrame:
-    records = lines.where(is_record())
-    if load.files_refused:
+    records = lines.where(is_record() & ~F.col("source_file").isin(load.first_refused))
+    if load.files_refused > len(load.first_refused):
         refused = load.refused_files().select("source_file")
         records = lookup_join(records, refused, ["source_file"], "left_anti")
     return _with_lineage(parse_lines(records, entity), entity)

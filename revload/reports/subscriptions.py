@@ -11,8 +11,8 @@ from revload.functions.ratios import or_zero, ratio, total
 from revload.operators.spans import (
     NO_END,
     join_covering_span,
-    least_in_force,
     totals_in_force,
+    with_least_in_force,
     with_unbroken_run,
 )
 from revload.operators.stacking import stack
@@ -98,10 +98,10 @@ def plan_at_creation(tickets: DataFrame, subscriptions: DataFrame) -> DataFrame:
     spans = coverage_spans(subscriptions).withColumns(
         {"amount": or_zero("monthly_amount"), "main": dearest}
     )
-    main_plans = least_in_force(spans, keys, "main").select(
-        *keys, F.col("at").alias("first"), F.col("main.plan_name").alias("main_plan")
+    totals = totals_in_force(spans, keys, ["amount"])
+    timeline = with_least_in_force(totals, spans, keys, "main").select(
+        *totals.columns, F.col("main.plan_name").alias("main_plan")
     )
-    timeline = totals_in_force(spans, keys, ["amount"]).join(main_plans, [*keys, "first"])
     busy = spans.approxQuantile("first", [0.01, 0.99], 0.005) or (0, 0)
     filed = tickets.withColumn("day", F.unix_date(utc_day("created_at")))
     return join_covering_span(filed, "day", timeline, keys, busy).select(

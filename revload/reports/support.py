@@ -22,6 +22,7 @@ from revload.operators.distributions import clip_log_outliers, exact_percentiles
 from revload.operators.joins import frequent_values, lookup_join
 from revload.plans.measures import (
     LOAD_TYPE,
+    dated_tickets,
     is_spike,
     percent_change,
     support_by_month,
@@ -42,8 +43,10 @@ def priority_spikes(tickets: DataFrame) -> DataFrame:
     )
     current, previous = F.col("priority_tickets"), F.col("previous_tickets")
     return (
-        support_by_month(tickets)
-        .where(current > 0)
+        dated_tickets(tickets)
+        .where(is_high("priority"))
+        .groupBy("company_id", "ticket_month")
+        .agg(F.count("*").alias("priority_tickets"))
         .select(
             "company_id",
             "ticket_month",

@@ -15,7 +15,8 @@ def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear below a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # By default Spark passes over a file that was written a week before the newest it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

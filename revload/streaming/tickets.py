@@ -88,10 +88,11 @@ def keep_toxic_alerts(
 ) -> DataStreamWriter:
     """Raise and withdraw alerts on company months whose load passes ``threshold`` of revenue.
 
-    Revenue is fixed when the job first starts. It enters the stream's state once, as a second
-    source, so a batch never has to scan or shuffle all companies' revenue to look up its own.
+    Revenue and threshold are fixed when the job first starts. Revenue enters the stream's state
+    once, as a second source, so a batch never has to scan all companies' to look up its own.
     """
     revenue = lake.gold("toxic_alerts_revenue")
+    terms = {"as_of": as_of.isoformat(), "threshold": str(threshold.normalize())}
     if revenue.state() is None:
         paid = (
             mrr_by_month(subscriptions, as_of)
@@ -99,10 +100,10 @@ def keep_toxic_alerts(
             .join(companies, "company_id")
             .select("company_id", "metric_month", "industry", "mrr")
         )
-        revenue.overwrite(paid, as_of=as_of.isoformat())
-    fixed_as_of = revenue.stored_state().notes["as_of"]
-    if fixed_as_of != as_of.isoformat():
-        raise ValueError(f"these alerts were started on the revenue as of {fixed_as_of}")
+        revenue.overwrite(paid, **terms)
+    fixed_terms = revenue.stored_state().notes
+    if fixed_terms != terms:
+        raise ValueError(f"these alerts were started with {fixed_terms}")
 
     loads = dated_tickets(raw_tickets).select(
         "company_id",

@@ -99,6 +99,13 @@ def test_a_file_loads_whole_or_is_named_as_refused(spark, lake, caplog):
     assert "damaged.csv, headless.csv" in caplog.text
 
 
+def test_more_files_may_be_refused_than_are_named_in_the_log(spark, lake):
+    damaged = [(f"{n}.csv", *line[1:]) for n in range(60) for line in DAMAGED]
+    load = bronze.load_files(lake, TICKETS, lines(spark, LATER, damaged))
+    assert stored_tickets(lake) == [("later.csv", "T-2")]
+    assert len(load.first_refused) < load.files_refused == load.refused_files().count() == 60
+
+
 def test_a_feed_without_a_loadable_file_leaves_an_empty_table(spark, lake):
     bronze.load_files(lake, TICKETS, lines(spark, GOOD))
     assert bronze.load_files(lake, TICKETS, lines(spark, DAMAGED)).rows_loaded == 0

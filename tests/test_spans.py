@@ -36,10 +36,12 @@ def values_at(rows, key, point):
     return [value for other, first, last, value in rows if other == key and first <= point <= last]
 
 
-def test_the_least_value_in_force_at_every_boundary(table, rows):
-    points = {(key, at) for key, first, last, _ in rows for at in (first, last, last + 1)}
-    expected = [(key, at, min(values_at(rows, key, at), default=None)) for key, at in points]
-    assert rows_of(spans.least_in_force(table, ["key"], "value")) == in_order(expected)
+def test_the_least_value_in_force_at_every_point(table, rows):
+    stretches = spans.totals_in_force(table, ["key"], [])
+    found = rows_of(spans.with_least_in_force(stretches, table, ["key"], "value").drop("spans"))
+    for key in KEYS:
+        for at in POINTS:
+            assert values_at(found, key, at) == sorted(values_at(rows, key, at))[:1]
 
 
 @pytest.mark.parametrize("busy", [(-60, 200), (0, 0), (5_000, 9_000)])

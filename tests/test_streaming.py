@@ -1,5 +1,7 @@
 """The streams, batch by batch. Every delivery is worked off by a newly started job."""
 
+import os
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -57,6 +59,17 @@ def test_late_tickets_add_to_their_month_once(lake, deliver, stopped_at, after):
     ]
 
 
+def test_a_file_written_long_before_it_arrives_is_read(spark, lake, deliver, tmp_path):
+    arrive = partial(deliver, partial(jobs.keep_silver_tickets, lake), TICKETS.schema)
+    arrive(high("2026-05-01"))
+    archive = tmp_path / "inbox/archive"
+    frame(spark, TICKETS.schema, [high("2020-01-01")]).write.parquet(str(archive))
+    for file in archive.iterdir():
+        os.utime(file, (0, 0))
+    arrive()
+    assert lake.silver(TICKETS.name).state().rows == 2
+
+
 def test_a_spike_alert_is_raised_withdrawn_and_raised_again(lake, deliver):
     arrive = partial(deliver, partial(jobs.keep_spike_alerts, lake), TICKETS.schema)
     alerts, december = jobs.spike_alerts(lake), ("A", day("2025-12-01"), 0, 1, None)
@@ -91,6 +104,8 @@ def test_a_toxic_alert_follows_the_load_across_the_threshold(spark, lake, delive
 
     with pytest.raises(ValueError, match="2026-06-30"):
         deliver(partial(job, as_of=JULY), TICKETS.schema)
+    with pytest.raises(ValueError, match="0.3"):
+        deliver(partial(job, as_of=JUNE, threshold=Decimal("0.5")), TICKETS.schema)
 
 
 @BEFORE_OR_AFTER
