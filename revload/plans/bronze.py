@@ -89,11 +89,10 @@ def salvage_lines(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Salvage:
     Under a wrong or missing header the meaning of the fields is unknown, so all lines of such a
     file are set aside.
     """
-    headers = materialize(
-        lines.groupBy("source_file").agg(F.bool_or(is_header(entity)).alias("header_ok"))
-    )
+    headed = lines.where(is_header(entity)).select("source_file").distinct()
+    headers = materialize(headed.withColumn("header_ok", F.lit(True)))
     content = lines.where(~is_blank() & ~is_header(entity))
-    parsed = parse_lines(lookup_join(content, headers, ["source_file"], "inner"), entity)
+    parsed = parse_lines(lookup_join(content, headers, ["source_file"], "left"), entity)
     judged = parsed.withColumn(
         "reason", F.when(F.col("header_ok"), F.col("fault")).otherwise("bad_header")
     )

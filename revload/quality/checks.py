@@ -3,7 +3,7 @@
 A null passes every check on values; :func:`not_null` is there to forbid it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -11,12 +11,27 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revload.functions.dates import month_number
+from revload.functions.ratios import or_zero, total
+
 
 def unique(*columns: str) -> Column:
     """Rows beyond the first of each key, and rows whose key is incomplete."""
     return F.count("*") - F.count_distinct(*columns)
 
 
+def unique_dates(key: str, day: str) -> tuple[Column, list[Column]]:
+    """:func:`unique` for a key and a date, with the groups within which it has to be counted.
+
+    A group holds a key's same day in 64 months as one bit each. A monthly table thus shuffles a
+    row or two per key instead of all of its rows.
+    """
+    month = F.when(F.col(key).isNotNull(), month_number(day))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), month.bitwiseAND(63))
+    groups = [F.col(key), F.day(day), F.shiftright(month, 6)]
+    return F.count("*") - or_zero(F.bit_count(F.bit_or(bit))), groups
+
+
 def not_null(*columns: str) -> Column:
     return F.count_if(reduce(or_, [F.col(column).isNull() for column in columns]))
 
@@ -41,11 +56,16 @@ def not_after(column: str, day: date) -> Column:
     return F.count_if(F.col(column) > day)
 
 
-def run_checks(rows: DataFrame, table_name: str, **checks: Column) -> DataFrame:
-    """One row per named check with the rows checked, its violations and whether it passed."""
-    counted = rows.agg(
-        F.count("*").alias("rows_checked"), *[check.alias(name) for name, check in checks.items()]
-    )
+def run_checks(
+    rows: DataFrame, table_name: str, within: Sequence[Column] = (), **checks: Column
+) -> DataFrame:
+    """One row per named check with the rows checked, its violations and whether it passed.
+
+    Violations are counted ``within`` groups, if any are given, and then added up.
+    """
+    counts = {"rows_checked": F.count("*"), **checks}
+    per_group = rows.groupBy(*within).agg(*[count.alias(name) for name, count in counts.items()])
+    counted = per_group.agg(*[total(name).alias(name) for name in counts])
     return counted.unpivot("rows_checked", list(checks), "check_name", "violations").select(
         F.lit(table_name).alias("table_name"),
         "check_name",

@@ -1,12 +1,13 @@
 """Accounting for every source row: what reaches the fact, what is lost on the way, and why."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revload.functions.ratios import or_zero, total
-from revload.operators.stacking import stack, stack_labelled
+from revload.operators.stacking import literal_rows, stack, stack_labelled
 from revload.plans.gold import build_fact
 from revload.plans.measures import with_billed_months
 from revload.plans.silver import Silver, calendar_range, derive_layer
@@ -15,6 +16,7 @@ from revload.schemas import ENTITIES, SUBSCRIPTIONS, TICKETS
 from revload.sources.extracts import Feeds
 
 FATES = ("unknown_company", "no_date", "no_month", "counted")
+_MEASURES = {SUBSCRIPTIONS.raw_table: "mrr", TICKETS.raw_table: "support_load_score"}
 _TOTAL_TYPE = "decimal(33,2)"
 
 
@@ -37,12 +39,30 @@ def reconcile(silver: Silver, fact: DataFrame, as_of: date) -> DataFrame:
         _fate(created, in_calendar=calendar.holds_instant(created)),
         (or_zero("resolution_time_hours") + 1).alias("worth"),
     )
-    return stack_labelled(
-        "source",
-        {
-            SUBSCRIPTIONS.raw_table: _by_fate(subscriptions, silver.companies, fact, "mrr"),
-            TICKETS.raw_table: _by_fate(tickets, silver.companies, fact, "support_load_score"),
-        },
+    known = silver.companies.select("company_id", F.lit(True).alias("known"))
+    of_sources = (
+        stack_labelled("source", dict(zip(_MEASURES, (subscriptions, tickets))))
+        .groupBy("company_id", "source", "fate")
+        .agg(F.count("*").alias("rows"), F.sum("worth").alias("worth"))
+        .join(known, "company_id", "left")
+        .withColumn("fate", F.when(F.col("known"), F.col("fate")).otherwise("unknown_company"))
+    )
+    of_fact = (
+        fact.agg(*[total(measure).alias(source) for source, measure in _MEASURES.items()])
+        .withColumn("fate", F.lit("counted"))
+        .unpivot("fate", list(_MEASURES), "source", "in_fact")
+    )
+    every_fate = literal_rows(
+        fact.sparkSession, list(product(_MEASURES, FATES)), "source string, fate string"
+    )
+    return (
+        stack(of_sources, of_fact, every_fate)
+        .groupBy("source", "fate")
+        .agg(
+            total("rows").alias("row_count"),
+            total("worth").cast(_TOTAL_TYPE).alias("source_total"),
+            F.sum("in_fact").cast(_TOTAL_TYPE).alias("fact_total"),
+        )
     )
 
 
@@ -69,26 +89,3 @@ def repeated_row_impact(raw: Feeds, fact: DataFrame, as_of: date) -> DataFrame:
 def _fate(dated: Column, in_calendar: Column) -> Column:
     fate = F.when(dated.isNull(), "no_date").when(in_calendar, "counted").otherwise("no_month")
     return fate.alias("fate")
-
-
-def _by_fate(rows: DataFrame, companies: DataFrame, fact: DataFrame, measure: str) -> DataFrame:
-    known = companies.select("company_id", F.lit(True).alias("known"))
-    of_source = (
-        rows.groupBy("company_id", "fate")
-        .agg(F.count("*").alias("rows"), F.sum("worth").alias("worth"))
-        .join(known, "company_id", "left")
-        .withColumn("fate", F.when(F.col("known"), F.col("fate")).otherwise("unknown_company"))
-    )
-    of_fact = fact.agg(total(measure).alias("in_fact"), F.lit("counted").alias("fate"))
-
-    def account(fate: str) -> Column:
-        met = F.col("fate") == fate
-        return F.struct(
-            F.lit(fate).alias("fate"),
-            total("rows", where=met).alias("row_count"),
-            total("worth", where=met).cast(_TOTAL_TYPE).alias("source_total"),
-            F.sum(F.when(met, F.col("in_fact"))).cast(_TOTAL_TYPE).alias("fact_total"),
-        )
-
-    accounts = F.array(*map(account, FATES)).alias("accounts")
-    return stack(of_source, of_fact).agg(accounts).select(F.inline("accounts"))

@@ -20,6 +20,7 @@ from revload.quality.checks import (
     positive,
     run_checks,
     unique,
+    unique_dates,
 )
 from revload.schemas import COMPANIES, ENTITIES, SUBSCRIPTIONS, TICKETS
 from revload.sources.extracts import Feeds
@@ -89,8 +90,9 @@ def check_gold(fact: DataFrame, rules: SpikeRules = STANDARD_RULES) -> DataFrame
 
     A negative percentage is a fault only under rules that leave falling months out.
     """
+    repeated_months, groups = unique_dates("company_id", "metric_month")
     checks = {
-        "grain_unique": unique("company_id", "metric_month"),
+        "grain_unique": repeated_months,
         "mrr_not_negative": not_negative("mrr"),
         "priority_tickets_not_negative": not_negative("priority_tickets"),
         "load_not_negative": not_negative("support_load_score"),
@@ -98,7 +100,7 @@ def check_gold(fact: DataFrame, rules: SpikeRules = STANDARD_RULES) -> DataFrame
     }
     if not rules.keep_falling_months:
         checks["pct_not_negative"] = not_negative("high_priority_mom_pct_spike")
-    return run_checks(fact, gold.FACT, **checks)
+    return run_checks(fact, gold.FACT, groups, **checks)
 
 
 def validate_layers(

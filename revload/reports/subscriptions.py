@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revload.functions.dates import month_start, number_of_month, utc_day
+from revload.functions.dates import month_number, month_start, number_of_month, utc_day
 from revload.functions.ordering import sort_key
 from revload.functions.ratios import or_zero, ratio, total
 from revload.operators.spans import (
@@ -115,18 +115,21 @@ def plan_at_creation(tickets: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def cost_to_serve(fact: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """Per plan and month, revenue against load shared out by what each company pays for it."""
+    """Per plan and month, revenue against load shared out by what each company pays for it.
+
+    A company's plan is cut into at most one stretch per month, and those join the fact by company
+    alone, so the fact's rows stay where they are.
+    """
     paid = _billed_so_far(subscriptions, as_of).where(F.col("amount") > 0)
-    company_month = ["company_id", "metric_month"]
-    share = ratio(F.col("mrr"), F.sum("mrr").over(Window.partitionBy(*company_month)))
+    all_plans = F.sum("amount").over(Window.partitionBy("company_id", "metric_month"))
     return (
-        spread_over_months(paid, ["company_id", "plan_name"])
-        .join(fact.select(*company_month, "support_load_score"), company_month)
-        .withColumn("allocated", F.col("support_load_score") * share)
+        fact.join(totals_in_force(paid, ["company_id", "plan_name"], ["amount"]), "company_id")
+        .where(month_number("metric_month").between(F.col("first"), F.col("last")))
+        .withColumn("allocated", F.col("support_load_score") * ratio(F.col("amount"), all_plans))
         .groupBy("plan_name", "metric_month")
         .agg(
-            F.sum("subscriptions").alias("subscriptions"),
-            F.sum("mrr").alias("mrr"),
+            F.sum("spans").alias("subscriptions"),
+            F.sum("amount").cast("decimal(30,2)").alias("mrr"),
             total("allocated").alias("allocated_load"),
         )
         .withColumn("load_ratio", ratio(F.col("allocated_load"), F.col("mrr")))

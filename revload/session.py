@@ -1,29 +1,64 @@
-"""The Spark session of the command line. Library functions run on any session they are given."""
+"""Spark settings of the command line and of replays. No result depends on any of them."""
+
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has statistics, so month filters can skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # No ticket is ever too late, so streaming state only grows and has to live off the heap.
+# No ticket is ever too late, so streaming state only grows and has to live off the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this type has statistics, so month filters can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **STATE_ON_DISK,
+}
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING_STREAM = threading.Lock()
+
 
 def get_session(app_name: str = "revload") -> SparkSession:
-    """Return the running session, or start one in which the deployment's own settings win."""
+    """Return the running session, or start one for the command line."""
     try:
         return SparkSession.active()
     except PySparkRuntimeError:
         spark = SparkSession.builder.appName(app_name).getOrCreate()
-    deployed = SparkConf()
-    for setting, value in SQL_DEFAULTS.items():
-        if not deployed.contains(setting):
-            spark.conf.set(setting, value)
+    _set_where_unset(spark, SQL_DEFAULTS)
     return spark
+
+
+@contextmanager
+def state_sized_for(spark: SparkSession, input_splits: int) -> Iterator[None]:
+    """The settings with which to start a stream whose whole input is known; it keeps a copy.
+
+    Adaptive execution does not merge the partitions of a stream's state, and each one writes files
+    in every batch, so there are no more than the input needs. The state stays on the heap only if
+    there is at most one split of input per core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    with _STARTING_STREAM:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(usual), max(input_splits, cores)))
+        added = _set_where_unset(spark, STATE_ON_DISK) if input_splits > cores else []
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
+            for name in added:
+                spark.conf.unset(name)
+
+
+def _set_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    unset = sorted(settings.keys() - spark.conf.getAll.keys())
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

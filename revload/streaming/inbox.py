@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from revload.session import state_sized_for
 from revload.sources.folders import Folder
 from revload.sources.scratch import scratch_folder
 
@@ -42,9 +43,12 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batche
         # Even an empty table is delivered once, which makes the job store its empty result.
         rows.write.parquet((waiting / "batch=0").uri)
     deliveries = [Folder(spark, path) for path in waiting.matches("batch=*")]
+    files_per_batch = max(len(delivery.matches("part-*")) for delivery in deliveries)
 
     for run in filter(None, (deliveries[:1], deliveries[1:])):
-        files_per_batch = max(len(delivery.matches("part-*")) for delivery in run)
         for delivery in run:
             delivery.move_to(inbox / delivery.name)
-        catch_up(job(read_inbox(spark, inbox.uri, rows.schema, files_per_batch)))
+        writer = job(read_inbox(spark, inbox.uri, rows.schema, files_per_batch))
+        with state_sized_for(spark, input_splits=files_per_batch):
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()

@@ -7,7 +7,7 @@ import pytest
 from revload.models import churn, projections
 from revload.plans import gold, silver, star
 from revload.plans.dumps import fact_of
-from revload.reports import accounts, retention
+from revload.reports import accounts, retention, subscriptions
 from revload.sources.extracts import all_dumps
 from tests.books import JUNE
 from tests.results import NAMED_QUERIES, physical_plan
@@ -63,4 +63,7 @@ def test_reports_do_not_shuffle_a_fact_stored_in_buckets(spark, lake, books):
         assert shuffles_by_company(report(fact, JUNE)) == 0
         assert shuffles_by_company(report(gold.fact_table(lake).read_folder(), JUNE)) == 1
     assert shuffles_by_company(star.industry_rollup(star.read_star(lake))) == 0
+    by_plan = physical_plan(subscriptions.cost_to_serve(fact, tables.subscriptions, JUNE))
+    assert not re.search(r"hashpartitioning\(company_id#\d+, metric_month", by_plan)
+    assert "Bucketed: true" in by_plan
     assert "Not(EqualTo(mrr,0.00))" in physical_plan(accounts.toxic_scores(fact))

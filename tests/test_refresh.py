@@ -102,6 +102,14 @@ def test_changes_too_many_to_broadcast_give_the_same_fact(spark, lake, caplog, m
     assert "is built anew" in caplog.text
 
 
+def test_refreshes_build_on_each_other_even_if_the_date_goes_back(spark, lake):
+    start(spark, lake)
+    moved_again = {"tickets": [change(5, ticket("T-1", "C", "2026-03-03", priority="High"))]}
+    for feeds, as_of in [(FEEDS["late and moved"], JULY), (moved_again, day("2026-05-15"))]:
+        refresh.refresh(lake, change_feeds(spark, **feeds), as_of)
+        assert stored_fact(lake) == rows_of(gold.build_fact(silver.read_layer(lake), as_of))
+
+
 def test_a_refresh_keeps_to_the_rules_limits_and_buckets_of_the_fact(spark, lake):
     feeds = change_feeds(spark, **FEEDS["late and moved"])
     options = {"rules": gold.LEGACY_RULES, "limits": CalendarLimits(day("2026-04-01"), 0)}

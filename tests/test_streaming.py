@@ -9,7 +9,7 @@ import pytest
 from revload.plans.silver import clean_companies
 from revload.schemas import SUBSCRIPTIONS, TICKETS
 from revload.streaming import tickets as jobs
-from revload.streaming.inbox import catch_up, read_inbox
+from revload.streaming.inbox import catch_up, read_inbox, replay
 from revload.streaming.revenue import MonthlyRevenue
 from revload.streaming.sinks import LiveTable, LostCheckpointError
 from tests.books import JULY, JUNE, change, company, day, dumps, frame, subscription, ticket
@@ -148,6 +148,24 @@ def test_revenue_follows_subscriptions_that_move_and_end(
     assert rows_of(revenue.totals.read()) == [("B", 1, 20), ("C", 1, 0)]
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_replay_sizes_its_state_and_leaves_the_session_as_it_was(spark, lake, settings, is_large):
+    settings("spark.sql.shuffle.partitions", 1_000)
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.getAll
+    splits = cores + 1 if is_large else 1
+    arriving = frame(spark, TICKETS.schema, [high("2026-05-01")] * 40 * splits).repartition(splits)
+
+    replay(arriving, partial(jobs.keep_support_metrics, lake))
+
+    table = jobs.support_metrics(lake)
+    state = table.log.home / "_checkpoint/state/0"
+    assert rows_of(table.read().select("tickets")) == [(40 * splits,)]
+    assert table.log.state().notes == {"batch_id": 2}
+    assert len(state.matches("[0-9]*")) == max(cores, splits)
+    assert bool(state.matches("*/*.changelog")) == is_large
+    assert spark.conf.getAll == before
+
+
 def test_compacting_a_log_changes_none_of_its_rows(spark, lake):
     table = LiveTable(lake.gold("t"), ["key"], "version", summed=("seen",), compact_after=2)
     batches = [
