@@ -177,7 +177,12 @@ def test_a_report_on_stored_tables_equals_its_definition(spark, books, stored_re
     assert_same_rows(found, run_sql(books["odd"], definition(name)))
 
 
-def test_estimates_and_scores_run_on_stored_tables(spark, stored_reports):
+def test_every_report_is_a_named_query_and_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
     assert REPORTS.keys() <= NAMED_QUERIES.keys()
+    assert [name for name in NAMED_QUERIES if f"| `{name}` |" not in documented] == []
+
+
+def test_estimates_and_scores_run_on_stored_tables(spark, stored_reports):
     for name in [*(REPORTS.keys() & ESTIMATED), "churn_risk"]:
         assert not spark.read.parquet(str(stored_reports / name)).isEmpty()
