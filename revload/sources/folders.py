@@ -66,10 +66,13 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
+        self.write_bytes(name, json.dumps(content).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new small file; an existing one is never replaced."""
         stream = self._files.create((self / name)._path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
