@@ -18,16 +18,30 @@ def link_by_shared_label(rows: DataFrame, node: str, label: str) -> DataFrame:
     The root is the smallest node of the component; roots and unlinked nodes get no row.
     """
     members = rows.select(F.col(label).alias("hub"), F.col(node).alias("other")).dropna().distinct()
-    edges = materialize(
+    return connected_roots(
         _with_least_neighbour(members)
         .where(F.col("other") != F.col("least"))
         .select(F.col("other").alias("node"), F.col("least").alias("root"))
-        .distinct()
     )
-    while True:
+
+
+def connected_roots(edges: DataFrame) -> DataFrame:
+    """Turn edges from a ``node`` to a smaller ``root`` into one per node, to its component's least."""
+    edges = materialize(edges.distinct())
+    while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one root, and no root has one."""
+    ends = F.array(
+        F.struct(F.col("node").alias("end"), F.lit(True).alias("leaves")),
+        F.struct(F.col("root").alias("end"), F.lit(False).alias("leaves")),
+    )
+    tangled = F.bool_or("leaves") & (F.count("*") > 1)
+    by_end = edges.select(F.inline(ends)).groupBy("end").agg(tangled.alias("tangled"))
+    return by_end.where("tangled").count() == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -39,8 +53,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return (
         _with_least_neighbour(edges.select(F.inline(both_ways)))
         .where(F.col("other") > F.col("hub"))
-        .groupBy(F.col("other").alias("node"), F.least("least", "hub").alias("root"))
-        .agg(F.bool_or(F.col("least") < F.col("hub")).alias("moved"))
+        .select(F.col("other").alias("node"), F.least("least", "hub").alias("root"))
+        .distinct()
     )
 
 
@@ -49,11 +63,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     rerouted = F.col("other") != F.col("least")
     return (
         _with_least_neighbour(edges.withColumnsRenamed({"node": "hub", "root": "other"}))
-        .groupBy(
+        .select(
             F.when(rerouted, F.col("other")).otherwise(F.col("hub")).alias("node"),
             F.col("least").alias("root"),
         )
-        .agg(F.bool_or(F.col("moved") | rerouted).alias("moved"))
+        .distinct()
     )
 
 

@@ -4,6 +4,7 @@ Null keys match each other, so that null can be a group like any other. Drop the
 side where they must not.
 """
 
+from decimal import Decimal
 from functools import reduce
 from operator import add, and_
 
@@ -11,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
-MOST_HOT_KEYS = 1_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -29,13 +29,14 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join in which every key too big for one task is spread over all of them.
 
-    One pass over the keys of ``rows`` finds the hot ones, and only their lookup rows are
-    replicated. The salt is the input partition: that spreads even identical rows, and a task that
-    is run again deals its rows the same way.
+    Keys that would fill half a task are hot, so there are at most two per task, and only their
+    lookup rows are replicated. The salt is the input partition: that spreads even identical rows,
+    and a task that is run again deals its rows the same way.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprint = F.xxhash64(*keys)
-    is_hot = fingerprint.isin(frequent_values(rows, fingerprint, min(2 * tasks, MOST_HOT_KEYS)))
+    hot = frequent_values(rows.select(fingerprint.alias("key")), "key", 1 / (2 * tasks))
+    is_hot = fingerprint.isin([row.key for row in hot.collect()])
     salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
     return _join(
@@ -47,9 +48,11 @@ def salted_join(
     ).drop("_salt")
 
 
-def frequent_values(rows: DataFrame, value: Column, counters: int) -> list:
-    """At most ``counters`` values, among them all that fill over ``1 / counters`` of the rows."""
-    return rows.select(value.alias("value")).freqItems(["value"], 1 / counters).first()[0]
+def frequent_values(rows: DataFrame, column: str, share: float | Decimal) -> DataFrame:
+    """The values that fill at least ``share`` of the rows, with their ``count`` and the ``total``."""
+    counts = rows.groupBy(column).count()
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.withColumn("total", total).where(F.col("count") >= F.col("total") * F.lit(share))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -215,23 +215,12 @@ def ticketing_companies(tickets: DataFrame, companies: DataFrame) -> DataFrame:
 def heavy_companies(tickets: DataFrame, share: Decimal = HEAVY_SHARE) -> DataFrame:
     """The companies that file at least ``share`` of all tickets.
 
-    A fixed-size frequency summary names the candidates and a second scan counts only those, so
-    the long tail of companies is never shuffled.
+    Each task counts its own tickets before the shuffle, so no task sees every company or every
+    split. The counts come out exact.
     """
-    filed = tickets.select("company_id").where(F.col("company_id").isNotNull())
-    candidates = frequent_values(filed, F.col("company_id"), counters=int(2 / share))
-    candidate = F.when(F.col("company_id").isin(candidates), F.col("company_id"))
-    return (
-        filed.groupBy(candidate.alias("company_id"))
-        .agg(F.count("*").alias("estimated_tickets"))
-        .agg(
-            F.collect_list(F.struct("company_id", "estimated_tickets")).alias("candidates"),
-            F.sum("estimated_tickets").alias("total_tickets"),
-        )
-        .select(F.inline("candidates"), "total_tickets")
-        .where(F.col("company_id").isNotNull())
-        .where(F.col("estimated_tickets") >= F.col("total_tickets") * F.lit(share))
-    )
+    filed = tickets.where(F.col("company_id").isNotNull())
+    heavy = frequent_values(filed, "company_id", share)
+    return heavy.toDF("company_id", "estimated_tickets", "total_tickets")
 
 
 def _timed(tickets: DataFrame) -> DataFrame:
