@@ -1,18 +1,42 @@
 """Each operator with its production settings, on the whole tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revload.llm import language_model, mixing, pieces
+from revload.llm import (
+    jaccard_join,
+    language_model,
+    licences,
+    mixing,
+    neighbours,
+    pieces,
+    pii,
+    toxicity,
+)
 from revload.llm.corpus import in_fold, read_table, tokenizer_file
+from revload.llm.pii_labelers import BASE_KINDS
 from revload.llm.token_counts import count_tokens
 
 PIECE_MODEL = "piece_bpe_32k.model"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+QUERY_STRIDE = 100
 RECIPE = mixing.Recipe(mixing.repeating_weights(1, 2, 3), budget_share=1.0, epochs=3)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and the hits behind it. A quarter of the labels is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score(docs, toxicity_model(docs, data_dir))
+    return scored.select("doc_id", in_fold(2, 4).alias("held_out"), "score", "predicted", "hits")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that the labels outside the held-out quarter give for these documents."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.fit(docs, labels.where(~in_fold(2, 4)))
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     docs = read_table(spark, data_dir, "documents")
@@ -34,6 +58,42 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_documents(docs, training=~in_fold(2, 7))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under a Jaccard of 0.8 on five-word shingles."""
+    return jaccard_join.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+    docs = read_table(spark, data_dir, "documents")
+    return pii.find(docs, pii.fit(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span.is_base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document."""
     return mixing.allot(read_table(spark, data_dir, "documents"), RECIPE)
+
+
+def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence texts and notices in each document, and the strictest category among them."""
+    scanned = licences.scan(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licences", "category", "matches")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each hundredth one."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(rows, rows.where(F.col("vec_id") % QUERY_STRIDE == 0))
