@@ -135,7 +135,8 @@ def _plan_shards(texts: DataFrame, scheme: PartEnum) -> tuple[int, HashIndex]:
             yield pa.record_batch({"signature": found.view(np.int64)})
 
     sample = bounded_sample(texts, "node", SAMPLED_DOCUMENTS)
-    counts = materialize(sample.mapInArrow(signatures, "signature long").groupBy("signature").count())
+    signed = sample.mapInArrow(signatures, "signature long")
+    counts = materialize(signed.groupBy("signature").count())
     sampled = counts.agg(F.sum("count")).first()[0] or 0
     shards = shard_count(texts.sparkSession, sampled * max(1, texts.count() / SAMPLED_DOCUMENTS))
     hot = counts.where(F.col("count") > max(1, sampled / (2 * shards))).toArrow()["signature"]
@@ -245,9 +246,8 @@ def _tiles_along_trees(cells: DataFrame) -> DataFrame:
 def _tiles_across_buckets(members: DataFrame, cells: DataFrame) -> DataFrame:
     """A tile for each two cells that share a bucket, if one has an outsider of that bucket."""
     cells = cells.select("node", "cell")
-    present = materialize(
-        members.join(cells, "node").groupBy("bucket", "cell").agg(F.bool_or("outsider").alias("out"))
-    )
+    placed = members.join(cells, "node")
+    present = materialize(placed.groupBy("bucket", "cell").agg(F.bool_or("outsider").alias("out")))
     outside = present.where("out").select("bucket", F.col("cell").alias("other"))
     pairs = present.join(outside, "bucket").select(
         F.least("cell", "other").alias("first"), F.greatest("cell", "other").alias("second")

@@ -56,7 +56,8 @@ def score_documents(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select("doc_id", whole_text().alias("text"), training.eqNullSafe(True).alias("used"))
+    used = training.eqNullSafe(True)
+    rows = docs.select("doc_id", whole_text().alias("text"), used.alias("used"))
     blocks = materialize(
         rows.mapInArrow(_tokenize, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
     )

@@ -19,7 +19,7 @@ _MOST_ARCS = 2**24
 
 
 class Pattern(NamedTuple):
-    """A word that may be ``edits`` away from ``spelling``; a stem matches any word that it begins."""
+    """The words at most ``edits`` away from ``spelling``, or those that a stem begins."""
 
     spelling: str
     edits: int = 0

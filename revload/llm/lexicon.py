@@ -26,7 +26,7 @@ WORD_PATTERN = r"[\p{L}\p{M}\p{N}$]++(?:[@*][\p{L}\p{M}\p{N}$]++)*+"
 
 # Words near a hit that aim it at the reader, report it as someone else's, or deny it.
 ADDRESSING = {"you", "your", "yourself", "u", "ur", "dich", "dein", "bist", "toi", "vous", "eres"}
-REPORTING = {"called", "said", "says", "wrote", "quoted", "shouted", "word", "term", "insult", "slur"}
+REPORTING = {"called", "said", "says", "wrote", "quoted", "word", "term", "insult", "slur"}
 DENYING = {"not", "never", "isn", "aren", "wasn"}
 
 # What a hit counts for in each context, a bare one counting 1.
@@ -106,7 +106,7 @@ class Lexicon:
         edits = min(found.values())
         terms = [self.terms[number] for number, distance in found.items() if distance == edits]
         weight, spelling = max(
-            (term.misspelt_weight / edits if edits else term.weight, term.spelling) for term in terms
+            (it.misspelt_weight / edits if edits else it.weight, it.spelling) for it in terms
         )
         return spelling, edits, weight
 

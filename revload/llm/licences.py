@@ -101,7 +101,7 @@ class _Scanner:
             if not taken[first : last + 1].any():
                 taken[first : last + 1] = True
                 text = np.searchsorted(words.offsets, first, "right") - 1
-                span = [int(at - offsets[text]) for at in (words.starts[first], words.ends[last + 1])]
+                span = (words.starts[first] - offsets[text], words.ends[last + 1] - offsets[text])
                 matches[text].append((*self._templates[template][:2], *span, dice))
         return pa.array([sorted(own, key=lambda m: m[2]) for own in matches], pa.list_(_MATCH))
 
@@ -121,7 +121,7 @@ class _Scanner:
     def _candidates(
         self, places: np.ndarray, numbers: np.ndarray, text_offsets: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Templates, each with the places of a stretch of its bigrams that passes the size bound."""
+        """Templates, each with the places of a stretch of enough of its bigrams."""
         templates = self._holders[ranges(self._first_holder[numbers], self._n_holders[numbers])]
         order = np.argsort(templates, kind="stable")
         templates, places = templates[order], np.repeat(places, self._n_holders[numbers])[order]

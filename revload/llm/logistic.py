@@ -18,7 +18,8 @@ def fit_logistic(
 
     ``pull`` is the precision of the prior. What the rows say nothing about keeps its prior value.
     """
-    design = np.column_stack([np.ones(len(targets)), features.reshape(len(targets), len(prior) - 1)])
+    features = features.reshape(len(targets), len(prior) - 1)
+    design = np.column_stack([np.ones(len(targets)), features])
 
     def loss(coefficients: np.ndarray) -> float:
         log_odds = design @ coefficients

@@ -102,7 +102,8 @@ def _schedule(docs: DataFrame, recipe: Recipe) -> DataFrame:
     queues = with_cumulative_sums(measured, shuffled, ["size"])
     sources, budget = _targets(queues, recipe)
 
-    queued = F.col("cumulative_size") - F.col("words_before") + F.col("epoch") * F.col("source_size")
+    in_epoch = F.col("cumulative_size") - F.col("words_before")
+    queued = F.col("epoch") * F.col("source_size") + in_epoch
     arrivals = (
         lookup_join(queues, sources, ["source"], "inner")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.epochs - 1))))

@@ -24,9 +24,11 @@ from revload.llm.corpus import bounded_sample
 from revload.llm.cross_polytope import CrossPolytopeTables
 from revload.llm.workers import batch_function, ship_package
 from revload.operators.ranking import top_per_key
+from revload.operators.stacking import stack
 from revload.sources.scratch import materialize
 
 _WORKING_NUMBERS = 2**21
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,9 @@ class Search:
 def nearest(rows: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
     """Each query's ``k`` nearest rows found. Both tables have ``vec_id`` and ``embedding``.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance as ``score``. Ties go to
-    the smaller id, and a query never finds its own id. A query whose buckets hold fewer than ``k``
-    rows is compared with all, so only a smaller table gives fewer.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance as ``score``. Ties go
+    to the smaller id, and a query never finds its own id. A query whose buckets hold fewer than
+    ``k`` rows is compared with all, so only a smaller table gives fewer.
 
     Rows with a null id, and vectors that are null, empty, zero or have a null or non-finite
     component take no part. Vectors are compared only with those of their own length, whatever that
@@ -85,7 +87,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: (F.abs(x) < math.inf).eqNullSafe(True))
     valid = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
-    return vectors.where(valid).select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
+    return vectors.where(valid).select(F.col("vec_id").cast("long"), vector).toDF("id", "vector")
 
 
 def _index_rows(rows: DataFrame, k: int) -> DataFrame:
@@ -110,7 +112,8 @@ def _probes_needed(
 ) -> int:
     """The fewest probes per table that find the wanted share of the sample's true neighbours."""
     sample = materialize(bounded_sample(queries, "id", search.sample_size))
-    truth = materialize(_brute_force(rows, sample, search).join(sample.toDF("query_id", "query"), "query_id"))
+    asked = sample.toDF("query_id", "query")
+    truth = materialize(_brute_force(rows, sample, search).join(asked, "query_id"))
     pairs = rows.toDF("vec_id", "neighbour").join(F.broadcast(truth), "vec_id").toArrow()
     if not len(pairs):
         return 1
@@ -138,7 +141,8 @@ def _probe(tables: CrossPolytopeTables, probes: int, vectors: pa.Array) -> np.nd
     for places, matrix in _by_length(vectors):
         step = max(1, _WORKING_NUMBERS // (4 * probes * matrix.shape[1]))
         for first in range(0, len(places), step):
-            buckets[places[first : first + step]] = tables.probe(matrix[first : first + step], probes)
+            some = slice(first, first + step)
+            buckets[places[some]] = tables.probe(matrix[some], probes)
     return buckets
 
 
@@ -154,8 +158,8 @@ def _brute_force(rows: DataFrame, queries: DataFrame, search: Search) -> DataFra
 def _rerank(rows: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
     """Each query's ``k`` nearest among the rows with which it shares a bucket."""
     ship_package(rows.sparkSession)
-    both = rows.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)))
-    both = both.withColumn("length", F.size("vector"))
+    sides = (rows.withColumn("asks", F.lit(False)), queries.withColumn("asks", F.lit(True)))
+    both = stack(*sides).withColumn("length", F.size("vector"))
     cuts = materialize(
         both.groupBy("bucket", "length")
         .agg(
@@ -175,16 +179,15 @@ def _rerank(rows: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
         .withColumn("query_block", blocks("query_blocks", F.col("asks")))
         .drop("row_blocks", "query_blocks")
         .groupBy("bucket", "length", "row_block", "query_block")
-        .applyInArrow(
-            lambda tile: _nearest_in_tile(search.k, tile), "query_id long, vec_id long, score double"
-        )
+        .applyInArrow(lambda tile: _nearest_in_tile(search.k, tile), _FOUND)
+        .distinct()
     )
-    ranked = top_per_key(best.distinct(), ["query_id"], F.struct("score", "vec_id"), search.k, "rank")
+    ranked = top_per_key(best, ["query_id"], F.struct("score", "vec_id"), search.k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _nearest_in_tile(k: int, tile: pa.Table) -> pa.Table:
-    """A matrix product shortlists, within its rounding error; differences then give the distance."""
+    """A matrix product shortlists, within its rounding error; differences give the distance."""
     [(_, vectors)] = _by_length(tile["vector"].combine_chunks())
     ids, asks = tile["id"].to_numpy(), tile["asks"].to_numpy()
     queries, rows, query_ids, row_ids = vectors[asks], vectors[~asks], ids[asks], ids[~asks]

@@ -79,7 +79,7 @@ class PartEnum:
         return shingles[is_new[:-1]], np.diff(offsets_of(is_new)[offsets])
 
     def signatures(self, features: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The signatures of the sets, whose remainder by ``BANDS`` is their band, and their sets."""
+        """The signatures, whose remainder by ``BANDS`` is their band, and the set of each."""
         above, below = self.ratio
         own, lowest = _band(sizes), _band(-(-sizes * above // below))
         found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]

@@ -158,7 +158,8 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[\x20./-])[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![\w-])",
+        r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[\x20./-])"
+        r"[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![\w-])",
         shape=r"^(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}\z",
         cue=_PHONE_CUE,
     ),
@@ -183,7 +184,8 @@ KINDS = (
     ),
     Kind(
         "birth_date",
-        r"\b(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9][./][0-3]?[0-9][./][12][0-9]{3})\b",
+        r"\b(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"
+        r"|[0-3]?[0-9][./][0-3]?[0-9][./][12][0-9]{3})\b",
         cue=_ends_near("born birth birthday dob geboren né née nacido nacida", words_between=2),
     ),
     Kind(

@@ -30,7 +30,7 @@ SIGNATURE_BITS = 48
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """A chain takes every ``distance``-th content word after an anchor, ``chain_length`` of them."""
+    """A chain is every ``distance``-th content word after an anchor, ``chain_length`` of them."""
 
     anchors: tuple[str, ...] = COMMON_WORDS
     distance: int = 1
@@ -91,10 +91,8 @@ def length_partition(signatures: Column, threshold: float) -> Column:
 
 def likeness(left: Column, right: Column) -> Column:
     """The Jaccard of two signature sets; 1 if both are empty."""
-    return let(
-        F.size(F.array_intersect(left, right)),
-        lambda both: F.coalesce(F.try_divide(both, F.size(left) + F.size(right) - both), F.lit(1.0)),
-    )
+    shared, sizes = F.size(F.array_intersect(left, right)), F.size(left) + F.size(right)
+    return F.coalesce(let(shared, lambda both: F.try_divide(both, sizes - both)), F.lit(1.0))
 
 
 def is_alike(left: Column, right: Column, threshold: float) -> Column:

@@ -1,3 +1,4 @@
 -- uses: document_words
-SELECT doc_id, len(words) AS size, (sum(len(words)) OVER (PARTITION BY source))::BIGINT AS source_size
+SELECT doc_id, len(words) AS size,
+    (sum(len(words)) OVER (PARTITION BY source))::BIGINT AS source_size
 FROM document_words

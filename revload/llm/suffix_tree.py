@@ -78,7 +78,7 @@ class SuffixTree:
             self._shares[node] = smoothed / smoothed.sum()
 
     def walk(self, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """From short contexts to long: the places of the tokens that follow a node, and the node."""
+        """From short contexts to long: the places of tokens that follow a node, and the node."""
         for long_enough, keys, _ in contexts(tokens, lengths, self.settings.max_depth):
             nodes = self.nodes.find(keys)
             places = np.flatnonzero(long_enough & (nodes > ROOT))

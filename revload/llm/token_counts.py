@@ -66,7 +66,8 @@ def count_tokens(
         yield pa.record_batch({"key": np.array(keys, np.uint64).view(np.int64), "length": lengths})
 
     ship_package(docs.sparkSession)
-    sample = bounded_sample(docs.select("doc_id", whole_text().alias("text")), "doc_id", sample_size)
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    sample = bounded_sample(texts, "doc_id", sample_size)
     table = sample.coalesce(1).mapInArrow(frequent_lengths, "key long, length int").toArrow()
     count = batch_function(docs.sparkSession, _TwoTierCounter(encoder, table, cache_size), "long")
     return docs.withColumns(

@@ -101,7 +101,7 @@ class MergeOrder:
         return np.where(self._arcs.get(keys, compile_arcs), 0.0, np.inf)
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        pair = [spelling for spelling in (self._spellings[left], self._spellings[right]) if spelling]
+        pair = list(filter(None, (self._spellings[left], self._spellings[right])))
         parts = list("".join(pair))
         while len(parts) > 1:
             scores = [self._scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]

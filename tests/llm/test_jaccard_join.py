@@ -57,7 +57,7 @@ def test_sets_hold_the_distinct_shingles(length):
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 0.95, 1.0])
 @pytest.mark.parametrize(("parts", "skipped"), [(3, 1), (1, 0), (4, 2)])
-def test_sets_right_at_the_threshold_share_more_signatures_than_they_spare(threshold, parts, skipped):
+def test_sets_at_the_threshold_share_more_signatures_than_they_spare(threshold, parts, skipped):
     scheme, draw = PartEnum(threshold=threshold, parts=parts, skipped=skipped), random.Random(1)
     above, below = scheme.ratio
     for shared in [*range(1, 70), *range(1, 12), 127, 128, 129, 1_000] * 3:

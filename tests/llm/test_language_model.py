@@ -38,7 +38,8 @@ def histories(text, depth):
 
 class PlainTree:
     def __init__(self, texts, settings):
-        self.settings, self.words, self.classes = settings, defaultdict(Counter), defaultdict(Counter)
+        self.settings = settings
+        self.words, self.classes = defaultdict(Counter), defaultdict(Counter)
         for text in texts:
             for history, token in histories(text, settings.max_depth):
                 for start in range(len(history) + 1):
@@ -100,7 +101,8 @@ def test_scores_equal_those_of_a_plainly_built_tree(spark):
     assert {("fox",), ("red", "fox"), ("old", "fox")} <= tree.states
     assert ("fox", "runs") not in tree.states
     for i, text in enumerate(texts):
-        expected = sum(tree.log_probability(*event) for event in histories(text, settings.max_depth))
+        events = histories(text, settings.max_depth)
+        expected = sum(tree.log_probability(*event) for event in events)
         assert found[i].score == pytest.approx(expected)
 
 

@@ -79,7 +79,8 @@ def test_reworded_and_commented_texts_match_and_mere_mentions_do_not(spark):
 def test_templates_can_come_from_a_folder(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("For use inside the house only.")
     templates = read_templates(str(tmp_path), "restricted")
-    [row] = licences.scan(numbered(spark, ["NB: for use inside the house only!"]), templates).collect()
+    docs = numbered(spark, ["NB: for use inside the house only!"])
+    [row] = licences.scan(docs, templates).collect()
     assert (row.licences, row.category) == (["House-1.0"], "restricted")
 
 

@@ -29,14 +29,13 @@ def per_source(allotted, column):
 def test_the_excess_of_small_sources_is_shared_until_none_is_above_its_cap(spark):
     # In code point order the weights are Z 1, a 2, é 3 and null 1. Of 600 words é can take only
     # 30; then a is above its 240, and Z and null share the other 330.
-    rows = corpus({"a": 16, None: 22, "é": 2, "Z": 80})
-    allotted = mixing.allot(table(spark, rows, SCHEMA), Recipe(repeating_weights(1, 2, 3))).collect()
+    docs = table(spark, corpus({"a": 16, None: 22, "é": 2, "Z": 80}), SCHEMA)
+    allotted = mixing.allot(docs, Recipe(repeating_weights(1, 2, 3))).collect()
     expected = {"Z": 165, "a": 240, "é": 30, None: 165}
     assert {row.source: row.target for row in allotted} == pytest.approx(expected)
     assert per_source(allotted, "taken") == expected
-    assert {(row.source, row.copies) for row in allotted} == {
-        *[("Z", 0), ("Z", 1), ("a", 3), ("é", 3), (None, 1), (None, 2)]
-    }
+    copies = {(row.source, row.copies) for row in allotted}
+    assert copies == {("Z", 0), ("Z", 1), ("a", 3), ("é", 3), (None, 1), (None, 2)}
 
 
 def test_every_stretch_of_the_mix_keeps_the_proportions(spark):
@@ -55,10 +54,10 @@ def test_the_seed_alone_decides_which_documents_are_taken(spark):
     draw = random.Random(8)
     rows = [(n % 190, draw.choice("aab"), "w " * draw.randrange(9)) for n in range(200)]
     rows += [(None, "a", "no id"), (None, "a", "no id")]
-    recipe = Recipe(repeating_weights(1, 2))
-    first = rows_of(mixing.allot(table(spark, rows, SCHEMA), recipe))
+    docs, recipe = table(spark, rows, SCHEMA), Recipe(repeating_weights(1, 2))
+    first = rows_of(mixing.allot(docs, recipe))
     assert first == rows_of(mixing.allot(table(spark, rows[::-1], SCHEMA, partitions=5), recipe))
-    assert first != rows_of(mixing.allot(table(spark, rows, SCHEMA), Recipe(recipe.weights, seed=1)))
+    assert first != rows_of(mixing.allot(docs, Recipe(recipe.weights, seed=1)))
 
 
 def test_a_budget_beyond_all_epochs_takes_everything(spark):

@@ -15,13 +15,11 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 
 def brute_force(vectors, query_ids, k):
-    return [
-        (query, rank, other, distance)
-        for query in query_ids
-        for rank, (distance, other) in enumerate(
-            sorted((math.dist(vectors[query], v), i) for i, v in vectors.items() if i != query)[:k], 1
-        )
-    ]
+    found = []
+    for query in query_ids:
+        others = sorted((math.dist(vectors[query], v), i) for i, v in vectors.items() if i != query)
+        found += [(query, rank, i, distance) for rank, (distance, i) in enumerate(others[:k], 1)]
+    return found
 
 
 def assert_recall(found, vectors, query_ids, k=10):
@@ -74,7 +72,8 @@ def test_tiles_lose_no_pair_and_ties_go_to_the_smaller_id(spark):
 
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (1, [-2.0, 4.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3_000]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
+    unusable.append([1.0] * 3_000)
     rows = table(spark, [*usable, (None, [1.0, 1.0]), *enumerate(unusable, 3)], SCHEMA)
     rows = rows.selectExpr("*", "1 AS id", "2 AS vector", "3 AS score", "4 AS rank")
     found = neighbours.nearest(rows, rows.where("vec_id NOT IN (1, 2)"))
@@ -90,5 +89,6 @@ def test_empty_tables_give_no_rows(spark):
 def test_the_query_reaches_its_recall(spark, books):
     vectors = {row["vec_id"]: row["embedding"] for row in stored_rows(books["large"], "embeddings")}
     found = queries.nearest_embeddings(spark, books["large"])
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert_recall(rows_of(found), vectors, sorted(i for i in vectors if i % 100 == 0))

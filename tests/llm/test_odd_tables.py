@@ -84,7 +84,7 @@ def ids_of(rows):
 
 
 def on_odd_and_empty(spark, step):
-    """The step's schema and rows for the odd table; it must give that schema for an empty one too."""
+    """The odd table's columns, and the step's columns and rows; an empty table gives the same."""
 
     def run(rows):
         docs = table(spark, rows, SCHEMA).withColumns({name: F.lit("mine") for name in CLASHING})

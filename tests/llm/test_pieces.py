@@ -43,13 +43,14 @@ def test_encoding_gives_the_librarys_ids(spark, model_path):
 
 def test_decoding_gives_the_librarys_text(spark, model_path):
     library, draw = SentencePieceProcessor(model_file=model_path), random.Random(5)
-    odd = [0, *map(library.piece_to_id, ["▁", "▁▁", "▁the", "<0xC3>", "<0xA9>", "<0xF0>", "<0x20>"])]
+    odd = library.piece_to_id(["<unk>", "▁", "▁▁", "▁the", "<0xC3>", "<0xA9>", "<0xF0>", "<0x20>"])
     lists = [[], [1, 2]] + [
         [1] * draw.randrange(2) + draw.choices(ids, k=draw.randrange(7)) + [2]
         for ids in (range(3, len(library)), odd)
         for _ in range(400)
     ]
-    decoded = pieces.decode(table(spark, list(enumerate(lists)), "n int, ids array<int>"), model_path)
+    rows = table(spark, list(enumerate(lists)), "n int, ids array<int>")
+    decoded = pieces.decode(rows, model_path)
     assert rows_of(decoded.drop("ids")) == list(enumerate(map(library.decode, lists)))
 
 

@@ -59,7 +59,8 @@ def test_likeness_is_the_jaccard_of_the_chains(spark, scheme):
 
 
 def test_equal_texts_have_equal_fingerprints(spark):
-    found = by_id(spotsigs.fingerprint(numbered(spark, ["the cat sat", "the cat sat", "a dog", None])))
+    docs = numbered(spark, ["the cat sat", "the cat sat", "a dog", None])
+    found = by_id(spotsigs.fingerprint(docs))
     assert found[0].fingerprint == found[1].fingerprint != found[2].fingerprint
     assert [int(part, 16) for part in found[0].fingerprint.split()] == found[0].signatures
     assert found[3].fingerprint == ""

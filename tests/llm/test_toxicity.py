@@ -109,7 +109,8 @@ def test_terms_are_learnt_from_labels_but_not_from_copies(spark):
 
     toxic = [text("zorgling", "zorgling") for _ in range(40)] + [text("zorgling", "teapot")] * 50
     texts = toxic + [text("zorkling") if n < 9 else text() for n in range(400)]
-    labels = [(n, int(n < len(toxic))) for n in range(len(texts))] + [(None, 1), (100, None), (0, 1)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    labels += [(None, 1), (100, None), (0, 1)]
     model = toxicity.fit(numbered(spark, texts), table(spark, labels, "doc_id long, toxic int"))
     assert {term.spelling for term in model.lexicon.terms[len(Lexicon().terms) :]} == {"zorgling"}
     new = [text(word, word, word) for word in ("zorgling", "zorglinng", "zorkling", "teapot")]
