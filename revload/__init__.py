@@ -1,3 +1,3 @@
 """Subscription revenue against support load, from CSV exports to executive reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

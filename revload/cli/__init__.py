@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from revload.cli.arguments import build_parser
 from revload.cli.commands import run_sql
-from revload.sources.lakehouse import MissingTableError
+from revload.sources.lakehouse import MissingTableError, UnsuitableTableError
 
 BAD_CALL = 2
 
@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("revload").setLevel(logging.INFO if args.verbose else logging.ERROR)
     try:
         return args.run(args) or 0
-    except MissingTableError as error:
+    except (FileNotFoundError, MissingTableError, UnsuitableTableError) as error:
         problem = str(error)
     except AnalysisException as error:
         wrong_path = error.getCondition() in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")

@@ -45,15 +45,27 @@ def build_parser() -> ArgumentParser:
     command("resume", commands.resume, _lakehouse, _as_of, _dumps, _calendar, _fact).add_argument(
         "--label", required=True, help="names this rebuild; take a new one for new bronze data"
     )
+    command("publish", commands.publish, _lakehouse, _as_of, _dumps, _calendar, _fact, _result)
+    command("engagement", commands.build_engagement, _lakehouse, _stored_as_of).add_argument(
+        "--usage", required=True, help="folder with the Parquet table product_usage"
+    )
+    command("purge", commands.purge_companies, _lakehouse, _result).add_argument(
+        "--cutoff", required=True, type=date.fromisoformat, help="erase companies gone by this day"
+    )
     command("merge", commands.merge_changes, _lakehouse, _changes, _feed_choice)
     command("refresh", commands.refresh_gold, _lakehouse, _as_of, _changes)
     command("restatements", commands.preview_refresh, _lakehouse, _as_of, _changes, _result)
 
-    report = command("report", commands.report, _lakehouse, _stored_as_of, _dumps, _toxic, _result)
+    report = command("report", commands.report, _stored_as_of, _dumps, _toxic, _result)
+    _lakehouse(report, default=".")
+    report.add_argument("--fact-table", help="catalog table to use in place of the stored fact")
     report.add_argument("report", choices=REPORTS, metavar="report", help=", ".join(REPORTS))
     report.add_argument("--changes", help="folder of change feeds, for the reports on those")
     report.add_argument(
-        "--unit-cost", type=_factor, default=UNIT_COST, help="of one unit of load in toxic_segments"
+        "--unit-cost",
+        type=_factor,
+        default=UNIT_COST,
+        help="of one unit of load in toxic_segments and industry_lifetime_value",
     )
     command("sql", commands.run_sql, _lakehouse, _result).add_argument("query")
     train = command("train", commands.train, _lakehouse, _stored_as_of)
@@ -74,8 +86,10 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def _lakehouse(parser: ArgumentParser) -> None:
-    parser.add_argument("--lakehouse", required=True, help="root folder of the tables")
+def _lakehouse(parser: ArgumentParser, default: str | None = None) -> None:
+    parser.add_argument(
+        "--lakehouse", required=not default, default=default, help="root folder of the tables"
+    )
     parser.add_argument("--prefix", default="", help="put before the layer names in the catalog")
     parser.add_argument("--format", default="parquet", choices=["parquet", "orc"])
 
@@ -84,13 +98,17 @@ def _csv_source(parser: ArgumentParser) -> None:
     either = parser.add_mutually_exclusive_group(required=True)
     either.add_argument("--source", help="folder with raw_companies*, raw_subscriptions*, ... CSVs")
     either.add_argument("--lines", help="folder with the same CSV files as Parquet tables of lines")
-    parser.add_argument(
-        "--since", type=date.fromisoformat, help="leave out --source files older than this UTC day"
-    )
 
 
 def _dumps(parser: ArgumentParser) -> None:
-    parser.add_argument("--dumps", help="folder of typed Parquet dumps to use in place of bronze")
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument("--dumps", help="folder of typed Parquet dumps to use in place of bronze")
+    either.add_argument(
+        "--raw-tables",
+        nargs=len(ENTITIES),
+        metavar=tuple(entity.name.upper() for entity in ENTITIES),
+        help="catalog tables to use in place of bronze",
+    )
 
 
 def _changes(parser: ArgumentParser) -> None:

@@ -1,12 +1,14 @@
 """What each command does. Those that check something return their exit status."""
 
+import sys
 from argparse import Namespace
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Row
 
 from revload.models.store import retired_model_folders
-from revload.plans import bronze, gold, rebuild, refresh, silver, star, upsert
-from revload.quality import profile, validation
+from revload.plans import bronze, engagement, gold, purge, rebuild, refresh, silver, star, upsert
+from revload.quality import profile, reconciliation, validation
 from revload.registry import MODELS, REPORTS, STREAMS, Stored
 from revload.schemas import ENTITIES, Entity
 from revload.session import get_session
@@ -28,7 +30,8 @@ def load_bronze(args: Namespace) -> None:
     """Load CSV files into the bronze tables."""
     lake = _lake(args)
     for entity in _entities(args):
-        lines = _lines(args, entity)
+        skipped = bronze.stored_files(lake, entity) if args.mode == "append" else ()
+        lines = _lines(args, entity, skipped)
         if args.mode == "salvage":
             salvage = bronze.salvage_lines(lake, entity, lines)
             print(f"{salvage.table.name}: {salvage.rows_loaded} rows loaded")
@@ -42,8 +45,8 @@ def load_bronze(args: Namespace) -> None:
 
 def build_silver(args: Namespace) -> None:
     """Build the four silver tables from bronze."""
-    tables = Stored(_lake(args), args.dumps)
-    _print_row_counts(silver.store_layer(tables.lake, tables.raw, args.as_of, _limits(args)))
+    _print_row_counts(silver.store_layer(_lake(args), _raw(args), args.as_of, _limits(args)))
+    _warn_about_calendar(args)
 
 
 def build_gold(args: Namespace) -> None:
@@ -61,9 +64,8 @@ def publish_star(args: Namespace) -> None:
 
 def validate(args: Namespace) -> int:
     """Run all checks of the chosen layers; the exit status tells whether they passed."""
-    lake = _lake(args)
-    raw = extracts.all_dumps(lake.spark, args.dumps) if args.dumps else None
-    checks = validation.validate_layers(lake, args.as_of, args.layers, raw).collect()
+    raw = _raw(args) if args.dumps or args.raw_tables else None
+    checks = validation.validate_layers(_lake(args), args.as_of, args.layers, raw).collect()
     _print_checks(checks)
     return 0 if all(check.passed for check in checks) else CHECK_FAILED
 
@@ -75,15 +77,40 @@ def rebuild_all(args: Namespace) -> None:
     for load in report.loads.values():
         _print_refusals(load.refused_files())
     _print_checks(report.checks)
+    _warn_about_calendar(args)
 
 
 def resume(args: Namespace) -> None:
     """Build silver and gold so that the same command finishes a run that has stopped."""
-    lake = _lake(args)
-    raw = Stored(lake, args.dumps).raw
+    lake, raw = _lake(args), _raw(args)
     states = rebuild.resumable_rebuild(lake, raw, args.as_of, args.label, _options(args))
     for name, state in states.items():
         print(f"{name}: {state.rows} rows, finished in run {state.notes['run']}")
+    _warn_about_calendar(args)
+
+
+def publish(args: Namespace) -> None:
+    """Build silver and gold, and show what readers of their folders and names now find."""
+    _deliver(rebuild.republish(_lake(args), _raw(args), args.as_of, _options(args)), args)
+    _warn_about_calendar(args)
+
+
+def build_engagement(args: Namespace) -> None:
+    """Build the engagement fact from product usage, and set unusable reports aside."""
+    tables = Stored(_lake(args), given_as_of=args.as_of)
+    usage = extracts.read_usage(tables.lake.spark, args.usage)
+    _print_row_counts(
+        engagement.store_engagement(tables.lake, tables.silver, tables.fact, usage, tables.as_of)
+    )
+
+
+def purge_companies(args: Namespace) -> int:
+    """Erase long-gone companies from silver and the fact; fail while older files remain."""
+    outcome = purge.purge(_lake(args), args.cutoff)
+    _deliver(outcome.summary, args)
+    for folder in outcome.folders_to_expire:
+        print(f"still to be expired: {folder}")
+    return CHECK_FAILED if outcome.folders_to_expire else 0
 
 
 def merge_changes(args: Namespace) -> None:
@@ -99,21 +126,28 @@ def refresh_gold(args: Namespace) -> None:
     lake = _lake(args)
     changes = extracts.all_changes(lake.spark, args.changes)
     _print_row_counts({gold.FACT: refresh.refresh(lake, changes, args.as_of).rows})
+    _warn_about_calendar(args)
 
 
 def preview_refresh(args: Namespace) -> None:
     """Show which reported months a refresh would change, without changing any table."""
     lake = _lake(args)
-    tables, changes = Stored(lake), extracts.all_changes(lake.spark, args.changes)
-    rules, limits = gold.rules_of(gold.fact_table(lake).stored_state()), silver.stored_limits(lake)
-    refreshed = refresh.preview(tables.silver, changes, args.as_of, rules, limits)
-    _deliver(refresh.restatements(tables.fact, refreshed, tables.as_of), args)
+    changes = extracts.all_changes(lake.spark, args.changes)
+    _deliver(refresh.stored_restatements(lake, changes, args.as_of), args)
 
 
 def report(args: Namespace) -> None:
     """Run a report or an audit on the stored tables."""
-    lake = _lake(args)
-    tables = Stored(lake, args.dumps, args.as_of, args.threshold, args.unit_cost, args.changes)
+    tables = Stored(
+        _lake(args),
+        dumps=args.dumps,
+        given_as_of=args.as_of,
+        threshold=args.threshold,
+        unit_cost=args.unit_cost,
+        change_feeds=args.changes,
+        raw_tables=args.raw_tables,
+        fact_table=args.fact_table,
+    )
     _deliver(REPORTS[args.report](tables), args)
 
 
@@ -156,8 +190,8 @@ def show_live(args: Namespace) -> None:
 
 def list_tables(args: Namespace) -> None:
     """Register all stored tables in the catalog, and list their sizes and folders."""
-    for name, state in _lake(args).register_tables().items():
-        print(f"{name}: {state.rows} rows in {state.folder}")
+    for name, table in _lake(args).register_tables().items():
+        print(f"{name}: {table.stored_state().rows} rows in {table.folder.uri}")
 
 
 def list_unused(args: Namespace) -> None:
@@ -172,6 +206,10 @@ def _lake(args: Namespace) -> Lakehouse:
     return Lakehouse(get_session(), args.lakehouse, args.prefix, args.format)
 
 
+def _raw(args: Namespace) -> Feeds:
+    return Stored(_lake(args), args.dumps, raw_tables=args.raw_tables).raw
+
+
 def _limits(args: Namespace) -> silver.CalendarLimits:
     return silver.CalendarLimits(args.first_month, args.months_ahead)
 
@@ -184,10 +222,10 @@ def _entities(args: Namespace) -> list[Entity]:
     return [entity for entity in ENTITIES if not args.only or entity.name in args.only]
 
 
-def _lines(args: Namespace, entity: Entity) -> DataFrame:
+def _lines(args: Namespace, entity: Entity, skipped: Collection[str] = ()) -> DataFrame:
     if args.lines:
         return extracts.read_lines(get_session(), args.lines, entity)
-    return landing.landed_lines(get_session(), args.source, entity, args.since)
+    return landing.landed_lines(get_session(), args.source, entity, skipped)
 
 
 def _all_lines(args: Namespace) -> Feeds:
@@ -202,6 +240,11 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _warn_about_calendar(args: Namespace) -> None:
+    for remark in reconciliation.calendar_remarks(silver.read_layer(_lake(args)), args.as_of):
+        print(f"revload: {remark}", file=sys.stderr)
+
+
 def _print_row_counts(rows: dict[str, int]) -> None:
     for name, count in rows.items():
         print(f"{name}: {count} rows")

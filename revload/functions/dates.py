@@ -68,6 +68,12 @@ class MonthRange:
     first: int
     last: int
 
+    def __bool__(self) -> bool:
+        return self.first <= self.last
+
+    def holds_month(self, first_day: Column) -> Column:
+        return first_day.between(month_start(F.lit(self.first)), month_start(F.lit(self.last)))
+
     def holds_instant(self, instant: Column) -> Column:
         """A plain range test on the timestamp, so that it reaches the file scan."""
         begin, end = (utc_midnight(month_start(F.lit(n))) for n in (self.first, self.last + 1))

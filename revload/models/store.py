@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def new_model_folder(lake: Lakehouse, name: str) -> Folder:
-    return lake.model(name).home / f"model-{uuid.uuid4().hex}"
+    return lake.model(name).work / f"model-{uuid.uuid4().hex}"
 
 
 def publish_model(lake: Lakehouse, name: str, folder: Folder, quality: DataFrame) -> None:
@@ -28,12 +28,12 @@ def publish_model(lake: Lakehouse, name: str, folder: Folder, quality: DataFrame
 
 def current_model_folder(lake: Lakehouse, name: str) -> Folder:
     table = lake.model(name)
-    return table.home / table.stored_state().notes["model"]
+    return table.work / table.stored_state().notes["model"]
 
 
 def retired_model_folders(lake: Lakehouse, name: str) -> list[str]:
     """The folders of earlier and of unfinished trainings, for a retention job to expire."""
     table = lake.model(name)
-    folders = table.home.matches("model-*")
+    folders = table.work.matches("model-*")
     in_service = current_model_folder(lake, name).uri if table.state() else None
     return [folder for folder in folders if folder != in_service]

@@ -26,7 +26,7 @@ def link_by_shared_label(rows: DataFrame, node: str, label: str) -> DataFrame:
 
 
 def connected_roots(edges: DataFrame) -> DataFrame:
-    """Turn edges from a ``node`` to a smaller ``root`` into one per node, to its component's least."""
+    """From edges to a smaller ``root``, one edge per ``node`` to the least of its component."""
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))

@@ -49,7 +49,7 @@ def salted_join(
 
 
 def frequent_values(rows: DataFrame, column: str, share: float | Decimal) -> DataFrame:
-    """The values that fill at least ``share`` of the rows, with their ``count`` and the ``total``."""
+    """The values in at least ``share`` of the rows, with their ``count`` and the ``total``."""
     counts = rows.groupBy(column).count()
     total = counts.agg(F.sum("count")).scalar()
     return counts.withColumn("total", total).where(F.col("count") >= F.col("total") * F.lit(share))

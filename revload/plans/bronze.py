@@ -16,22 +16,16 @@ from revload.sources.strict_csv import audit_files, is_blank, is_header, is_reco
 
 log = logging.getLogger(__name__)
 
-NAMED_REFUSALS = 50
-
 
 @dataclass(frozen=True)
 class Load:
-    """The outcome of offering files to a bronze table; ``audit`` has a row for each of them.
-
-    ``first_refused`` names up to ``NAMED_REFUSALS`` files, and :meth:`refused_files` all of them.
-    """
+    """The outcome of offering files to a bronze table; ``audit`` has a row for each of them."""
 
     table: Table
     audit: Table
     rows_loaded: int
     files_loaded: int
     files_refused: int
-    first_refused: list[str]
 
     def refused_files(self) -> DataFrame:
         """Every refused file, with what is wrong with it and where."""
@@ -75,14 +69,21 @@ def append_new_files(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Load:
     table = lake.bronze(entity.raw_table)
     exists = table.state() is not None
     if exists:
-        stored_files = materialize(table.read().select("source_file").distinct())
-        lines = lookup_join(lines, stored_files, ["source_file"], "left_anti")
+        stored = materialize(table.read().select("source_file").distinct())
+        lines = lookup_join(lines, stored, ["source_file"], "left_anti")
     load = _audit(lake, entity, lines)
     if load.rows_loaded or not exists:
         table.append(_records_of_loadable_files(load, entity, lines))
     return load
 
 
+def stored_files(lake: Lakehouse, entity: Entity) -> list[str]:
+    """The names of the files that an append will skip, so that a reader need not open them."""
+    table = lake.bronze(entity.raw_table)
+    names = table.read().select("source_file").distinct().collect() if table.state() else []
+    return [name for (name,) in names]
+
+
 def salvage_lines(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Salvage:
     """Overwrite a bronze table with every good record, and its quarantine with every bad line.
 
@@ -117,25 +118,16 @@ def _audit(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Load:
     files = audit.overwrite(audit_files(lines, entity)).rows
     verdicts = audit.read_folder()
     rows, loadable = verdicts.where("loadable").agg(total("records"), F.count("*")).first()
-    refused = verdicts.where("NOT loadable").orderBy("source_file").take(NAMED_REFUSALS)
-    names = [file.source_file for file in refused]
-    load = Load(lake.bronze(entity.raw_table), audit, rows, loadable, files - loadable, names)
-    if load.files_refused:
-        log.warning(
-            "%s refused %d files, all listed in %s: %s",
-            load.table.name,
-            load.files_refused,
-            audit.name,
-            ", ".join(names),
-        )
+    load = Load(lake.bronze(entity.raw_table), audit, rows, loadable, files - loadable)
+    if log.isEnabledFor(logging.WARNING):
+        for file in load.refused_files().toLocalIterator():
+            log.warning("%s refused %s", load.table.name, file.source_file)
     return load
 
 
 def _records_of_loadable_files(load: Load, entity: Entity, lines: DataFrame) -> DataFrame:
-    records = lines.where(is_record() & ~F.col("source_file").isin(load.first_refused))
-    if load.files_refused > len(load.first_refused):
-        refused = load.refused_files().select("source_file")
-        records = lookup_join(records, refused, ["source_file"], "left_anti")
+    refused = load.refused_files().select("source_file")
+    records = lookup_join(lines.where(is_record()), refused, ["source_file"], "left_anti")
     return _with_lineage(parse_lines(records, entity), entity)
 
 

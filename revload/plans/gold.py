@@ -28,11 +28,16 @@ from revload.plans.measures import (
     percent_change,
 )
 from revload.plans.silver import Silver, calendar_range
-from revload.plans.upsert import merge_base
+from revload.plans.upsert import merge_base, merges
 from revload.schemas import ENTITIES
 from revload.sources.lakehouse import Buckets, Lakehouse, Table, TableState
 
 FACT = "company_monthly_metrics"
+FACT_COLUMNS = (
+    "company_id string, company_name string, industry string, metric_month date,"
+    f" mrr {MRR_TYPE}, priority_tickets bigint, support_load_score {LOAD_TYPE},"
+    " high_priority_mom_pct_spike double, high_priority_mom_spike_flag boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -62,9 +67,21 @@ def build_fact(silver: Silver, as_of: date, rules: SpikeRules = STANDARD_RULES)
     return build_months(silver, calendar_range(silver.calendar), as_of, rules)
 
 
-def build_months(silver: Silver, months: MonthRange, as_of: date, rules: SpikeRules) -> DataFrame:
-    """The fact as if the calendar held just these months."""
-    return _fill_months(silver.companies, _activity(silver, months, as_of, rules), months, rules)
+def build_months(
+    silver: Silver,
+    months: MonthRange,
+    as_of: date,
+    rules: SpikeRules,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """The fact as if the calendar held just these months, for all companies or ``only`` some.
+
+    Spark picks those out before it combines the tickets if they are broadcast, and after if not.
+    """
+    parts = [silver.companies, _activity(silver, months, as_of, rules)]
+    if only is not None:
+        parts = [rows.join(only, "company_id", "left_semi") for rows in parts]
+    return _fill_months(*parts, months, rules)
 
 
 def store_fact(
@@ -86,19 +103,28 @@ def store_fact(
         notes |= silver_provenance(lake)
         silver = silver_layer.read_layer(lake)
     by_company = Buckets("company_id", buckets) if buckets else None
-    return fact_table(lake).overwrite(build_fact(silver, as_of, rules), by_company, **notes)
+    months = calendar_range(silver.calendar)
+    fact = build_months(silver, months, as_of, rules)
+    return fact_table(lake).overwrite(fact, by_company, months=asdict(months), **notes)
 
 
 def fact_table(lake: Lakehouse) -> Table:
     return lake.gold(FACT)
 
 
+def has_all_months(fact: DataFrame) -> bool:
+    """Whether a fact of unknown origin has equally many rows in each month, without gaps."""
+    months = fact.groupBy(month_number("metric_month").alias("month")).count()
+    unbroken = F.max("month") - F.min("month") + 1 == F.count("*")
+    return months.agg(unbroken & (F.min("count") == F.max("count"))).first()[0] is not False
+
+
 def silver_provenance(lake: Lakehouse) -> dict[str, Any]:
     """What a fact built now is made from, so that a later refresh can tell what has changed."""
     states = {entity.name: lake.silver(entity.name).stored_state() for entity in ENTITIES}
     return {
         "silver_bases": {name: merge_base(state) for name, state in states.items()},
-        "silver_versions": {name: state.version for name, state in states.items()},
+        "silver_merges": {name: len(merges(state)) for name, state in states.items()},
     }
 
 
@@ -112,6 +138,11 @@ def rules_of(stored: TableState) -> SpikeRules:
     return SpikeRules(**stored.notes["rules"])
 
 
+def months_of(stored: TableState) -> MonthRange:
+    """The calendar over which a stored fact was built."""
+    return MonthRange(**stored.notes["months"])
+
+
 def _activity(silver: Silver, months: MonthRange, as_of: date, rules: SpikeRules) -> DataFrame:
     """Per company and month number ``at``: the step in MRR, the high tickets and the load.
 

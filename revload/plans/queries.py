@@ -4,11 +4,26 @@ Those that store tables do so in a scratch lakehouse and return what they read b
 command line runs the same jobs against a lasting one.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revload.operators.stacking import literal_rows
-from revload.plans import bronze, gold, history, measures, rebuild, refresh, silver, star, upsert
+from revload.functions.dates import first_of_month
+from revload.operators.stacking import literal_rows, stack
+from revload.plans import (
+    bronze,
+    engagement,
+    gold,
+    history,
+    measures,
+    purge,
+    rebuild,
+    refresh,
+    silver,
+    star,
+    upsert,
+)
 from revload.plans.dumps import companies_of, silver_of, subscriptions_of, tickets_of
 from revload.plans.gold import LEGACY_RULES, STANDARD_RULES, SpikeRules
 from revload.schemas import COMPANIES, SUBSCRIPTIONS, TICKETS, Entity
@@ -160,9 +175,31 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The already reported company months that the change feeds alter, and by how much."""
-    tables = silver_of(spark, data_dir)
-    refreshed = refresh.preview(tables, extracts.all_changes(spark, data_dir), CHANGES_DATE)
-    return refresh.restatements(gold.build_fact(tables, DUMP_DATE), refreshed, DUMP_DATE)
+    changes = extracts.all_changes(spark, data_dir)
+    return refresh.feed_restatements(silver_of(spark, data_dir), changes, DUMP_DATE, CHANGES_DATE)
+
+
+def republish_to_fixed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver and gold at two month ends; what outside readers find after each."""
+    lake, dumps = Lakehouse.scratch(spark), extracts.all_dumps(spark, data_dir)
+    month_ends = (first_of_month(DUMP_DATE) - timedelta(days=1), DUMP_DATE)
+    return stack(*(rebuild.republish(lake, dumps, as_of) for as_of in month_ends))
+
+
+def gold_company_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product use beside revenue and support load, per company and month that has either."""
+    lake, tables = Lakehouse.scratch(spark), silver_of(spark, data_dir)
+    fact, usage = gold.build_fact(tables, DUMP_DATE), extracts.read_usage(spark, data_dir)
+    engagement.store_engagement(lake, tables, fact, usage, DUMP_DATE)
+    return lake.gold(engagement.ENGAGEMENT).read()
+
+
+def purge_inactive_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase companies that have been gone for two years; the rows erased and kept per table."""
+    lake = Lakehouse.scratch(spark)
+    silver.store_layer(lake, extracts.all_dumps(spark, data_dir), DUMP_DATE)
+    gold.store_fact(lake, DUMP_DATE)
+    return purge.purge(lake, first_of_month(DUMP_DATE, 1 - purge.RETENTION_MONTHS)).summary
 
 
 def _ingest(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -172,9 +209,9 @@ def _ingest(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 
 def _publish_silver(name: str, rows: DataFrame) -> DataFrame:
-    table = Lakehouse.scratch(rows.sparkSession).silver(name)
-    table.overwrite(rows)
-    return table.read()
+    lake = Lakehouse.scratch(rows.sparkSession)
+    silver.overwrite(lake, name, rows)
+    return lake.silver(name).read()
 
 
 def _publish_fact(spark: SparkSession, data_dir: str, rules: SpikeRules) -> DataFrame:
@@ -185,6 +222,6 @@ def _publish_fact(spark: SparkSession, data_dir: str, rules: SpikeRules) -> Data
 
 def _upsert(start: DataFrame, data_dir: str, entity: Entity) -> DataFrame:
     lake = Lakehouse.scratch(start.sparkSession)
-    lake.silver(entity.name).overwrite(start)
+    silver.overwrite(lake, entity.name, start)
     upsert.merge_feed(lake, entity, extracts.read_changes(lake.spark, data_dir, entity))
     return lake.silver(entity.name).read()

@@ -5,8 +5,11 @@ import re
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from revload.functions.ratios import total
+from revload.operators.stacking import literal_rows
 from revload.plans import bronze as bronze_layer
 from revload.plans import gold
 from revload.plans import silver as silver_layer
@@ -65,6 +68,30 @@ def rebuild_all(
     return RebuildReport(rows, loads, checks)
 
 
+def republish(
+    lake: Lakehouse, bronze: Feeds, as_of: date, options: BuildOptions = USUAL_OPTIONS
+) -> DataFrame:
+    """Overwrite silver and gold, then read each table back as an outside reader would.
+
+    Returns its rows by plain folder and by catalog name, and for the fact its revenue and load.
+    """
+    silver_layer.store_layer(lake, bronze, as_of, options.limits)
+    gold.store_fact(lake, as_of, options.rules, buckets=options.buckets)
+    spark, figures = lake.spark, []
+    for table in [*map(lake.silver, Silver._fields), gold.fact_table(lake)]:
+        rows = spark.read.load(table.folder.uri, lake.file_format, recursiveFileLookup=True)
+        measures = ["mrr", "support_load_score"] if table.folder.name == gold.FACT else []
+        by_folder, *sums = rows.agg(F.count("*"), *map(total, measures)).first()
+        by_name = spark.table(table.name).count()
+        figures.append((as_of, table.folder.name, by_folder, by_name, *sums))
+    return literal_rows(
+        spark,
+        figures,
+        "as_of date, table_name string, rows_by_folder bigint, rows_by_name bigint,"
+        " mrr decimal(30,2), support_load decimal(33,2)",
+    )
+
+
 def resumable_rebuild(
     lake: Lakehouse,
     bronze: Feeds,

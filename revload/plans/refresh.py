@@ -1,38 +1,71 @@
 """Month-end refresh of the gold fact from the change feeds, and what it restates.
 
-Months up to the previous as-of date are *closed*. Their rows are copied unless a change reaches
-back into them, in which case that company alone is *restated*. The months after are built for all
-companies, from those months' tickets only.
-
-That pays as long as the changed ids can be broadcast. Beyond that, finding the restated companies
-would shuffle every ticket and every fact row, which is more than building the fact anew shuffles.
+Months up to the previous as-of date are *closed*, if both calendars have them and the month
+before. Their rows are copied unless a change reaches back into them, in which case that company
+alone is *restated*. The other months are built for all companies, from those months' tickets only.
+This is so for feeds of any size: only whether the restated companies are broadcast varies.
 """
 
 import logging
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
 from operator import or_
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revload.functions.dates import MonthRange, month_number, month_start, number_of_month
+from revload.functions.dates import MonthRange, number_of_month
 from revload.functions.ratios import total
 from revload.operators.joins import fits_broadcast
-from revload.operators.merge import VERSION, newer_than_stored
 from revload.operators.stacking import stack
 from revload.plans import gold
 from revload.plans import silver as silver_layer
 from revload.plans.silver import UNLIMITED, CalendarLimits, Silver, build_calendar, calendar_range
-from revload.plans.upsert import apply_feed, merge_feed
-from revload.schemas import ENTITIES, SUBSCRIPTIONS, TICKETS, Entity
+from revload.plans.upsert import apply_feed, merge_feed, touched_by_merges
+from revload.schemas import ENTITIES
 from revload.sources.extracts import Feeds
-from revload.sources.lakehouse import Lakehouse, TableState
+from revload.sources.lakehouse import MONTH, Lakehouse, TableState
 from revload.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_NO_MONTHS = MonthRange(0, -1)
+
+
+@dataclass(frozen=True)
+class Edition:
+    """What a fact is built from. Any part of it can be built without the rest."""
+
+    silver: Silver
+    months: MonthRange
+    as_of: date
+    rules: gold.SpikeRules = gold.STANDARD_RULES
+
+    def closed_since(self, months: MonthRange, as_of: date) -> MonthRange:
+        """The months in which just changes tell it from a fact of that calendar and date."""
+        first = max(self.months.first, months.first) + (self.months.first != months.first)
+        last = min(self.months.last, months.last, number_of_month(min(self.as_of, as_of)))
+        return MonthRange(first, last) or _NO_MONTHS
+
+    def build(self, wanted: MonthRange, only: DataFrame | None = None) -> DataFrame:
+        """Some months. The month before is built along, since the first is compared with it."""
+        first = max(wanted.first - 1, self.months.first)
+        built = MonthRange(first, wanted.last) if wanted else _NO_MONTHS
+        tickets = self.silver.support_tickets
+        if MONTH in tickets.columns:
+            tickets = tickets.where(built.holds_month(F.col(MONTH)))
+        tables = self.silver._replace(support_tickets=tickets)
+        rows = gold.build_months(tables, built, self.as_of, self.rules, only)
+        return rows.where(wanted.holds_month(F.col("metric_month")))
+
+    def build_outside(self, closed: MonthRange, through: int) -> list[DataFrame]:
+        """All companies' rows in the months before and after the closed ones."""
+        last = min(self.months.last, through)
+        before = MonthRange(self.months.first, min(closed.first - 1, last))
+        after = MonthRange(max(closed.last + 1, self.months.first), last)
+        return [self.build(months) for months in (before, after) if months]
+
 
 def refresh(lake: Lakehouse, changes: Feeds, as_of: date) -> TableState:
     """Merge the feeds into silver, renew the calendar and bring the gold fact up to ``as_of``.
@@ -48,51 +81,69 @@ def refresh(lake: Lakehouse, changes: Feeds, as_of: date) -> TableState:
 def update_fact(lake: Lakehouse, as_of: date) -> TableState:
     """Make the stored fact equal to one built anew from stored silver, by the fact's own rules."""
     table = gold.fact_table(lake)
-    stored, reported = table.stored_state(), table.read()
-    rules, silver = gold.rules_of(stored), silver_layer.read_layer(lake)
-    notes = stored.notes | gold.silver_provenance(lake) | {"as_of": as_of.isoformat()}
-    months = calendar_range(silver.calendar)
-    reported_months = calendar_range(reported.select(F.col("metric_month").alias("months")))
-    if notes == stored.notes and months == reported_months:
+    stored, silver = table.stored_state(), _read_silver(lake)
+    new = Edition(silver, calendar_range(silver.calendar), as_of, gold.rules_of(stored))
+    notes = dict(gold.silver_provenance(lake), as_of=as_of.isoformat(), months=asdict(new.months))
+    if stored.notes | notes == stored.notes:
         return stored
 
-    closing_day = min(as_of, gold.as_of_date(stored))
-    last_closed = min(number_of_month(closing_day), reported_months.last, months.last)
-    closed = MonthRange(months.first, max(last_closed, months.first - 1))
-    restated = None
-    if reported_months.first == months.first and _only_merged(lake, stored.notes, notes):
-        restated = _restated_companies(lake, silver, stored.notes["silver_versions"], closed)
-    if restated is None:
-        log.info("%s is built anew", table.name)
-        return table.rewrite(stored, gold.build_months(silver, months, as_of, rules), **notes)
-
-    log.info("%s keeps the closed months of unchanged companies", table.name)
-    is_closed = F.col("metric_month") <= month_start(F.lit(closed.last))
-    copied = reported.where(is_closed).join(restated, "company_id", "left_anti")
-    of_restated = {
-        entity.name: rows.join(restated, "company_id", "left_semi")
-        for entity, rows in zip(ENTITIES, silver)
-    }
-    corrected = gold.build_months(silver._replace(**of_restated), closed, as_of, rules)
-    # The last closed month is built along because the first open one is compared with it.
-    recent = MonthRange(max(closed.last, months.first), months.last)
-    opened = gold.build_months(silver, recent, as_of, rules).where(~is_closed)
-    return table.rewrite(stored, stack(copied, corrected, opened), **notes)
+    closed, touched = _changed_since(lake, stored, new)
+    log.info("%s keeps %d closed months", table.name, closed.last - closed.first + 1)
+    month = F.col("metric_month")
+    reported = table.read_folder().where(closed.holds_month(month))
+    parts = new.build_outside(closed, new.months.last)
+    reached, companies = _restated(touched, closed)
+    if reached:
+        parts.append(new.build(reached, companies))
+        is_restated = (F.col("company_id") == F.col("restated")) & reached.holds_month(month)
+        reported = reported.join(companies.toDF("restated"), is_restated, "left_anti")
+    return table.rewrite(stored, stack(reported, *parts), **notes)
 
 
-def preview(
+def with_feeds(
     silver: Silver,
     changes: Feeds,
     as_of: date,
     rules: gold.SpikeRules = gold.STANDARD_RULES,
     limits: CalendarLimits = UNLIMITED,
+) -> tuple[Edition, DataFrame]:
+    """What a refresh with these feeds would build, and the months it touches; nothing is stored."""
+    tables, touched = zip(*map(apply_feed, silver, changes, ENTITIES))
+    merged = Silver(*tables, build_calendar(Feeds(*tables).subscriptions, as_of, limits))
+    return Edition(merged, calendar_range(merged.calendar), as_of, rules), stack(*touched)
+
+
+def feed_restatements(
+    silver: Silver, changes: Feeds, reported_as_of: date, as_of: date
 ) -> DataFrame:
-    """The fact that a refresh with these feeds would give, with no table being changed."""
-    companies, subscriptions, tickets = (
-        apply_feed(stored, feed, entity) for entity, stored, feed in zip(ENTITIES, silver, changes)
+    """The :func:`restatements` that feeds bring to the fact of these silver tables.
+
+    Both facts are built only for the touched companies, and for months that a calendar lacks.
+    """
+    old = Edition(silver, calendar_range(silver.calendar), reported_as_of)
+    new, touched = with_feeds(silver, changes, as_of)
+    closed, through = new.closed_since(old.months, old.as_of), number_of_month(reported_as_of)
+    restated = _restated(materialize(touched), closed)
+    sides = (stack(it.build(*restated), *it.build_outside(closed, through)) for it in (old, new))
+    return restatements(*sides, reported_as_of)
+
+
+def stored_restatements(lake: Lakehouse, changes: Feeds, as_of: date) -> DataFrame:
+    """The :func:`restatements` that :func:`refresh` would bring to the stored fact."""
+    table = gold.fact_table(lake)
+    stored, limits = table.stored_state(), silver_layer.stored_limits(lake)
+    new, by_feeds = with_feeds(
+        silver_layer.read_layer(lake), changes, as_of, gold.rules_of(stored), limits
+    )
+    closed, by_merges = _changed_since(lake, stored, new)
+    reached, companies = _restated(materialize(stack(by_feeds, by_merges)), closed)
+    fact, month, reported_as_of = table.read(), F.col("metric_month"), gold.as_of_date(stored)
+    reported = stack(
+        fact.where(reached.holds_month(month)).join(companies, "company_id", "left_semi"),
+        fact.where(~closed.holds_month(month)),
     )
-    calendar = build_calendar(subscriptions, as_of, limits)
-    return gold.build_fact(Silver(companies, subscriptions, tickets, calendar), as_of, rules)
+    outside = new.build_outside(closed, number_of_month(reported_as_of))
+    return restatements(reported, stack(new.build(reached, companies), *outside), reported_as_of)
 
 
 def restatements(reported: DataFrame, refreshed: DataFrame, reported_as_of: date) -> DataFrame:
@@ -126,49 +177,33 @@ def restatements(reported: DataFrame, refreshed: DataFrame, reported_as_of: date
     )
 
 
-def _only_merged(lake: Lakehouse, built_from: dict[str, Any], current: dict[str, Any]) -> bool:
-    """Whether silver differs from what the fact was built from by traceable merges alone."""
-    return built_from.get("silver_bases") == current["silver_bases"] and all(
-        lake.silver(name).has_version(version)
-        for name, version in built_from["silver_versions"].items()
+def _read_silver(lake: Lakehouse) -> Silver:
+    tables = map(lake.silver, Silver._fields)
+    return Silver(
+        *(t.read_with_month() if t.stored_state().monthly_by else t.read_folder() for t in tables)
     )
 
 
-def _restated_companies(
-    lake: Lakehouse, silver: Silver, versions: dict[str, int], closed: MonthRange
-) -> DataFrame | None:
-    """The companies whose closed months a changed record touches, before or after its change.
+def _changed_since(lake: Lakehouse, fact: TableState, new: Edition) -> tuple[MonthRange, DataFrame]:
+    """The stored fact's closed months, and the months that merges have touched since it was built.
 
-    They come marked for broadcast; the result is None if they or the records are too many for one.
+    No month is closed if silver has been written to in any other way.
     """
-    touched = [silver.companies.select("company_id").limit(0)]
-    for entity, current in zip(ENTITIES, silver):
-        table = lake.silver(entity.name)
-        if table.stored_state().version == versions[entity.name]:
-            continue
-        columns = [
-            F.col(entity.key).alias("record"),
-            VERSION,
-            F.when(_reaches(entity, closed), F.col("company_id")).alias("company_id"),
-        ]
-        earlier = table.read_folder(versions[entity.name]).select(*columns)
-        merged_in = current.where(F.col(VERSION).isNotNull()).select(*columns)
-        after = newer_than_stored(merged_in, earlier, "record")
-        records = after.select("record")
-        if not fits_broadcast(records):
-            return None
-        before = earlier.join(F.broadcast(records), "record", "left_semi")
-        touched += [before.select("company_id"), after.select("company_id")]
-    companies = materialize(stack(*touched).dropna().distinct())
-    return F.broadcast(companies) if fits_broadcast(companies) else None
-
-
-def _reaches(entity: Entity, closed: MonthRange) -> Column:
-    if entity == TICKETS:
-        return closed.holds_instant(F.col("created_at"))
-    if entity == SUBSCRIPTIONS:
-        return month_number("start_date") <= closed.last
-    return F.lit(True)
+    seen = fact.notes.get("silver_merges", {})
+    touched = stack(*(touched_by_merges(lake, it, seen.get(it.name, 0)) for it in ENTITIES))
+    if fact.notes.get("silver_bases") != gold.silver_provenance(lake)["silver_bases"]:
+        return _NO_MONTHS, touched
+    return new.closed_since(gold.months_of(fact), gold.as_of_date(fact)), touched
+
+
+def _restated(touched: DataFrame, closed: MonthRange) -> tuple[MonthRange, DataFrame]:
+    """The closed months that changes reach back to, and the companies of those changes."""
+    reaching = touched.where(F.col("company_id").isNotNull() & (F.col("since") <= closed.last))
+    earliest, companies = reaching.agg(F.min("since")).first()[0], reaching.select("company_id")
+    if earliest is None:
+        return _NO_MONTHS, companies
+    reached = MonthRange(max(earliest, closed.first), closed.last)
+    return reached, F.broadcast(companies) if fits_broadcast(companies) else companies
 
 
 def _any_nonzero(columns: list[str]) -> Column:

@@ -124,7 +124,13 @@ def store_table(
         SUBSCRIPTIONS.name: clean_subscriptions,
         TICKETS.name: clean_tickets,
     }[name]
-    return lake.silver(name).overwrite(clean(getattr(bronze, name)), **notes)
+    return overwrite(lake, name, clean(getattr(bronze, name)), **notes)
+
+
+def overwrite(lake: Lakehouse, name: str, rows: DataFrame, **notes: Any) -> TableState:
+    """Store a silver table. Tickets go by month, so that merges and refreshes touch few files."""
+    monthly_by = "metric_month" if name == TICKETS.name else None
+    return lake.silver(name).overwrite(rows, monthly_by=monthly_by, **notes)
 
 
 def store_calendar(

@@ -29,7 +29,8 @@ judged AS (
          FOR x IN f] AS is_time,
         [x IS NULL OR coalesce(try_cast(x AS DATE)::VARCHAR = x AND length(x) = 10, false)
          FOR x IN f] AS is_date,
-        [x IS NULL OR regexp_full_match(x, '[+-]?(0*\d{1,8}(\.\d{0,2}0*)?|\.\d{1,2}0*)')
+        [x IS NULL OR regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?')
+            AND try_cast(x AS DECIMAL(10, 2)) IS NOT NULL
          FOR x IN f] AS is_number
     FROM split
 )

@@ -1,12 +1,20 @@
 """Merging change feeds into the stored silver tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from revload.functions.dates import month_number, month_start, utc_day
+from revload.operators.joins import lookup_join
 from revload.operators.merge import VERSION, latest_changes, newer_than_stored, replace_records
+from revload.operators.stacking import stack
 from revload.plans.silver import clean_tickets
-from revload.schemas import TICKETS, Entity
+from revload.schemas import SUBSCRIPTIONS, TICKETS, Entity
 from revload.sources.lakehouse import Lakehouse, TableState
 
+_TOUCHED = "company_id string, since int"
+
 
 def silver_changes(feed: DataFrame, entity: Entity) -> DataFrame:
     """Each record's latest change as a row of its silver table, with ``last_change_id``."""
@@ -17,30 +25,66 @@ def silver_changes(feed: DataFrame, entity: Entity) -> DataFrame:
     return latest_changes(cleaned, entity.key)
 
 
-def apply_feed(stored: DataFrame, feed: DataFrame, entity: Entity) -> DataFrame:
-    """A silver table with a feed applied.
+def apply_feed(stored: DataFrame, feed: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
+    """A silver table with a feed applied, and the :func:`touched_months`.
 
     A change replaces every row of its record unless that already stems from the same or a later
     change. So a feed may be applied twice, or in pieces in any order, with the same outcome.
     """
     newer = newer_than_stored(silver_changes(feed, entity), stored, entity.key)
-    return replace_records(stored, newer, entity.key)
+    return replace_records(stored, newer, entity.key), touched_months(stored, newer, entity)
+
+
+def touched_months(stored: DataFrame, newer: DataFrame, entity: Entity) -> DataFrame:
+    """The ``company_id`` of each changed record and the month number ``since`` which it counts.
+
+    Both are given as they were before the change and as they are after it. A company's own record
+    counts since month 0, and one without a date since null.
+    """
+    since = {
+        SUBSCRIPTIONS.name: month_number("start_date"),
+        TICKETS.name: month_number(utc_day("created_at")),
+    }.get(entity.name, F.lit(0))
+    replaced = lookup_join(stored, newer.select(entity.key), [entity.key], "left_semi")
+    return stack(replaced, newer).select("company_id", since.alias("since")).distinct()
 
 
 def merge_feed(lake: Lakehouse, entity: Entity, feed: DataFrame) -> TableState:
     """:func:`apply_feed` on a stored silver table, which changes in one step or not at all.
 
-    A feed with nothing new leaves the stored files alone.
+    Of the tickets, only the months that a change enters or leaves are written again. A feed with
+    nothing new leaves all files alone. The touched months are kept for the next refresh.
     """
     table = lake.silver(entity.name)
-    before, stored = table.stored_state(), table.read()
+    before, stored = table.stored_state(), table.read_folder()
     newer = newer_than_stored(silver_changes(feed, entity), stored, entity.key)
     if VERSION in stored.columns and newer.isEmpty():
         return before
-    merged = replace_records(stored, newer, entity.key)
-    return table.rewrite(before, merged, merged_onto=merge_base(before))
+
+    touched = table.work / f"touched-{uuid.uuid4().hex}"
+    touched_months(stored, newer, entity).write.parquet(touched.uri)
+    notes = {"merged_onto": merge_base(before), "merges": [*merges(before), touched.name]}
+    if not before.monthly_by:
+        return table.rewrite(before, replace_records(stored, newer, entity.key), **notes)
+    first_day = month_start(F.col("since")).cast("string")
+    days = lake.spark.read.schema(_TOUCHED).parquet(touched.uri).select(first_day).distinct()
+    months = [day for (day,) in days.collect()]
+    merged = replace_records(table.read_months(months), newer, entity.key)
+    return table.rewrite_months(before, months, merged, **notes)
+
+
+def touched_by_merges(lake: Lakehouse, entity: Entity, skipped: int) -> DataFrame:
+    """The :func:`touched_months` of the table's :func:`merges`, but for the first ``skipped``."""
+    table = lake.silver(entity.name)
+    folders = [(table.work / name).uri for name in merges(table.stored_state())[skipped:]]
+    return lake.spark.read.schema(_TOUCHED).parquet(*folders)
+
+
+def merge_base(state: TableState) -> int:
+    """The version of the table's last write other than a merge."""
+    return state.notes.get("merged_onto", state.version)
 
 
-def merge_base(state: TableState) -> str:
-    """The table's last write other than a merge. All changes since carry a ``last_change_id``."""
-    return state.notes.get("merged_onto", state.write_id)
+def merges(state: TableState) -> list[str]:
+    """For each merge since the :func:`merge_base`, the folder that tells what it touched."""
+    return state.notes.get("merges", [])

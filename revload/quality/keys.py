@@ -7,6 +7,7 @@ from revload.functions.ordering import sort_key
 from revload.functions.ratios import total
 from revload.operators.components import link_by_shared_label
 from revload.operators.joins import lookup_join
+from revload.operators.repeats import repeated_versions
 from revload.operators.stacking import stack, stack_labelled
 from revload.schemas import ENTITIES, Entity
 from revload.sources.extracts import Feeds
@@ -100,10 +101,9 @@ def stray_industry_labels(companies: DataFrame) -> DataFrame:
 
 def _repeated_ids(rows: DataFrame, entity: Entity) -> DataFrame:
     return (
-        rows.groupBy(*entity.columns)
-        .count()
+        repeated_versions(rows.select(*entity.columns), entity.key)
         .groupBy(F.col(entity.key).alias("key_value"))
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
         .where(F.col("row_count") > 1)
         .withColumn("conflicting", F.col("versions") > 1)
     )

@@ -6,15 +6,17 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revload.functions.dates import MonthRange, month_start, number_of_month, utc_month
 from revload.functions.ratios import or_zero, total
+from revload.operators.repeats import repeated_versions
 from revload.operators.stacking import literal_rows, stack, stack_labelled
-from revload.plans.gold import build_fact
-from revload.plans.measures import with_billed_months
-from revload.plans.silver import Silver, calendar_range, derive_layer
-from revload.reports.fact import revenue_and_load
-from revload.schemas import ENTITIES, SUBSCRIPTIONS, TICKETS
+from revload.plans.measures import billing_spans, with_billed_months
+from revload.plans.silver import Silver, build_calendar, calendar_range
+from revload.schemas import SUBSCRIPTIONS, TICKETS, Entity
 from revload.sources.extracts import Feeds
 
+PLAUSIBLE_YEARS = 30
+
 FATES = ("unknown_company", "no_date", "no_month", "counted")
 _MEASURES = {SUBSCRIPTIONS.raw_table: "mrr", TICKETS.raw_table: "support_load_score"}
 _TOTAL_TYPE = "decimal(33,2)"
@@ -26,8 +28,7 @@ def reconcile(silver: Silver, fact: DataFrame, as_of: date) -> DataFrame:
     A subscription is worth its amount in every calendar month it bills, a ticket 1 plus its hours.
     """
     calendar = calendar_range(silver.calendar)
-    shared = F.least("last", F.lit(calendar.last)) - F.greatest("first", F.lit(calendar.first)) + 1
-    months = F.least("billed_months", F.greatest(shared, F.lit(0)))
+    months = _months_within(calendar)
     subscriptions = with_billed_months(silver.subscriptions, as_of).select(
         "company_id",
         _fate(F.col("start_date"), in_calendar=months > 0),
@@ -68,24 +69,62 @@ def reconcile(silver: Silver, fact: DataFrame, as_of: date) -> DataFrame:
 
 def repeated_row_impact(raw: Feeds, fact: DataFrame, as_of: date) -> DataFrame:
     """Per month, the fact's revenue and load, and how much of each comes from exact repeats."""
-    once = Feeds(*(rows.select(*entity.columns).distinct() for entity, rows in zip(ENTITIES, raw)))
-    variants = {"reported": fact, "once": build_fact(derive_layer(once, as_of), as_of)}
-    is_reported = F.col("variant") == "reported"
-    mrr, load = F.col("mrr"), F.col("support_load")
+
+    def repeats(rows: DataFrame, entity: Entity) -> DataFrame:
+        copied = repeated_versions(rows.select(*entity.columns), entity.key).where("copies > 1")
+        return copied.join(raw.companies.select("company_id").distinct(), "company_id", "left_semi")
+
+    surplus = F.col("copies") - 1
+    spans = billing_spans(repeats(raw.subscriptions, SUBSCRIPTIONS), as_of).select(
+        F.explode(F.sequence("first", "last")).alias("month"),
+        (F.col("amount") * surplus).alias("repeated_mrr"),
+    )
+    worth = F.col("ticket_id").isNotNull().cast("int") + or_zero("resolution_time_hours")
+    loads = repeats(raw.support_tickets, TICKETS).select(
+        utc_month("created_at").alias("metric_month"), (worth * surplus).alias("repeated_load")
+    )
     return (
-        stack_labelled("variant", variants)
+        stack(fact, spans.withColumn("metric_month", month_start(F.col("month"))), loads)
         .groupBy("metric_month")
-        .agg(*revenue_and_load(is_reported), *revenue_and_load(~is_reported, prefix="once_"))
-        .select(
-            "metric_month",
-            mrr,
-            (mrr - F.col("once_mrr")).alias("repeated_mrr"),
-            load,
-            (load - F.col("once_support_load")).alias("repeated_load"),
+        .agg(
+            F.sum("mrr").alias("mrr"),
+            total("repeated_mrr").cast("decimal(31,2)").alias("repeated_mrr"),
+            F.sum("support_load_score").alias("support_load"),
+            total("repeated_load").cast("decimal(34,2)").alias("repeated_load"),
         )
+        .where(F.col("mrr").isNotNull())
     )
 
 
+def calendar_remarks(silver: Silver, as_of: date) -> list[str]:
+    """What a user should be told: what limits cut from the calendar, and suspect dates in it."""
+    kept = calendar_range(silver.calendar)
+    whole = calendar_range(build_calendar(silver.subscriptions, as_of))
+    remarks = []
+    if whole and (whole.first < kept.first or kept.last < whole.last):
+        subscriptions = billing_spans(silver.subscriptions, as_of)
+        cut = F.col("billed_months") - _months_within(kept)
+        revenue = subscriptions.agg(total(F.col("amount") * cut)).first()[0]
+        created = F.col("created_at")
+        lost = whole.holds_instant(created) & ~kept.holds_instant(created)
+        remarks.append(
+            f"the calendar's limits leave out revenue of {revenue}"
+            f" and {silver.support_tickets.where(lost).count()} tickets"
+        )
+    now = number_of_month(as_of)
+    if kept and max(kept.last - now, now - kept.first) > 12 * PLAUSIBLE_YEARS:
+        remarks.append(
+            f"the calendar runs from {kept.first // 12} to {kept.last // 12}, and every company"
+            " gets a row in each month; is a start or end date a placeholder?"
+        )
+    return remarks
+
+
+def _months_within(calendar: MonthRange) -> Column:
+    shared = F.least("last", F.lit(calendar.last)) - F.greatest("first", F.lit(calendar.first)) + 1
+    return F.least("billed_months", F.greatest(shared, F.lit(0)))
+
+
 def _fate(dated: Column, in_calendar: Column) -> Column:
     fate = F.when(dated.isNull(), "no_date").when(in_calendar, "counted").otherwise("no_month")
     return fate.alias("fate")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from revload.functions.ordering import sort_key
 from revload.functions.telemetry import UNKNOWN_PRIORITY, priority_class, priority_in_text
 from revload.operators.joins import lookup_join
-from revload.operators.ranking import best_per_key
+from revload.operators.repeats import one_row_per_key
 from revload.plans.silver import (
     UNLIMITED,
     CalendarLimits,
@@ -30,7 +30,7 @@ def repaired_layer(raw: Feeds, as_of: date, limits: CalendarLimits = UNLIMITED)
     """One row per id, with respelled company ids, industries and priorities corrected.
 
     Of the versions of a record the one furthest along stays: a subscription with an end rather than
-    without, a solved ticket rather than an open one.
+    without, a solved ticket rather than an open one. Records without an id all stay.
     """
     companies = clean_companies(raw.companies)
     labels = materialize(stray_industry_labels(companies).select("industry", "usual_label"))
@@ -59,7 +59,7 @@ def _with_recovered_priority(raw_tickets: DataFrame) -> DataFrame:
 def _one_per_id(rows: DataFrame, preference: Column) -> DataFrame:
     """The remaining columns break ties, so the choice does not depend on the order of the rows."""
     key, *others = rows.columns
-    return best_per_key(rows, [key], sort_key(preference, *others))
+    return one_row_per_key(rows, key, sort_key(preference, *others))
 
 
 def _corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -54,10 +54,15 @@ def telemetry_verdicts(raw_tickets: DataFrame) -> DataFrame:
 
 def recover_priorities(raw_tickets: DataFrame) -> DataFrame:
     """Tickets without a clean priority, with the one their telemetry names when read as text."""
-    parsed = parse_telemetry("telemetry_metadata")["priority"]
-    return raw_tickets.where(~F.coalesce(parsed, F.lit("")).isin(*PRIORITIES)).select(
-        "ticket_id",
-        "company_id",
-        parsed.alias("parsed_priority"),
-        priority_in_text("telemetry_metadata").alias("recovered_priority"),
+    # A generator keeps Catalyst from copying the parse into the filter.
+    parsed = F.explode(F.array(parse_telemetry("telemetry_metadata")["priority"]))
+    return (
+        raw_tickets.withColumn("parsed_priority", parsed)
+        .where(~F.coalesce("parsed_priority", F.lit("")).isin(*PRIORITIES))
+        .select(
+            "ticket_id",
+            "company_id",
+            "parsed_priority",
+            priority_in_text("telemetry_metadata").alias("recovered_priority"),
+        )
     )

@@ -1,6 +1,6 @@
 """The reports, audits, models and streams that run on a stored lakehouse, by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -19,8 +19,9 @@ from revload.quality import subscriptions as subscription_audits
 from revload.quality import tickets as ticket_audits
 from revload.reports import accounts, industries, retention, subscriptions, support
 from revload.schemas import COMPANIES, SUBSCRIPTIONS, TICKETS
+from revload.sources import catalog
 from revload.sources.extracts import Feeds, all_changes, all_dumps
-from revload.sources.lakehouse import Lakehouse, MissingTableError
+from revload.sources.lakehouse import Lakehouse, MissingTableError, UnsuitableTableError
 from revload.streaming import tickets as ticket_streams
 from revload.streaming.revenue import MonthlyRevenue
 
@@ -29,8 +30,9 @@ from revload.streaming.revenue import MonthlyRevenue
 class Stored:
     """A lakehouse's tables, each read by name only when asked for, and a report's parameters.
 
-    ``dumps`` is a folder of typed full dumps that stands in for the bronze layer, and
-    ``change_feeds`` a folder of change feeds.
+    ``dumps`` is a folder of typed full dumps that stands in for the bronze layer, as do the three
+    catalog tables ``raw_tables``; the catalog table ``fact_table`` stands in for the stored fact.
+    ``change_feeds`` is a folder of change feeds.
     """
 
     lake: Lakehouse
@@ -39,6 +41,8 @@ class Stored:
     threshold: Decimal = TOXIC_THRESHOLD
     unit_cost: Decimal = UNIT_COST
     change_feeds: str | None = None
+    raw_tables: Sequence[str] | None = None
+    fact_table: str | None = None
 
     @property
     def as_of(self) -> date:
@@ -47,6 +51,8 @@ class Stored:
 
     @property
     def raw(self) -> Feeds:
+        if self.raw_tables:
+            return catalog.read_raw(self.lake.spark, self.raw_tables)
         if self.dumps:
             return all_dumps(self.lake.spark, self.dumps)
         return bronze.read_layer(self.lake)
@@ -74,9 +80,27 @@ class Stored:
         return self.lake.silver(TICKETS.name).read()
 
     @property
-    def fact(self) -> DataFrame:
+    def any_fact(self) -> DataFrame:
+        """The fact by whichever rules, for reports that look at each of its rows alone."""
+        if self.fact_table:
+            return catalog.read_table(self.lake.spark, self.fact_table, gold.FACT_COLUMNS)
         return gold.fact_table(self.lake).read()
 
+    @property
+    def fact(self) -> DataFrame:
+        """The fact, provided that it has every month of every company."""
+        rows = self.any_fact
+        if self.fact_table:
+            is_whole = gold.has_all_months(rows)
+        else:
+            is_whole = gold.rules_of(gold.fact_table(self.lake).stored_state()).keep_falling_months
+        if not is_whole:
+            raise UnsuitableTableError(
+                "the fact lacks months, as it does by --legacy-rules, and this job needs them all;"
+                " only toxic_score and most_expensive_industries can read such a fact"
+            )
+        return rows
+
 
 class Model(NamedTuple):
     """How a model is trained and applied, and the stored table that both steps take."""
@@ -138,7 +162,7 @@ STREAMS = {
 
 REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     # Accounts
-    "toxic_score": lambda t: accounts.toxic_scores(t.fact),
+    "toxic_score": lambda t: accounts.toxic_scores(t.any_fact),
     "toxic_streaks": lambda t: accounts.toxic_runs(t.fact, t.as_of, t.threshold),
     "rolling_toxic_accounts": lambda t: accounts.rolling_toxicity(t.fact, t.as_of, t.threshold),
     "most_expensive_companies": lambda t: accounts.most_expensive(t.fact),
@@ -158,7 +182,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
         t.fact, churn.score(t.lake, t.fact, t.as_of), t.as_of, t.threshold
     ),
     # Industries
-    "most_expensive_industries": lambda t: industries.most_expensive(t.fact),
+    "most_expensive_industries": lambda t: industries.most_expensive(t.any_fact),
     "industry_ratio_by_basis": lambda t: industries.ratio_by_basis(t.silver, t.as_of),
     "toxic_segments": lambda t: industries.toxic_years(t.fact, t.threshold, t.unit_cost),
     "growth_divergence": lambda t: industries.monthly_divergence(t.fact),
@@ -182,6 +206,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "mrr_movements": lambda t: retention.revenue_bridge(t.fact, t.as_of),
     "net_revenue_retention": lambda t: retention.yearly_retention(t.fact, t.as_of),
     "cohort_revenue_and_load": lambda t: retention.cohorts(t.fact, t.as_of),
+    "industry_lifetime_value": lambda t: retention.lifetime_value(t.fact, t.as_of, t.unit_cost),
     "subscription_active_months": lambda t: subscriptions.lifetime_revenue(
         t.subscriptions, t.as_of
     ),
@@ -193,6 +218,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     # Help desk
     "company_support_metrics": lambda t: measures.support_by_month(t.tickets),
     "high_priority_spikes": lambda t: support.priority_spikes(t.tickets),
+    "ticket_incidents": lambda t: support.incidents(t.tickets),
     "platform_support_load": lambda t: support.platform_load(t.tickets),
     "load_growth_causes": lambda t: support.growth_causes(t.tickets, t.companies, t.as_of),
     "resolution_time_percentiles": lambda t: support.resolution_percentiles(t.tickets),

@@ -116,6 +116,11 @@ def cohort_revenue_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohorts(fact_of(spark, data_dir), DUMP_DATE)
 
 
+def industry_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new customer of each industry is worth after support, by month of its life."""
+    return retention.lifetime_value(fact_of(spark, data_dir), DUMP_DATE)
+
+
 def subscription_active_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscription's months, with the revenue earned so far and agreed for later."""
     return subscriptions.lifetime_revenue(subscriptions_of(spark, data_dir), DUMP_DATE)
@@ -153,6 +158,11 @@ def high_priority_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return support.priority_spikes(tickets_of(spark, data_dir))
 
 
+def ticket_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's bursts of three or more tickets that follow within a day of each other."""
+    return support.incidents(tickets_of(spark, data_dir))
+
+
 def platform_support_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support load by browser and operating system, alone and in combination."""
     return support.platform_load(tickets_of(spark, data_dir))

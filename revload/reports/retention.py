@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revload.functions.dates import first_of_month, month_number
-from revload.functions.ratios import TOXIC_THRESHOLD, is_toxic, or_zero, ratio, total
+from revload.functions.ratios import TOXIC_THRESHOLD, UNIT_COST, is_toxic, or_zero, ratio, total
 from revload.reports.fact import (
     company_timeline,
     elapsed_months,
@@ -105,6 +105,44 @@ def cohorts(fact: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def lifetime_value(fact: DataFrame, as_of: date, unit_cost: Decimal = UNIT_COST) -> DataFrame:
+    """What a new customer of each industry is expected to be worth, by month of its life.
+
+    A life is a company's first unbroken run of paid months. ``survival`` is the Kaplan-Meier
+    estimate of reaching a ``tenure``: a life whose next month is not known yet counts neither as
+    churned nor as kept. Each month's mean revenue and cost enter weighted by that chance.
+    """
+    tenure = F.count_if(is_paid()).over(company_timeline())
+    months_since_first = month_number("metric_month") - month_number(first_paid_month()) + 1
+    so_far = Window.partitionBy("industry").orderBy("tenure")
+    kept = 1 - ratio(F.col("churned"), F.col("observed"))
+    survival = F.product(kept).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    revenue, cost = (F.sum(F.col("survival") * F.col(m)).over(so_far) for m in ("revenue", "cost"))
+    return (
+        elapsed_months(fact, as_of)
+        .withColumns(
+            {
+                "tenure": tenure.cast("int"),
+                "is_unbroken": tenure == months_since_first,
+                "pays_next": F.lead(is_paid()).over(company_timeline()),
+            }
+        )
+        .where(is_paid() & F.col("is_unbroken"))
+        .groupBy("industry", "tenure")
+        .agg(
+            F.count("*").alias("companies"),
+            F.count("pays_next").alias("observed"),
+            F.count_if(~F.col("pays_next")).alias("churned"),
+            ratio(F.sum("mrr"), F.count("*")).alias("revenue"),
+            ratio(F.sum("support_load_score") * F.lit(unit_cost), F.count("*")).alias("cost"),
+        )
+        .withColumn("survival", F.coalesce(survival, F.lit(1.0)))
+        .withColumns({"expected_revenue": revenue, "expected_support_cost": cost})
+        .withColumn("lifetime_value", F.col("expected_revenue") - F.col("expected_support_cost"))
+        .drop("revenue", "cost")
+    )
+
+
 def _paid_amount() -> Column:
     return or_zero(F.when(is_paid(), F.col("mrr")))
 

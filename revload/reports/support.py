@@ -1,6 +1,6 @@
 """The help desk's own view: spikes, queues, resolution times and where tickets come from."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,6 +58,44 @@ def priority_spikes(tickets: DataFrame) -> DataFrame:
     )
 
 
+def incidents(
+    tickets: DataFrame, gap: timedelta = timedelta(hours=24), least_tickets: int = 3
+) -> DataFrame:
+    """Each company's bursts of rows at most ``gap`` apart that hold enough different tickets.
+
+    Time is cut into slots as long as the gap, so all of a company's rows in one slot share a burst.
+    Bursts are chained from the slots, and no window ever sees a company's tickets one by one.
+    """
+    length = gap // timedelta(microseconds=1)
+    time = F.unix_micros("created_at")
+    slotted = dated_tickets(tickets).withColumn("slot", time - F.pmod(time, F.lit(max(length, 1))))
+    in_order = Window.partitionBy("company_id").orderBy("slot")
+    in_burst = Window.partitionBy("company_id", "burst")
+    slots = materialize(
+        slotted.groupBy("company_id", "slot")
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows"))
+        .withColumn("opens", F.col("first") - F.lag("last").over(in_order) > length)
+        .withColumn("burst", F.count_if("opens").over(in_order))
+        .withColumn("rows", F.sum("rows").over(in_burst))
+        .where(F.col("rows") >= least_tickets)
+        .select("company_id", "slot", "burst")
+    )
+    return (
+        lookup_join(slotted, slots, ["company_id", "slot"], "inner")
+        .groupBy("company_id", "burst")
+        .agg(
+            F.min("created_at").alias("started_at"),
+            F.max("created_at").alias("ended_at"),
+            F.count_distinct("ticket_id").alias("distinct_tickets"),
+            F.count("*").alias("tickets"),
+            F.count_if(is_high("priority")).alias("priority_tickets"),
+            support_load().alias("support_load"),
+        )
+        .where(F.col("distinct_tickets") >= least_tickets)
+        .drop("burst")
+    )
+
+
 def platform_load(tickets: DataFrame) -> DataFrame:
     """Load by browser and os, by each alone and in total, told apart by ``level``."""
     level = F.lit(["both", "browser", "os", "total"])[F.grouping_id().cast("int")]

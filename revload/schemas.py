@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -94,4 +95,14 @@ TICKETS = Entity(
 
 ENTITIES = (COMPANIES, SUBSCRIPTIONS, TICKETS)
 
+USAGE_SCHEMA = _schema(
+    usage_id=LongType(),
+    company_id=StringType(),
+    workspace_id=LongType(),
+    usage_month=DateType(),
+    seats=IntegerType(),
+    active_seats=IntegerType(),
+    logins=IntegerType(),
+)
+
 LINES_SCHEMA = _schema(source_file=StringType(), line_no=LongType(), line_text=StringType())

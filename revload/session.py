@@ -1,8 +1,4 @@
-"""Spark settings of the command line and of replays. No result depends on any of them."""
-
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+"""Spark settings of the command line and of streams. No result depends on any of them."""
 
 from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
@@ -19,12 +15,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so month filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    **STATE_ON_DISK,
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING_STREAM = threading.Lock()
-
 
 def get_session(app_name: str = "revload") -> SparkSession:
     """Return the running session, or start one for the command line."""
@@ -36,29 +28,17 @@ def get_session(app_name: str = "revload") -> SparkSession:
     return spark
 
 
-@contextmanager
-def state_sized_for(spark: SparkSession, input_splits: int) -> Iterator[None]:
-    """The settings with which to start a stream whose whole input is known; it keeps a copy.
-
-    Adaptive execution does not merge the partitions of a stream's state, and each one writes files
-    in every batch, so there are no more than the input needs. The state stays on the heap only if
-    there is at most one split of input per core.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    with _STARTING_STREAM:
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(usual), max(input_splits, cores)))
-        added = _set_where_unset(spark, STATE_ON_DISK) if input_splits > cores else []
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
-            for name in added:
-                spark.conf.unset(name)
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings, and state in RocksDB unless they say otherwise."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    _set_where_unset(session, STATE_ON_DISK)
+    return session
 
 
-def _set_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
-    unset = sorted(settings.keys() - spark.conf.getAll.keys())
-    for name in unset:
+def _set_where_unset(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name in settings.keys() - spark.conf.getAll.keys():
         spark.conf.set(name, settings[name])
-    return unset

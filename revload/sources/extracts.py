@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from revload.schemas import ENTITIES, LINES_SCHEMA, Entity
+from revload.schemas import ENTITIES, LINES_SCHEMA, USAGE_SCHEMA, Entity
 
 # The named queries report as of the day of the full dumps, or of the last day of the change feeds.
 DUMP_DATE = date(2026, 6, 30)
@@ -36,6 +36,11 @@ def read_changes(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     return _read(spark, folder, entity.changes_table, entity.change_schema)
 
 
+def read_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """The product's monthly reports on each workspace."""
+    return _read(spark, folder, "product_usage", USAGE_SCHEMA)
+
+
 def all_dumps(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(*(read_dump(spark, folder, entity) for entity in ENTITIES))
 

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. It cannot delete what it has not made itself."""
@@ -16,6 +18,7 @@ class Folder:
         path = self._hadoop_path(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(path).toString()
+        self._temporary_root: str | None = None
 
     def __truediv__(self, child: str) -> "Folder":
         return self._at(f"{self.uri}/{child}")
@@ -28,6 +31,11 @@ class Folder:
     def parent(self) -> "Folder":
         return self._at(self.uri.rpartition("/")[0])
 
+    @property
+    def is_temporary(self) -> bool:
+        """Whether this lies in a :meth:`temporary_child`, and so was made by this application."""
+        return bool(self._temporary_root) and self.uri.startswith(f"{self._temporary_root}/")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -39,8 +47,15 @@ class Folder:
         child = self / f"{prefix}{uuid.uuid4().hex}"
         child.create()
         self._files.deleteOnExit(child._path)
+        child._temporary_root = child.uri
         return child
 
+    def remove_temporary(self) -> None:
+        """Remove a temporary folder before the application ends."""
+        if not self.is_temporary:
+            raise PermissionError(f"{self.uri} was not made by this application")
+        self._files.delete(self._path, True)
+
     def matches(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, sorted."""
         return [status.getPath().toString() for status in self._glob(pattern)]
@@ -50,6 +65,20 @@ class Folder:
         found = self._glob(pattern)
         return self._at(found[len(found) - 1].getPath().toString()) if found else None
 
+    def files(self, pattern: str) -> list[str]:
+        """The files that match a glob or lie below a folder that does, but for hidden ones."""
+        found, waiting = [], list(self._glob(pattern))
+        while waiting:
+            status = waiting.pop()
+            path = status.getPath()
+            if path.getName().startswith(_HIDDEN):
+                continue
+            if status.isDirectory():
+                waiting.extend(self._files.listStatus(path))
+            else:
+                found.append(path.toString())
+        return sorted(found)
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a name that must still be free."""
         target.parent.create()
@@ -58,6 +87,15 @@ class Folder:
         if not moved or (target / self.name).exists():
             raise OSError(f"cannot rename {self.uri} to {target.uri}; is another job writing?")
 
+    def merge_into(self, target: "Folder") -> None:
+        """Move this folder to ``target`` or, if that exists, all it holds but for hidden files."""
+        if not target.exists():
+            self.move_to(target)
+            return
+        for child in map(self._at, self.matches("*")):
+            if not child.name.startswith(_HIDDEN):
+                child.merge_into(target / child.name)
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open((self / name)._path)
         try:

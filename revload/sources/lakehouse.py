@@ -1,37 +1,48 @@
 """Bronze, silver and gold tables: plain data folders, registered in the session catalog.
 
-Rows are written to a folder of their own and then renamed into place::
+Rows are written aside, and moved into the table's one fixed folder when they are complete::
 
-    <root>/<layer>/<table>/v00000002/part=00000000    rows of the latest overwrite
-    <root>/<layer>/<table>/v00000002/part=00000001    rows appended since
+    <root>/<layer>/<table>                            exactly the current rows
+    <root>/_work/<layer>/<table>/incoming-<id>        a write in progress
+    <root>/_work/<layer>/<table>/v00000002/replaced   the rows that the second write replaced
 
-So a job may stop at any moment without exposing half a write, and may overwrite a table from a
-query that reads it. Each table takes one writer at a time: a write that finds the table changed
-when it is done fails instead of undoing the other.
+A write counts once its folder has been renamed to its number; should the job stop then, the next
+one to open the table finishes the moves. So no job reads half a write, and one may overwrite a
+table from a query that reads it. Each table takes one writer at a time: a write that finds the
+table changed when it is done fails instead of undoing the other.
 """
 
+import json
 import logging
 import re
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
+from revload.functions.dates import utc_month
 from revload.sources.folders import Folder
 from revload.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+MONTH = "month"
+
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _RECORD = "_record.json"
-_FIRST_PART = "part=00000000"
 
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has stored."""
 
 
+class UnsuitableTableError(ValueError):
+    """A table or its name exists, but the job cannot use it."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job has written to the table since this one looked at it."""
 
@@ -45,155 +56,183 @@ class Buckets(NamedTuple):
 
 @dataclass(frozen=True)
 class TableState:
-    """A table after a finished write. ``notes`` are the writing job's, stored with the rows."""
+    """A table after its ``version``-th write. ``notes`` are the writing job's.
 
-    folder: str
-    part: int
+    With ``monthly_by``, the rows lie in one ``month=<day>`` folder per UTC month of that column.
+    """
+
+    version: int
     rows: int
     schema: StructType
     file_format: str
     buckets: Buckets | None
+    monthly_by: str | None
     notes: dict[str, Any]
 
     @classmethod
-    def load(cls, part: Folder) -> "TableState":
-        record = part.read_json(_RECORD)
-        folder, _, number = part.uri.rpartition("/part=")
-        record["schema"] = StructType.fromJson(record["schema"])
-        record["buckets"] = record["buckets"] and Buckets(*record["buckets"])
-        return cls(folder=folder, part=int(number), **record)
-
-    def save(self, part: Folder) -> None:
-        """Leave the state beside the rows. It holds no path, so a lakehouse can be moved."""
-        record = {
-            "rows": self.rows,
-            "schema": self.schema.jsonValue(),
-            "file_format": self.file_format,
-            "buckets": self.buckets,
-            "notes": self.notes,
-        }
-        part.write_json(_RECORD, record)
-
-    @property
-    def version(self) -> int:
-        return int(self.folder.rpartition("/v")[2])
-
-    @property
-    def write_id(self) -> str:
-        return f"{self.version}.{self.part}"
+    def from_record(cls, record: dict[str, Any]) -> "TableState":
+        buckets = record["buckets"] and Buckets(*record["buckets"])
+        return cls(**record | {"schema": StructType.fromJson(record["schema"]), "buckets": buckets})
+
+    def to_record(self) -> dict[str, Any]:
+        """The state as JSON. It holds no path, so a lakehouse can be moved."""
+        return vars(self) | {"schema": self.schema.jsonValue()}
 
 
 class Table:
-    """One stored table, readable by its catalog name and by its folder."""
+    """One stored table, readable by its catalog name and by its ``folder``."""
 
     def __init__(self, lake: "Lakehouse", layer: str, name: str):
         self.spark = lake.spark
         self.namespace = f"{lake.prefix}{layer}"
         self.name = f"{self.namespace}.{name}"
-        self.home = lake.root / f"{layer}/{name}"
+        self.folder = lake.root / f"{layer}/{name}"
+        self.work = lake.root / f"_work/{layer}/{name}"
         self._file_format = lake.file_format
 
     def state(self) -> TableState | None:
         """The last finished write, or None if there has been none."""
-        first_part = self.home.last_match(f"v*/{_FIRST_PART}")
-        return first_part and TableState.load(first_part.parent.last_match("part=*"))
+        write = self.work.last_match("v*")
+        return write and self._install(write)
 
     def stored_state(self) -> TableState:
         """Like :meth:`state`, for jobs that cannot go on without the table."""
         state = self.state()
         if state is None:
-            raise MissingTableError(f"{self.name} has not been stored under {self.home.uri}")
+            raise MissingTableError(f"{self.name} has not been stored under {self.folder.uri}")
         return state
 
     def overwrite(
-        self, rows: DataFrame, buckets: Buckets | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        buckets: Buckets | None = None,
+        monthly_by: str | None = None,
+        **notes: Any,
     ) -> TableState:
-        """Replace the table's rows, schema and bucketing."""
-        before = self.state()
-        planned = TableState(
-            folder=self._version_folder(before.version + 1 if before else 1),
-            part=0,
-            rows=0,
-            schema=rows.schema,
-            file_format=self._file_format,
-            buckets=buckets,
-            notes=notes,
-        )
-        return self._publish(rows, before, planned)
+        """Replace the table's rows, schema and layout, which is plain, bucketed or monthly."""
+        if buckets and monthly_by:
+            raise ValueError("a table is stored in buckets or by month, not both")
+        planned = TableState(0, 0, rows.schema, self._file_format, buckets, monthly_by, notes)
+        return self._publish(rows, self.state(), planned, [self.folder])
 
     def rewrite(self, before: TableState, rows: DataFrame, **notes: Any) -> TableState:
         """Replace the rows by ones worked out from ``before``, whose layout and notes stay."""
-        planned = replace(
-            before,
-            folder=self._version_folder(before.version + 1),
-            part=0,
-            rows=0,
-            schema=rows.schema,
-            notes=before.notes | notes,
-        )
-        return self._publish(rows, before, planned)
+        planned = replace(before, rows=0, schema=rows.schema, notes=before.notes | notes)
+        return self._publish(rows, before, planned, [self.folder])
+
+    def rewrite_months(
+        self, before: TableState, months: Collection[str | None], rows: DataFrame, **notes: Any
+    ) -> TableState:
+        """Like :meth:`rewrite` for some months only. New columns read as null in the others."""
+        others = before.rows - self.read_months(months).count()
+        planned = replace(before, rows=others, schema=rows.schema, notes=before.notes | notes)
+        folders = [self.folder / f"{MONTH}={month or _NO_MONTH}" for month in months]
+        return self._publish(rows, before, planned, folders)
 
     def append(self, rows: DataFrame, **notes: Any) -> TableState:
         """Add all of the rows or none of them. Table columns that they lack read as null."""
         before = self.state()
         if before is None:
             return self.overwrite(rows, **notes)
-        stored_types = {field.name: field.dataType.simpleString() for field in before.schema}
+        stored_types = dict(_types(before.schema))
         strangers = [name for name, kind in rows.dtypes if stored_types.get(name) != kind]
         if strangers:
             raise ValueError(f"columns {strangers} do not match those of {self.name}")
-        return self._publish(rows, before, replace(before, part=before.part + 1, notes=notes))
+        return self._publish(rows, before, replace(before, notes=notes), [])
 
-    def register(self) -> TableState:
-        """Point the catalog at the current folder, if it lacks the table or lags behind."""
-        state = self.stored_state()
-        self._register(state)
-        return state
+    def register(self) -> bool:
+        """Enter the table in the catalog if its name is free; whether the name means this table."""
+        state, entry = self.stored_state(), self._entry()
+        if entry is None:
+            self._create_entry(state)
+            return True
+        self.spark.catalog.refreshTable(self.name)
+        return entry.get("location") == self.folder.uri and self._describes(entry, state)
 
     def read(self) -> DataFrame:
-        """Read by name."""
-        self.register()
-        return self.spark.table(self.name)
+        """Read by name, or by folder if the catalog gives the name to something else."""
+        return self.spark.table(self.name) if self.register() else self.read_folder()
 
-    def read_folder(self, version: int | None = None) -> DataFrame:
-        """Read the current folder, or that of an earlier overwrite, without the catalog."""
-        state = self.stored_state()
-        folder = state.folder if version is None else self._version_folder(version)
-        reader = self.spark.read
-        return reader.load(folder, state.file_format, state.schema, recursiveFileLookup=True)
+    def read_folder(self) -> DataFrame:
+        """Read the folder, without the catalog."""
+        state, reader = self.stored_state(), self.spark.read.options(recursiveFileLookup=True)
+        return reader.load(self.folder.uri, state.file_format, state.schema)
 
-    def read_stream(self) -> DataFrame:
-        """The current folder as a stream: its rows so far, then whatever is appended."""
+    def read_with_month(self) -> DataFrame:
+        """Read a monthly table with the date column ``month``, whose filters skip whole folders."""
         state = self.stored_state()
-        reader = self.spark.readStream
-        return reader.load(state.folder, state.file_format, state.schema, recursiveFileLookup=True)
+        schema = StructType([*state.schema, StructField(MONTH, DateType())])
+        return self.spark.read.load(self.folder.uri, state.file_format, schema)
+
+    def read_months(self, months: Collection[str | None]) -> DataFrame:
+        """Read the months that begin on these ISO days; None stands for rows without one."""
+        rows = self.read_with_month()
+        month = rows[MONTH].cast("string")
+        return rows.where(month.isin(*months) | (month.isNull() & (None in months))).drop(MONTH)
 
-    def has_version(self, version: int) -> bool:
-        return Folder(self.spark, self._version_folder(version)).exists()
+    def read_stream(self) -> DataFrame:
+        """The folder as a stream: its rows so far, then whatever is appended."""
+        state, reader = self.stored_state(), self.spark.readStream.options(recursiveFileLookup=True)
+        return reader.load(self.folder.uri, state.file_format, state.schema)
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self.home.uri}/v{version:08d}"
+    def unused_folders(self) -> list[Folder]:
+        """Replaced rows, and writes that were abandoned or are still in progress."""
+        self.state()
+        paths = [*self.work.matches("incoming-*"), *self.work.matches("v*/replaced")]
+        return [self.work / path.removeprefix(f"{self.work.uri}/") for path in paths]
 
     def _publish(
-        self, rows: DataFrame, before: TableState | None, planned: TableState
+        self, rows: DataFrame, before: TableState | None, planned: TableState, gone: list[Folder]
     ) -> TableState:
-        """Write the ``planned`` part aside, add its rows to the count and rename it into place."""
-        incoming = self.home / f"incoming-{uuid.uuid4().hex}"
-        if planned.buckets:
-            self._write_buckets(rows, incoming, planned)
-        else:
-            rows.write.save(incoming.uri, planned.file_format)
+        """Write rows aside, add them to the ``planned`` count and put them in place of ``gone``."""
+        entry = self._entry()
+        if entry and entry["type"] != "EXTERNAL":
+            raise UnsuitableTableError(f"{self.name} is taken by an object that owns its data")
+        if before is None and self.folder.exists():
+            raise UnsuitableTableError(f"{self.folder.uri} exists, but no write to it is recorded")
+
+        incoming = self.work / f"incoming-{uuid.uuid4().hex}"
+        self._write(rows, incoming / "rows", planned)
         # This reads only the footers of the files.
-        written = self.spark.read.load(incoming.uri, planned.file_format, planned.schema).count()
-        after = replace(planned, rows=planned.rows + written)
-        after.save(incoming)
+        written = self.spark.read.load((incoming / "rows").uri, planned.file_format, planned.schema)
+        version = before.version + 1 if before else 1
+        after = replace(planned, version=version, rows=planned.rows + written.count())
+        layer = f"{self.folder.parent.uri}/"
+        replaces = [folder.uri.removeprefix(layer) for folder in gone if folder.exists()]
+        incoming.write_json(_RECORD, {"state": after.to_record(), "replaces": replaces})
         if self.state() != before:
             raise ConcurrentWriteError(self.name)
-        incoming.move_to(Folder(self.spark, f"{after.folder}/part={after.part:08d}"))
-        self._register(after)
+
+        write = self.work / f"v{version:08d}"
+        incoming.move_to(write)
+        self._update_entry(entry, self._install(write))
         log.info("%s now holds %d rows", self.name, after.rows)
         return after
 
+    def _install(self, write: Folder) -> TableState:
+        """Make those moves of a numbered write that are still to be made."""
+        record, rows = write.read_json(_RECORD), write / "rows"
+        if rows.exists():
+            for path in record["replaces"]:
+                if not (write / f"replaced/{path}").exists():
+                    (self.folder.parent / path).move_to(write / f"replaced/{path}")
+            rows.merge_into(self.folder)
+            if rows.exists():
+                rows.move_to(write / "emptied")
+        return TableState.from_record(record["state"])
+
+    def _write(self, rows: DataFrame, folder: Folder, state: TableState) -> None:
+        if state.buckets:
+            self._write_buckets(rows, folder, state)
+        elif state.monthly_by:
+            by_month = rows.withColumn(MONTH, utc_month(state.monthly_by)).hint("rebalance", MONTH)
+            by_month.write.save(folder.uri, state.file_format, partitionBy=MONTH)
+            if not folder.last_match(f"{MONTH}=*"):
+                # Without any file, other readers could not tell the table's columns.
+                rows.limit(0).write.save((folder / f"{MONTH}={_NO_MONTH}").uri, state.file_format)
+        else:
+            rows.write.save(folder.uri, state.file_format)
+
     def _write_buckets(self, rows: DataFrame, folder: Folder, state: TableState) -> None:
         """Spark writes buckets only through a catalog entry; dropping that one keeps the files."""
         column, number = state.buckets
@@ -203,27 +242,50 @@ class Table:
         writer.saveAsTable(entry, state.file_format, path=folder.uri)
         self.spark.sql(f"DROP TABLE {entry}")
 
-    def _register(self, state: TableState) -> None:
-        catalog = self.spark.catalog
-        if catalog.tableExists(self.name):
-            entry = catalog.getTable(self.name)
-            if entry.description == state.folder:
-                catalog.refreshTable(self.name)
-                return
-            if entry.tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is taken by a catalog object that owns its data")
+    def _entry(self) -> dict[str, Any] | None:
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+
+    def _describes(self, entry: dict[str, Any], state: TableState) -> bool:
+        same_columns = self.spark.table(self.name).dtypes == _types(state.schema)
+        return same_columns and _buckets_of(entry) == state.buckets
+
+    def _update_entry(self, entry: dict[str, Any] | None, state: TableState) -> None:
+        """After a write. The entry stays unless it cannot be altered to fit; its properties do."""
+        if entry is None:
+            self._create_entry(state)
+            return
+        if entry.get("location") != self.folder.uri:
+            log.warning("%s stays the name of %s", self.name, entry.get("location"))
+            return
+        self.spark.catalog.refreshTable(self.name)
+        known = self.spark.table(self.name).dtypes
+        if known != _types(state.schema)[: len(known)] or _buckets_of(entry) != state.buckets:
             self.spark.sql(f"DROP TABLE {self.name}")
+            self._create_entry(state, entry.get("table_properties"), entry.get("comment"))
+        elif added := state.schema[len(known) :]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
+
+    def _create_entry(
+        self, state: TableState, properties: dict | None = None, comment: str | None = None
+    ) -> None:
+        clauses = ["OPTIONS (recursiveFileLookup 'true')", f"LOCATION {_sql_text(self.folder.uri)}"]
+        if state.buckets:
+            clauses.append("CLUSTERED BY ({}) INTO {} BUCKETS".format(*state.buckets))
+        if comment:
+            clauses.append(f"COMMENT {_sql_text(comment)}")
+        if properties:
+            pairs = (f"{_sql_text(key)} = {_sql_text(value)}" for key, value in properties.items())
+            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         self._create_namespace()
-        folder = _sql_text(state.folder)
-        layout = "CLUSTERED BY ({}) INTO {} BUCKETS".format(*state.buckets) if state.buckets else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({state.schema.toNullable().toDDL()}) "
-            f"USING {state.file_format} OPTIONS (recursiveFileLookup 'true') {layout} "
-            f"LOCATION {folder} COMMENT {folder}"
+            f"USING {state.file_format} {' '.join(clauses)}"
         )
 
     def _create_namespace(self) -> None:
-        location = _sql_text(self.home.parent.uri)
+        location = _sql_text(self.folder.parent.uri)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {location}")
 
 
@@ -245,7 +307,10 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
         """An empty lakehouse with namespaces of its own, whose files end with the application."""
-        return cls(spark, scratch_folder(spark).uri, prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+        root = scratch_folder(spark)
+        lake = cls(spark, root.uri, prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+        lake.root = root
+        return lake
 
     def bronze(self, name: str) -> Table:
         return Table(self, "bronze", name)
@@ -259,27 +324,32 @@ class Lakehouse:
     def model(self, name: str) -> Table:
         return Table(self, "models", name)
 
-    def register_tables(self) -> dict[str, TableState]:
+    def register_tables(self) -> dict[str, Table]:
         """Enter every stored table in the catalog, which a session without a metastore lacks."""
-        states = {}
-        for home in sorted(self._current_versions()):
-            table = Table(self, *home.split("/")[-2:])
-            states[table.name] = table.register()
-        return states
+        tables = [table for table in self._tables() if table.state()]
+        if taken := [table.name for table in tables if not table.register()]:
+            raise UnsuitableTableError(f"the catalog has other tables named {', '.join(taken)}")
+        return {table.name: table for table in tables}
 
     def unused_folders(self) -> list[str]:
-        """Overwritten versions and abandoned writes, for a retention job to expire.
+        """Replaced rows and abandoned writes, for a retention job to expire.
 
         A write in progress looks like an abandoned one, so expire only what is old enough.
         """
-        overwritten = set(self._versions()) - set(self._current_versions().values())
-        return sorted([*overwritten, *self.root.matches("*/*/incoming-*")])
+        return [folder.uri for table in self._tables() for folder in table.unused_folders()]
+
+    def _tables(self) -> list[Table]:
+        return [Table(self, *path.split("/")[-2:]) for path in self.root.matches("_work/*/*")]
+
+
+def _types(schema: StructType) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in schema]
 
-    def _versions(self) -> list[str]:
-        return [part.rpartition("/")[0] for part in self.root.matches(f"*/*/v*/{_FIRST_PART}")]
 
-    def _current_versions(self) -> dict[str, str]:
-        return {version.rpartition("/")[0]: version for version in self._versions()}
+def _buckets_of(entry: dict[str, Any]) -> Buckets | None:
+    if "bucket_columns" not in entry:
+        return None
+    return Buckets(entry["bucket_columns"][0], int(entry["num_buckets"]))
 
 
 def _sql_text(text: str) -> str:

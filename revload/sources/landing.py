@@ -1,31 +1,40 @@
 """CSV exports in a landing folder, read as numbered lines."""
 
-from datetime import date
+import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revload.operators.joins import lookup_join
-from revload.schemas import Entity
+from revload.operators.stacking import literal_rows
+from revload.schemas import LINES_SCHEMA, Entity
+from revload.sources.folders import Folder
 from revload.sources.scratch import materialize
 
 
 def landed_lines(
-    spark: SparkSession, folder: str, entity: Entity, since: date | None = None
+    spark: SparkSession, folder: str, entity: Entity, skipped: Collection[str] = ()
 ) -> DataFrame:
     """The lines of the files and folders whose name begins with the entity's raw table name.
 
-    Files last modified before the UTC day ``since`` are not even opened. A file of zero bytes has
-    no lines, so it is neither loaded nor refused.
+    A feed without files has no lines, but the folder has to exist. An empty file gets one empty
+    line, so that it is refused for want of a header. ``skipped`` files are not even opened.
     """
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
-    if since:
-        reader = reader.options(modifiedAfter=f"{since}T00:00:00", timeZone="UTC")
-    return _numbered(reader.text(f"{folder}/{entity.raw_table}*"))
+    landing = Folder(spark, folder)
+    if not landing.exists():
+        raise FileNotFoundError(f"there is no folder {landing.uri}")
+    files = sorted(set(landing.files(f"{entity.raw_table}*")).difference(skipped))
+    blanks = literal_rows(spark, [(file, 1, "") for file in files], LINES_SCHEMA)
+    if not files:
+        return blanks
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+    lines, splits = _numbered(spark.read.text(literal_paths, lineSep="\n"))
+    return lines.unionByName(blanks.join(splits, "source_file", "left_anti"))
 
 
-def _numbered(text: DataFrame) -> DataFrame:
-    """``source_file``, ``line_no`` and ``line_text`` of every line of a text scan.
+def _numbered(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``source_file``, ``line_no`` and ``line_text`` of every line of a text scan; and its splits.
 
     Large files stay split: a line's number is its place in its split plus the lines of the
     splits before. The lines are copied once, which fixes those places and lets the audit and
@@ -46,6 +55,7 @@ def _numbered(text: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select("source_file", "split", (lines_so_far - F.col("last_place")).alias("shift"))
     )
-    return lookup_join(lines, shifts, ["source_file", "split"], "inner").select(
+    numbered = lookup_join(lines, shifts, ["source_file", "split"], "inner").select(
         "source_file", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
+    return numbered, shifts

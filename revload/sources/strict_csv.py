@@ -2,7 +2,8 @@
 
 Input is one row per line (``source_file``, ``line_no``, ``line_text``), so a huge file is parsed by
 as many tasks as any other rows. Fields are separated by commas and may stand in double quotes,
-which are doubled inside. A trailing carriage return and empty lines are ignored.
+which are doubled inside. A trailing carriage return and empty lines are ignored. Numbers may have
+an exponent, and are rounded to their column's decimals, halves away from zero.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,10 @@ from pyspark.sql.types import DataType, DateType, DecimalType, StringType, Times
 
 from revload.schemas import Entity
 
-# Accepted spellings. Spark's casts alone would also take padding, exponents and partial dates.
+# Accepted spellings. Spark's casts alone would also take padding and partial dates.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIMESTAMP = _DATE + r" \d\d:\d\d:\d\d"
-_TWO_DECIMALS = r"[+-]?(?=\.?\d)\d*+(\.\d{0,2}+0*+)?"
+_NUMBER = r"[+-]?(?=\.?\d)\d*+(\.\d*+)?([eE][+-]?\d{1,4})?"
 
 _FIELD_AND_COMMA = r'(?>"(?:[^"]++|"")*+"(?=,|\z)|[^,]*+),'
 
@@ -107,5 +108,5 @@ def _typed(written: Column, kind: DataType) -> Column:
     if isinstance(kind, DateType):
         return spelled(_DATE).try_cast(kind)
     if isinstance(kind, DecimalType):
-        return spelled(_TWO_DECIMALS).try_cast(kind)
+        return spelled(_NUMBER).try_cast(kind)
     return written

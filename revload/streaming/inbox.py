@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from revload.session import state_sized_for
+from revload.session import streaming_session
 from revload.sources.folders import Folder
 from revload.sources.scratch import scratch_folder
 
@@ -17,10 +17,10 @@ def read_inbox(
 ) -> DataFrame:
     """The rows of the Parquet files that appear below a folder, as a stream."""
     # By default Spark passes over a file that was written a week before the newest it has seen.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = streaming_session(spark).readStream.options(maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -48,7 +48,4 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batche
     for run in filter(None, (deliveries[:1], deliveries[1:])):
         for delivery in run:
             delivery.move_to(inbox / delivery.name)
-        writer = job(read_inbox(spark, inbox.uri, rows.schema, files_per_batch))
-        with state_sized_for(spark, input_splits=files_per_batch):
-            query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        catch_up(job(read_inbox(spark, inbox.uri, rows.schema, files_per_batch)))

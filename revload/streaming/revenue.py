@@ -1,107 +1,106 @@
 """One month's recurring revenue per company, kept current from the billing change feed."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revload.functions.dates import first_of_month, number_of_month
-from revload.operators.joins import lookup_join
 from revload.operators.merge import VERSION, versioned
-from revload.operators.stacking import stack
 from revload.plans.measures import MRR_TYPE, with_billed_months
-from revload.plans.upsert import silver_changes
-from revload.schemas import SUBSCRIPTIONS
 from revload.sources.lakehouse import Lakehouse
-from revload.streaming.sinks import BEFORE_FIRST_BATCH, STANDS, LiveTable, has_batch, once_per_batch
+from revload.streaming.sinks import BEFORE_FIRST_BATCH, LiveTable, once_per_batch
+
+_NEVER_CHANGED = -(2**63)
+_ENTRY = f"company_id string, subscriptions long, mrr {MRR_TYPE}"
 
 
 class MonthlyRevenue:
-    """The live table ``totals`` and the two tables from which its corrections are worked out.
+    """The live table ``totals``, whose log holds each company's opening revenue and its shifts.
 
-    ``opening`` holds what the starting subscriptions bill in the month, and ``changed`` what each
-    subscription bills by its latest change. A change takes back what its subscription billed
-    before and adds what it bills now, so only the companies concerned are written.
+    The stream's keyed state holds what each subscription bills in the month. A change takes that
+    back and adds what it bills now, so a batch reads only its own changes and their state, and
+    writes only the companies concerned.
     """
 
     def __init__(self, lake: Lakehouse, month: date):
         self._month = first_of_month(month)
         name = f"mrr_{self._month:%Y_%m}"
-        self.totals = LiveTable(lake.gold(name), ["company_id"])
         self._opening = lake.silver(f"{name}_opening")
-        self._changed = LiveTable(lake.silver(f"{name}_changed"), ["subscription_id"])
+        self.totals = LiveTable(
+            lake.gold(name),
+            ["company_id"],
+            summed=("subscriptions", "mrr"),
+            stands_if="subscriptions > 0",
+        )
 
     def keep_current(self, subscriptions: DataFrame, changes: DataFrame) -> DataStreamWriter:
-        """Follow a stream of changes. Only the job's first start reads ``subscriptions``."""
-        if self._changed.log.state() is None:
+        """Follow a stream of changes. Only the job's first start reads ``subscriptions``.
+
+        Their billing enters the state with the first batch, as a second source.
+        """
+        if self.totals.log.state() is None:
             self._open(subscriptions)
-        return once_per_batch(changes, self._changed.log, self._apply)
+        changed = self._billing(changes.withColumnRenamed("change_id", VERSION))
+        opening = self._opening.read_stream().withColumn("is_change", F.lit(False))
+        shifts = _shifts(changed.withColumn("is_change", F.lit(True)).unionByName(opening))
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self.totals.apply(_summed(batch, "company_id").dropna(), batch_id)
+
+        return once_per_batch(shifts, self.totals.log, store)
 
     def _open(self, subscriptions: DataFrame) -> None:
-        billed = self._billing(versioned(subscriptions))
-        self._opening.overwrite(
-            billed.where(F.col("company_id").isNotNull() & F.col(VERSION).isNull()).drop(VERSION)
+        billed = self._billing(versioned(subscriptions)).where(
+            F.col("company_id").isNotNull() | (F.col("version") > _NEVER_CHANGED)
         )
-        if self.totals.log.state() is None:
-            self.totals.apply(_sum_by_company(_entries(billed, 1)), BEFORE_FIRST_BATCH)
-        self._changed.apply(billed.where(F.col(VERSION).isNotNull()), BEFORE_FIRST_BATCH)
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """``changed`` is written last, so a batch that is run again finds the same input."""
-        with _cached(self._billing(silver_changes(batch, SUBSCRIPTIONS))) as latest:
-            known = self._changed.rows_of(latest).select(
-                "subscription_id", F.struct(VERSION, "company_id", "amount").alias("known")
-            )
-            is_newer = F.col("known").isNull() | (F.col(VERSION) > F.col("known")[VERSION])
-            with _cached(latest.join(known, "subscription_id", "left").where(is_newer)) as accepted:
-                if not has_batch(self.totals.log, batch_id):
-                    self._correct_totals(accepted, batch_id)
-                self._changed.apply(accepted.drop("known"), batch_id)
-
-    def _correct_totals(self, accepted: DataFrame, batch_id: int) -> None:
-        first_changed = accepted.where(F.col("known").isNull()).select("subscription_id")
-        replaced = lookup_join(
-            self._opening.read_folder(), first_changed, ["subscription_id"], "left_semi"
-        )
-        taken_back = stack(replaced, accepted.select("known.*"))
-        with _cached(_sum_by_company(_entries(accepted, 1), _entries(taken_back, -1))) as shifts:
-            self.totals.apply(_sum_by_company(self.totals.rows_of(shifts), shifts), batch_id)
+        self._opening.overwrite(_summed(billed, "subscription_id", "version", "company_id"))
+        totals = _summed(self._opening.read_folder(), "company_id").dropna()
+        self.totals.apply(totals, BEFORE_FIRST_BATCH)
 
     def _billing(self, subscriptions: DataFrame) -> DataFrame:
         """Each row's amount and the company it bills in the month, null if it bills none."""
         bills = F.lit(number_of_month(self._month)).between(F.col("first"), F.col("last"))
-        billed_company = F.when(bills, F.col("company_id")).alias("company_id")
         return with_billed_months(subscriptions, self._month).select(
-            "subscription_id", VERSION, billed_company, "amount"
+            "subscription_id",
+            F.coalesce(VERSION, F.lit(_NEVER_CHANGED)).alias("version"),
+            F.when(bills, F.col("company_id")).alias("company_id"),
+            F.lit(1).cast("long").alias("subscriptions"),
+            F.col("amount").cast(MRR_TYPE).alias("mrr"),
         )
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for one batch. Filling the cache at once tells the join planner their true size."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def _entries(billing: DataFrame, sign: int) -> DataFrame:
-    return billing.where(F.col("company_id").isNotNull()).select(
-        "company_id", F.lit(sign).alias("subscriptions"), (F.col("amount") * sign).alias("mrr")
+def _shifts(billing: DataFrame) -> DataFrame:
+    """For each subscription's newest change so far: what it billed before, negated, and now."""
+
+    # Being local, this is sent to the executors whole, so they need not have the package.
+    def advance(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        version, billed = state.get if state.exists else (_NEVER_CHANGED, [])
+        newest, now = _NEVER_CHANGED, None
+        for rows in batches:
+            for _, number, *entry, is_change in rows.to_numpy().tolist():
+                if not is_change:
+                    version = max(version, number)
+                    billed.append(tuple(entry))
+                elif number > newest:
+                    newest, now = number, tuple(entry)
+        if newest > version:
+            entries = [now, *((company, -count, -mrr) for company, count, mrr in billed)]
+            yield pd.DataFrame(entries, columns=["company_id", "subscriptions", "mrr"])
+            version, billed = newest, [now]
+        state.update((version, billed))
+
+    kept = f"version long, billed array<struct<{_ENTRY}>>"
+    return billing.groupBy("subscription_id").applyInPandasWithState(
+        advance, _ENTRY, kept, "update", GroupStateTimeout.NoTimeout
     )
 
 
-def _sum_by_company(*entries: DataFrame) -> DataFrame:
-    return (
-        stack(*entries)
-        .groupBy("company_id")
-        .agg(
-            F.sum("subscriptions").alias("subscriptions"),
-            F.sum("mrr").cast(MRR_TYPE).alias("mrr"),
-        )
-        .withColumn(STANDS, F.col("subscriptions") > 0)
+def _summed(entries: DataFrame, *keys: str) -> DataFrame:
+    return entries.groupBy(*keys).agg(
+        F.sum("subscriptions").alias("subscriptions"), F.sum("mrr").cast(MRR_TYPE).alias("mrr")
     )

@@ -25,7 +25,7 @@ FROM (
     SELECT {merged}, row_number() OVER (PARTITION BY {keys} ORDER BY {version} DESC) AS age
     FROM {log}
 )
-WHERE age = 1 AND stands
+WHERE age = 1 AND {stands_if}
 """
 
 
@@ -45,7 +45,7 @@ def once_per_batch(
     stream: DataFrame, table: Table, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Call ``write`` for each batch that ``table`` lacks; it must store the ``batch_id`` note."""
-    checkpoint = table.home / "_checkpoint"
+    checkpoint = table.work / "_checkpoint"
     if _last_batch(table) > BEFORE_FIRST_BATCH and not checkpoint.exists():
         raise LostCheckpointError(table.name)
 
@@ -79,13 +79,15 @@ class LiveTable:
 
     A batch appends only the keys it changed instead of rewriting the table. A key's row is its
     change with the highest ``version``, except that ``summed`` columns add up over its changes.
-    Compacting the log every so many batches bounds the rows per key that the view has to merge.
+    It is shown if it meets the SQL condition ``stands_if``. Compacting the log every so many
+    batches bounds the rows per key that the view has to merge.
     """
 
     log: Table
     keys: list[str]
     version: str = "batch_id"
     summed: tuple[str, ...] = ()
+    stands_if: str = STANDS
     compact_after: int = COMPACT_AFTER_BATCHES
 
     @property
@@ -102,39 +104,38 @@ class LiveTable:
             changes = changes.withColumn(STANDS, F.lit(True))
         logged = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
         appended = self.log.append(logged, batch_id=batch_id)
-        if appended.part >= self.compact_after:
+        if batch_id > 0 and batch_id % self.compact_after == 0:
             self.log.rewrite(appended, self._standing(self.log.read()))
-        self._register(logged.columns)
+        self._register(logged)
 
     def read(self) -> DataFrame:
-        """The rows that stand now, read by name."""
-        self._register(self.log.read().columns)
+        """The rows that stand now, read by name if the catalog has that name for this log."""
+        logged = self.log.read_folder()
+        if not self.log.register():
+            return self._standing(logged).drop(STANDS, "batch_id")
+        self._register(logged)
         return self.log.spark.table(self.name)
 
-    def rows_of(self, wanted: DataFrame) -> DataFrame:
-        """The standing rows of some keys. The log is narrowed to them before it is merged."""
-        changes = self.log.read_folder().join(wanted.select(*self.keys), self.keys, "left_semi")
-        return self._standing(changes).drop(STANDS, "batch_id")
-
     def _standing(self, changes: DataFrame) -> DataFrame:
-        query = self._query("{log}", changes.columns, hidden=())
-        return self.log.spark.sql(query, log=changes)
+        return self.log.spark.sql(self._query("{log}", changes, hidden=()), log=changes)
 
-    def _register(self, logged: list[str]) -> None:
+    def _register(self, logged: DataFrame) -> None:
         if not self.log.spark.catalog.tableExists(self.name):
             query = self._query(self.log.name, logged, hidden=(STANDS, "batch_id"))
             self.log.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {query}")
 
-    def _query(self, log: str, logged: list[str], hidden: tuple[str, ...]) -> str:
+    def _query(self, log: str, logged: DataFrame, hidden: tuple[str, ...]) -> str:
         keys = ", ".join(self.keys)
-        merged = [
-            f"sum({name}) OVER (PARTITION BY {keys}) AS {name}" if name in self.summed else name
-            for name in logged
-        ]
+        merged = {name: name for name in logged.columns} | {
+            name: f"CAST(sum({name}) OVER (PARTITION BY {keys}) AS {kind}) AS {name}"
+            for name, kind in logged.dtypes
+            if name in self.summed
+        }
         return _STANDING_ROWS.format(
-            columns=", ".join(name for name in logged if name not in hidden),
-            merged=", ".join(merged),
+            columns=", ".join(name for name in merged if name not in hidden),
+            merged=", ".join(merged.values()),
             keys=keys,
             version=self.version,
+            stands_if=self.stands_if,
             log=log,
         )

@@ -112,7 +112,7 @@ def keep_toxic_alerts(
     )
     load, mrr = F.col("support_load_score"), F.col("mrr")
     alerts = (
-        stack(revenue.read_stream(), loads)
+        stack(loads, revenue.read_stream())
         .groupBy("company_id", "metric_month")
         .agg(
             F.max("industry").alias("industry"),

@@ -9,12 +9,19 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from revload.schemas import ENTITIES, LINES_SCHEMA
+from revload.schemas import ENTITIES, LINES_SCHEMA, USAGE_SCHEMA
 from revload.sources.extracts import Feeds
 
 JUNE = date(2026, 6, 30)
 JULY = date(2026, 7, 31)
 
+EXTRACTS = {
+    **{entity.raw_table: entity.schema for entity in ENTITIES},
+    **{entity.lines_table: LINES_SCHEMA for entity in ENTITIES},
+    **{entity.changes_table: entity.change_schema for entity in ENTITIES},
+    "product_usage": USAGE_SCHEMA,
+}
+
 
 def day(text):
     return text and date.fromisoformat(text)
@@ -67,14 +74,9 @@ def change_feeds(spark, companies=(), subscriptions=(), tickets=()):
 
 
 def write_book(folder, **tables):
-    """Write all nine extract tables into the folder; those not given are empty."""
-    for entity in ENTITIES:
-        for name, schema in (
-            (entity.raw_table, entity.schema),
-            (entity.lines_table, LINES_SCHEMA),
-            (entity.changes_table, entity.change_schema),
-        ):
-            pq.write_table(_arrow_table(schema, tables.get(name, ())), folder / f"{name}.parquet")
+    """Write all extract tables into the folder; those not given are empty."""
+    for name, schema in EXTRACTS.items():
+        pq.write_table(_arrow_table(schema, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
 

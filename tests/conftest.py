@@ -55,15 +55,18 @@ def settings(spark):
 
 @pytest.fixture
 def stopped_at(monkeypatch):
-    """A context in which a job dies just before, or just ``after``, its n-th write is published."""
+    """A context in which a job dies just before, or just ``after``, its n-th write is published.
+
+    With ``any_move``, every folder or file that is moved counts, and not just the decisive one.
+    """
     publish = Folder.move_to
 
     @contextmanager
-    def stop(write, after=False):
+    def stop(write, after=False, any_move=False):
         writes = itertools.count(1)
 
         def publish_or_die(folder, target):
-            fatal = next(writes) == write
+            fatal = (any_move or folder.name.startswith("incoming-")) and next(writes) == write
             if after or not fatal:
                 publish(folder, target)
             if fatal:
@@ -79,6 +82,8 @@ def stopped_at(monkeypatch):
 @pytest.fixture(scope="session")
 def books(tmp_path_factory):
     """Folders of extracts by name: three supplied ones, one full of odd rows and an empty one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     supplied = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(supplied / "sf0.001"),

@@ -48,7 +48,7 @@ ODD_TELEMETRY = [
 
 
 def odd_tables(seed):
-    """The rows of all nine extract tables. One company holds a third of the records."""
+    """The rows of all extract tables. One company holds a third of the records."""
     draw = random.Random(seed)
     tables = {}
     for entity, make, size in zip(ENTITIES, (_company, _subscription, _ticket), (60, 130, 1500)):
@@ -57,6 +57,7 @@ def odd_tables(seed):
         tables[entity.changes_table] = _with_repeats(draw, changes)
         tables[entity.lines_table] = _csv_files(entity, [make(draw, size) for _ in range(size)])
     tables["company_updates"].append(change(-5, ("C-999", "New", None, "Bank")))
+    tables["product_usage"] = _with_repeats(draw, [_usage(draw, n) for n in range(900)])
     return tables
 
 
@@ -95,6 +96,19 @@ def _ticket(draw, size):
     )
 
 
+def _usage(draw, usage_id):
+    month = date(draw.choice([2024, 2025, 2026]), draw.randint(1, 12), 1)
+    return (
+        usage_id,
+        _owner(draw),
+        draw.choice([None, 1, 1, 2]),
+        draw.choice([None, date(1970, 1, 1), draw.choice(EDGE_DAYS), *[month] * 9]),
+        draw.choice([None, 0, 3, 3, 10, 2**31 - 1]),
+        draw.choice([None, -1, 0, 2, 3, 4]),
+        draw.choice([None, -5, 40, 2**31 - 1]),
+    )
+
+
 def _owner(draw):
     return draw.choice([*COMPANY_IDS[:1] * 15, *COMPANY_IDS, *UNKNOWN_IDS])
 

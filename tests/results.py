@@ -11,8 +11,8 @@ from revload.models import queries as model_queries
 from revload.plans import queries as plan_queries
 from revload.quality import queries as quality_queries
 from revload.reports import queries as report_queries
-from revload.schemas import ENTITIES
 from revload.streaming import queries as stream_queries
+from tests.books import EXTRACTS
 
 NAMED_QUERIES = {
     name: function
@@ -38,9 +38,8 @@ ESTIMATED = {
 def run_sql(folder, sql):
     """The result of DuckDB SQL over the extracts in a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for entity in ENTITIES:
-            for table in (entity.raw_table, entity.lines_table, entity.changes_table):
-                connection.sql(f"CREATE VIEW {table} AS FROM '{Path(folder, table)}.parquet'")
+        for table in EXTRACTS:
+            connection.sql(f"CREATE VIEW {table} AS FROM '{Path(folder, table)}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
 

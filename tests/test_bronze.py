@@ -1,7 +1,6 @@
 """Loading CSV files. All of their content is made up, and some of it is damaged on purpose."""
 
 import gzip
-import os
 
 import pytest
 
@@ -9,7 +8,7 @@ from revload.plans import bronze
 from revload.schemas import COMPANIES, LINES_SCHEMA, SUBSCRIPTIONS, TICKETS
 from revload.sources.landing import landed_lines
 from revload.sources.strict_csv import parse_lines
-from tests.books import day, file_lines, frame, instant, number
+from tests.books import file_lines, frame, instant, number
 from tests.results import in_order, rows_of
 
 HEADER = ",".join(TICKETS.columns)
@@ -85,6 +84,25 @@ def test_values_get_their_declared_types(spark):
     assert [row.fault for row in found.collect()] == [None, "bad_date", "bad_date"]
 
 
+def test_numbers_may_have_exponents_and_are_rounded_away_from_zero(spark):
+    amounts = {
+        "1e2": "100.00",
+        "1.5E1": "15.00",
+        "1.005": "1.01",
+        "-1.005": "-1.01",
+        "1.00499999999999999999999999999999999999999999": "1.00",
+        "5e-9999": "0.00",
+        "99999999.994": "99999999.99",
+        "99999999.995": None,
+        "1e9999": None,
+        "1e": None,
+    }
+    found = parsed(spark, SUBSCRIPTIONS, [f"S,C,Base,{written},,," for written in amounts])
+    assert found.select("monthly_amount", "fault").collect() == [
+        (number(amount), None if amount else "bad_amount") for amount in amounts.values()
+    ]
+
+
 def test_a_file_loads_whole_or_is_named_as_refused(spark, lake, caplog):
     offered = lines(spark, GOOD, DAMAGED, HEADLESS, file_lines("quiet.csv", HEADER))
     load = bronze.load_files(lake, TICKETS, offered)
@@ -96,14 +114,15 @@ def test_a_file_loads_whole_or_is_named_as_refused(spark, lake, caplog):
         ("damaged.csv", True, 3, 2, 3),
         ("headless.csv", False, 1, 0, None),
     ]
-    assert "damaged.csv, headless.csv" in caplog.text
+    assert "refused damaged.csv" in caplog.text and "refused headless.csv" in caplog.text
 
 
-def test_more_files_may_be_refused_than_are_named_in_the_log(spark, lake):
+def test_every_refused_file_is_named_however_many_there_are(spark, lake, caplog):
     damaged = [(f"{n}.csv", *line[1:]) for n in range(60) for line in DAMAGED]
     load = bronze.load_files(lake, TICKETS, lines(spark, LATER, damaged))
     assert stored_tickets(lake) == [("later.csv", "T-2")]
-    assert len(load.first_refused) < load.files_refused == load.refused_files().count() == 60
+    assert caplog.text.count(" refused ") == 60
+    assert load.files_refused == load.refused_files().count() == 60
 
 
 def test_a_feed_without_a_loadable_file_leaves_an_empty_table(spark, lake):
@@ -148,7 +167,7 @@ def test_landed_lines_are_numbered_across_the_splits_of_a_file(spark, settings,
     settings("spark.sql.files.openCostInBytes", 1)
     (tmp_path / "raw_support_tickets/2026").mkdir(parents=True)
     files = {
-        "raw_support_tickets 1+%.csv": [f"{record(n)}\r" if n % 7 else "" for n in range(1, 400)],
+        "raw_support_tickets [1]+%.csv": [f"{record(n)}\r" if n % 7 else "" for n in range(1, 400)],
         "raw_support_tickets/2026/long.csv": [HEADER, "x" * 7_000, record("T-1")],
         "raw_support_tickets/2026/packed.csv.gz": [HEADER, record("T-2")],
     }
@@ -164,15 +183,14 @@ def test_landed_lines_are_numbered_across_the_splits_of_a_file(spark, settings,
     )
 
 
-def test_files_that_landed_before_a_day_can_be_left_out(spark, tmp_path):
-    for text, landed in {"old": "2026-06-29 23:59:00", "new": "2026-06-30 00:01:00"}.items():
-        file = tmp_path / f"raw_companies {text}.csv"
-        file.write_text(text)
-        os.utime(file, (instant(landed).timestamp(),) * 2)
-
-    def lines_since(first_day):
-        landed = landed_lines(spark, str(tmp_path), COMPANIES, day(first_day))
-        return rows_of(landed.select("line_text"))
-
-    assert lines_since("2026-06-30") == [("new",)]
-    assert lines_since("2026-07-01") == []
+def test_empty_files_get_a_line_and_skipped_or_hidden_ones_none(spark, tmp_path):
+    folder = tmp_path / "raw_companies"
+    folder.mkdir()
+    files = {"new": b"line", "old": b"x", "_log": b"x", "empty": b""}
+    files["empty.gz"] = gzip.compress(b"")
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    assert rows_of(landed_lines(spark, str(tmp_path), COMPANIES, [f"file:{folder}/old"])) == [
+        (f"file:{folder}/{name}", 1, text)
+        for name, text in [("empty", ""), ("empty.gz", ""), ("new", "line")]
+    ]

@@ -1,5 +1,6 @@
 """The command line, from CSV files on disk to reports. The files' content is made up."""
 
+import gzip
 import shutil
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -9,8 +10,9 @@ import pytest
 
 from revload.cli import main
 from revload.definitions import definition
-from revload.registry import REPORTS
+from revload.registry import MODELS, REPORTS
 from revload.schemas import TICKETS
+from tests.books import company, dumps, subscription, ticket, write_book
 from tests.results import ESTIMATED, NAMED_QUERIES, assert_same_rows, rows_of, run_sql
 
 JUNE, JULY = ("--as-of", "2026-06-30"), ("--as-of", "2026-07-31")
@@ -107,9 +109,81 @@ def test_a_rebuild_names_refused_files_and_can_be_repeated(revload, landing, dam
     assert capsys.readouterr().out == first_run
 
     revload("tables")
-    assert capsys.readouterr().out.count("/v00000002\n") == 11
+    assert capsys.readouterr().out.count(" rows in file:") == 11
     revload("unused")
-    assert capsys.readouterr().out.count("/v00000001\n") == 11
+    assert capsys.readouterr().out.count("/v00000002/replaced\n") == 11
+
+
+def test_an_empty_file_is_refused_and_an_absent_feed_stops_no_other(revload, tmp_path, capsys):
+    (tmp_path / "raw_companies.csv").touch()
+    tickets = "raw_support_tickets 1.csv"
+    (tmp_path / tickets).write_text("\n".join(EXPORTS[tickets]).replace("19.00", "1e2"))
+    assert revload("bronze", "--source", tmp_path) == 0
+    report = capsys.readouterr().out
+    assert f"refused file:{tmp_path}/raw_companies.csv: wrong header" in report
+    assert "raw_subscriptions: 0 rows from 0 files" in report
+    assert "raw_support_tickets: 1 rows from 1 files" in report
+
+
+def test_an_append_does_not_open_stored_files(revload, tmp_path, capsys):
+    stored, content = tmp_path / "raw_companies.csv.gz", "\n".join(EXPORTS["raw_companies 1.csv"])
+    stored.write_bytes(gzip.compress(content.encode()))
+    append = ("bronze", "--source", tmp_path, "--mode", "append", "--only", "companies")
+    assert revload(*append) == 0
+    stored.write_text("no longer gzip, so reading it would fail")
+    (tmp_path / "raw_companies 2.csv").write_text(content)
+    assert revload(*append) == 0
+    assert capsys.readouterr().out.count("raw_companies: 1 rows from 1 files") == 2
+
+
+def test_a_cut_calendar_and_a_placeholder_date_are_reported(revload, tmp_path, capsys):
+    book = write_book(
+        tmp_path,
+        raw_subscriptions=[subscription("S", "A", 10, "2026-05-01", "2099-12-31")],
+        raw_support_tickets=[ticket("T", "A", created) for created in ("2026-05-31", "2026-06-01")],
+    )
+    assert revload("silver", *JUNE, "--dumps", book) == 0
+    assert "from 2026 to 2099" in capsys.readouterr().err
+    revload("silver", *JUNE, "--dumps", book, "--first-month", "2026-06-01", "--months-ahead", 6)
+    assert "leave out revenue of 8770.00 and 1 tickets" in capsys.readouterr().err
+
+
+def test_only_the_two_ratio_reports_read_a_legacy_fact(revload, output, books, capsys):
+    revload("silver", *JUNE, "--dumps", books["odd"])
+    revload("gold", *JUNE, "--legacy-rules")
+    on_the_fact = [name for name, job in REPORTS.items() if "fact" in job.__code__.co_names]
+    assert {"net_revenue_retention", "churn_after_spike", "toxic_streaks"} < set(on_the_fact)
+    models = [(step, name) for step in ("train", "score") for name in list(MODELS)[:2]]
+    engagement = ("engagement", "--usage", books["odd"])
+    for command in [*(("report", name) for name in on_the_fact), *models, ("star",), engagement]:
+        assert revload(*command) == 2
+        assert "the fact lacks months" in capsys.readouterr().err
+    for name in ("toxic_score", "most_expensive_industries"):
+        assert not output("report", name).isEmpty()
+
+
+def test_building_and_reporting_from_catalog_tables(spark, revload, output, tmp_path, capsys):
+    paying = [subscription("S", name, 40, "2026-05-01") for name in "AB"]
+    book = dumps(spark, [company("A"), company("B")], paying, [ticket("T", "A", "2026-06-01", 19)])
+    names = ["crm_accounts", "billing_contracts", "desk_cases"]
+    for name, rows in zip(names, book):
+        rows.selectExpr(*reversed(rows.columns), "1 AS extra").createOrReplaceTempView(name)
+
+    assert revload("silver", *JUNE, "--raw-tables", *names[:2], "nowhere") == 2
+    assert "no table nowhere" in capsys.readouterr().err
+    assert revload("silver", *JUNE, "--raw-tables", *names[:2], names[0]) == 2
+    assert "crm_accounts lacks the columns ticket_id" in capsys.readouterr().err
+    assert not (tmp_path / "lake").exists()
+
+    published = output("publish", *JUNE, "--raw-tables", *names).drop("as_of")
+    assert ("company_monthly_metrics", 4, 4, 160, 20) in rows_of(published)
+    fact = spark.read.parquet(str(tmp_path / "lake/gold/company_monthly_metrics"))
+    fact.createOrReplaceTempView("their_kpis")
+    fact.where("company_id = 'A' OR month(metric_month) = 6").createOrReplaceTempView("their_gaps")
+    dearest = output("report", "most_expensive_industries", "--fact-table", "their_gaps")
+    assert rows_of(dearest) == [(1, "Retail", 0.5)]
+    assert output("report", "toxic_streaks", *JUNE, "--fact-table", "their_kpis").count() == 1
+    assert revload("report", "toxic_streaks", *JUNE, "--fact-table", "their_gaps") == 2
 
 
 def test_a_failed_check_stops_no_other_and_sets_the_status(revload, landing, damaged, capsys):

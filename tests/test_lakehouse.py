@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from revload.sources import scratch
-from revload.sources.lakehouse import Buckets, ConcurrentWriteError, Lakehouse, MissingTableError
+from revload.sources.lakehouse import (
+    Buckets,
+    ConcurrentWriteError,
+    Lakehouse,
+    MissingTableError,
+    UnsuitableTableError,
+)
+from tests.books import frame, instant
 from tests.results import physical_plan, rows_of
 
 
@@ -18,13 +25,16 @@ def ids(rows):
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_a_table_is_read_by_name_and_by_folder(spark, lake, file_format):
     table = Lakehouse(spark, f"{lake.root.uri}/it's here", lake.prefix, file_format).silver("t")
+    table.overwrite(spark.range(7, 9))
     table.overwrite(spark.range(2))
     state = table.append(spark.range(2, 3))
 
     assert state.rows == 3
     assert ids(spark.table(f"{lake.prefix}silver.t")) == [0, 1, 2]
     assert ids(table.read_folder()) == [0, 1, 2]
-    assert ids(spark.read.load(state.folder, file_format)) == [0, 1, 2]
+    for deep in (False, True):
+        outside = spark.read.load(table.folder.uri, file_format, recursiveFileLookup=deep)
+        assert rows_of(outside) == [(0,), (1,), (2,)]
 
 
 def test_an_overwrite_may_read_the_table_and_change_its_schema(spark, lake):
@@ -35,6 +45,35 @@ def test_an_overwrite_may_read_the_table_and_change_its_schema(spark, lake):
     assert rows_of(spark.table(table.name)) == [("0",), ("1",)]
 
 
+def test_overwrites_keep_what_others_have_set_on_the_entry(spark, lake):
+    table = lake.gold("t")
+    table.overwrite(spark.range(1))
+    properties = "steward = 'O\\'Neil', comment = 'Kept'"
+    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ({properties})")
+    for columns in (["id"], ["id", "id AS added"], ["string(id) AS other"]):
+        rows = spark.range(2).selectExpr(*columns)
+        table.overwrite(rows)
+        assert spark.table(table.name).dtypes == rows.dtypes
+        assert rows_of(spark.table(table.name)) == rows_of(rows)
+        assert ("steward", "O'Neil") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {table.name}"))
+        assert spark.catalog.getTable(table.name).description == "Kept"
+
+
+@pytest.mark.parametrize("move", range(1, 7))
+def test_months_are_replaced_together_wherever_the_job_stops(spark, lake, stopped_at, move):
+    def dated(*rows):
+        return frame(spark, "id long, at timestamp", [(n, instant(at)) for n, at in rows])
+
+    table = lake.silver("t")
+    old = dated((1, "2026-01-31 23:59:59"), (2, "2026-02-01"), (3, None))
+    before = table.overwrite(old, monthly_by="at")
+    with stopped_at(move, any_move=True):
+        new = dated((4, "2026-02-09"), (5, "2026-03-01"))
+        table.rewrite_months(before, ["2026-02-01", "2026-03-01", None], new)
+    assert ids(table.read()) == ([1, 2, 3] if move == 1 else [1, 4, 5])
+    assert table.state().rows == 3
+
+
 @pytest.mark.parametrize("write", ["overwrite", "append"])
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, lake, stopped_at, write):
     table = lake.bronze("t")
@@ -88,13 +127,34 @@ def test_a_copied_lakehouse_registers_its_own_folders(spark, lake, tmp_path):
     lake.gold("b").overwrite(spark.range(2))
     shutil.copytree(tmp_path / "lake house", tmp_path / "copy")
 
-    states = Lakehouse(spark, str(tmp_path / "copy"), lake.prefix).register_tables()
+    tables = Lakehouse(spark, str(tmp_path / "copy"), f"copy_{lake.prefix}").register_tables()
 
-    assert {name: state.rows for name, state in states.items()} == {
-        f"{lake.prefix}silver.a": 1,
-        f"{lake.prefix}gold.b": 2,
+    assert {name: table.state().rows for name, table in tables.items()} == {
+        f"copy_{lake.prefix}silver.a": 1,
+        f"copy_{lake.prefix}gold.b": 2,
     }
-    assert all("/copy/" in file for name in states for file in spark.table(name).inputFiles())
+    assert all("/copy/" in file for name in tables for file in spark.table(name).inputFiles())
+
+
+def test_a_second_lakehouse_never_takes_over_a_name(spark, lake, tmp_path):
+    table, backup = lake.gold("t"), Lakehouse(spark, str(tmp_path / "backup"), lake.prefix)
+    table.overwrite(spark.range(3))
+    backup.gold("t").overwrite(spark.range(1))
+    assert ids(backup.gold("t").read()) == [0]
+    with pytest.raises(UnsuitableTableError, match=table.name):
+        backup.register_tables()
+    assert ids(spark.table(table.name)) == [0, 1, 2]
+
+
+def test_a_folder_of_someone_else_is_neither_replaced_nor_removed(spark, lake):
+    table = lake.gold("t")
+    spark.range(2).write.parquet(table.folder.uri)
+    with pytest.raises(UnsuitableTableError, match="no write"):
+        table.overwrite(spark.range(1))
+    for folder in (table.folder, lake.root, scratch.scratch_folder(spark).parent):
+        with pytest.raises(PermissionError):
+            folder.remove_temporary()
+    assert ids(spark.read.parquet(table.folder.uri)) == [0, 1]
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
@@ -118,14 +178,13 @@ def test_buckets_hold_across_appends_and_spare_the_shuffle(spark, lake):
 
 def test_old_versions_and_abandoned_writes_are_listed_but_kept(spark, lake, stopped_at):
     table = lake.silver("t")
-    first = table.overwrite(spark.range(1))
+    table.overwrite(spark.range(1))
     table.overwrite(spark.range(2))
     with stopped_at(1):
         table.overwrite(spark.range(3))
     abandoned, overwritten = lake.unused_folders()
     assert "/incoming-" in abandoned
-    assert overwritten == first.folder
-    assert ids(table.read_folder(first.version)) == [0]
+    assert ids(spark.read.parquet(overwritten, recursiveFileLookup=True)) == [0]
 
 
 def test_a_namespace_prefix_cannot_carry_sql(spark, tmp_path):

@@ -7,7 +7,8 @@ import pytest
 from revload.operators import joins
 from revload.plans import gold, rebuild, refresh, silver, upsert
 from revload.plans.silver import UNLIMITED, CalendarLimits
-from revload.schemas import SUBSCRIPTIONS
+from revload.schemas import SUBSCRIPTIONS, TICKETS
+from revload.sources.scratch import materialize
 from tests.books import JULY, JUNE, change, change_feeds, company, day, dumps, subscription, ticket
 from tests.results import rows_of
 
@@ -58,7 +59,8 @@ def stored_fact(lake):
 
 def built_anew(spark, feeds, **options):
     tables = silver.derive_layer(dumps(spark, **BOOK), JUNE)
-    return rows_of(refresh.preview(tables, feeds, JULY, **options))
+    merged, _ = refresh.with_feeds(tables, feeds, JULY, **options)
+    return rows_of(gold.build_fact(merged.silver, JULY, merged.rules))
 
 
 def test_a_feed_may_be_merged_twice_and_in_pieces_in_any_order(spark, lake):
@@ -80,14 +82,37 @@ def test_a_feed_may_be_merged_twice_and_in_pieces_in_any_order(spark, lake):
     assert upsert.merge_feed(lake, SUBSCRIPTIONS, feed) == merged
 
 
-@pytest.mark.parametrize("case", FEEDS)
-def test_a_refresh_equals_building_anew(spark, lake, caplog, case):
+def test_a_merge_rewrites_only_the_months_that_a_ticket_leaves_and_enters(spark, lake):
+    silver.store_table(lake, TICKETS.name, dumps(spark, **BOOK), JUNE)
+    table = lake.silver(TICKETS.name)
+    before = set(table.read().inputFiles())
+    moved = change_feeds(spark, tickets=[change(1, ticket("T-1", "B", "2026-06-09"))])
+
+    assert upsert.merge_feed(lake, TICKETS, moved.support_tickets).rows == 5
+
+    months = {file.split("/")[-2] for file in before ^ set(table.read().inputFiles())}
+    assert months == {"month=2026-04-01", "month=2026-06-01"}
+    assert rows_of(table.read().select("ticket_id", "last_change_id")) == [
+        ("T-1", 1),
+        *[(f"T-{n}", None) for n in range(2, 6)],
+    ]
+
+
+@pytest.mark.parametrize(("case", "closed"), list(zip(FEEDS, [4, 4, 3, 2])))
+def test_a_refresh_equals_building_anew_as_foretold(spark, lake, caplog, case, closed):
     caplog.set_level("INFO", "revload")
     feeds = change_feeds(spark, **FEEDS[case])
     start(spark, lake)
+    reported = materialize(gold.fact_table(lake).read())
+    foretold = rows_of(refresh.stored_restatements(lake, feeds, JULY))
+    from_silver = refresh.feed_restatements(silver.read_layer(lake), feeds, JUNE, JULY)
+    assert rows_of(from_silver) == foretold
+
     refreshed = refresh.refresh(lake, feeds, JULY)
+
     assert stored_fact(lake) == built_anew(spark, feeds)
-    assert ("keeps the closed months" in caplog.text) == (case != "earlier calendar")
+    assert foretold == rows_of(refresh.restatements(reported, gold.fact_table(lake).read(), JUNE))
+    assert f"keeps {closed} closed months" in caplog.text
     assert refresh.refresh(lake, feeds, JULY) == refreshed
 
 
@@ -99,7 +124,7 @@ def test_changes_too_many_to_broadcast_give_the_same_fact(spark, lake, caplog, m
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     refresh.refresh(lake, feeds, JULY)
     assert stored_fact(lake) == expected
-    assert "is built anew" in caplog.text
+    assert "keeps 4 closed months" in caplog.text
 
 
 def test_refreshes_build_on_each_other_even_if_the_date_goes_back(spark, lake):

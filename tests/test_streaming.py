@@ -27,6 +27,8 @@ def deliver(spark, tmp_path):
         if rows:
             frame(spark, schema, rows).write.parquet(inbox, mode="append")
         catch_up(job(read_inbox(spark, inbox, schema)))
+        for state in tmp_path.glob("**/_checkpoint/state"):
+            assert any(state.glob("**/*.changelog")), "the state is not kept in RocksDB"
 
     return drop_and_run
 
@@ -126,10 +128,8 @@ def test_old_and_repeated_changes_leave_a_ticket_as_it_is(lake, deliver, stopped
     ]
 
 
-@pytest.mark.parametrize(("write", "after"), [(1, False), (2, False), (2, True)])
-def test_revenue_follows_subscriptions_that_move_and_end(
-    spark, lake, deliver, stopped_at, write, after
-):
+@BEFORE_OR_AFTER
+def test_revenue_follows_subscriptions_that_move_and_end(spark, lake, deliver, stopped_at, after):
     opening = [*[subscription("S-1", "A", 10, "2026-01-01")] * 2]
     opening += [subscription("S-2", "B", 5, "2026-07-31")]
     revenue = MonthlyRevenue(lake, JULY)
@@ -138,7 +138,7 @@ def test_revenue_follows_subscriptions_that_move_and_end(
 
     arrive(change(3, subscription("S-1", "A", 12, "2026-01-01")))
     assert rows_of(revenue.totals.read()) == [("A", 1, 12), ("B", 1, 5)]
-    with stopped_at(write, after):
+    with stopped_at(1, after):
         arrive(change(8, subscription("S-1", "B", 20, "2026-01-01")))
     arrive(
         change(4, subscription("S-1", "A", 99, "2026-01-01")),
@@ -148,21 +148,16 @@ def test_revenue_follows_subscriptions_that_move_and_end(
     assert rows_of(revenue.totals.read()) == [("B", 1, 20), ("C", 1, 0)]
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_a_replay_sizes_its_state_and_leaves_the_session_as_it_was(spark, lake, settings, is_large):
-    settings("spark.sql.shuffle.partitions", 1_000)
-    cores, before = spark.sparkContext.defaultParallelism, spark.conf.getAll
-    splits = cores + 1 if is_large else 1
-    arriving = frame(spark, TICKETS.schema, [high("2026-05-01")] * 40 * splits).repartition(splits)
+def test_a_replay_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark, lake):
+    before = spark.conf.getAll
+    arriving = frame(spark, TICKETS.schema, [high("2026-05-01")] * 40).repartition(1)
 
     replay(arriving, partial(jobs.keep_support_metrics, lake))
 
     table = jobs.support_metrics(lake)
-    state = table.log.home / "_checkpoint/state/0"
-    assert rows_of(table.read().select("tickets")) == [(40 * splits,)]
+    assert rows_of(table.read().select("tickets")) == [(40,)]
     assert table.log.state().notes == {"batch_id": 2}
-    assert len(state.matches("[0-9]*")) == max(cores, splits)
-    assert bool(state.matches("*/*.changelog")) == is_large
+    assert table.log.work.matches("_checkpoint/state/0/*/*.changelog")
     assert spark.conf.getAll == before
 
 
