@@ -18,11 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from revload.llm.arrays import HashIndex, combine, mix, owners_of, run_offsets
-from revload.llm.corpus import bounded_sample, whole_text
+from revload.llm.corpus import WORD, bounded_sample, whole_text
 from revload.llm.partenum import BANDS, PartEnum
 from revload.llm.shards import parcels, shard_count, shard_of, unpack
 from revload.llm.workers import batch_function, ship_package, slices
@@ -81,15 +81,47 @@ def drop_near_duplicates(
     return one_row_per_key(kept, "node", F.struct("row.text")).select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, scheme: PartEnum = PartEnum(), cell: CellSize = CellSize()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of :func:`near_duplicate_classes`, as membership and pairs of different texts.
+
+    The first table gives each row's ``doc_id`` and ``representative``, the least id with the same
+    text; a row without words or without an id represents itself. The second has ``left_id`` <
+    ``right_id`` and ``jaccard`` for every two representatives that link. Copies cost nothing here,
+    but a group of near copies has as many links as pairs.
+    """
+    ship_package(docs.sparkSession)
+    usable = F.col("node").isNotNull() & F.col("text").rlike(WORD)
+    rows = _texts(docs).withColumn("digest", F.sha2("text", 256))
+    distinct = materialize(
+        rows.where(usable)
+        .groupBy("digest")
+        .agg(F.min("node").alias("node"), F.first("text").alias("text"))
+    )
+    members = (
+        rows.where(usable)
+        .join(distinct.select("digest", F.col("node").alias("representative")), "digest")
+        .select(F.col("node").alias("doc_id"), "representative")
+        .union(rows.where(~usable).select("node", "node"))
+    )
+    texts = distinct.drop("digest")
+    candidates = materialize(_unchecked(materialize(_bucket_members(texts, scheme))))
+    tiles = _in_tiles(texts, _tiles_across_buckets(candidates, _cells(candidates, cell)))
+    columns = "left_id long, right_id long, jaccard double"
+    return members, tiles.applyInArrow(lambda tile: _pairs_of_tile(scheme, tile), columns)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
+
+
 def _roots(docs: DataFrame, scheme: PartEnum, cell: CellSize) -> DataFrame:
     """``node`` and ``root`` for every document that links lead to a smaller id."""
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
-    texts = texts.where(F.col("node").isNotNull())
+    texts = _texts(docs).where(F.col("node").isNotNull())
     members = materialize(_bucket_members(texts, scheme))
-
-    alone = members.withColumns({"root": F.col("node"), "checked_in": F.col("node")})
-    cells = _cells(_open_buckets(alone).withColumn("outsider", F.lit(True)), cell)
+    cells = _cells(_unchecked(members), cell)
     roots = connected_roots(_links(texts, _tiles_along_trees(cells), scheme))
 
     known = cells.join(roots, "node", "left").select(
@@ -187,6 +219,12 @@ def _shared_signatures(hot: HashIndex, shard: pa.Table) -> pa.Table:
     )
 
 
+def _unchecked(members: DataFrame) -> DataFrame:
+    """The :func:`_open_buckets` while each document is a class, and an outsider, of its own."""
+    alone = members.withColumns({"root": F.col("node"), "checked_in": F.col("node")})
+    return _open_buckets(alone).withColumn("outsider", F.lit(True))
+
+
 def _open_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that span several classes and have not been checked as a whole.
 
@@ -256,29 +294,46 @@ def _tiles_across_buckets(members: DataFrame, cells: DataFrame) -> DataFrame:
         F.xxhash64("first", "second").alias("tile"),
         F.explode(F.array_distinct(F.array("first", "second"))).alias("cell"),
     )
-    return cells.join(tiles, "cell").select("node", "tile")
+    return cells.join(tiles, "cell")
+
+
+def _in_tiles(texts: DataFrame, tiles: DataFrame) -> GroupedData:
+    return lookup_join(texts, materialize(tiles), ["node"], "inner").groupBy("tile")
 
 
 def _links(texts: DataFrame, tiles: DataFrame, scheme: PartEnum) -> DataFrame:
-    return (
-        lookup_join(texts, materialize(tiles), ["node"], "inner")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: _spanning_forest(scheme, tile), "node long, root long")
-    )
+    columns = "node long, root long"
+    return _in_tiles(texts, tiles).applyInArrow(lambda tile: _forest_of_tile(scheme, tile), columns)
 
 
-def _spanning_forest(scheme: PartEnum, tile: pa.Table) -> pa.Table:
+def _forest_of_tile(scheme: PartEnum, tile: pa.Table) -> pa.Table:
     """Each document of a tile with the least id that exact links within the tile lead to."""
-    features, sizes = scheme.sets(tile["text"].combine_chunks())
-    shared = _intersections(features, sizes)
-    above, below = scheme.ratio
-    linked = below * shared >= above * (sizes[:, None] + sizes - shared)
+    linked = _similarities(scheme, tile) > 0
     nodes = roots = tile["node"].to_numpy()
     while (roots > (least := np.where(linked, roots, roots[:, None]).min(axis=1))).any():
         roots = least
     return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
+def _pairs_of_tile(scheme: PartEnum, tile: pa.Table) -> pa.Table:
+    """The links between a tile's two cells, or within its only one."""
+    jaccard = _similarities(scheme, tile)
+    nodes, cells = tile["node"].to_numpy(), tile["cell"].to_numpy()
+    is_its_own = (cells[:, None] != cells) | (cells == cells[0]).all()
+    left, right = np.nonzero((jaccard > 0) & is_its_own & (nodes[:, None] < nodes))
+    columns = [nodes[left], nodes[right], jaccard[left, right]]
+    return pa.table(columns, ["left_id", "right_id", "jaccard"])
+
+
+def _similarities(scheme: PartEnum, tile: pa.Table) -> np.ndarray:
+    """The Jaccard of each two different documents of a tile if they link, or else 0."""
+    features, sizes = scheme.sets(tile["text"].combine_chunks())
+    shared = _intersections(features, sizes)
+    either = sizes[:, None] + sizes - shared
+    above, below = scheme.ratio
+    return np.where(below * shared >= above * either, shared / np.maximum(either, 1), 0)
+
+
 def _intersections(features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many features each two different sets share, as products of incidence matrices."""
     order = np.argsort(features)

@@ -26,7 +26,7 @@ PRIOR_COEFFICIENTS = (-4.0, 4.0, 4.0, 1.0, 0.0)
 
 TERM_LENGTHS = (3, 30)
 SHORTEST_STEM = 4
-WORDS_PER_STEM = 3
+BRANCHES_PER_STEM = 3
 
 # A word is presumed innocent by these log odds; a term has this share of its uses in toxic texts.
 TERM_LOG_ODDS = -9.0
@@ -165,15 +165,18 @@ def _learn_lexicon(uses: DataFrame, seed: Lexicon, max_terms: int, max_harmless:
 def _telling_terms(words: DataFrame, usual: float, max_terms: int) -> list[Term]:
     """The words and stems whose uses are likelier at ``TERM_PURITY`` than at the ``usual`` share.
 
-    A stem is judged without its most used word, which would otherwise make stems of its prefixes.
+    A stem is judged without its most used next letter, or every prefix of a term would be one.
     """
+    following = F.substr("word", F.col("end") + 1, F.lit(1))
     stems = (
         words.withColumn("end", F.explode(integers(F.lit(SHORTEST_STEM), F.length("word") + 1)))
-        .groupBy(F.left("word", "end").alias("word"))
+        .groupBy(F.left("word", "end").alias("stem"), following)
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .groupBy(F.col("stem").alias("word"))
         .agg(
             (F.sum("toxic") - F.max("toxic")).alias("toxic"),
             F.sum("clean").alias("clean"),
-            (F.count_if(F.col("toxic") > 0) >= WORDS_PER_STEM).alias("is_stem"),
+            (F.count_if(F.col("toxic") > 0) >= BRANCHES_PER_STEM).alias("is_stem"),
         )
         .where("is_stem")
     )

@@ -10,7 +10,12 @@ import pytest
 from revload.definitions import definition
 from revload.llm import queries
 from revload.llm.arrays import mix
-from revload.llm.jaccard_join import CellSize, drop_near_duplicates, near_duplicate_classes
+from revload.llm.jaccard_join import (
+    CellSize,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from revload.llm.partenum import BANDS, PartEnum
 from tests.llm.corpora import AWKWARD_TEXTS, ascii_words, invented_words, numbered, run_sql, table
 from tests.results import assert_same_rows, rows_of
@@ -88,6 +93,19 @@ def test_classes_equal_those_of_all_pairs(spark, length, percent, cell):
     assert rows_of(found) == classes_by_brute_force(texts, length, percent)
 
 
+def test_every_link_between_different_texts_is_reported_once(spark):
+    texts = tangled_texts()
+    members, pairs = similar_pairs(numbered(spark, texts), cell=CellSize(documents=25))
+    sets = [shingles(text) for text in texts]
+    firsts = [texts.index(text) if sets[n] else n for n, text in enumerate(texts)]
+    assert rows_of(members) == list(enumerate(firsts))
+    assert rows_of(pairs) == [
+        (i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in combinations(sorted(set(firsts)), 2)
+        if sets[i] and 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])
+    ]
+
+
 def test_a_group_with_most_of_the_rows_is_one_class(spark):
     texts = ["the same short text here" if n % 4 else f"text number {n}" for n in range(4_000)]
     found = rows_of(near_duplicate_classes(numbered(spark, texts)))

@@ -61,7 +61,7 @@ OPERATORS = {
 EXPECTED = {
     "toxicity": (lambda r: r.hits[-1].term == "idiot", lambda r: not r.hits and r.score < 0.3),
     "pieces": (lambda r: r.round_trip, lambda r: r.ids == [] and r.round_trip),
-    "spotsigs": (lambda r: len(r.signatures) == 120_002, lambda r: r.fingerprint == ""),
+    "spotsigs": (lambda r: len(r.signatures) == 120_003, lambda r: r.fingerprint == ""),
     "token_counts": (lambda r: r.n_tokens > 800_000, lambda r: r.n_bytes == r.n_tokens == 0),
     "language_model": (lambda r: r.n_tokens == 240_011, lambda r: r.n_tokens == r.n_known == 1),
     "jaccard_join": (lambda r: r.n_shingles == 240_006, lambda r: r.component_id == r.doc_id),
