@@ -28,14 +28,18 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def uniform_draw(key: str) -> Column:
+    """A number from 0 to 1 that is random across the values of ``key`` and fixed for each."""
+    return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(2**52)) / 2**52
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The same rows in every run, at most ``size`` of them, chosen by the hash of ``key``.
 
     A filter first thins the rows to about ``size``, so the task that picks them gets no more.
     """
-    draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(2**52))
-    share = min(1.0, size / max(rows.count(), 1))
-    return rows.where(draw < int(share * 2**52)).orderBy(draw).limit(size)
+    draw = uniform_draw(key)
+    return rows.where(draw < size / max(rows.count(), 1)).orderBy(draw).limit(size)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from revload.llm.arrays import HashIndex, combine, mix, owners_of, run_offsets
-from revload.llm.corpus import WORD, bounded_sample, whole_text
+from revload.llm.corpus import WORD, uniform_draw, whole_text
 from revload.llm.partenum import BANDS, PartEnum
-from revload.llm.shards import parcels, shard_count, shard_of, unpack
+from revload.llm.shards import ROWS_PER_SHARD, Batches, received, scatter, shard_count, shard_of
 from revload.llm.workers import batch_function, ship_package, slices
 from revload.operators.components import connected_roots
 from revload.operators.joins import lookup_join
@@ -32,10 +32,11 @@ from revload.operators.repeats import one_row_per_key
 from revload.sources.scratch import materialize
 
 BLOCK_BYTES = 2 * 2**20
-SAMPLED_DOCUMENTS = 2_000
 MATRIX_CELLS = 2**22
 
-Batches = Iterator[pa.RecordBatch]
+# The sample that plans the shards has at least so many documents, and so many rows of each shard.
+SAMPLED_DOCUMENTS = 2_000
+SAMPLED_PER_SHARD = 20
 
 
 @dataclass(frozen=True)
@@ -139,8 +140,8 @@ def _bucket_members(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     """``bucket``, ``node`` and ``band``, after each document has given up its commonest spares."""
     shards, hot = _plan_shards(texts, scheme)
     shared = (
-        texts.mapInArrow(partial(_post, scheme, shards, hot), "shard int, parcel binary")
-        .groupBy("shard")
+        scatter(texts, partial(_post, scheme, shards, hot), shards)
+        .groupBy("target")
         .applyInArrow(
             lambda shard: _shared_signatures(hot, shard),
             "node long, band int, holders long, bucket long, signatures long",
@@ -166,11 +167,11 @@ def _plan_shards(texts: DataFrame, scheme: PartEnum) -> tuple[int, HashIndex]:
         for _, found, _ in _signed_blocks(scheme, batches):
             yield pa.record_batch({"signature": found.view(np.int64)})
 
-    sample = bounded_sample(texts, "node", SAMPLED_DOCUMENTS)
-    signed = sample.mapInArrow(signatures, "signature long")
+    share = min(1, max(SAMPLED_DOCUMENTS / (texts.count() + 1), SAMPLED_PER_SHARD / ROWS_PER_SHARD))
+    signed = texts.where(uniform_draw("node") < share).mapInArrow(signatures, "signature long")
     counts = materialize(signed.groupBy("signature").count())
     sampled = counts.agg(F.sum("count")).first()[0] or 0
-    shards = shard_count(texts.sparkSession, sampled * max(1, texts.count() / SAMPLED_DOCUMENTS))
+    shards = shard_count(texts.sparkSession, sampled / share)
     hot = counts.where(F.col("count") > max(1, sampled / (2 * shards))).toArrow()["signature"]
     return shards, HashIndex(hot.to_numpy().view(np.uint64))
 
@@ -182,18 +183,17 @@ def _signed_blocks(scheme: PartEnum, batches: Batches) -> Iterator[tuple[np.ndar
             yield batch["node"][rows].to_numpy(), signatures, owners
 
 
-def _post(scheme: PartEnum, shards: int, hot: HashIndex, batches: Batches) -> Batches:
+def _post(scheme: PartEnum, shards: int, hot: HashIndex, batches: Batches) -> Iterator[tuple]:
     """Send signatures with their documents to the signature's shard, hot ones to any shard."""
     for nodes, signatures, owners in _signed_blocks(scheme, batches):
         salts = combine(nodes.view(np.uint64), np.arange(len(nodes), dtype=np.uint64))
         targets = shard_of(np.where(hot.find(signatures) < 0, signatures, salts[owners]), shards)
-        order = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
-        yield pa.record_batch(parcels(targets[order], signatures[order], nodes[owners[order]]))
+        yield targets, signatures, nodes[owners]
 
 
 def _shared_signatures(hot: HashIndex, shard: pa.Table) -> pa.Table:
     """The holders of the signatures that have several. Equal sets of holders are one bucket."""
-    signatures, nodes = np.concatenate([unpack(p.as_py(), 2) for p in shard["parcel"]], axis=1)
+    signatures, nodes = received(shard)
     signatures, numbers, holders = np.unique(
         signatures.view(np.uint64), return_inverse=True, return_counts=True
     )

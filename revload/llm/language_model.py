@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 
 from revload.llm.arrays import HashIndex, combine, list_array, mix, offsets_of
 from revload.llm.corpus import whole_text
-from revload.llm.shards import pack, parcels, shard_count, shard_of, unpack
+from revload.llm.shards import (
+    Batches,
+    by_target,
+    pack,
+    received,
+    scatter,
+    shard_count,
+    shard_of,
+    unpack,
+)
 from revload.llm.suffix_tree import CLASSES, ROOT, SuffixTree, TreeSettings, contexts
 from revload.llm.words import blank_separated
 from revload.llm.workers import ship_package, slices
@@ -37,7 +46,8 @@ BLOCK_BYTES = 4 * 2**20
 _LOW_BYTE = np.uint64(0xFF)
 _END = np.uint64(0x100)
 
-Batches = Iterator[pa.RecordBatch]
+# The target to which each shard reports how many known words it holds; it is no block's number.
+_CENSUS = -1
 
 
 def score_documents(
@@ -61,22 +71,22 @@ def score_documents(
     blocks = materialize(
         rows.mapInArrow(_tokenize, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
     )
-    sums = blocks.agg(F.sum("n_tokens"), F.sum("n_training")).first()
-    n_tokens, n_training = (total or 0 for total in sums)
+    sums = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("n_training")).first()
+    n_blocks, n_tokens, n_training = (total or 0 for total in sums)
     tree = spark.sparkContext.broadcast(_grow_tree(blocks, n_training, settings))
 
-    local_counts = partial(_count_in_blocks, tree, shard_count(spark, n_tokens))
-    totals = materialize(
-        blocks.mapInArrow(local_counts, "block long, shard int, parcel binary")
-        .groupBy("shard")
-        .applyInArrow(_add_up, "block long, shard int, parcel binary, n_words long")
-    )
-    n_words = totals.agg(F.sum("n_words")).first()[0] or 0
+    shards = shard_count(spark, n_tokens)
+    asked = scatter(blocks, partial(_count_in_blocks, tree, shards), shards)
+    by_shard = asked.repartition("target").sortWithinPartitions("target")
+    totals = materialize(scatter(by_shard, _add_up, n_blocks))
+    census = totals.where(F.col("target") == _CENSUS).mapInArrow(_known_words, "n_words long")
+    n_words = census.agg(F.sum("n_words")).first()[0] or 0
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(tree.value, next(_read(block.to_batches())), answers)
 
-    scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
+    answers = totals.where(F.col("target") != _CENSUS).groupBy("target")
+    scores = blocks.groupBy("block").cogroup(answers).applyInArrow(score, _SCORES)
     normaliser = F.col("n_tokens") * F.log10(F.lit(n_training + n_words + 1))
     return scores.select(
         "doc_id",
@@ -143,9 +153,9 @@ def _tokenize(batches: Batches) -> Batches:
 def _read(batches: Batches) -> Iterator[_Block]:
     for batch in batches:
         for row in batch.to_struct_array():
-            lengths, used = unpack(row["texts"].as_py(), 2)
-            vocabulary = unpack(row["vocabulary"].as_py(), 1)[0].view(np.uint64)
-            tokens = vocabulary[unpack(row["tokens"].as_py(), 1)[0]]
+            lengths, used = unpack(row["texts"].as_py())
+            vocabulary = unpack(row["vocabulary"].as_py())[0].view(np.uint64)
+            tokens = vocabulary[unpack(row["tokens"].as_py())[0]]
             training = np.repeat(used > 0, lengths)
             yield _Block(row["block"].as_py(), row["doc_ids"].values, lengths, tokens, training)
 
@@ -223,40 +233,35 @@ def _events(tree: SuffixTree, block: _Block) -> tuple[np.ndarray, np.ndarray, np
     return places, nodes, keys
 
 
-def _count_in_blocks(tree: Broadcast, shards: int, batches: Batches) -> Batches:
+def _count_in_blocks(tree: Broadcast, shards: int, batches: Batches) -> Iterator[tuple]:
     """Every key that a block needs, with its count in the block's training rows, be that 0."""
     for block in _read(batches):
         places, _, keys = _events(tree.value, block)
         keys, numbers = np.unique(keys, return_inverse=True)
         counts = np.bincount(numbers[block.training[places]], minlength=len(keys))
-        sent = parcels(shard_of(keys, shards), keys, counts)
-        yield pa.record_batch({"block": np.full(len(sent["shard"]), block.number), **sent})
-
-
-def _add_up(shard: pa.Table) -> pa.Table:
-    """Answer each parcel with its keys' totals. The first answer tells the shard's known words."""
-    asked = [unpack(parcel.as_py(), 2) for parcel in shard["parcel"]]
-    keys, counts = np.concatenate(asked, axis=1)
-    keys, numbers = np.unique(keys.view(np.uint64), return_inverse=True)
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, numbers, counts)
-    answers = np.split(totals[numbers], offsets_of([part.shape[1] for part in asked])[1:-1])
-    n_words = np.zeros(len(shard), np.int64)
-    n_words[0] = np.count_nonzero(totals[classes_of(keys) < CLASSES])
-    return pa.table(
-        {
-            "block": shard["block"],
-            "shard": shard["shard"],
-            "parcel": [pack(answer) for answer in answers],
-            "n_words": n_words,
-        }
-    )
+        yield shard_of(keys, shards), keys, counts, np.full(len(keys), block.number)
+
+
+def _add_up(batches: Batches) -> Iterator[tuple]:
+    """Answer each block with its keys' totals in a shard, in the order of the keys."""
+    for shard, (keys, counts, blocks) in by_target(batches):
+        keys, numbers = np.unique(keys.view(np.uint64), return_inverse=True)
+        totals = np.zeros(len(keys), np.int64)
+        np.add.at(totals, numbers, counts)
+        yield blocks, np.full(len(blocks), shard), totals[numbers]
+        known = np.count_nonzero(totals[classes_of(keys) < CLASSES])
+        yield np.array([[_CENSUS], [shard], [known]])
+
+
+def _known_words(batches: Batches) -> Batches:
+    for batch in batches:
+        yield pa.record_batch({"n_words": received(batch)[1]})
 
 
 def _score_block(tree: SuffixTree, block: _Block, answers: pa.Table) -> pa.Table:
     places, nodes, keys = _events(tree, block)
-    totals = [unpack(parcel.as_py(), 1)[0] for parcel in answers.sort_by("shard")["parcel"]]
-    counts = np.concatenate(totals)[np.unique(keys, return_inverse=True)[1]]
+    shards, totals = received(answers)
+    counts = totals[np.argsort(shards, kind="stable")][np.unique(keys, return_inverse=True)[1]]
     deepest = np.zeros(len(block.tokens), np.int64)
     np.maximum.at(deepest, places, np.arange(len(places)))
     overall = counts[: len(block.tokens)]

@@ -152,7 +152,9 @@ def _buckets(tables: CrossPolytopeTables, probes: int, vectors: pa.Array) -> pa.
 
 
 def _brute_force(rows: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
-    return _rerank(*(side.withColumn("bucket", F.lit(0)) for side in (rows, queries)), search)
+    """One bucket for all. The queries are spread first, since each is copied to every block."""
+    spread = queries.repartition(rows.sparkSession.sparkContext.defaultParallelism, "id")
+    return _rerank(*(side.withColumn("bucket", F.lit(0)) for side in (rows, spread)), search)
 
 
 def _rerank(rows: DataFrame, queries: DataFrame, search: Search) -> DataFrame:

@@ -1,19 +1,30 @@
 """Shuffling billions of integer rows as compressed parcels instead of one Spark row each.
 
-A row of two integers costs Spark about 17 shuffled bytes and a microsecond at each end. Operators
-that have one for every word of the corpus send one parcel per block of texts and shard instead.
+A row of two integers costs Spark about twice the bytes of a parcelled one, and far more time.
+Operators that have one for every word of the corpus send one parcel per block and target instead.
 """
 
 import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revload.llm.arrays import run_offsets
+from revload.llm.arrays import mix, run_offsets
 
 ROWS_PER_SHARD = 1_000_000
+MOST_PARCELS = 4_096
+
+Batches = Iterator[pa.RecordBatch]
+Sender = Callable[[Batches], Iterator[Sequence[np.ndarray]]]
+
+_PARCELS = "target long, parcel binary"
 
 
 def shard_count(spark: SparkSession, rows: float) -> int:
@@ -23,25 +34,78 @@ def shard_count(spark: SparkSession, rows: float) -> int:
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Shards are ranges of hashes, so sorted hashes stay in order from shard to shard."""
-    return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.int32)
+    return ((hashes >> 32) * np.uint64(shards) >> 32).view(np.int64)
+
+
+def scatter(rows: DataFrame, send: Sender, targets: int) -> DataFrame:
+    """``target`` and ``parcel`` for the blocks of integer columns that ``send`` makes of ``rows``.
+
+    The first column names a row's target, of which there are about ``targets``. With very many,
+    a block would fall into parcels of one row each. So none is cut into more than ``MOST_PARCELS``:
+    parcels first go to groups of targets, where they are put together into blocks and cut again.
+    The rows that one block has for one target stay together and in order.
+    """
+    hops = max(1, math.ceil(math.log(max(targets, 1), MOST_PARCELS)))
+    fan_out = math.ceil(targets ** (1 / hops))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for hop in range(1, hops):
+        rows = (
+            rows.mapInArrow(partial(_cut, send, fan_out**hop), _PARCELS)
+            .withColumn("lane", F.spark_partition_id() % math.ceil(tasks / fan_out**hop))
+            .repartition("target", "lane")
+            .sortWithinPartitions("target")
+        )
+        send = _put_together
+    return rows.mapInArrow(partial(_cut, send, None), _PARCELS)
+
 
+def received(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The columns that one target was sent, without the first."""
+    return np.concatenate([unpack(parcel.as_py())[1:] for parcel in parcels["parcel"]], axis=1)
 
-def parcels(shards: np.ndarray, *columns: np.ndarray) -> dict[str, pa.Array]:
-    """The columns ``shard`` and ``parcel`` for rows that are sorted by shard."""
-    edges = run_offsets(shards)
-    packed = [pack(*(column[a:b] for column in columns)) for a, b in zip(edges, edges[1:])]
-    return {"shard": pa.array(shards[edges[:-1]]), "parcel": pa.array(packed, pa.binary())}
+
+def by_target(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    """Each target of a partition that is sorted by target, with what it has :func:`received`."""
+    rows = (row for batch in batches for row in zip(batch["target"].to_pylist(), batch["parcel"]))
+    for target, own in groupby(rows, itemgetter(0)):
+        yield target, received(pa.table({"parcel": [parcel for _, parcel in own]}))
 
 
 def pack(*columns: np.ndarray) -> bytes:
     """Equally long integer columns, compressed with the bytes of equal significance together."""
-    table = np.stack([column.astype("<i8") for column in columns])
+    table = np.stack(columns, dtype="<i8", casting="unsafe")
     planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
-    return zstandard.compress(planes.tobytes(), 1)
+    return bytes([len(columns)]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
-def unpack(parcel: bytes, columns: int) -> np.ndarray:
+def unpack(parcel: bytes) -> np.ndarray:
     """The columns of a parcel, as the rows of a signed 64-bit array."""
-    data = np.frombuffer(zstandard.decompress(parcel), np.uint8)
+    columns, data = parcel[0], np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8)
     planes = data.reshape(columns, 8, len(data) // (8 * columns))
-    return planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
+    table = np.empty((columns, planes.shape[2], 8), np.uint8)
+    for byte in range(8):
+        table[:, :, byte] = planes[:, byte]
+    return table.view("<i8")[:, :, 0]
+
+
+def _cut(send: Sender, groups: int | None, batches: Batches) -> Batches:
+    """Cut each block into a parcel for each of so many groups of targets, or for each target."""
+    for columns in send(batches):
+        targets = shard_of(mix(columns[0]), groups) if groups else columns[0]
+        order = np.argsort(targets, kind="stable")
+        edges = run_offsets(targets[order])
+        parts = (order[start:end] for start, end in zip(edges, edges[1:]))
+        packed = pa.array([pack(*(it[own] for it in columns)) for own in parts], pa.binary())
+        yield pa.record_batch({"target": targets[order[edges[:-1]]], "parcel": packed})
+
+
+def _put_together(batches: Batches) -> Iterator[np.ndarray]:
+    waiting, rows = [], 0
+    for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
+        waiting.append(unpack(parcel.as_py()))
+        rows += waiting[-1].shape[1]
+        if rows >= ROWS_PER_SHARD // 2:
+            yield np.concatenate(waiting, axis=1)
+            waiting, rows = [], 0
+    if waiting:
+        yield np.concatenate(waiting, axis=1)

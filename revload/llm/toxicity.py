@@ -208,6 +208,7 @@ def _excuse_neighbours(words: DataFrame, lexicon: Lexicon, max_harmless: int) ->
     neighbours = (
         innocent.select("text", "clean", F.inline(_hits(innocent, lexicon).hits))
         .where(F.col("edits") > 0)
+        .select("text", "clean", "term")
         .orderBy(F.desc("clean"), "text")
         .limit(max_harmless)
         .collect()

@@ -2,14 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from revload.llm import shards
 from revload.llm.arrays import HashIndex, Memo, hash_spans, offsets_of
 from revload.llm.shards import pack, unpack
 from revload.llm.words import Alphabet, blank_separated, code_points
-from revload.llm.workers import slices
+from revload.llm.workers import ship_package, slices
 from tests.llm.corpora import ascii_words
+from tests.results import physical_plan
 
 quick = settings(max_examples=60, deadline=None, database=None)
 keys = st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1), max_size=80)
@@ -66,7 +69,23 @@ def test_joiners_count_only_between_word_characters():
 @given(st.lists(st.integers(-(2**63), 2**63 - 1), max_size=30))
 def test_parcels_unpack_to_their_columns(numbers):
     column = np.array(numbers, np.int64)
-    assert unpack(pack(column, column[::-1]), 2).tolist() == [numbers, numbers[::-1]]
+    assert unpack(pack(column, column[::-1])).tolist() == [numbers, numbers[::-1]]
+
+
+@pytest.mark.parametrize(("most_parcels", "relays"), [(4_096, 0), (4, 2)])
+def test_rows_reach_their_target_in_order_over_any_relays(spark, monkeypatch, most_parcels, relays):
+    def send(batches):
+        for batch in batches:
+            numbers = batch["id"].to_numpy()
+            yield numbers % 50 - 7, numbers
+
+    monkeypatch.setattr(shards, "MOST_PARCELS", most_parcels)
+    ship_package(spark)
+    parcels = shards.scatter(spark.range(3_000, numPartitions=3), send, targets=50)
+    assert physical_plan(parcels).count("Exchange") == relays
+    found = dict(shards.by_target(parcels.toArrow().sort_by("target").to_batches(7)))
+    by_block = {target: sorted(own, key=lambda n: n // 1_000) for target, (own,) in found.items()}
+    assert by_block == {target - 7: list(range(target, 3_000, 50)) for target in range(50)}
 
 
 def test_slices_cover_all_texts_and_never_cut_one():

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from revload.llm import queries
+from revload.llm import queries, shards
 from revload.llm.language_model import classes_of, score_documents, token_keys
 from revload.llm.suffix_tree import CLASSES, SuffixTree, TreeSettings
 from tests.llm.corpora import (
@@ -86,7 +86,9 @@ def assert_base_figures(found, texts, training):
         assert found[i].base_score == pytest.approx(sum(math.log10((n + 1) / mass) for n in seen))
 
 
-def test_scores_equal_those_of_a_plainly_built_tree(spark):
+@pytest.mark.parametrize("most_parcels", [4_096, 2], ids=["direct", "relayed"])
+def test_scores_equal_those_of_a_plainly_built_tree(spark, monkeypatch, most_parcels):
+    monkeypatch.setattr(shards, "MOST_PARCELS", most_parcels)
     draw = random.Random(5)
     phrases = ["red fox runs", "old fox sleeps", "The red barn", "an old song"]
     texts = AWKWARD_TEXTS + [
