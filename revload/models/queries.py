@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from revload.models import churn, hours, priority, projections, segments, tiers
-from revload.plans.dumps import fact_of, tickets_of
-from revload.sources.extracts import DUMP_DATE
+from revload.plans import engagement
+from revload.plans.dumps import fact_of, silver_of, tickets_of
+from revload.sources.extracts import DUMP_DATE, read_usage
 from revload.sources.lakehouse import Lakehouse
 
 
@@ -40,5 +41,8 @@ def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def support_tier_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per paying company: basic or premium support, a lower-touch plan or a new contract."""
-    fact = fact_of(spark, data_dir)
-    return tiers.recommend(fact, churn.train(Lakehouse.scratch(spark), fact, DUMP_DATE), DUMP_DATE)
+    fact, usage = fact_of(spark, data_dir), read_usage(spark, data_dir)
+    reports = engagement.judge_reports(usage, silver_of(spark, data_dir), DUMP_DATE)
+    use = engagement.monthly_use(reports.where("reason IS NULL"))
+    risks = churn.train(Lakehouse.scratch(spark), fact, DUMP_DATE)
+    return tiers.recommend(fact, risks, DUMP_DATE, use=use)

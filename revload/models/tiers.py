@@ -11,21 +11,26 @@ from revload.functions.ratios import TOXIC_THRESHOLD, ratio, ratio_of_positive
 from revload.reports.fact import revenue_and_load
 from revload.sources.scratch import materialize
 
-# A company is engaged if its year's revenue is this share of twelve months at its peak MRR.
+# A company is engaged from this ``engagement`` on.
 ENGAGED_FROM = 0.6
 # It is at risk if it is this many times as likely to churn as the average paying company.
 AT_RISK_FROM = 1.5
 
 
 def recommend(
-    fact: DataFrame, churn_scores: DataFrame, as_of: date, threshold: Decimal = TOXIC_THRESHOLD
+    fact: DataFrame,
+    churn_scores: DataFrame,
+    as_of: date,
+    threshold: Decimal = TOXIC_THRESHOLD,
+    use: DataFrame | None = None,
 ) -> DataFrame:
     """One ``recommendation``, with its ``reason``, per company that pays in the current month.
 
-    Load and revenue are those of the last twelve months. The sources know nothing of product use,
-    so ``engagement`` is commercial: near 1 for a steady subscriber, low for one that is new, has
-    paused or has downgraded. Asking an account at risk for more money is likely to lose it, so
-    unless it is large enough to be worth the talk, its cost is cut instead.
+    Load and revenue are those of the last twelve months. ``engagement`` is the share of seats that
+    were active in the last three, by the engagement fact ``use``. For a company that reports no use
+    it is commercial: its year's revenue as a share of twelve months at its peak. Asking an account
+    at risk for more money is likely to lose it, so unless it is large enough to be worth the talk,
+    its cost is cut instead.
     """
     current = churn_scores.where(F.col("metric_month") == first_of_month(as_of))
     mrr, load, risk = F.col("mrr"), F.col("support_load"), F.col("churn_probability")
@@ -39,6 +44,8 @@ def recommend(
         )
         .join(current.select("company_id", risk), "company_id")
     )
+    if use is not None:
+        accounts = _with_seat_use(accounts, use, as_of)
     means = accounts.agg(F.avg(mrr), F.avg(load), F.avg(risk)).first()
     mean_mrr, mean_load, mean_risk = map(F.lit, means)
 
@@ -58,3 +65,16 @@ def recommend(
         for applies, tier, why in rules
     ]
     return accounts.withColumn("advice", F.coalesce(*advice)).select(*accounts.columns, "advice.*")
+
+
+def _with_seat_use(accounts: DataFrame, use: DataFrame, as_of: date) -> DataFrame:
+    shares = (
+        use.where(in_trailing_months("metric_month", as_of, 3))
+        .groupBy("company_id")
+        .agg(ratio(F.sum("active_seats"), F.sum("seats")).alias("active_share"))
+    )
+    return (
+        accounts.join(shares, "company_id", "left")
+        .withColumn("engagement", F.coalesce("active_share", "engagement"))
+        .drop("active_share")
+    )

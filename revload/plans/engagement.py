@@ -47,17 +47,21 @@ def judge_reports(usage: DataFrame, silver: Silver, as_of: date) -> DataFrame:
     return reports.select(*columns, reason.alias("reason"))
 
 
+def monthly_use(reports: DataFrame) -> DataFrame:
+    """The workspaces, seats, active seats and logins of usable reports, per company and month."""
+    return reports.groupBy("company_id", F.trunc("usage_month", "month").alias("metric_month")).agg(
+        F.count_distinct("workspace_id").alias("workspaces"),
+        *(total(name).alias(name) for name in ("seats", "active_seats", "logins")),
+    )
+
+
 def build_engagement(fact: DataFrame, reports: DataFrame, as_of: date) -> DataFrame:
     """The elapsed company months with revenue or one of the usable ``reports``, and their use.
 
     ``engagement`` is the share of seats that were active. Months without a report count 0 of all.
     """
-    measures = {
-        "workspaces": F.count_distinct("workspace_id"),
-        **{name: total(name) for name in ("seats", "active_seats", "logins")},
-    }
-    month = F.trunc("usage_month", "month").alias("metric_month")
-    use = reports.groupBy("company_id", month).agg(*(m.alias(name) for name, m in measures.items()))
+    use = monthly_use(reports)
+    measures = ["mrr", "support_load_score", *use.columns[2:]]
     active, load = F.col("active_seats"), F.col("support_load_score")
     return (
         fact.where(F.col("metric_month") <= as_of)
@@ -65,11 +69,7 @@ def build_engagement(fact: DataFrame, reports: DataFrame, as_of: date) -> DataFr
         .where((F.col("mrr") != 0) | (load != 0))
         .join(use, ["company_id", "metric_month"], "full")
         .where((F.col("mrr") > 0) | F.col("seats").isNotNull())
-        .select(
-            "company_id",
-            "metric_month",
-            *(or_zero(name).alias(name) for name in ("mrr", "support_load_score", *measures)),
-        )
+        .select("company_id", "metric_month", *(or_zero(name).alias(name) for name in measures))
         .withColumn("engagement", ratio(active, F.col("seats")))
         .withColumn("load_per_active_seat", ratio(load, active))
     )

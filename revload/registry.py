@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from revload.functions.ratios import TOXIC_THRESHOLD, UNIT_COST
 from revload.models import churn, hours, priority, projections, segments, tiers
-from revload.plans import bronze, gold, history, measures, silver, star
+from revload.plans import bronze, engagement, gold, history, measures, silver, star
 from revload.plans.silver import Silver
 from revload.quality import feeds, keys, profile, reconciliation, repair
 from revload.quality import subscriptions as subscription_audits
@@ -79,6 +79,12 @@ class Stored:
     def tickets(self) -> DataFrame:
         return self.lake.silver(TICKETS.name).read()
 
+    @property
+    def use(self) -> DataFrame | None:
+        """The engagement fact, if it has been built."""
+        table = self.lake.gold(engagement.ENGAGEMENT)
+        return table.read() if table.state() else None
+
     @property
     def any_fact(self) -> DataFrame:
         """The fact by whichever rules, for reports that look at each of its rows alone."""
@@ -179,7 +185,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
         silver.clean_companies(t.raw.companies), t.changes.companies
     ),
     "support_tier_recommendation": lambda t: tiers.recommend(
-        t.fact, churn.score(t.lake, t.fact, t.as_of), t.as_of, t.threshold
+        t.fact, churn.score(t.lake, t.fact, t.as_of), t.as_of, t.threshold, t.use
     ),
     # Industries
     "most_expensive_industries": lambda t: industries.most_expensive(t.any_fact),

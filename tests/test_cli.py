@@ -155,7 +155,8 @@ def test_only_the_two_ratio_reports_read_a_legacy_fact(revload, output, books, c
     assert {"net_revenue_retention", "churn_after_spike", "toxic_streaks"} < set(on_the_fact)
     models = [(step, name) for step in ("train", "score") for name in list(MODELS)[:2]]
     engagement = ("engagement", "--usage", books["odd"])
-    for command in [*(("report", name) for name in on_the_fact), *models, ("star",), engagement]:
+    reports = [("report", name, "--dumps", books["odd"]) for name in on_the_fact]
+    for command in [*reports, *models, ("star",), engagement]:
         assert revload(*command) == 2
         assert "the fact lacks months" in capsys.readouterr().err
     for name in ("toxic_score", "most_expensive_industries"):

@@ -153,6 +153,8 @@ def test_each_kind_of_account_gets_its_offer(spark):
         "committed": (10, "2025-01-01", 90, 0.1, "premium_support"),
         "leaving": (10, "2025-01-01", 90, 0.9, "lower_touch_plan"),
         "newcomer": (10, "2026-05-01", 90, 0.1, "renegotiate_contract"),
+        "absent": (10, "2025-01-01", 90, 0.1, "renegotiate_contract"),
+        "keen newcomer": (10, "2026-05-01", 90, 0.1, "premium_support"),
         "large and leaving": (100, "2025-01-01", 400, 0.9, "renegotiate_contract"),
         "large and busy": (100, "2025-01-01", 300, 0.1, "premium_support"),
     }
@@ -167,7 +169,13 @@ def test_each_kind_of_account_gets_its_offer(spark):
         "company_id string, metric_month date, churn_probability double",
         [(name, day("2026-06-01"), account[3]) for name, account in accounts.items()],
     )
-    offers = tiers.recommend(gold.build_fact(silver.derive_layer(book, JUNE), JUNE), risks, JUNE)
+    use = frame(
+        spark,
+        "company_id string, metric_month date, seats long, active_seats long",
+        [("absent", day("2026-04-01"), 10, 1), ("keen newcomer", day("2026-06-01"), 10, 6)],
+    )
+    fact = gold.build_fact(silver.derive_layer(book, JUNE), JUNE)
+    offers = tiers.recommend(fact, risks, JUNE, use=use)
     assert dict(offers.select("company_id", "recommendation").collect()) == {
         name: account[4] for name, account in accounts.items()
     }
