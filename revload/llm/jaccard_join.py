@@ -298,7 +298,8 @@ def _tiles_across_buckets(members: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _in_tiles(texts: DataFrame, tiles: DataFrame) -> GroupedData:
-    return lookup_join(texts, materialize(tiles), ["node"], "inner").groupBy("tile")
+    """Repeated rows are combined map-side, since cells are cut by id and could not part them."""
+    return lookup_join(texts, materialize(tiles), ["node"], "inner").distinct().groupBy("tile")
 
 
 def _links(texts: DataFrame, tiles: DataFrame, scheme: PartEnum) -> DataFrame:

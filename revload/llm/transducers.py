@@ -9,6 +9,7 @@ der Merwe, "Formalizing BPE Tokenization", 2023), so ``MergeOrder`` gives all ot
 infinite weight. Each machine steps through a whole batch of inputs at once.
 """
 
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,9 @@ _UNKNOWN_PENALTY = 10.0
 _POINT_BITS = 21
 _PAIR_BITS = 10
 
+# Inputs longer than this are too rare to fill arrays, and faster to step through one by one.
+_LONGEST_IN_BATCH = 64
+
 
 def read_model(path: str | Path) -> ModelProto:
     return ModelProto.FromString(Path(path).read_bytes())
@@ -95,12 +99,13 @@ class MergeOrder:
 
     def weights(self, states: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         def compile_arcs(new: np.ndarray) -> list[bool]:
-            return list(map(self._stay_apart, states[new].tolist(), pieces[new].tolist()))
+            return list(map(self.has_arc, states[new].tolist(), pieces[new].tolist()))
 
         keys = (states.astype(np.int64) << 32 | pieces).view(np.uint64)
         return np.where(self._arcs.get(keys, compile_arcs), 0.0, np.inf)
 
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def has_arc(self, left: int, right: int) -> bool:
+        """Whether merging the characters of two pieces, best score first, gives just these two."""
         pair = list(filter(None, (self._spellings[left], self._spellings[right])))
         parts = list("".join(pair))
         while len(parts) > 1:
@@ -129,7 +134,7 @@ class Lexicon:
             for char in piece.piece:
                 state = arcs.setdefault(state << _POINT_BITS | ord(char), len(arcs) + 1)
             writes[state], self._lengths[number] = number, len(piece.piece)
-        self._arcs = HashIndex(tuple(arcs))
+        self._trie, self._arcs = arcs, HashIndex(tuple(arcs))
         self._writes = np.array([writes.get(state, -1) for state in range(len(arcs) + 1)], np.int32)
         points, offsets = code_points(pa.array([piece.piece for piece in pieces.values()]))
         self._joinable[np.delete(_pair_codes(points), offsets[1:-1] - 1)] = True
@@ -149,16 +154,40 @@ class Lexicon:
 
     def shortest_paths(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each character of non-empty inputs, the id that the best path writes there, or -1."""
-        best = self._compose(points, offsets)
         written = np.full(len(points), -1, np.int32)
-        starts, places = offsets[:-1], offsets[1:] - 1
+        is_long = np.diff(offsets) > _LONGEST_IN_BATCH
+        for start, end in zip(offsets[:-1][is_long], offsets[1:][is_long]):
+            written[start:end] = self._shortest_path(points[start:end].tolist())
+        starts, places = offsets[:-1][~is_long], offsets[1:][~is_long] - 1
+        best = self._compose(points, starts, places)
         while len(places):
             written[places] = best[places]
             places = places - self._lengths[best[places]]
             starts, places = starts[places >= starts], places[places >= starts]
         return written
 
-    def _compose(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _shortest_path(self, points: list[int]) -> list[int]:
+        """:meth:`shortest_paths` for one input."""
+        follows = lru_cache(2**16)(self._order.has_arc) if self._order else lambda *_: True
+        distance, best = [0.0] + [np.inf] * len(points), [self._unknown] * (len(points) + 1)
+        for origin in range(len(points)):
+            state = 0
+            for end in range(origin + 1, len(points) + 1):
+                state = self._trie.get(state << _POINT_BITS | points[end - 1], 0)
+                piece = self._writes.item(state) if state or end == origin + 1 else -1
+                if piece >= 0 and follows(best[origin], piece):
+                    total = distance[origin] + self._weights.item(piece)
+                    if total < distance[end]:
+                        distance[end], best[end] = total, piece
+                if not state:
+                    break
+        written, end = [-1] * len(points), len(points)
+        while end:
+            written[end - 1] = best[end]
+            end -= self._lengths.item(best[end])
+        return written
+
+    def _compose(self, points: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
         """The last piece of the best path through each character, relaxing arcs as they are made.
 
         A state of the composition is a place in the input, a trie state, and the place at which
@@ -169,8 +198,8 @@ class Lexicon:
         distance = np.append(np.full(len(points), np.inf), 0.0)
         best = np.full(len(points) + 1, self._unknown, np.int32)
         is_last = np.zeros(len(points), bool)
-        is_last[offsets[1:] - 1] = True
-        heads = places = offsets[:-1]
+        is_last[lasts] = True
+        heads = places = firsts
         states, origins = np.zeros_like(heads), np.full_like(heads, start)
         while len(heads):
             targets = self._arcs.find((states << _POINT_BITS | points[places]).view(np.uint64)) + 1

@@ -36,6 +36,7 @@ def test_encoding_gives_the_librarys_ids(spark, model_path):
         for parts in (spellings, spellings[:400], "ab  -=\n▁😀")
         for _ in range(400)
     ]
+    texts += ["".join(draw.choices(letters, k=5_000)) for letters in ("aeinrst", "ab", " ")]
     encoded = pieces.encode(numbered(spark, texts), model_path).drop("text")
     assert rows_of(encoded) == list(enumerate(library.encode([text or "" for text in texts])))
     assert "Exchange" not in physical_plan(encoded)
