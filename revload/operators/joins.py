@@ -19,7 +19,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
 
     ``lookup`` is read once more to be measured, so it should be a stored or materialized table.
     """
-    if fits_broadcast(lookup):
+    if lookup.agg(fits_broadcast(lookup)).first()[0]:
         return _join(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)
 
@@ -55,13 +55,13 @@ def frequent_values(rows: DataFrame, column: str, share: float | Decimal) -> Dat
     return counts.withColumn("total", total).where(F.col("count") >= F.col("total") * F.lit(share))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows of plain (not nested) columns, counted generously, fit ``BROADCAST_BYTES``."""
+def fits_broadcast(rows: DataFrame) -> Column:
+    """Aggregate: whether rows of plain columns, counted generously, fit ``BROADCAST_BYTES``."""
     text_bytes = [
         F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"
     ]
     row_bytes = reduce(add, text_bytes, F.lit(24 * (len(rows.columns) + 1)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= BROADCAST_BYTES
 
 
 def _join(

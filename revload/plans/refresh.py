@@ -7,9 +7,10 @@ This is so for feeds of any size: only whether the restated companies are broadc
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +22,18 @@ from revload.operators.joins import fits_broadcast
 from revload.operators.stacking import stack
 from revload.plans import gold
 from revload.plans import silver as silver_layer
-from revload.plans.silver import UNLIMITED, CalendarLimits, Silver, build_calendar, calendar_range
+from revload.plans.silver import (
+    CALENDAR,
+    UNLIMITED,
+    CalendarLimits,
+    Silver,
+    build_calendar,
+    calendar_range,
+)
 from revload.plans.upsert import apply_feed, merge_feed, touched_by_merges
 from revload.schemas import ENTITIES
 from revload.sources.extracts import Feeds
-from revload.sources.lakehouse import MONTH, Lakehouse, TableState
+from revload.sources.lakehouse import Lakehouse, Table, TableState
 from revload.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -35,9 +43,9 @@ _NO_MONTHS = MonthRange(0, -1)
 
 @dataclass(frozen=True)
 class Edition:
-    """What a fact is built from. Any part of it can be built without the rest."""
+    """What a fact is built from. ``silver`` gives tables with at least some months' tickets."""
 
-    silver: Silver
+    silver: Callable[[MonthRange], Silver]
     months: MonthRange
     as_of: date
     rules: gold.SpikeRules = gold.STANDARD_RULES
@@ -52,11 +60,7 @@ class Edition:
         """Some months. The month before is built along, since the first is compared with it."""
         first = max(wanted.first - 1, self.months.first)
         built = MonthRange(first, wanted.last) if wanted else _NO_MONTHS
-        tickets = self.silver.support_tickets
-        if MONTH in tickets.columns:
-            tickets = tickets.where(built.holds_month(F.col(MONTH)))
-        tables = self.silver._replace(support_tickets=tickets)
-        rows = gold.build_months(tables, built, self.as_of, self.rules, only)
+        rows = gold.build_months(self.silver(built), built, self.as_of, self.rules, only)
         return rows.where(wanted.holds_month(F.col("metric_month")))
 
     def build_outside(self, closed: MonthRange, through: int) -> list[DataFrame]:
@@ -81,8 +85,8 @@ def refresh(lake: Lakehouse, changes: Feeds, as_of: date) -> TableState:
 def update_fact(lake: Lakehouse, as_of: date) -> TableState:
     """Make the stored fact equal to one built anew from stored silver, by the fact's own rules."""
     table = gold.fact_table(lake)
-    stored, silver = table.stored_state(), _read_silver(lake)
-    new = Edition(silver, calendar_range(silver.calendar), as_of, gold.rules_of(stored))
+    stored, months = table.stored_state(), calendar_range(lake.silver(CALENDAR).read_folder())
+    new = Edition(partial(_read_silver, lake), months, as_of, gold.rules_of(stored))
     notes = dict(gold.silver_provenance(lake), as_of=as_of.isoformat(), months=asdict(new.months))
     if stored.notes | notes == stored.notes:
         return stored
@@ -110,7 +114,7 @@ def with_feeds(
     """What a refresh with these feeds would build, and the months it touches; nothing is stored."""
     tables, touched = zip(*map(apply_feed, silver, changes, ENTITIES))
     merged = Silver(*tables, build_calendar(Feeds(*tables).subscriptions, as_of, limits))
-    return Edition(merged, calendar_range(merged.calendar), as_of, rules), stack(*touched)
+    return Edition(lambda _: merged, calendar_range(merged.calendar), as_of, rules), stack(*touched)
 
 
 def feed_restatements(
@@ -120,7 +124,7 @@ def feed_restatements(
 
     Both facts are built only for the touched companies, and for months that a calendar lacks.
     """
-    old = Edition(silver, calendar_range(silver.calendar), reported_as_of)
+    old = Edition(lambda _: silver, calendar_range(silver.calendar), reported_as_of)
     new, touched = with_feeds(silver, changes, as_of)
     closed, through = new.closed_since(old.months, old.as_of), number_of_month(reported_as_of)
     restated = _restated(materialize(touched), closed)
@@ -177,11 +181,13 @@ def restatements(reported: DataFrame, refreshed: DataFrame, reported_as_of: date
     )
 
 
-def _read_silver(lake: Lakehouse) -> Silver:
-    tables = map(lake.silver, Silver._fields)
-    return Silver(
-        *(t.read_with_month() if t.stored_state().monthly_by else t.read_folder() for t in tables)
-    )
+def _read_silver(lake: Lakehouse, months: MonthRange) -> Silver:
+    def read(table: Table) -> DataFrame:
+        if table.stored_state().monthly_by:
+            return table.read_months(range(months.first, months.last + 1))
+        return table.read_folder()
+
+    return Silver(*(read(lake.silver(name)) for name in Silver._fields))
 
 
 def _changed_since(lake: Lakehouse, fact: TableState, new: Edition) -> tuple[MonthRange, DataFrame]:
@@ -199,11 +205,12 @@ def _changed_since(lake: Lakehouse, fact: TableState, new: Edition) -> tuple[Mon
 def _restated(touched: DataFrame, closed: MonthRange) -> tuple[MonthRange, DataFrame]:
     """The closed months that changes reach back to, and the companies of those changes."""
     reaching = touched.where(F.col("company_id").isNotNull() & (F.col("since") <= closed.last))
-    earliest, companies = reaching.agg(F.min("since")).first()[0], reaching.select("company_id")
+    companies = reaching.select("company_id")
+    earliest, fits = reaching.agg(F.min("since"), fits_broadcast(companies)).first()
     if earliest is None:
         return _NO_MONTHS, companies
     reached = MonthRange(max(earliest, closed.first), closed.last)
-    return reached, F.broadcast(companies) if fits_broadcast(companies) else companies
+    return reached, F.broadcast(companies) if fits else companies
 
 
 def _any_nonzero(columns: list[str]) -> Column:

@@ -94,7 +94,8 @@ def build_calendar(
 
 def calendar_range(calendar: DataFrame) -> MonthRange:
     """The calendar as two numbers, which lets the fact generate its months without a join."""
-    first, last = calendar.agg(month_number(F.min("months")), month_number(F.max("months"))).first()
+    ends = month_number(F.min("months")), month_number(F.max("months"))
+    first, last = calendar.coalesce(1).agg(*ends).first()
     return MonthRange(0, -1) if first is None else MonthRange(first, last)
 
 

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revload.functions.dates import month_number, month_start, utc_day
+from revload.functions.dates import month_number, utc_day
 from revload.operators.joins import lookup_join
 from revload.operators.merge import VERSION, latest_changes, newer_than_stored, replace_records
 from revload.operators.stacking import stack
@@ -66,9 +66,8 @@ def merge_feed(lake: Lakehouse, entity: Entity, feed: DataFrame) -> TableState:
     notes = {"merged_onto": merge_base(before), "merges": [*merges(before), touched.name]}
     if not before.monthly_by:
         return table.rewrite(before, replace_records(stored, newer, entity.key), **notes)
-    first_day = month_start(F.col("since")).cast("string")
-    days = lake.spark.read.schema(_TOUCHED).parquet(touched.uri).select(first_day).distinct()
-    months = [day for (day,) in days.collect()]
+    numbers = lake.spark.read.schema(_TOUCHED).parquet(touched.uri).select("since").distinct()
+    months = {number for (number,) in numbers.collect()}
     merged = replace_records(table.read_months(months), newer, entity.key)
     return table.rewrite_months(before, months, merged, **notes)
 

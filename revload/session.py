@@ -15,6 +15,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so month filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A few years of month folders are listed faster directly than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 

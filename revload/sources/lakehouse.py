@@ -16,12 +16,12 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Container
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from revload.functions.dates import utc_month
 from revload.sources.folders import Folder
@@ -29,8 +29,7 @@ from revload.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-MONTH = "month"
-
+_MONTH = "month"
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _RECORD = "_record.json"
 
@@ -121,12 +120,12 @@ class Table:
         return self._publish(rows, before, planned, [self.folder])
 
     def rewrite_months(
-        self, before: TableState, months: Collection[str | None], rows: DataFrame, **notes: Any
+        self, before: TableState, months: Container[int | None], rows: DataFrame, **notes: Any
     ) -> TableState:
         """Like :meth:`rewrite` for some months only. New columns read as null in the others."""
-        others = before.rows - self.read_months(months).count()
+        folders = self._month_folders(months)
+        others = before.rows - self._load(folders, before).count()
         planned = replace(before, rows=others, schema=rows.schema, notes=before.notes | notes)
-        folders = [self.folder / f"{MONTH}={month or _NO_MONTH}" for month in months]
         return self._publish(rows, before, planned, folders)
 
     def append(self, rows: DataFrame, **notes: Any) -> TableState:
@@ -155,20 +154,11 @@ class Table:
 
     def read_folder(self) -> DataFrame:
         """Read the folder, without the catalog."""
-        state, reader = self.stored_state(), self.spark.read.options(recursiveFileLookup=True)
-        return reader.load(self.folder.uri, state.file_format, state.schema)
+        return self._load([self.folder], self.stored_state())
 
-    def read_with_month(self) -> DataFrame:
-        """Read a monthly table with the date column ``month``, whose filters skip whole folders."""
-        state = self.stored_state()
-        schema = StructType([*state.schema, StructField(MONTH, DateType())])
-        return self.spark.read.load(self.folder.uri, state.file_format, schema)
-
-    def read_months(self, months: Collection[str | None]) -> DataFrame:
-        """Read the months that begin on these ISO days; None stands for rows without one."""
-        rows = self.read_with_month()
-        month = rows[MONTH].cast("string")
-        return rows.where(month.isin(*months) | (month.isNull() & (None in months))).drop(MONTH)
+    def read_months(self, months: Container[int | None]) -> DataFrame:
+        """Read only the folders of these month numbers; None stands for rows without a month."""
+        return self._load(self._month_folders(months), self.stored_state())
 
     def read_stream(self) -> DataFrame:
         """The folder as a stream: its rows so far, then whatever is appended."""
@@ -181,6 +171,14 @@ class Table:
         paths = [*self.work.matches("incoming-*"), *self.work.matches("v*/replaced")]
         return [self.work / path.removeprefix(f"{self.work.uri}/") for path in paths]
 
+    def _load(self, folders: list[Folder], state: TableState) -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup=True)
+        return reader.load([folder.uri for folder in folders], state.file_format, state.schema)
+
+    def _month_folders(self, months: Container[int | None]) -> list[Folder]:
+        names = (path.rpartition("/")[2] for path in self.folder.matches(f"{_MONTH}=*"))
+        return [self.folder / name for name in names if _month_of_folder(name) in months]
+
     def _publish(
         self, rows: DataFrame, before: TableState | None, planned: TableState, gone: list[Folder]
     ) -> TableState:
@@ -194,7 +192,7 @@ class Table:
         incoming = self.work / f"incoming-{uuid.uuid4().hex}"
         self._write(rows, incoming / "rows", planned)
         # This reads only the footers of the files.
-        written = self.spark.read.load((incoming / "rows").uri, planned.file_format, planned.schema)
+        written = self._load([incoming / "rows"], planned)
         version = before.version + 1 if before else 1
         after = replace(planned, version=version, rows=planned.rows + written.count())
         layer = f"{self.folder.parent.uri}/"
@@ -225,11 +223,11 @@ class Table:
         if state.buckets:
             self._write_buckets(rows, folder, state)
         elif state.monthly_by:
-            by_month = rows.withColumn(MONTH, utc_month(state.monthly_by)).hint("rebalance", MONTH)
-            by_month.write.save(folder.uri, state.file_format, partitionBy=MONTH)
-            if not folder.last_match(f"{MONTH}=*"):
+            dated = rows.withColumn(_MONTH, utc_month(state.monthly_by)).hint("rebalance", _MONTH)
+            dated.write.save(folder.uri, state.file_format, partitionBy=_MONTH)
+            if not folder.last_match(f"{_MONTH}=*"):
                 # Without any file, other readers could not tell the table's columns.
-                rows.limit(0).write.save((folder / f"{MONTH}={_NO_MONTH}").uri, state.file_format)
+                rows.limit(0).write.save((folder / f"{_MONTH}={_NO_MONTH}").uri, state.file_format)
         else:
             rows.write.save(folder.uri, state.file_format)
 
@@ -342,6 +340,11 @@ class Lakehouse:
         return [Table(self, *path.split("/")[-2:]) for path in self.root.matches("_work/*/*")]
 
 
+def _month_of_folder(name: str) -> int | None:
+    day = re.fullmatch(rf"{_MONTH}=([+-]?\d+)-(\d+)-01", name)
+    return day and int(day[1]) * 12 + int(day[2]) - 1
+
+
 def _types(schema: StructType) -> list[tuple[str, str]]:
     return [(field.name, field.dataType.simpleString()) for field in schema]
 

@@ -69,7 +69,7 @@ def test_months_are_replaced_together_wherever_the_job_stops(spark, lake, stoppe
     before = table.overwrite(old, monthly_by="at")
     with stopped_at(move, any_move=True):
         new = dated((4, "2026-02-09"), (5, "2026-03-01"))
-        table.rewrite_months(before, ["2026-02-01", "2026-03-01", None], new)
+        table.rewrite_months(before, [2026 * 12 + 1, 2026 * 12 + 2, None], new)
     assert ids(table.read()) == ([1, 2, 3] if move == 1 else [1, 4, 5])
     assert table.state().rows == 3
 

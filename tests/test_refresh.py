@@ -60,7 +60,7 @@ def stored_fact(lake):
 def built_anew(spark, feeds, **options):
     tables = silver.derive_layer(dumps(spark, **BOOK), JUNE)
     merged, _ = refresh.with_feeds(tables, feeds, JULY, **options)
-    return rows_of(gold.build_fact(merged.silver, JULY, merged.rules))
+    return rows_of(gold.build_fact(merged.silver(merged.months), JULY, merged.rules))
 
 
 def test_a_feed_may_be_merged_twice_and_in_pieces_in_any_order(spark, lake):
