@@ -1,6 +1,8 @@
 """Spark settings of the command line and of streams. No result depends on any of them."""
 
-from pyspark.errors import PySparkRuntimeError
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException, PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 # No ticket is ever too late, so streaming state only grows and has to live off the heap.
@@ -36,7 +38,9 @@ def streaming_session(spark: SparkSession) -> SparkSession:
     inherited = session.conf.getAll
     for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # A setting that cannot be changed at run time has no effect on the caller's either.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
     _set_where_unset(session, STATE_ON_DISK)
     return session
 
