@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from revload.sources.scratch import materialize
 
-SALTS = 4_096
-
 
 def link_by_shared_label(rows: DataFrame, node: str, label: str) -> DataFrame:
     """``node`` and ``root`` for every node that shared labels chain to a smaller one.
@@ -74,9 +72,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _with_least_neighbour(pairs: DataFrame) -> DataFrame:
     """Add to distinct (``hub``, ``other``) pairs the ``least`` other of the hub.
 
-    A hub's pairs are dealt to salts, and only one row per salt meets in the hub's window.
+    A hub's pairs are dealt to one salt per task, and only one row per salt meets in its window.
     """
-    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(SALTS)))
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(tasks)))
     least = (
         salted.groupBy("hub", "salt")
         .agg(F.min("other").alias("least"))
