@@ -91,7 +91,9 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _key() -> Column:
-    return F.struct("source", "doc_id", F.xxhash64("text").alias("content"))
+    """Nullable throughout, as once stored: else the join would cast it and shuffle again."""
+    content = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("source", "doc_id", content.alias("content"))
 
 
 def _schedule(docs: DataFrame, recipe: Recipe) -> DataFrame:
