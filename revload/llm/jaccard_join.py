@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from revload.llm.arrays import HashIndex, combine, mix, owners_of, run_offsets
 from revload.llm.corpus import WORD, uniform_draw, whole_text
 from revload.llm.partenum import BANDS, PartEnum
-from revload.llm.shards import ROWS_PER_SHARD, Batches, received, scatter, shard_count, shard_of
+from revload.llm.shards import (
+    ROWS_PER_SHARD,
+    Batches,
+    by_target,
+    dealt_in_turn,
+    scatter,
+    shard_count,
+    shard_of,
+)
 from revload.llm.workers import batch_function, ship_package, slices
 from revload.operators.components import connected_roots
 from revload.operators.joins import lookup_join
@@ -139,14 +147,14 @@ def _roots(docs: DataFrame, scheme: PartEnum, cell: CellSize) -> DataFrame:
 def _bucket_members(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     """``bucket``, ``node`` and ``band``, after each document has given up its commonest spares."""
     shards, hot = _plan_shards(texts, scheme)
-    shared = (
-        scatter(texts, partial(_post, scheme, shards, hot), shards)
-        .groupBy("target")
-        .applyInArrow(
-            lambda shard: _shared_signatures(hot, shard),
-            "node long, band int, holders long, bucket long, signatures long",
-        )
-    )
+
+    def shared_in_shards(batches: Batches) -> Batches:
+        for _, (signatures, nodes) in by_target(batches):
+            yield _shared_signatures(hot, signatures, nodes)
+
+    posted = dealt_in_turn(scatter(texts, partial(_post, scheme, shards, hot), shards), shards)
+    columns = "node long, band int, holders long, bucket long, signatures long"
+    shared = posted.mapInArrow(shared_in_shards, columns)
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "bucket")
     reached = F.sum("signatures").over(commonest_first)
     return (
@@ -191,9 +199,8 @@ def _post(scheme: PartEnum, shards: int, hot: HashIndex, batches: Batches) -> It
         yield targets, signatures, nodes[owners]
 
 
-def _shared_signatures(hot: HashIndex, shard: pa.Table) -> pa.Table:
+def _shared_signatures(hot: HashIndex, signatures: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
     """The holders of the signatures that have several. Equal sets of holders are one bucket."""
-    signatures, nodes = received(shard)
     signatures, numbers, holders = np.unique(
         signatures.view(np.uint64), return_inverse=True, return_counts=True
     )
@@ -208,7 +215,7 @@ def _shared_signatures(hot: HashIndex, shard: pa.Table) -> pa.Table:
     order = np.lexsort([buckets[numbers], nodes])
     edges = run_offsets(nodes[order], buckets[numbers[order]])
     numbers, nodes = numbers[order[edges[:-1]]], nodes[order[edges[:-1]]]
-    return pa.table(
+    return pa.record_batch(
         {
             "node": nodes,
             "band": bands[numbers].astype(np.int32),

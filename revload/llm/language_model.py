@@ -28,6 +28,7 @@ from revload.llm.corpus import whole_text
 from revload.llm.shards import (
     Batches,
     by_target,
+    dealt_in_turn,
     pack,
     received,
     scatter,
@@ -77,8 +78,7 @@ def score_documents(
 
     shards = shard_count(spark, n_tokens)
     asked = scatter(blocks, partial(_count_in_blocks, tree, shards), shards)
-    by_shard = asked.repartition("target").sortWithinPartitions("target")
-    totals = materialize(scatter(by_shard, _add_up, n_blocks))
+    totals = materialize(scatter(dealt_in_turn(asked, shards), _add_up, n_blocks))
     census = totals.where(F.col("target") == _CENSUS).mapInArrow(_known_words, "n_words long")
     n_words = census.agg(F.sum("n_words")).first()[0] or 0
 

@@ -59,6 +59,13 @@ def scatter(rows: DataFrame, send: Sender, targets: int) -> DataFrame:
     return rows.mapInArrow(partial(_cut, send, None), _PARCELS)
 
 
+def dealt_in_turn(parcels: DataFrame, shards: int) -> DataFrame:
+    """Sort parcels by shard, and give the tasks shards in turn. Hashing would give some several."""
+    tasks = min(shards, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = parcels.repartitionById(tasks, F.col("target").cast("int"))
+    return dealt.sortWithinPartitions("target")
+
+
 def received(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The columns that one target was sent, without the first."""
     return np.concatenate([unpack(parcel.as_py())[1:] for parcel in parcels["parcel"]], axis=1)
