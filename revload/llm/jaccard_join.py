@@ -140,8 +140,20 @@ def _roots(docs: DataFrame, scheme: PartEnum, cell: CellSize) -> DataFrame:
     if remaining.isEmpty():
         return roots
     tiles = _tiles_across_buckets(remaining, _cells(remaining, cell))
-    links = materialize(_links(texts, tiles, scheme).subtract(roots))
-    return roots if links.isEmpty() else connected_roots(roots.unionByName(links))
+    return _merge_classes(roots, _links(texts, tiles, scheme))
+
+
+def _merge_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Join up the classes that further links bridge. Only their roots take part in the search."""
+    first, second = F.coalesce("first", "node"), F.coalesce("second", "root")
+    merged = connected_roots(
+        links.join(roots.toDF("node", "first"), "node", "left")
+        .join(roots.toDF("root", "second"), "root", "left")
+        .where(first != second)
+        .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    )
+    moved = roots.join(merged.toDF("root", "least"), "root", "left")
+    return moved.select("node", F.coalesce("least", "root").alias("root")).unionByName(merged)
 
 
 def _bucket_members(texts: DataFrame, scheme: PartEnum) -> DataFrame:
