@@ -7,7 +7,7 @@ edges never grows, and the number of passes grows with the logarithm of a chain'
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revload.sources.scratch import materialize
+from revload.sources.scratch import materialize, release
 
 
 def link_by_shared_label(rows: DataFrame, node: str, label: str) -> DataFrame:
@@ -27,7 +27,8 @@ def connected_roots(edges: DataFrame) -> DataFrame:
     """From edges to a smaller ``root``, one edge per ``node`` to the least of its component."""
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(earlier)
     return edges
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revload.operators.stacking import literal_rows
-from revload.sources.scratch import materialize
+from revload.sources.scratch import materialize, release
 
 
 def best_per_key(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
@@ -45,9 +45,10 @@ def with_cumulative_sums(rows: DataFrame, order: list[Column], measures: list[st
     partitions, is collected to find what precedes each range.
     """
     # The rows are stored first because finding the ranges takes a pass of its own over them.
-    ranged = materialize(
-        materialize(rows).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
+    stored = materialize(rows)
+    ranged = stored.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    release(stored)
     sums = ranged.groupBy("_range").agg(
         F.count("*").alias("_rows_before"),
         *[F.sum(measure).alias(f"_before_{measure}") for measure in measures],

@@ -1,11 +1,14 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revload.sources.folders import Folder
 
+_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -16,7 +19,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back: lineage is cut and Spark learns their size."""
     folder = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(folder.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the files of a result of :func:`materialize` that nothing will read again.
+
+    Only the folder that was made for it goes. Any other DataFrame is left alone.
+    """
+    if folder := _FOLDERS.pop(stored, None):
+        folder.remove_temporary()
 
 
 def _shared_root(spark: SparkSession) -> str:
