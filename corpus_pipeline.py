@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revload.llm import jaccard_join, mixing, pieces, pii, toxicity
 from revload.llm.corpus import read_table, tokenizer_file
 from revload.llm.queries import PIECE_MODEL, RECIPE, toxicity_model
-from revload.sources.scratch import materialize
+from revload.sources.scratch import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +64,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a folder."""
+    """Apply the stages to the ``documents`` of a folder, keeping two results at most at a time."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
