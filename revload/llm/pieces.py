@@ -21,6 +21,7 @@ from revload.llm.transducers import (
     ModelProto,
     Normaliser,
     Piece,
+    UnknownRuns,
     check_supported,
     read_model,
 )
@@ -35,8 +36,9 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Add the ``ids`` of the pieces of ``text``, as the model's library gives them.
 
-    BPE and unigram models with byte fallback are supported; others raise ``ValueError``. Of
-    equally good unigram paths, that with the longer last piece wins. No begin or end id is added.
+    BPE and unigram models are supported, with or without a character map and byte fallback; one
+    that would be encoded otherwise than by its library raises ``ValueError``. Of equally good
+    unigram paths, that with the longer last piece wins. No begin or end id is added.
 
     Null and empty texts have no ids, long ones are encoded whole, repeated rows are each encoded,
     and an empty table stays empty. Other columns pass through; one named ``ids`` is replaced.
@@ -58,7 +60,8 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
 def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
     """Like :func:`encode`, with ``n_tokens`` and ``round_trip``: whether decoding gives the text.
 
-    It does not where the normaliser loses something: U+2581 in a text comes back as a space.
+    It does not where the model loses something: U+2581 in a text comes back as a space, a
+    character map rewrites, and without byte fallback all unknown characters read the same.
     """
     model = read_model(model_path)
     there_and_back = partial(_there_and_back, _Encoder(model), _Decoder(model))
@@ -76,7 +79,7 @@ class _Encoder:
         check_supported(model)
         self._normaliser = Normaliser(model)
         self._lexicon = Lexicon(model)
-        self._fallback = ByteFallback(model)
+        self._fallback = (ByteFallback if model.trainer_spec.byte_fallback else UnknownRuns)(model)
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -91,7 +94,8 @@ class _Encoder:
         )
         lengths = self._offsets[paths + 1] - self._offsets[paths]
         ids = self._ids[ranges(self._offsets[paths], lengths)]
-        return list_array(offsets_of(lengths)[np.searchsorted(cuts, offsets)], ids)
+        ids, edges = self._fallback.join(ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)])
+        return list_array(edges, ids)
 
     def _search(self, points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Find and keep the best paths of stretches laid end to end; return the paths' numbers."""

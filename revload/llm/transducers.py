@@ -1,6 +1,6 @@
 """A SentencePiece model compiled into a cascade of weighted finite-state transducers.
 
-    ids = shortest path of  text o Normaliser o Lexicon o MergeOrder o ByteFallback
+    ids = shortest path of  text o CharacterMap o Normaliser o Lexicon o MergeOrder o ByteFallback
 
 Weights are tropical: they add along a path, and the least path wins. A unigram model's pieces
 weigh their negative log probability. A BPE model has no such weights, but a sequence of pieces is
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from revload.llm.arrays import HashIndex, Memo, offsets_of
+from revload.llm.character_map import CharacterMap
 from revload.llm.words import as_text, code_points
 
 SPACE_MARK = "▁"
@@ -43,8 +44,7 @@ def check_supported(model: ModelProto) -> None:
     kinds = {piece.type for piece in model.pieces}
     faults = {
         "is neither BPE nor unigram": trainer.model_type > TrainerSpec.BPE,
-        "has no byte fallback": not trainer.byte_fallback,
-        "has a character map": rules.precompiled_charsmap,
+        "rewrites decoded text": model.denormalizer_spec.precompiled_charsmap,
         "marks spaces in an unusual way": (
             trainer.treat_whitespace_as_suffix or not rules.escape_whitespaces
         ),
@@ -58,20 +58,33 @@ def check_supported(model: ModelProto) -> None:
 class Normaliser:
     """A three-state transducer that marks spaces, adds the first and may drop surplus ones.
 
-    An arc writes nothing (0), its own character (1), or a space mark and that character (2).
+    An arc writes nothing (0), its own character (1), or a space mark and that character (2). It
+    reads what the model's character map writes, if there is one.
     """
 
     IN_WORD, AFTER_SPACE, START = range(3)
 
     def __init__(self, model: ModelProto):
-        self._squeezes = model.normalizer_spec.remove_extra_whitespaces
-        first = 1 + model.normalizer_spec.add_dummy_prefix
+        rules = model.normalizer_spec
+        self._map = CharacterMap(rules.precompiled_charsmap) if rules.precompiled_charsmap else None
+        self._squeezes = rules.remove_extra_whitespaces
+        self._marks_erased_texts = rules.add_dummy_prefix and not self._squeezes
+        first = 1 + rules.add_dummy_prefix
         on_other = [1, 2, first] if self._squeezes else [1, 1, first]
         on_space = [0, 0, 0] if self._squeezes else on_other
         self._writes = np.array([on_other, on_space], np.uint8).T.ravel()
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The code points written for the texts, and the texts' offsets in them."""
+        if self._map is None:
+            return self._mark_spaces(texts)
+        points, offsets = self._mark_spaces(self._map.apply(texts))
+        erased = (np.diff(offsets) == 0) & (pc.binary_length(texts).to_numpy() > 0)
+        marked = erased & self._marks_erased_texts
+        points = np.insert(points, offsets[:-1][marked], ord(SPACE_MARK))
+        return points, offsets + offsets_of(marked)
+
+    def _mark_spaces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._squeezes:
             texts = pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), f" {SPACE_MARK}")
         points, offsets = code_points(texts)
@@ -239,6 +252,26 @@ class ByteFallback:
         ids[ids == self._unknown] = self._ids[spelt]
         return ids, offsets_of(counts)
 
+    def join(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of whole texts, from those of their stretches laid end to end."""
+        return ids, offsets
+
+
+class UnknownRuns:
+    """In place of :class:`ByteFallback`: one unknown id for each run of unknown characters."""
+
+    def __init__(self, model: ModelProto):
+        self._unknown = model.trainer_spec.unk_id
+
+    def apply(self, points: np.ndarray, written: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return written[written >= 0], offsets_of(written >= 0)
+
+    def join(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        in_run = np.append(False, ids == self._unknown)
+        in_run[offsets] = False
+        kept = (ids != self._unknown) | ~in_run[:-1]
+        return ids[kept], offsets_of(kept)[offsets]
+
 
 def _pair_codes(points: np.ndarray) -> np.ndarray:
     """A small code for each two neighbours. Pairs that share one merely cost a cut point."""

@@ -3,8 +3,8 @@
 import random
 
 import pytest
-from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import TrainerSpec
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from revload.llm import pieces, queries
 from revload.llm.corpus import tokenizer_file
@@ -12,14 +12,36 @@ from revload.llm.transducers import Piece, read_model
 from tests.llm.corpora import AWKWARD_TEXTS, numbered, stored_texts, table
 from tests.results import physical_plan, rows_of
 
+VARIANTS = [
+    "as_published",
+    "unigram",
+    "squeezing",
+    "no_prefix",
+    "nfkc",
+    "no_bytes",
+    "unigram+squeezing+nfkc+no_bytes",
+]
 
-@pytest.fixture(params=["as_published", "unigram", "squeezing", "no_prefix"])
+# Characters that NFKC composes, expands, erases or turns into spaces, and some that no piece has.
+REWRITTEN = "aeAE \t\x01\u0301\u0302\u0323\u1100\u1161\u11a8\u3000\u200bｶﾞﬁ¨㍿ﷺ😀ꙮ"
+
+
+@pytest.fixture(params=VARIANTS)
 def model_path(request, tmp_path):
     """The published model, and variants of it with other settings and made-up weights."""
     model, draw = read_model(tokenizer_file("piece_bpe_32k.model")), random.Random(2)
-    model.normalizer_spec.remove_extra_whitespaces = request.param == "squeezing"
-    model.normalizer_spec.add_dummy_prefix = request.param != "no_prefix"
-    if request.param == "unigram":
+    traits = request.param.split("+")
+    model.normalizer_spec.remove_extra_whitespaces = "squeezing" in traits
+    model.normalizer_spec.add_dummy_prefix = "no_prefix" not in traits
+    if "nfkc" in traits:
+        built_in = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+        rules = ModelProto.FromString(built_in).normalizer_spec
+        model.normalizer_spec.precompiled_charsmap = rules.precompiled_charsmap
+    if "no_bytes" in traits:
+        model.trainer_spec.byte_fallback = False
+        for piece in model.pieces:
+            piece.type = Piece.CONTROL if piece.type == Piece.BYTE else piece.type
+    if "unigram" in traits:
         model.trainer_spec.model_type = TrainerSpec.UNIGRAM
         for piece in model.pieces:
             piece.score = -draw.randrange(4, 12) if piece.type == Piece.NORMAL else 0
@@ -33,7 +55,7 @@ def test_encoding_gives_the_librarys_ids(spark, model_path):
     spellings = [library.id_to_piece(n).replace("▁", " ") for n in range(259, len(library))]
     texts = AWKWARD_TEXTS + [
         "".join(draw.choices(parts, k=draw.randrange(14)))
-        for parts in (spellings, spellings[:400], "ab  -=\n▁😀")
+        for parts in (spellings, spellings[:400], "ab  -=\n▁😀", REWRITTEN)
         for _ in range(400)
     ]
     texts += ["".join(draw.choices(letters, k=5_000)) for letters in ("aeinrst", "ab", " ")]
@@ -67,11 +89,11 @@ def test_only_a_space_mark_fails_the_round_trip(spark):
     assert [row.round_trip for row in coded] == ["▁" not in (row.text or "") for row in coded]
 
 
-def test_a_model_without_byte_fallback_is_refused(spark, tmp_path):
+def test_a_model_with_user_defined_pieces_is_refused(spark, tmp_path):
     model = read_model(tokenizer_file("piece_bpe_32k.model"))
-    model.trainer_spec.byte_fallback = False
+    model.pieces.add(piece="<turn>", type=Piece.USER_DEFINED)
     (tmp_path / "plain.model").write_bytes(model.SerializeToString())
-    with pytest.raises(ValueError, match="has no byte fallback"):
+    with pytest.raises(ValueError, match="has user-defined"):
         pieces.encode(numbered(spark, []), str(tmp_path / "plain.model"))
 
 
