@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revload.llm.corpus import integers, let, whole_text
+from revload.operators.components import connected_roots
+from revload.operators.joins import salted_join
 from revload.sources.scratch import materialize
 
 # The commonest function words of English, German, French and Spanish.
@@ -27,6 +29,8 @@ COMMON_WORDS = tuple(
 
 SIGNATURE_BITS = 48
 
+_BUCKET = ["signature", "partition"]
+
 
 @dataclass(frozen=True)
 class SpotSigs:
@@ -102,6 +106,30 @@ def is_alike(left: Column, right: Column, threshold: float) -> Column:
     ).otherwise(False)
 
 
+def classes(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``doc_id`` and ``class_id``, the least id that a chain of :func:`match` leads to, per row.
+
+    No bucket is expanded into its pairs. Each set is compared with one pivot of each of its
+    buckets, which joins up near copies with linear work. Then only the sets outside a bucket's
+    largest class are compared with the rest of it, so no link between classes is lost.
+
+    Rows without a signature are classes of their own, and those without an id get a null class.
+    Repeated rows are each answered, other columns are ignored, and no rows give no rows.
+    """
+    rows, sets = _distinct_sets(signed)
+    members = _bucket_members(sets, threshold)
+    pivots = materialize(members.groupBy(*_BUCKET).agg(F.min("entry").alias("other")))
+    roots = connected_roots(_links(salted_join(members, pivots, _BUCKET, "inner"), sets, threshold))
+    roots = connected_roots(roots.union(_links(_across_classes(members, roots), sets, threshold)))
+
+    rooted = sets.join(roots.toDF("digest", "root"), "digest", "left").select(
+        "digest", "id", F.coalesce("root", "digest").alias("root")
+    )
+    least = materialize(rooted.groupBy("root").agg(F.min("id").alias("class_id")))
+    named = salted_join(rooted, least, ["root"], "inner").select("digest", "class_id")
+    return _per_row(rows, named, "class_id")
+
+
 def match(signed: DataFrame, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """All rows of (``doc_id``, ``signatures``) that are alike, as membership and pairs.
 
@@ -110,42 +138,45 @@ def match(signed: DataFrame, threshold: float = 0.8) -> tuple[DataFrame, DataFra
     reach the threshold, ties included. Rows without an id or a signature match nothing.
 
     Sets meet only within a length partition, and only through the rarest signatures that they
-    could not do without, so boilerplate pairs nothing up; nor do copies, which count once.
+    could not do without, so boilerplate pairs nothing up; nor do copies, which count once. A group
+    of near copies has as many links as pairs; :func:`classes` does without them.
     """
-    usable = F.col("doc_id").isNotNull() & (F.size("signatures") > 0)
-    rows = materialize(
-        signed.select("doc_id", "signatures", F.md5(as_string(F.col("signatures"))).alias("digest"))
+    rows, sets = _distinct_sets(signed)
+    members = _bucket_members(sets, threshold)
+    others = members.withColumnRenamed("entry", "other")
+    pairs = _alike_among(salted_join(members, others, _BUCKET, "inner"), sets, threshold).select(
+        F.least("left_id", "right_id").alias("left_id"),
+        F.greatest("left_id", "right_id").alias("right_id"),
+        "likeness",
     )
+    firsts = sets.select("digest", F.col("id").alias("representative"))
+    return _per_row(rows, firsts, "representative"), pairs.where(pairs.left_id < pairs.right_id)
+
+
+def _lengths_allow(left: Column, right: Column, threshold: float) -> Column:
+    return F.least(left, right) >= threshold * F.greatest(left, right) - 1e-9
+
+
+def _distinct_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ``digest`` of their set, null if they match nothing; and each set once."""
+    usable = F.col("doc_id").isNotNull() & (F.size("signatures") > 0)
+    digest = F.when(usable, F.md5(as_string(F.col("signatures"))))
+    rows = materialize(signed.select("doc_id", "signatures", digest.alias("digest")))
     sets = materialize(
-        rows.where(usable)
+        rows.dropna(subset="digest")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("id"), F.first("signatures").alias("signatures"))
     )
-    members = (
-        rows.where(usable)
-        .join(sets.select("digest", "id"), "digest")
-        .select("doc_id", F.col("id").alias("representative"))
-        .union(rows.where(~usable.eqNullSafe(True)).select("doc_id", "doc_id"))
-    )
-    left, right = (sets.toDF(side, f"{side}_id", f"{side}_set") for side in ("left", "right"))
-    pairs = (
-        _candidates(sets, threshold)
-        .join(left, "left")
-        .join(right, "right")
-        .select(
-            F.least("left_id", "right_id").alias("left_id"),
-            F.greatest("left_id", "right_id").alias("right_id"),
-            likeness(F.col("left_set"), F.col("right_set")).alias("likeness"),
-        )
-    )
-    return members, pairs.where((pairs.likeness >= threshold) & (pairs.left_id < pairs.right_id))
+    return rows.drop("signatures"), sets
 
 
-def _lengths_allow(left: Column, right: Column, threshold: float) -> Column:
-    return F.least(left, right) >= threshold * F.greatest(left, right) - 1e-9
+def _per_row(rows: DataFrame, of_sets: DataFrame, name: str) -> DataFrame:
+    joined = salted_join(rows, of_sets, ["digest"], "left")
+    return joined.select("doc_id", F.coalesce(name, "doc_id").alias(name))
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+def _bucket_members(sets: DataFrame, threshold: float) -> DataFrame:
+    """A set's ``entry`` under its rarest signatures, in its partition and, as guest, the next."""
     postings = sets.select(
         "digest",
         F.size("signatures").alias("length"),
@@ -155,20 +186,52 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     holders = materialize(postings.groupBy("signature").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("digest").orderBy(F.desc("count"), "signature")
     index = materialize(
-        postings.join(holders, "signature")
+        salted_join(postings, holders, ["signature"], "inner")
         .withColumn("reach", F.row_number().over(commonest_first))
         .where(F.col("reach") >= threshold * F.col("length") - 1e-9)
-        .select("signature", "partition", F.struct("length", "digest").alias("longer"))
+        .drop("count", "reach")
     )
-    shorter = index.select(
+    return index.withColumn("is_guest", F.explode(F.lit([False, True]))).select(
         "signature",
-        F.explode(F.array("partition", F.col("partition") + 1)).alias("partition"),
-        F.col("longer").alias("shorter"),
+        (F.col("partition") + F.col("is_guest").cast("int")).alias("partition"),
+        F.struct("is_guest", "digest", "length").alias("entry"),
     )
-    return (
-        shorter.join(index, ["signature", "partition"])
-        .where(F.col("shorter") < F.col("longer"))
-        .where(_lengths_allow(F.col("shorter.length"), F.col("longer.length"), threshold))
-        .select(F.col("shorter.digest").alias("left"), F.col("longer.digest").alias("right"))
+
+
+def _across_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each ``entry`` with every ``other`` of another class, unless that is the bucket's largest."""
+    placed = materialize(
+        members.join(roots, F.col("entry.digest") == F.col("node"), "left").select(
+            *_BUCKET, "entry", F.coalesce("root", "entry.digest").alias("root")
+        )
+    )
+    divided = materialize(
+        placed.groupBy(*_BUCKET, "root")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(F.max(F.struct("count", "root")).root.alias("largest"), F.count("*").alias("classes"))
+        .where(F.col("classes") > 1)
+    )
+    outside = salted_join(placed, divided, _BUCKET, "left_semi", F.col("root") != F.col("largest"))
+    outsiders = outside.withColumnsRenamed({"entry": "other", "root": "other_root"})
+    return salted_join(placed, outsiders, _BUCKET, "inner", F.col("root") != F.col("other_root"))
+
+
+def _alike_among(met: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The sets of ``entry`` and ``other`` that are alike, once, as digests ``left`` > ``right``."""
+    entry, other = F.col("entry"), F.col("other")
+    pairs = materialize(
+        met.where((entry.digest != other.digest) & ~(entry.is_guest & other.is_guest))
+        .where(_lengths_allow(entry.length, other.length, threshold))
+        .select(F.greatest(entry.digest, other.digest), F.least(entry.digest, other.digest))
+        .toDF("left", "right")
         .distinct()
     )
+    for side in ("left", "right"):
+        pairs = salted_join(pairs, sets.toDF(side, f"{side}_id", f"{side}_set"), [side], "inner")
+    compared = pairs.withColumn("likeness", likeness(F.col("left_set"), F.col("right_set")))
+    return compared.where(F.col("likeness") >= threshold)
+
+
+def _links(met: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    return _alike_among(met, sets, threshold).select("left", "right").toDF("node", "root")

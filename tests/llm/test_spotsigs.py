@@ -1,6 +1,7 @@
 """Spot signatures and their matcher against plain sets."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from revload.llm import spotsigs
 from revload.llm.spotsigs import SpotSigs
+from revload.sources.scratch import materialize
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, invented_words, numbered, table
 from tests.results import physical_plan, rows_of
 
@@ -78,3 +80,32 @@ def test_the_matcher_finds_every_pair_of_different_sets(spark, threshold):
         for i, j in combinations(sorted(set(firsts)), 2)
         if sets[i] and jaccard(sets[i], sets[j]) >= threshold
     ]
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.9])
+def test_classes_are_the_components_of_all_matches(spark, threshold):
+    texts = variants() + AWKWARD_TEXTS * 2
+    sets, least = [chains(text) for text in texts], list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if sets[i] and jaccard(sets[i], sets[j]) >= threshold:
+            joined = {least[i], least[j]}
+            least = [min(joined) if own in joined else own for own in least]
+    found = spotsigs.classes(spotsigs.fingerprint(numbered(spark, texts)), threshold)
+    assert rows_of(found) == list(enumerate(least))
+
+
+def test_near_copies_become_a_class_without_being_paired_up(spark, monkeypatch):
+    stored = []
+
+    def counting(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(spotsigs, "materialize", counting)
+    rows = [(n, [*range(20), 100 + n], "clash") for n in [*range(500), 7]]
+    rows += [(None, rows[0][1], None), (500, None, None), (501, [], None)]
+    signed = table(spark, rows, "doc_id long, signatures array<long>, digest string")
+    expected = [(n, 0) for n in [*range(500), 7]] + [(None, None), (500, 500), (501, 501)]
+    assert Counter(map(tuple, spotsigs.classes(signed).collect())) == Counter(expected)
+    assert sum(pairs.count() for pairs in stored if pairs.columns == ["left", "right"]) == 499
+    assert spotsigs.classes(signed.limit(0)).isEmpty()
