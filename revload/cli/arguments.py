@@ -137,7 +137,13 @@ def _calendar(parser: ArgumentParser) -> None:
 
 
 def _fact(parser: ArgumentParser) -> None:
-    parser.add_argument("--buckets", type=int, help="store the fact in so many buckets by company")
+    layout = parser.add_mutually_exclusive_group()
+    layout.add_argument("--buckets", type=int, help="store the fact in so many buckets by company")
+    layout.add_argument(
+        "--by-month",
+        action="store_true",
+        help="store the fact by month, so that a refresh rewrites only the months that it reaches",
+    )
     parser.add_argument(
         "--legacy-rules",
         dest="rules",

@@ -51,7 +51,8 @@ def build_silver(args: Namespace) -> None:
 
 def build_gold(args: Namespace) -> None:
     """Build the company-by-month fact from silver."""
-    state = gold.store_fact(_lake(args), args.as_of, args.rules, buckets=args.buckets)
+    layout = {"buckets": args.buckets, "by_month": args.by_month}
+    state = gold.store_fact(_lake(args), args.as_of, args.rules, **layout)
     _print_row_counts({gold.FACT: state.rows})
 
 
@@ -215,7 +216,7 @@ def _limits(args: Namespace) -> silver.CalendarLimits:
 
 
 def _options(args: Namespace) -> rebuild.BuildOptions:
-    return rebuild.BuildOptions(_limits(args), args.rules, args.buckets)
+    return rebuild.BuildOptions(_limits(args), args.rules, args.buckets, args.by_month)
 
 
 def _entities(args: Namespace) -> list[Entity]:

@@ -90,13 +90,15 @@ def store_fact(
     rules: SpikeRules = STANDARD_RULES,
     silver: Silver | None = None,
     buckets: int | None = None,
+    by_month: bool = False,
     **notes: Any,
 ) -> TableState:
     """Overwrite the gold table from the stored silver tables, or from the ones given.
 
     Stored in ``buckets`` by company, the fact is never shuffled again by a report that follows
     companies through time. With as many buckets as shuffle partitions that costs no shuffle here
-    either.
+    either. Stored ``by_month`` instead, which costs one, it lets a refresh leave alone the files of
+    all months before the earliest change.
     """
     notes |= {"as_of": as_of.isoformat(), "rules": asdict(rules)}
     if silver is None:
@@ -105,7 +107,8 @@ def store_fact(
     by_company = Buckets("company_id", buckets) if buckets else None
     months = calendar_range(silver.calendar)
     fact = build_months(silver, months, as_of, rules)
-    return fact_table(lake).overwrite(fact, by_company, months=asdict(months), **notes)
+    monthly_by = "metric_month" if by_month else None
+    return fact_table(lake).overwrite(fact, by_company, monthly_by, months=asdict(months), **notes)
 
 
 def fact_table(lake: Lakehouse) -> Table:

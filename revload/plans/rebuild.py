@@ -4,6 +4,7 @@ import logging
 import re
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,11 +26,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BuildOptions:
-    """How a rebuild limits the calendar, flags spikes and buckets the fact."""
+    """How a rebuild limits the calendar, flags spikes and lays out the fact."""
 
     limits: CalendarLimits = UNLIMITED
     rules: SpikeRules = STANDARD_RULES
     buckets: int | None = None
+    by_month: bool = False
+
+    def store_fact(self, lake: Lakehouse, as_of: date, **notes: Any) -> TableState:
+        layout = {"buckets": self.buckets, "by_month": self.by_month}
+        return gold.store_fact(lake, as_of, self.rules, **layout, **notes)
 
 
 USUAL_OPTIONS = BuildOptions()
@@ -54,7 +60,7 @@ def rebuild_all(
     loads = bronze_layer.load_layer(lake, lines)
     rows = {name: load.rows_loaded for name, load in loads.items()}
     rows |= silver_layer.store_layer(lake, bronze_layer.read_layer(lake), as_of, options.limits)
-    rows[gold.FACT] = gold.store_fact(lake, as_of, options.rules, buckets=options.buckets).rows
+    rows[gold.FACT] = options.store_fact(lake, as_of).rows
     checks = validation.validate_layers(lake, as_of).collect()
     for check in checks:
         log.log(
@@ -76,7 +82,7 @@ def republish(
     Returns its rows by plain folder and by catalog name, and for the fact its revenue and load.
     """
     silver_layer.store_layer(lake, bronze, as_of, options.limits)
-    gold.store_fact(lake, as_of, options.rules, buckets=options.buckets)
+    options.store_fact(lake, as_of)
     spark, figures = lake.spark, []
     for table in [*map(lake.silver, Silver._fields), gold.fact_table(lake)]:
         rows = spark.read.load(table.folder.uri, lake.file_format, recursiveFileLookup=True)
@@ -120,9 +126,7 @@ def resumable_rebuild(
         states[name] = finished(lake.silver(name)) or silver_layer.store_table(
             lake, name, bronze, as_of, options.limits, **stamp
         )
-    states[gold.FACT] = finished(gold.fact_table(lake)) or gold.store_fact(
-        lake, as_of, options.rules, buckets=options.buckets, **stamp
-    )
+    states[gold.FACT] = finished(gold.fact_table(lake)) or options.store_fact(lake, as_of, **stamp)
     return states
 
 

@@ -3,7 +3,8 @@
 Months up to the previous as-of date are *closed*, if both calendars have them and the month
 before. Their rows are copied unless a change reaches back into them, in which case that company
 alone is *restated*. The other months are built for all companies, from those months' tickets only.
-This is so for feeds of any size: only whether the restated companies are broadcast varies.
+This is so for feeds of any size: only whether the restated companies are broadcast varies. In a fact
+that is stored by month, the closed months that no change reaches are neither read nor written.
 """
 
 import logging
@@ -94,14 +95,18 @@ def update_fact(lake: Lakehouse, as_of: date) -> TableState:
     closed, touched = _changed_since(lake, stored, new)
     log.info("%s keeps %d closed months", table.name, closed.last - closed.first + 1)
     month = F.col("metric_month")
-    reported = table.read_folder().where(closed.holds_month(month))
     parts = new.build_outside(closed, new.months.last)
     reached, companies = _restated(touched, closed)
+    copied = table.read_months(_numbers(reached)) if stored.monthly_by else table.read_folder()
+    reported = copied.where(closed.holds_month(month))
     if reached:
         parts.append(new.build(reached, companies))
         is_restated = (F.col("company_id") == F.col("restated")) & reached.holds_month(month)
         reported = reported.join(companies.toDF("restated"), is_restated, "left_anti")
-    return table.rewrite(stored, stack(reported, *parts), **notes)
+    if not stored.monthly_by:
+        return table.rewrite(stored, stack(reported, *parts), **notes)
+    replaced = (_numbers(gold.months_of(stored)) - _numbers(closed)) | _numbers(reached)
+    return table.rewrite_months(stored, replaced, stack(reported, *parts), **notes)
 
 
 def with_feeds(
@@ -181,10 +186,14 @@ def restatements(reported: DataFrame, refreshed: DataFrame, reported_as_of: date
     )
 
 
+def _numbers(months: MonthRange) -> set[int]:
+    return set(range(months.first, months.last + 1))
+
+
 def _read_silver(lake: Lakehouse, months: MonthRange) -> Silver:
     def read(table: Table) -> DataFrame:
         if table.stored_state().monthly_by:
-            return table.read_months(range(months.first, months.last + 1))
+            return table.read_months(_numbers(months))
         return table.read_folder()
 
     return Silver(*(read(lake.silver(name)) for name in Silver._fields))

@@ -21,7 +21,8 @@ from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from revload.functions.dates import utc_month
 from revload.sources.folders import Folder
@@ -120,7 +121,7 @@ class Table:
         return self._publish(rows, before, planned, [self.folder])
 
     def rewrite_months(
-        self, before: TableState, months: Container[int | None], rows: DataFrame, **notes: Any
+        self, before: TableState, months: Container[int | None], rows: DataFrame, /, **notes: Any
     ) -> TableState:
         """Like :meth:`rewrite` for some months only. New columns read as null in the others."""
         folders = self._month_folders(months)
@@ -223,7 +224,9 @@ class Table:
         if state.buckets:
             self._write_buckets(rows, folder, state)
         elif state.monthly_by:
-            dated = rows.withColumn(_MONTH, utc_month(state.monthly_by)).hint("rebalance", _MONTH)
+            is_date = state.schema[state.monthly_by].dataType == DateType()
+            month = F.trunc(state.monthly_by, "month") if is_date else utc_month(state.monthly_by)
+            dated = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH)
             dated.write.save(folder.uri, state.file_format, partitionBy=_MONTH)
             if not folder.last_match(f"{_MONTH}=*"):
                 # Without any file, other readers could not tell the table's columns.

@@ -116,6 +116,27 @@ def test_a_refresh_equals_building_anew_as_foretold(spark, lake, caplog, case, c
     assert refresh.refresh(lake, feeds, JULY) == refreshed
 
 
+@pytest.mark.parametrize("case", FEEDS)
+def test_a_fact_stored_by_month_is_refreshed_alike(spark, lake, case):
+    feeds = change_feeds(spark, **FEEDS[case])
+    start(spark, lake, by_month=True)
+    refreshed, expected = refresh.refresh(lake, feeds, JULY), built_anew(spark, feeds)
+    assert (stored_fact(lake), refreshed.rows) == (expected, len(expected))
+
+
+def test_a_refresh_leaves_the_month_folders_before_its_earliest_change(spark, lake):
+    start(spark, lake, by_month=True)
+    table = gold.fact_table(lake)
+    before = set(table.read().inputFiles())
+    late = change_feeds(spark, tickets=[change(1, ticket("T-7", "B", "2026-05-09"))])
+
+    refresh.refresh(lake, late, JULY)
+
+    kept = {file.split("/")[-2] for file in before & set(table.read().inputFiles())}
+    assert kept == {"month=2026-03-01", "month=2026-04-01"}
+    assert stored_fact(lake) == built_anew(spark, late)
+
+
 def test_changes_too_many_to_broadcast_give_the_same_fact(spark, lake, caplog, monkeypatch):
     caplog.set_level("INFO", "revload")
     feeds = change_feeds(spark, **FEEDS["late and moved"])
