@@ -35,7 +35,7 @@ from revload.llm.shards import (
 )
 from revload.llm.workers import batch_function, ship_package, slices
 from revload.operators.components import connected_roots
-from revload.operators.joins import lookup_join
+from revload.operators.joins import lookup_join, salted_join
 from revload.operators.repeats import one_row_per_key
 from revload.sources.scratch import materialize
 
@@ -100,27 +100,58 @@ def similar_pairs(
     ``right_id`` and ``jaccard`` for every two representatives that link. Copies cost nothing here,
     but a group of near copies has as many links as pairs.
     """
-    ship_package(docs.sparkSession)
-    usable = F.col("node").isNotNull() & F.col("text").rlike(WORD)
-    rows = _texts(docs).withColumn("digest", F.sha2("text", 256))
-    distinct = materialize(
-        rows.where(usable)
-        .groupBy("digest")
-        .agg(F.min("node").alias("node"), F.first("text").alias("text"))
-    )
-    members = (
-        rows.where(usable)
-        .join(distinct.select("digest", F.col("node").alias("representative")), "digest")
-        .select(F.col("node").alias("doc_id"), "representative")
-        .union(rows.where(~usable).select("node", "node"))
+    rows, distinct = _distinct_texts(docs)
+    firsts = distinct.select("digest", F.col("node").alias("first"))
+    members = salted_join(rows, firsts, ["digest"], "left").select(
+        F.col("node").alias("doc_id"), F.coalesce("first", "node").alias("representative")
     )
-    texts = distinct.drop("digest")
-    candidates = materialize(_unchecked(materialize(_bucket_members(texts, scheme))))
-    tiles = _in_tiles(texts, _tiles_across_buckets(candidates, _cells(candidates, cell)))
+    tiles = _every_tile(distinct.select("node", "text"), scheme, cell)
     columns = "left_id long, right_id long, jaccard double"
     return members, tiles.applyInArrow(lambda tile: _pairs_of_tile(scheme, tile), columns)
 
 
+def link_counts(
+    docs: DataFrame, scheme: PartEnum = PartEnum(), cell: CellSize = CellSize()
+) -> DataFrame:
+    """``doc_id`` and ``n_links``, the number of other rows that it links with, for each row.
+
+    Copies are compared once and weigh by their number, and links are summed within each tile, so
+    no pair is ever shuffled. Rows without words or without an id have no links; repeated rows link
+    with each other. Other columns are ignored, and an empty table gives an empty result.
+    """
+    rows, distinct = _distinct_texts(docs)
+    # An id may come with several texts, so the texts go by their hashes here.
+    name = F.xxhash64("digest").alias("node")
+    tiles = _every_tile(distinct.select(name, "text", "copies"), scheme, cell)
+    counts = materialize(
+        tiles.applyInArrow(lambda tile: _link_counts_of_tile(scheme, tile), "node long, links long")
+        .union(distinct.select(name, F.col("copies") - 1))
+        .groupBy("node")
+        .agg(F.sum("links").alias("links"))
+    )
+    named = rows.select(F.col("node").alias("doc_id"), name)
+    counted = salted_join(named, counts, ["node"], "left")
+    return counted.select("doc_id", F.coalesce("links", F.lit(0)).alias("n_links"))
+
+
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``digest``, null if it cannot link; and each text's least id and ``copies``."""
+    usable = F.col("node").isNotNull() & F.col("text").rlike(WORD)
+    rows = _texts(docs).withColumn("digest", F.when(usable, F.sha2("text", 256)))
+    distinct = rows.where(usable).groupBy("digest")
+    distinct = distinct.agg(
+        F.min("node").alias("node"), F.first("text").alias("text"), F.count("*").alias("copies")
+    )
+    return materialize(rows.drop("text")), materialize(distinct)
+
+
+def _every_tile(texts: DataFrame, scheme: PartEnum, cell: CellSize) -> GroupedData:
+    """Tiles in which each two texts of a bucket meet, whatever their classes."""
+    ship_package(texts.sparkSession)
+    candidates = materialize(_unchecked(materialize(_bucket_members(texts, scheme))))
+    return _in_tiles(texts, _tiles_across_buckets(candidates, _cells(candidates, cell)))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
 
@@ -336,15 +367,24 @@ def _forest_of_tile(scheme: PartEnum, tile: pa.Table) -> pa.Table:
 
 
 def _pairs_of_tile(scheme: PartEnum, tile: pa.Table) -> pa.Table:
-    """The links between a tile's two cells, or within its only one."""
-    jaccard = _similarities(scheme, tile)
-    nodes, cells = tile["node"].to_numpy(), tile["cell"].to_numpy()
-    is_its_own = (cells[:, None] != cells) | (cells == cells[0]).all()
-    left, right = np.nonzero((jaccard > 0) & is_its_own & (nodes[:, None] < nodes))
+    jaccard, nodes = _own_similarities(scheme, tile), tile["node"].to_numpy()
+    left, right = np.nonzero((jaccard > 0) & (nodes[:, None] < nodes))
     columns = [nodes[left], nodes[right], jaccard[left, right]]
     return pa.table(columns, ["left_id", "right_id", "jaccard"])
 
 
+def _link_counts_of_tile(scheme: PartEnum, tile: pa.Table) -> pa.Table:
+    linked = _own_similarities(scheme, tile) > 0
+    np.fill_diagonal(linked, False)
+    return pa.table({"node": tile["node"], "links": linked @ tile["copies"].to_numpy()})
+
+
+def _own_similarities(scheme: PartEnum, tile: pa.Table) -> np.ndarray:
+    """The :func:`_similarities` between a tile's two cells, or within its only one."""
+    cells = tile["cell"].to_numpy()
+    return _similarities(scheme, tile) * ((cells[:, None] != cells) | (cells == cells[0]).all())
+
+
 def _similarities(scheme: PartEnum, tile: pa.Table) -> np.ndarray:
     """The Jaccard of each two different documents of a tile if they link, or else 0."""
     features, sizes = scheme.sets(tile["text"].combine_chunks())

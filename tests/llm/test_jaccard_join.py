@@ -1,6 +1,7 @@
 """PartEnum signatures and the join built on them, against comparing every pair."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -13,6 +14,7 @@ from revload.llm.arrays import mix
 from revload.llm.jaccard_join import (
     CellSize,
     drop_near_duplicates,
+    link_counts,
     near_duplicate_classes,
     similar_pairs,
 )
@@ -106,6 +108,16 @@ def test_every_link_between_different_texts_is_reported_once(spark):
     ]
 
 
+def test_each_row_is_told_its_number_of_links(spark):
+    texts = tangled_texts()
+    rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2])]
+    sets = [set() if i is None else shingles(text) for i, text in rows]
+    links = [sum(5 * len(a & b) >= 4 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    found = link_counts(table(spark, rows), cell=CellSize(documents=25)).collect()
+    assert Counter(map(tuple, found)) == Counter((i, n) for (i, _), n in zip(rows, links))
+    assert link_counts(table(spark, [], "doc_id long, text string, copies int")).isEmpty()
+
+
 def test_a_group_with_most_of_the_rows_is_one_class(spark):
     texts = ["the same short text here" if n % 4 else f"text number {n}" for n in range(4_000)]
     found = rows_of(near_duplicate_classes(numbered(spark, texts)))
