@@ -3,8 +3,8 @@
 Months up to the previous as-of date are *closed*, if both calendars have them and the month
 before. Their rows are copied unless a change reaches back into them, in which case that company
 alone is *restated*. The other months are built for all companies, from those months' tickets only.
-This is so for feeds of any size: only whether the restated companies are broadcast varies. In a fact
-that is stored by month, the closed months that no change reaches are neither read nor written.
+This is so for feeds of any size: only whether the restated companies are broadcast varies. In a
+fact that is stored by month, the closed months that no change reaches are neither read nor written.
 """
 
 import logging
