@@ -1,13 +1,21 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revload.sources.folders import Folder
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 _FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_STORED_BY_STEP: ContextVar[list[DataFrame]] = ContextVar("stored_by_step")
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
@@ -21,6 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder.uri)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
     _FOLDERS[stored] = folder
+    _STORED_BY_STEP.get([]).append(stored)
     return stored
 
 
@@ -33,6 +42,33 @@ def release(stored: DataFrame) -> None:
         folder.remove_temporary()
 
 
+def frees_intermediates(step: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make a step :func:`release` what it has materialized when it ends, be it by an error.
+
+    If it returns a DataFrame, that alone stays, and is materialized first unless it is already.
+    Any other result must not hold a DataFrame.
+    """
+
+    @wraps(step)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        outer, own, result = _STORED_BY_STEP.get([]), [], None
+        entered = _STORED_BY_STEP.set(own)
+        try:
+            result = step(*args, **kwargs)
+            if isinstance(result, DataFrame) and result not in _FOLDERS:
+                result = materialize(result)
+            return result
+        finally:
+            _STORED_BY_STEP.reset(entered)
+            for stored in own:
+                if stored is result:
+                    outer.append(stored)
+                else:
+                    release(stored)
+
+    return run
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,8 +1,10 @@
 """Intermediate results take up space only while they are needed."""
 
+import pytest
+
 from revload.operators import components
 from revload.sources.folders import Folder
-from revload.sources.scratch import materialize, release
+from revload.sources.scratch import frees_intermediates, materialize, release
 from tests.results import rows_of
 
 
@@ -24,6 +26,36 @@ def test_only_a_materialized_result_itself_is_released(spark, tmp_path):
     assert is_stored(given) and not is_stored(stored)
 
 
+def test_a_step_leaves_only_its_input_and_its_result(spark):
+    given, inner_tables = materialize(spark.range(3)), []
+
+    @frees_intermediates
+    def doubled_and_raised(rows):
+        inner_tables.append(materialize(rows.selectExpr("2 * id AS id")))
+        return inner_tables[-1].selectExpr("id + 1 AS id")
+
+    @frees_intermediates
+    def twice(rows):
+        inner_tables.append(once := doubled_and_raised(rows))
+        return doubled_and_raised(once)
+
+    assert rows_of(twice(given)) == [(3,), (7,), (11,)]
+    assert is_stored(given) and len(inner_tables) == 3 and not any(map(is_stored, inner_tables))
+
+
+def test_a_step_that_fails_leaves_nothing(spark):
+    stored = []
+
+    @frees_intermediates
+    def failing():
+        stored.append(materialize(spark.range(3)))
+        raise RuntimeError("stopped by the test")
+
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        failing()
+    assert not is_stored(stored[0])
+
+
 def test_components_keep_only_their_last_pass(spark, monkeypatch):
     passes = []
 
