@@ -3,7 +3,8 @@
 A state of the product is a set of positions: a trie node with the edits spent on reaching it.
 Edits are insertions, deletions, substitutions and swaps of neighbours. The product is made
 deterministic as it is used, so after a while a word costs one table lookup per character however
-large the lexicon is, and most words leave it within a few.
+large the lexicon is, and most words leave it within a few. Each symbol has a second arc for where
+it may be mere padding.
 """
 
 from typing import NamedTuple
@@ -30,7 +31,7 @@ class LexiconAutomaton:
     """Finds the patterns that words match. The first ``exact_prefix`` characters allow no edit."""
 
     def __init__(self, patterns: list[Pattern], alphabet: Alphabet, exact_prefix: int = 1):
-        self._symbols = alphabet.size
+        self._labels = 2 * alphabet.size
         self._children: list[dict[int, int]] = [{}]
         self._editable = [exact_prefix == 0]
         self._budgets = [max((pattern.edits for pattern in patterns), default=0)]
@@ -50,15 +51,23 @@ class LexiconAutomaton:
                 self._endings.setdefault(tail, []).append((number, 0))
         self._restart()
 
-    def search(self, words: Words) -> list[tuple[int, dict[int, int]]]:
-        """Each word that matches, by its number, with the least edits to each of its patterns."""
+    def search(
+        self, words: Words, padding: np.ndarray | None = None
+    ) -> list[tuple[int, dict[int, int]]]:
+        """Each word that matches, by its number, with the least edits to each of its patterns.
+
+        A character for which ``padding`` holds is read or skipped, whichever costs fewer edits.
+        """
         if self._arcs.size > _MOST_ARCS:
             self._restart()
+        if padding is None:
+            padding = np.zeros(len(words.data), bool)
         final = np.zeros(len(words.starts), np.int32)
         alive, places = np.arange(len(final)), words.starts
         states = np.full(len(final), _START, np.int32)
         while len(alive):
-            states = self._follow(states * self._symbols + words.data[places])
+            labels = 2 * words.data[places].astype(np.int32) + padding[places]
+            states = self._follow(states * self._labels + labels)
             places = places + 1
             ended = places == words.ends[alive]
             final[alive[ended]] = states[ended]
@@ -78,19 +87,20 @@ class LexiconAutomaton:
         self._positions: list[frozenset] = []
         self._matches: list[dict[int, int]] = []
         self._accepts = bytearray()
-        self._arcs = np.full(64 * self._symbols, -1, np.int32)
+        self._arcs = np.full(64 * self._labels, -1, np.int32)
         self._state({})
         self._state(self._reach({}, _ROOT, 0))
 
     def _follow(self, arcs: np.ndarray) -> np.ndarray:
         for arc in np.unique(arcs[self._arcs[arcs] < 0]).tolist():
-            target = self._state(self._step(*divmod(arc, self._symbols)))
+            target = self._state(self._step(*divmod(arc, self._labels)))
             self._arcs[arc] = target
         return self._arcs[arcs]
 
-    def _step(self, state: int, symbol: int) -> dict[tuple[int, int], int]:
+    def _step(self, state: int, label: int) -> dict[tuple[int, int], int]:
         """The positions after one more symbol. Halfway through a swap, a position owes a symbol."""
-        reached = {}
+        symbol, is_padding = divmod(label, 2)
+        reached = dict(self._positions[state]) if is_padding else {}
         for (node, owed), edits in self._positions[state]:
             if owed != _NOT_OWED:
                 if owed == symbol:
@@ -130,6 +140,6 @@ class LexiconAutomaton:
             }
             self._matches.append(matches)
             self._accepts.append(bool(matches))
-            if len(self._positions) * self._symbols > len(self._arcs):
+            if len(self._positions) * self._labels > len(self._arcs):
                 self._arcs = np.append(self._arcs, np.full_like(self._arcs, -1))
         return self._numbers[positions]

@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from revload.llm.disguises import INVISIBLE, see_through
 from revload.llm.levenshtein import LexiconAutomaton, Pattern
 from revload.llm.words import Alphabet, as_text, code_points
 
@@ -21,8 +22,12 @@ INSULTS = """
 
 # Characters that are typed for letters to get past filters.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-JOINERS = "@*"
-WORD_PATTERN = r"[\p{L}\p{M}\p{N}$]++(?:[@*][\p{L}\p{M}\p{N}$]++)*+"
+# Cyrillic and then Greek letters, with the Latin ones that they look like.
+LOOK_ALIKES |= {"а": "a", "с": "c", "е": "e", "і": "i", "о": "o", "р": "p", "ѕ": "s", "у": "y"}
+LOOK_ALIKES |= {"α": "a", "ι": "i", "ο": "o", "υ": "u"}
+JOINERS = "@*" + INVISIBLE
+_WORD_PART = r"[\p{L}\p{M}\p{N}$]++"
+WORD_PATTERN = f"{_WORD_PART}(?:[{JOINERS}]{_WORD_PART})*+"
 
 # Words near a hit that aim it at the reader, report it as someone else's, or deny it.
 ADDRESSING = {"you", "your", "yourself", "u", "ur", "dich", "dein", "bist", "toi", "vous", "eres"}
@@ -78,8 +83,8 @@ class Lexicon:
     def hits(self, texts: pa.Array) -> pa.Array:
         """For each non-null text its number of words and its hits, as ``HITS``."""
         points, offsets = code_points(texts)
-        words = self._alphabet.words(points, offsets)
-        matches = self._automaton.search(words)
+        words, padding = see_through(self._alphabet.words(points, offsets), points)
+        matches = self._automaton.search(words, padding)
         owners = np.searchsorted(words.offsets, [word for word, _ in matches], "right") - 1
         joined, hits, quotations = as_text(points), [[] for _ in range(len(texts))], {}
 
@@ -95,7 +100,8 @@ class Lexicon:
             start, end = (int(edge[word] - offsets[text]) for edge in (words.starts, words.ends))
             quoted = bisect(quotations[text], start) % 2 == 1
             before = spelt(max(word - self.window, words.offsets[text]), word)
-            after = spelt(word + 1, min(word + 1 + self.window, words.offsets[text + 1]))
+            following = np.searchsorted(words.starts, words.ends[word])
+            after = spelt(following, min(following + self.window, words.offsets[text + 1]))
             context = _context_score(quoted, before, after)
             hits[text].append((start, end, *self._best(found), quoted, context))
         columns = [np.diff(words.offsets), pa.array(hits, pa.list_(_HIT))]

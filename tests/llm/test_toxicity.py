@@ -71,6 +71,30 @@ def test_misspelt_terms_are_hits(word, term, edits):
     assert (hit["start"], hit["end"], hit["term"], hit["edits"]) == (5, 5 + len(word), term, edits)
 
 
+@pytest.mark.parametrize(
+    ("word", "term", "edits"),
+    [
+        ("stuuuupiiiid", "stupid", 0),
+        ("worthlesssssss", "worthless", 0),
+        ("mooooorom", "moron", 1),
+        ("s c u m", "scum", 0),
+        ("I.D.1.O.T", "idiot", 0),
+        ("p-a-t-h-e-t-c", "pathetic", 1),
+        ("s\u200bc\u00adu\u2060m", "scum", 0),
+        ("\u0441l\u03bfwn", "clown", 0),
+    ],
+)
+def test_disguises_cost_no_edit(word, term, edits):
+    [hit] = hits_in(f"what a {word}, you")
+    assert (hit["start"], hit["end"], hit["term"], hit["edits"]) == (7, 7 + len(word), term, edits)
+    assert hit["context"] == ADDRESSED
+
+
+def test_no_disguise_reaches_from_one_text_into_the_next():
+    texts = ["s c", " u m", "scumm", "mm", "", "a b c d e", "s" * 10**6, "s " * 10**5]
+    assert not any(found["hits"] for found in Lexicon().hits(pa.array(texts)).to_pylist())
+
+
 def test_everyday_neighbours_are_no_hits():
     assert hits_in("a closer, lower crash had blown the scam; boron") == []
 
