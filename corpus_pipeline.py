@@ -8,6 +8,7 @@ shared checkpoint folder before the next one reads it, so a lost executor costs
 from pyspark.sql import DataFrame, SparkSession
 
 from revload.llm import jaccard_join, mixing, pieces, pii, toxicity
+from revload.llm.cli import run_job
 from revload.llm.corpus import read_table, tokenizer_file
 from revload.llm.queries import PIECE_MODEL, RECIPE, toxicity_model
 from revload.sources.scratch import materialize, release
@@ -70,3 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+if __name__ == "__main__":
+    run_job(run)

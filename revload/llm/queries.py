@@ -11,6 +11,7 @@ from revload.llm import (
     neighbours,
     pieces,
     pii,
+    spotsigs,
     toxicity,
 )
 from revload.llm.corpus import in_fold, read_table, tokenizer_file
@@ -44,6 +45,12 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", "ids", "n_tokens", "round_trip")
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spot signatures, in the form that :func:`spotsigs.classes` takes."""
+    signed = spotsigs.fingerprint(read_table(spark, data_dir, "documents"))
+    return signed.select("doc_id", "signatures")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a model's context."""
     docs = read_table(spark, data_dir, "documents")
