@@ -5,6 +5,10 @@ replacements, each ended by a zero byte. A unit of the trie has 32 bits: the byt
 a flag that a rule ends there, and the offset of its children.
 """
 
+import re
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -15,11 +19,22 @@ from revload.llm.words import utf8_bytes
 _LABEL, _ENDS_RULE, _IS_FAR, _OFFSET_SHIFT = 0x800000FF, 0x100, 0x200, 10
 _PLACE = 0x7FFFFFFF
 
+_COPY = -1
+
+
+def longest_of(spellings: Sequence[str]) -> str:
+    """A pattern that matches the longest of these spellings."""
+    return "|".join(map(re.escape, sorted(spellings, key=len, reverse=True)))
+
 
 class CharacterMap:
-    """Writes the replacement of the leftmost, longest rule, and copies what no rule reads."""
+    """Writes the replacement of the leftmost, longest rule, and copies what no rule reads.
+
+    A ``protected`` spelling is copied too, and goes before any rule that begins at its place.
+    """
 
-    def __init__(self, compiled: bytes):
+    def __init__(self, compiled: bytes, protected: Sequence[str] = ()):
+        self._protected = protected and re.compile(f"(?=({longest_of(protected)}))".encode())
         size = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled, "<u4", size // 4, 4).astype(np.int64)
         offsets = units >> _OFFSET_SHIFT << np.where(units & _IS_FAR, 8, 0)
@@ -31,7 +46,7 @@ class CharacterMap:
         """The rewritten form of each non-null text. No rule reaches from one text into the next."""
         data, offsets = utf8_bytes(texts)
         starts, ends, outputs = self._longest_rules(data, offsets)
-        chosen = _leftmost(starts, ends)
+        chosen = _leftmost(starts, ends) & (outputs != _COPY)
         starts, ends, outputs = starts[chosen], ends[chosen], outputs[chosen]
 
         sources, lengths = np.arange(len(data)), np.ones(len(data), np.int64)
@@ -58,6 +73,11 @@ class CharacterMap:
             outputs[starts[final]] = self._units[self._children[states[final]]] & _PLACE
             going = has_arc & ~is_edge[starts + read]
             starts, states = starts[going], states[going]
+        if self._protected:
+            content = data.tobytes()
+            for text in pairwise(offsets.tolist()):
+                for found in self._protected.finditer(content, *text):
+                    ends[found.start()], outputs[found.start()] = found.end(1), _COPY
         starts = np.flatnonzero(ends)
         return starts, ends[starts], outputs[starts]
 

@@ -16,6 +16,7 @@ from revload.llm.arrays import Memo, hash_spans, list_array, offsets_of, ranges
 from revload.llm.corpus import whole_text
 from revload.llm.transducers import (
     SPACE_MARK,
+    SPELT,
     ByteFallback,
     Lexicon,
     ModelProto,
@@ -36,9 +37,10 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Add the ``ids`` of the pieces of ``text``, as the model's library gives them.
 
-    BPE and unigram models are supported, with or without a character map and byte fallback; one
-    that would be encoded otherwise than by its library raises ``ValueError``. Of equally good
-    unigram paths, that with the longer last piece wins. No begin or end id is added.
+    BPE and unigram models are supported, with or without a character map, user-defined pieces and
+    byte fallback; one that would be encoded otherwise than by its library raises ``ValueError``. Of
+    equally good unigram paths, that with the longer last piece wins, whereas in the library the
+    rounding of its sums can decide. No begin or end id is added.
 
     Null and empty texts have no ids, long ones are encoded whole, repeated rows are each encoded,
     and an empty table stays empty. Other columns pass through; one named ``ids`` is replaced.
@@ -123,7 +125,7 @@ class _Decoder:
         def surface(piece: Piece, dropped: str) -> bytes:
             if piece.type == Piece.BYTE:
                 return bytes.fromhex(piece.piece[3:5])
-            if piece.type == Piece.NORMAL:
+            if piece.type in SPELT:
                 return piece.piece.removeprefix(dropped).replace(SPACE_MARK, " ").encode()
             return model.trainer_spec.unk_surface.encode() if piece.type == Piece.UNKNOWN else b""
 

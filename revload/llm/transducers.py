@@ -6,10 +6,13 @@ Weights are tropical: they add along a path, and the least path wins. A unigram
 weigh their negative log probability. A BPE model has no such weights, but a sequence of pieces is
 its encoding exactly if every two neighbours are the encoding of their own text (Berglund and van
 der Merwe, "Formalizing BPE Tokenization", 2023), so ``MergeOrder`` gives all other neighbours an
-infinite weight. Each machine steps through a whole batch of inputs at once.
+infinite weight. User-defined pieces weigh less than any others in both kinds of model. Each machine
+steps through a whole batch of inputs at once.
 """
 
+import re
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,14 +21,18 @@ import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from revload.llm.arrays import HashIndex, Memo, offsets_of
-from revload.llm.character_map import CharacterMap
+from revload.llm.character_map import CharacterMap, longest_of
 from revload.llm.words import as_text, code_points
 
 SPACE_MARK = "▁"
 
 Piece = ModelProto.SentencePiece
 
+# The kinds of piece that stand for their own spelling.
+SPELT = (Piece.NORMAL, Piece.USER_DEFINED)
+
 _UNKNOWN_PENALTY = 10.0
+_USER_BONUS_PER_BYTE = 0.1
 _POINT_BITS = 21
 _PAIR_BITS = 10
 
@@ -41,14 +48,13 @@ def check_supported(model: ModelProto) -> None:
     """Refuse a model that the cascade would not encode as its library does."""
     trainer, rules = model.trainer_spec, model.normalizer_spec
     spellings = {piece.piece for piece in model.pieces if piece.type == Piece.NORMAL}
-    kinds = {piece.type for piece in model.pieces}
     faults = {
         "is neither BPE nor unigram": trainer.model_type > TrainerSpec.BPE,
         "rewrites decoded text": model.denormalizer_spec.precompiled_charsmap,
         "marks spaces in an unusual way": (
             trainer.treat_whitespace_as_suffix or not rules.escape_whitespaces
         ),
-        "has user-defined or unused pieces": kinds & {Piece.USER_DEFINED, Piece.UNUSED},
+        "has unused pieces": any(piece.type == Piece.UNUSED for piece in model.pieces),
         "has pieces with characters that are no pieces": set("".join(spellings)) - spellings,
     }
     if found := [fault for fault, present in faults.items() if present]:
@@ -66,7 +72,8 @@ class Normaliser:
 
     def __init__(self, model: ModelProto):
         rules = model.normalizer_spec
-        self._map = CharacterMap(rules.precompiled_charsmap) if rules.precompiled_charsmap else None
+        compiled, protected = rules.precompiled_charsmap, list(_user_pieces(model).values())
+        self._map = CharacterMap(compiled, protected) if compiled else None
         self._squeezes = rules.remove_extra_whitespaces
         self._marks_erased_texts = rules.add_dummy_prefix and not self._squeezes
         first = 1 + rules.add_dummy_prefix
@@ -133,11 +140,11 @@ class MergeOrder:
 class Lexicon:
     """The closure of a trie that reads a piece's characters and writes its id with its weight.
 
-    A character that begins no piece leads from the root back to it and writes the unknown id.
+    A character that is no piece leads from the root back to it and writes the unknown id.
     """
 
     def __init__(self, model: ModelProto):
-        pieces = {n: piece for n, piece in enumerate(model.pieces) if piece.type == Piece.NORMAL}
+        pieces = {n: piece for n, piece in enumerate(model.pieces) if piece.type in SPELT}
         self._unknown = model.trainer_spec.unk_id
         self._lengths = np.ones(len(model.pieces), np.int64)
         self._joinable = np.zeros(1 << 2 * _PAIR_BITS, bool)
@@ -147,22 +154,36 @@ class Lexicon:
             for char in piece.piece:
                 state = arcs.setdefault(state << _POINT_BITS | ord(char), len(arcs) + 1)
             writes[state], self._lengths[number] = number, len(piece.piece)
+            writes.setdefault(arcs[ord(piece.piece[0])], self._unknown)
         self._trie, self._arcs = arcs, HashIndex(tuple(arcs))
         self._writes = np.array([writes.get(state, -1) for state in range(len(arcs) + 1)], np.int32)
         points, offsets = code_points(pa.array([piece.piece for piece in pieces.values()]))
         self._joinable[np.delete(_pair_codes(points), offsets[1:-1] - 1)] = True
 
+        users, self._unmerged = _user_pieces(model), None
         if model.trainer_spec.model_type == TrainerSpec.BPE:
             self._weights, self._order = np.ones(len(model.pieces)), MergeOrder(model)
+            self._unmerged = re.compile(longest_of(list(users.values()))) if users else None
         else:
             self._weights, self._order = -np.array([piece.score for piece in model.pieces]), None
             self._weights[self._unknown] = self._weights[list(pieces)].max() + _UNKNOWN_PENALTY
+        for number, spelling in users.items():
+            self._weights[number] = -_USER_BONUS_PER_BYTE * (len(spelling.encode()) - 1)
 
     def cut_points(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Places that no piece spans. Every path is at the root there, so the search splits."""
+        """Places that no piece spans. Every path is at the root there, so the search splits.
+
+        BPE sets the leftmost, longest user-defined pieces apart before it merges anything.
+        """
         cut = np.ones(len(points) + 1, bool)
         cut[1:-1] = ~self._joinable[_pair_codes(points)]
         cut[offsets] = True
+        if self._unmerged:
+            joined = as_text(points)
+            for text in pairwise(offsets.tolist()):
+                for found in self._unmerged.finditer(joined, *text):
+                    cut[found.start() : found.end()] = False
+                    cut[found.start()] = cut[found.end()] = True
         return np.flatnonzero(cut)
 
     def shortest_paths(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -273,6 +294,10 @@ class UnknownRuns:
         return ids[kept], offsets_of(kept)[offsets]
 
 
+def _user_pieces(model: ModelProto) -> dict[int, str]:
+    return {n: p.piece for n, p in enumerate(model.pieces) if p.type == Piece.USER_DEFINED}
+
+
 def _pair_codes(points: np.ndarray) -> np.ndarray:
     """A small code for each two neighbours. Pairs that share one merely cost a cut point."""
     low = points & ((1 << _PAIR_BITS) - 1)

@@ -20,8 +20,13 @@ VARIANTS = [
     "nfkc",
     "no_bytes",
     "unigram+squeezing+nfkc+no_bytes",
+    "user_pieces",
+    "user_pieces+nfkc+no_bytes",
 ]
 
+# They overlap, begin each other, begin with a character that is no piece, or are not in NFKC.
+USER_PIECES = ["<Turn>", "<Turn>>", "n><", "\n", "\n\n", "ꙮa", "▁ﬁn▁", "aba"]
+
 # Characters that NFKC composes, expands, erases or turns into spaces, and some that no piece has.
 REWRITTEN = "aeAE \t\x01\u0301\u0302\u0323\u1100\u1161\u11a8\u3000\u200bｶﾞﬁ¨㍿ﷺ😀ꙮ"
 
@@ -41,6 +46,10 @@ def model_path(request, tmp_path):
         model.trainer_spec.byte_fallback = False
         for piece in model.pieces:
             piece.type = Piece.CONTROL if piece.type == Piece.BYTE else piece.type
+    if "user_pieces" in traits:
+        known = {piece.piece: piece for piece in model.pieces}
+        for spelling in USER_PIECES:
+            (known.get(spelling) or model.pieces.add(piece=spelling)).type = Piece.USER_DEFINED
     if "unigram" in traits:
         model.trainer_spec.model_type = TrainerSpec.UNIGRAM
         for piece in model.pieces:
@@ -50,6 +59,11 @@ def model_path(request, tmp_path):
     return str(path)
 
 
+def texts_near_user_pieces(draw, count):
+    parts = [*USER_PIECES, "<Tur", "ﬁn", *"n><ꙮab  "]
+    return ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(count)]
+
+
 def test_encoding_gives_the_librarys_ids(spark, model_path):
     library, draw = SentencePieceProcessor(model_file=model_path), random.Random(3)
     spellings = [library.id_to_piece(n).replace("▁", " ") for n in range(259, len(library))]
@@ -59,17 +73,36 @@ def test_encoding_gives_the_librarys_ids(spark, model_path):
         for _ in range(400)
     ]
     texts += ["".join(draw.choices(letters, k=5_000)) for letters in ("aeinrst", "ab", " ")]
+    texts += texts_near_user_pieces(draw, 400)
     encoded = pieces.encode(numbered(spark, texts), model_path).drop("text")
     assert rows_of(encoded) == list(enumerate(library.encode([text or "" for text in texts])))
     assert "Exchange" not in physical_plan(encoded)
 
 
+@pytest.mark.parametrize("model_path", ["user_pieces+unigram"], indirect=True)
+def test_a_unigram_path_with_fractional_weights_is_as_short_as_the_librarys(spark, model_path):
+    library, draw = SentencePieceProcessor(model_file=model_path), random.Random(1)
+    texts = [*texts_near_user_pieces(draw, 6_000), "".join(draw.choices("ab", k=5_000))]
+    bonus = {library.piece_to_id(piece): 0.1 * (len(piece.encode()) - 1) for piece in USER_PIECES}
+
+    def score(ids):
+        return sum(bonus.get(n, library.get_score(n)) for n in ids)
+
+    rows = pieces.encode(numbered(spark, texts), model_path).collect()
+    paths = [(row.ids, library.encode(row.text)) for row in rows]
+    ties = [(own, theirs) for own, theirs in paths if own != theirs]
+    assert len(ties) <= len(texts) / 1_000
+    for own, theirs in ties:
+        assert score(own) == pytest.approx(score(theirs), abs=1e-6)
+        assert library.decode(own) == library.decode(theirs)
+
+
 def test_decoding_gives_the_librarys_text(spark, model_path):
     library, draw = SentencePieceProcessor(model_file=model_path), random.Random(5)
     odd = library.piece_to_id(["<unk>", "▁", "▁▁", "▁the", "<0xC3>", "<0xA9>", "<0xF0>", "<0x20>"])
     lists = [[], [1, 2]] + [
         [1] * draw.randrange(2) + draw.choices(ids, k=draw.randrange(7)) + [2]
-        for ids in (range(3, len(library)), odd)
+        for ids in (range(3, len(library)), odd, library.piece_to_id([*USER_PIECES, "▁the"]))
         for _ in range(400)
     ]
     rows = table(spark, list(enumerate(lists)), "n int, ids array<int>")
@@ -89,11 +122,11 @@ def test_only_a_space_mark_fails_the_round_trip(spark):
     assert [row.round_trip for row in coded] == ["▁" not in (row.text or "") for row in coded]
 
 
-def test_a_model_with_user_defined_pieces_is_refused(spark, tmp_path):
+def test_a_model_with_unused_pieces_is_refused(spark, tmp_path):
     model = read_model(tokenizer_file("piece_bpe_32k.model"))
-    model.pieces.add(piece="<turn>", type=Piece.USER_DEFINED)
+    model.pieces.add(piece="<turn>", type=Piece.UNUSED)
     (tmp_path / "plain.model").write_bytes(model.SerializeToString())
-    with pytest.raises(ValueError, match="has user-defined"):
+    with pytest.raises(ValueError, match="has unused"):
         pieces.encode(numbered(spark, []), str(tmp_path / "plain.model"))
 
 
