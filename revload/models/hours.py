@@ -17,7 +17,7 @@ from revload.models.store import current_model_folder, new_model_folder, publish
 from revload.operators.joins import lookup_join
 from revload.sources.folders import Folder
 from revload.sources.lakehouse import Lakehouse
-from revload.sources.scratch import materialize
+from revload.sources.scratch import frees_intermediates, materialize
 
 NAME = "resolution_hours"
 FACTORS = ("priority", "os", "company_id")
@@ -61,6 +61,7 @@ def _describe(tickets: DataFrame) -> DataFrame:
     return tickets.select(*_SHOWN, F.upper(F.trim("priority")).alias("priority"), "os")
 
 
+@frees_intermediates
 def _fit(training: DataFrame, folder: Folder) -> float:
     typical_hours = float(training.agg(F.percentile_approx(_HOURS, 0.5, 1_000)).first()[0] or 1)
     folder.write_json("typical_hours.json", typical_hours)

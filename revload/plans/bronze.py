@@ -11,7 +11,7 @@ from revload.operators.joins import lookup_join
 from revload.schemas import ENTITIES, Entity
 from revload.sources.extracts import Feeds
 from revload.sources.lakehouse import Lakehouse, Table
-from revload.sources.scratch import materialize
+from revload.sources.scratch import frees_intermediates, materialize
 from revload.sources.strict_csv import audit_files, is_blank, is_header, is_record, parse_lines
 
 log = logging.getLogger(__name__)
@@ -60,6 +60,7 @@ def load_files(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Load:
     return load
 
 
+@frees_intermediates
 def append_new_files(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Load:
     """Append the well-formed files that are not stored yet, however often they are offered.
 
@@ -84,6 +85,7 @@ def stored_files(lake: Lakehouse, entity: Entity) -> list[str]:
     return [name for (name,) in names]
 
 
+@frees_intermediates
 def salvage_lines(lake: Lakehouse, entity: Entity, lines: DataFrame) -> Salvage:
     """Overwrite a bronze table with every good record, and its quarantine with every bad line.
 

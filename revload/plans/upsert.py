@@ -12,6 +12,7 @@ from revload.operators.stacking import stack
 from revload.plans.silver import clean_tickets
 from revload.schemas import SUBSCRIPTIONS, TICKETS, Entity
 from revload.sources.lakehouse import Lakehouse, TableState
+from revload.sources.scratch import frees_intermediates
 
 _TOUCHED = "company_id string, since int"
 
@@ -49,6 +50,7 @@ def touched_months(stored: DataFrame, newer: DataFrame, entity: Entity) -> DataF
     return stack(replaced, newer).select("company_id", since.alias("since")).distinct()
 
 
+@frees_intermediates
 def merge_feed(lake: Lakehouse, entity: Entity, feed: DataFrame) -> TableState:
     """:func:`apply_feed` on a stored silver table, which changes in one step or not at all.
 
