@@ -5,13 +5,15 @@ sources are mixed to their weights, and the mix is encoded. Each stage is writte
 shared checkpoint folder before the next one reads it, so a lost executor costs part of one stage.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revload.llm import jaccard_join, mixing, pieces, pii, toxicity
 from revload.llm.cli import run_job
 from revload.llm.corpus import read_table, tokenizer_file
 from revload.llm.queries import PIECE_MODEL, RECIPE, toxicity_model
-from revload.sources.scratch import materialize, release
+from revload.sources.scratch import frees_intermediates, materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder, keeping two results at most at a time."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, _stored_result(stage, spark, docs, sf_dir)
         release(earlier)
     return docs
 
 
+@frees_intermediates
+def _stored_result(stage: Callable, spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return materialize(stage(spark, docs, sf_dir))
+
+
 if __name__ == "__main__":
     run_job(run)
