@@ -1,20 +1,22 @@
 """Scoring a corpus with a probabilistic suffix tree that is learnt from part of it.
 
-The texts are stored once as blocks of tokens, and Spark then makes four passes over the blocks:
+The texts are stored once as blocks of tokens, and Spark then works on the blocks in five steps:
 
 1. find the contexts that may be frequent;
-2. count the classes of word that follow them, from which the tree is pruned;
-3. add up the training counts of every word, and of every word after every retained context;
-4. join these counts back to the blocks, and score each token in its longest-suffix state.
-
-Only the contexts are broadcast, and :class:`TreeSettings` bounds their number. The vocabulary and
-the next-word counts are complete, grow with the corpus and stay sharded. A block sends each key
-once, so the commonest word weighs no more on its shard than any word that is in every block.
-Words are told apart by 64-bit hashes.
+2. count the classes of word that follow them;
+3. send each token to the shard of its shortest rare context, where that context and all longer
+   ones that end in it are counted and pruned; then prune the frequent ones;
+4. add up the training counts of every word, overall and after every retained frequent context;
+5. join all counts back to the blocks, and score each token in its longest-suffix state.
+
+Only the frequent contexts are broadcast, and :class:`TreeSettings` bounds their number. The rare
+ones, the vocabulary and the next-word counts are complete, grow with the corpus and stay sharded.
+In step 3 no key is frequent. In step 4 a block sends each key once, so the commonest word weighs
+no more on its shard than any word that is in every block. Words are told apart by 64-bit hashes.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -36,18 +38,23 @@ from revload.llm.shards import (
     shard_of,
     unpack,
 )
-from revload.llm.suffix_tree import CLASSES, ROOT, SuffixTree, TreeSettings, contexts
+from revload.llm.suffix_tree import CLASSES, ROOT, SuffixTree, TreeSettings, contexts, rare_states
 from revload.llm.words import blank_separated
 from revload.llm.workers import ship_package, slices
 from revload.sources.scratch import materialize
 
 BLOCK_BYTES = 4 * 2**20
 
+# Tokens with their contexts outweigh the text, so they are shuffled in so many parts, one by one.
+WAVES = 4
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The low byte of a key is the class of a word, or all ones for a word after a context.
 _LOW_BYTE = np.uint64(0xFF)
 _END = np.uint64(0x100)
 
-# The target to which each shard reports how many known words it holds; it is no block's number.
+# The target to which shards report what concerns the whole model; it is no block's number.
 _CENSUS = -1
 
 
@@ -74,18 +81,20 @@ def score_documents(
     )
     sums = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("n_training")).first()
     n_blocks, n_tokens, n_training = (total or 0 for total in sums)
-    tree = spark.sparkContext.broadcast(_grow_tree(blocks, n_training, settings))
-
     shards = shard_count(spark, n_tokens)
+    top, rare = _grow_tree(blocks, n_blocks, n_tokens, shards, settings)
+    tree = spark.sparkContext.broadcast(top)
+
     asked = scatter(blocks, partial(_count_in_blocks, tree, shards), shards)
-    totals = materialize(scatter(dealt_in_turn(asked, shards), _add_up, n_blocks))
-    census = totals.where(F.col("target") == _CENSUS).mapInArrow(_known_words, "n_words long")
-    n_words = census.agg(F.sum("n_words")).first()[0] or 0
+    totals = _store_shuffled(scatter(dealt_in_turn(asked, shards), _add_up, n_blocks))
+    census = totals.where(F.col("target") == _CENSUS).mapInArrow(_reported, "value long")
+    n_words = census.agg(F.sum("value")).first()[0] or 0
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(tree.value, next(_read(block.to_batches())), answers)
 
-    answers = totals.where(F.col("target") != _CENSUS).groupBy("target")
+    tiers = totals.withColumn("rare", F.lit(False)).union(rare.withColumn("rare", F.lit(True)))
+    answers = tiers.where(F.col("target") != _CENSUS).groupBy("target")
     scores = blocks.groupBy("block").cogroup(answers).applyInArrow(score, _SCORES)
     normaliser = F.col("n_tokens") * F.log10(F.lit(n_training + n_words + 1))
     return scores.select(
@@ -160,10 +169,86 @@ def _read(batches: Batches) -> Iterator[_Block]:
             yield _Block(row["block"].as_py(), row["doc_ids"].values, lengths, tokens, training)
 
 
-def _grow_tree(blocks: DataFrame, n_training: int, settings: TreeSettings) -> SuffixTree:
-    keys, parents = _candidate_contexts(blocks, n_training, settings)
-    candidates = blocks.sparkSession.sparkContext.broadcast(HashIndex(keys))
-
+def _store_shuffled(rows: DataFrame) -> DataFrame:
+    """Materialize rows, and have Spark free their shuffles now, not at a garbage collection."""
+    conf = rows.sparkSession.conf
+    earlier = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(_FREE_SHUFFLES, earlier)
+
+
+def _grow_tree(
+    blocks: DataFrame, n_blocks: int, n_tokens: int, shards: int, settings: TreeSettings
+) -> tuple[SuffixTree, DataFrame]:
+    """The top of the tree, and parcels for the blocks with the counts of their rare states."""
+    context = blocks.sparkSession.sparkContext
+    keys, parents = _candidate_contexts(blocks, n_tokens, settings)
+    candidates = context.broadcast(HashIndex(keys))
+    counts = _class_counts(blocks, candidates, settings)
+    frequent = context.broadcast((counts, counts.sum(axis=1), np.count_nonzero(counts, axis=1)))
+
+    def grow(wave: int) -> DataFrame:
+        sent = scatter(blocks, partial(_send_rare, candidates, settings, shards, wave), shards)
+        answer = partial(_grow_branches, frequent, settings)
+        return _store_shuffled(scatter(dealt_in_turn(sent, shards), answer, n_blocks))
+
+    rare = reduce(DataFrame.union, map(grow, range(WAVES)))
+    reports = rare.where(F.col("target") == _CENSUS).mapInArrow(_reported, "value long")
+    needed = reports.distinct().toArrow()["value"].to_numpy()
+    return SuffixTree(keys, parents, counts, settings, needed), rare
+
+
+def _send_rare(
+    candidates: Broadcast, settings: TreeSettings, shards: int, wave: int, batches: Batches
+) -> Iterator[tuple]:
+    """A wave's tokens with their rare contexts, and the frequent one from which those hang.
+
+    The last word of a context sets its wave, so each branch is whole within one.
+    """
+    for block in _read(batches):
+        places = np.flatnonzero(shard_of(np.roll(block.tokens, 1), WAVES) == wave)
+        parents, branches = np.full(len(places), ROOT), np.full(len(places), ROOT, np.uint64)
+        paths = []
+        levels = contexts(block.tokens, block.lengths, settings.max_depth, places)
+        for long_enough, keys, _ in levels:
+            nodes = candidates.value.find(keys)
+            parents = np.where(long_enough & (nodes > ROOT), nodes, parents)
+            paths.append(np.where(long_enough & (nodes < ROOT), keys, ROOT))
+            branches = np.where(branches == ROOT, paths[-1], branches)
+        # In the order of their parents, which go by depth, the rows compress better.
+        sent = np.flatnonzero(branches != ROOT)
+        sent = np.sort(parents[sent] << 32 | sent) & 0xFFFFFFFF
+        if len(places := places[sent]):
+            own = (places, block.training[places], block.tokens[places], parents[sent])
+            targets, origin = shard_of(branches[sent], shards), np.full(len(sent), block.number)
+            yield targets, origin, *own, *(keys[sent] for keys in paths)
+
+
+def _grow_branches(
+    frequent: Broadcast, settings: TreeSettings, batches: Batches
+) -> Iterator[tuple]:
+    """Answer the tokens whose state is rare, and report the frequent contexts above those."""
+    counts, totals, variety = frequent.value
+    for shard, columns in by_target(batches):
+        blocks, places, used, words, parents = columns[:5]
+        words, paths = words.view(np.uint64), columns[5:].view(np.uint64)
+        classes = classes_of(words)
+        inherited = counts[parents, classes] / np.maximum(totals[parents], 1)
+        rows, in_state, below = rare_states(
+            paths, words, classes, used > 0, inherited, variety[parents], settings
+        )
+        if len(rows):
+            yield blocks[rows], places[rows], in_state, *below
+            needed = np.unique(parents[rows])
+            # Relayed parcels are put together, so a report is as wide as an answer.
+            filler = np.zeros((len(below), len(needed)), np.int64)
+            yield np.full(len(needed), _CENSUS), np.full(len(needed), shard), needed, *filler
+
+
+def _class_counts(blocks: DataFrame, candidates: Broadcast, settings: TreeSettings) -> np.ndarray:
     def count_classes(batches: Batches) -> Batches:
         counts = np.zeros(len(candidates.value) * CLASSES, np.int64)
         for block in _read(batches):
@@ -177,13 +262,13 @@ def _grow_tree(blocks: DataFrame, n_training: int, settings: TreeSettings) -> Su
 
     cells = blocks.mapInArrow(count_classes, "cell long, count long")
     filled = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(keys), CLASSES), np.int64)
+    counts = np.zeros((len(candidates.value), CLASSES), np.int64)
     counts.ravel()[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-    return SuffixTree(keys, parents, counts, settings)
+    return counts
 
 
 def _candidate_contexts(
-    blocks: DataFrame, n_training: int, settings: TreeSettings
+    blocks: DataFrame, n_tokens: int, settings: TreeSettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """The root and all frequent contexts, among at most twice the bound on those; their parents.
 
@@ -196,8 +281,8 @@ def _candidate_contexts(
         for block in _read(batches):
             levels = contexts(block.tokens, block.lengths, settings.max_depth)
             for depth, (long_enough, keys, parents) in enumerate(levels, 1):
-                distinct, counts = np.unique(keys[long_enough & block.training], return_counts=True)
-                frequent = counts >= half * block.training.sum()
+                distinct, counts = np.unique(keys[long_enough], return_counts=True)
+                frequent = counts >= half * len(block.tokens)
                 parent_of = np.zeros(frequent.sum() + 1, np.uint64)
                 parent_of[HashIndex(distinct[frequent]).find(keys)] = parents
                 yield pa.record_batch(
@@ -209,7 +294,7 @@ def _candidate_contexts(
                     }
                 )
 
-    least = max(half * n_training, settings.min_count - half * n_training)
+    least = max(half * n_tokens, settings.min_count - half * n_tokens)
     found = (
         blocks.mapInArrow(report, "depth long, key long, parent long, count long")
         .groupBy("depth", "key", "parent")
@@ -253,19 +338,25 @@ def _add_up(batches: Batches) -> Iterator[tuple]:
         yield np.array([[_CENSUS], [shard], [known]])
 
 
-def _known_words(batches: Batches) -> Batches:
+def _reported(batches: Batches) -> Batches:
     for batch in batches:
-        yield pa.record_batch({"n_words": received(batch)[1]})
+        yield pa.record_batch({"value": received(batch)[1]})
 
 
 def _score_block(tree: SuffixTree, block: _Block, answers: pa.Table) -> pa.Table:
     places, nodes, keys = _events(tree, block)
-    shards, totals = received(answers)
+    is_rare = answers["rare"].to_numpy()
+    shards, totals = received(answers.filter(~is_rare))
     counts = totals[np.argsort(shards, kind="stable")][np.unique(keys, return_inverse=True)[1]]
     deepest = np.zeros(len(block.tokens), np.int64)
     np.maximum.at(deepest, places, np.arange(len(places)))
     overall = counts[: len(block.tokens)]
-    chances = tree.probabilities(nodes[deepest], classes_of(block.tokens), overall, counts[deepest])
+    states, classes = nodes[deepest], classes_of(block.tokens)
+    chances = tree.probabilities(states, classes, overall, counts[deepest])
+    if is_rare.any():
+        rare = received(answers.filter(is_rare))
+        own, in_state, below = rare[0], rare[1], rare[2:]
+        chances[own] = tree.probabilities(states[own], classes[own], overall[own], in_state, below)
     firsts = offsets_of(block.lengths)[:-1]
     return pa.table(
         {

@@ -7,12 +7,16 @@ its parent is that context without the oldest word. The next word is predicted i
 
 A word's class is a hash of its first two bytes. Classes keep the divergence test sound, where
 counts of single words would mostly be 0 or 1, and let rare words gain from their context too.
+
+The tree is held in two tiers. :class:`SuffixTree` is its top, the frequent contexts. Below those
+hang branches of rare ones, each of which :func:`rare_states` grows from its own tokens alone.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from revload.llm.arrays import HashIndex, combine, ranges
 
@@ -25,10 +29,12 @@ class TreeSettings:
     """Which contexts the tree retains, and how it smooths.
 
     A context has at most ``max_depth`` words, the start of a text counting as one. It must precede
-    a share of ``min_probability`` of the training tokens, and ``min_count`` of them, so there are
-    at most ``max_depth / min_probability``. It is retained if its prediction diverges from its
-    parent's by ``min_divergence`` nats, and by ``significance`` standard deviations more than
-    chance would explain, or if a longer context that ends in it is retained.
+    ``min_count`` training tokens. It is retained if its prediction diverges from its parent's by
+    ``min_divergence`` nats, and by ``significance`` standard deviations more than chance would
+    explain, or if a longer context that ends in it is retained.
+
+    Contexts that precede a share of ``min_probability`` of all tokens are broadcast, and the others
+    are sharded. That share moves work between the two tiers and changes no score.
 
     ``class_prior`` counts of the parent's classes are added to a state's own. To its ``n`` words of
     one class, ``word_prior * sqrt(n + 1)`` counts of the root's words are added.
@@ -44,30 +50,39 @@ class TreeSettings:
 
 
 def contexts(
-    tokens: np.ndarray, lengths: np.ndarray, max_depth: int
+    tokens: np.ndarray,
+    lengths: np.ndarray,
+    max_depth: int,
+    places: np.ndarray | slice = slice(None),
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each depth from 1: the tokens with so long a context, its hash, and its parent's.
 
     ``tokens`` are those of several texts, each closed by the end token, which thereby also stands
-    for the start of the next text.
+    for the start of the next text. Only those at ``places`` are looked at.
     """
-    position = ranges(0, lengths)
-    keys = np.full(len(tokens), ROOT, np.uint64)
+    position = ranges(0, lengths)[places]
+    keys = np.full(len(position), ROOT, np.uint64)
     for depth in range(1, max_depth + 1):
-        parents, keys = keys, combine(keys, np.roll(tokens, depth))
+        parents, keys = keys, combine(keys, np.roll(tokens, depth)[places])
         yield position >= depth - 1, keys, parents
 
 
 class SuffixTree:
-    """The retained contexts, made from the counts of the classes that follow each candidate.
+    """The retained frequent contexts, from the counts of the classes that follow each candidate.
 
     The candidates' ``keys`` begin with the root, and every parent comes before its children.
+    ``needed`` are the numbers of the candidates below which a rare context is retained.
     """
 
     def __init__(
-        self, keys: np.ndarray, parent_keys: np.ndarray, counts: np.ndarray, settings: TreeSettings
+        self,
+        keys: np.ndarray,
+        parent_keys: np.ndarray,
+        counts: np.ndarray,
+        settings: TreeSettings,
+        needed: np.ndarray | tuple = (),
     ):
-        retained = _retained(counts, HashIndex(keys).find(parent_keys), settings)
+        retained = _retained(counts, HashIndex(keys).find(parent_keys), needed, settings)
         self.settings = settings
         self.nodes = HashIndex(keys[retained])
         self._counts = counts[retained].astype(np.float64)
@@ -85,33 +100,109 @@ class SuffixTree:
             yield places, nodes[places]
 
     def probabilities(
-        self, states: np.ndarray, classes: np.ndarray, overall: np.ndarray, in_state: np.ndarray
+        self,
+        states: np.ndarray,
+        classes: np.ndarray,
+        overall: np.ndarray,
+        in_state: np.ndarray,
+        below: np.ndarray | tuple = (),
     ) -> np.ndarray:
         """P(word | state), from the word's training counts overall and after that state.
 
         For each state they add up to 1 over the known words and one unknown word per class.
+        The counts ``below``, from :func:`rare_states`, lead on from ``states`` to rare ones.
         """
         at_root = np.maximum(overall, 1) / (self._counts[ROOT, classes] + 1)
-        seen = self._counts[states, classes]
+        seen, shares = self._counts[states, classes], self._shares[states, classes]
+        is_root, weight = states == ROOT, self.settings.class_prior
+        for totals, of_class in zip(below[::2], below[1::2]):
+            own = np.flatnonzero(totals)
+            shares[own] = (of_class[own] + weight * shares[own]) / (totals[own] + weight)
+            seen[own], is_root[own] = of_class[own], False
         prior = self.settings.word_prior * np.sqrt(seen + 1)
-        in_class = np.where(states == ROOT, at_root, (in_state + prior * at_root) / (seen + prior))
-        return self._shares[states, classes] * in_class
+        return shares * np.where(is_root, at_root, (in_state + prior * at_root) / (seen + prior))
+
+
+def rare_states(
+    paths: np.ndarray,
+    words: np.ndarray,
+    classes: np.ndarray,
+    training: np.ndarray,
+    inherited: np.ndarray,
+    variety: np.ndarray,
+    settings: TreeSettings,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Grow and prune branches of rare contexts, given every token that follows one of them.
+
+    ``paths`` has for each depth the tokens' rare contexts, or ``ROOT`` for none. Of the frequent
+    context from which a token's branch hangs, ``inherited`` is the share of the token's class and
+    ``variety`` the number of classes.
+
+    Returns the tokens whose state is rare; the count of each one's word in that state; and two
+    rows for each depth, the counts of all classes and of its own, which are 0 unless the context
+    is rare and retained.
+    """
+    inherited, variety = inherited.copy(), variety.copy()
+    alive, levels = np.ones(len(words), bool), []
+    for keys in paths:
+        rows = np.flatnonzero(alive & (keys != ROOT))
+        nodes = _numbered(keys[rows])
+        totals = _group_sums(nodes, training[rows])
+        alive[rows] = enough = totals >= max(settings.min_count, 1)
+        rows, nodes, totals = rows[enough], nodes[enough], totals[enough]
+        used = training[rows]
+        seen = _group_sums(_numbered(nodes * CLASSES + classes[rows]), used)
+        own = seen / totals
+        ratios = np.divide(own, inherited[rows], out=np.ones(len(rows)), where=used)
+        divergence = _group_sums(nodes, np.log(ratios)) / totals
+        passed = _diverges(totals, divergence, variety[rows], settings)
+        levels.append((rows, nodes, totals, seen, passed))
+        inherited[rows] = own
+        variety[rows] = np.rint(_group_sums(nodes, used / np.maximum(seen, 1)))
+
+    placed, in_state = np.zeros(len(words), bool), np.zeros(len(words), np.int64)
+    below = np.zeros((2 * len(paths), len(words)), np.int64)
+    for depth, (rows, nodes, totals, seen, passed) in reversed(list(enumerate(levels))):
+        retained = _group_sums(nodes, passed | placed[rows]) > 0
+        rows = rows[retained]
+        below[2 * depth, rows], below[2 * depth + 1, rows] = totals[retained], seen[retained]
+        counts = _group_sums(_numbered(combine(paths[depth][rows], words[rows])), training[rows])
+        in_state[rows] = np.where(placed[rows], in_state[rows], counts)
+        placed[rows] = True
+    return np.flatnonzero(placed), in_state[placed], below[:, placed]
+
+
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _group_sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, the sum over its group."""
+    return np.bincount(groups, values)[groups]
+
+
+def _diverges(
+    totals: np.ndarray, divergence: np.ndarray, parent_classes: np.ndarray, settings: TreeSettings
+) -> np.ndarray:
+    """A G-test of each context's Kullback-Leibler divergence from its parent."""
+    freedom = np.maximum(parent_classes - 1, 1)
+    return (
+        (totals >= settings.min_count)
+        & (divergence >= settings.min_divergence)
+        & (2 * totals * divergence > freedom + settings.significance * np.sqrt(2 * freedom))
+    )
 
 
-def _retained(counts: np.ndarray, parents: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    """A G-test of each context's Kullback-Leibler divergence from its parent."""
+def _retained(
+    counts: np.ndarray, parents: np.ndarray, needed: np.ndarray | tuple, settings: TreeSettings
+) -> np.ndarray:
     totals = counts.sum(axis=1)
     nodes, classes = np.nonzero(counts)
     own = counts[nodes, classes] / totals[nodes]
     inherited = counts[parents[nodes], classes] / totals[parents[nodes]]
     divergence = np.bincount(nodes, own * np.log(own / inherited), len(counts))
-    freedom = np.maximum(np.count_nonzero(counts, axis=1) - 1, 1)[parents]
-    retained = (
-        (totals >= max(settings.min_count, settings.min_probability * totals[ROOT]))
-        & (divergence >= settings.min_divergence)
-        & (2 * totals * divergence > freedom + settings.significance * np.sqrt(2 * freedom))
-    )
-    retained[ROOT] = True
+    retained = _diverges(totals, divergence, np.count_nonzero(counts, axis=1)[parents], settings)
+    retained[[ROOT, *needed]] = True
     for _ in range(settings.max_depth):
         retained[parents[retained]] = True
     return retained

@@ -53,7 +53,7 @@ class PlainTree:
         seen, freedom = own.total(), max(len(parent) - 1, 1)
         gain = sum(n * math.log(n / seen / (parent[k] / parent.total())) for k, n in own.items())
         return (
-            seen >= max(settings.min_count, settings.min_probability * self.classes[()].total())
+            seen >= settings.min_count
             and gain / seen >= settings.min_divergence
             and 2 * gain > freedom + settings.significance * math.sqrt(2 * freedom)
         )
@@ -108,6 +108,22 @@ def test_scores_equal_those_of_a_plainly_built_tree(spark, monkeypatch, most_par
         assert found[i].score == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("share", [0.05, 1.0])
+def test_a_telling_context_is_retained_however_small_its_share(spark, share):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices(["up", "down", "left"], k=200)) for _ in range(30)]
+    texts += ["blue moon rises"] * 12 + ["hurry up now"] * 12 + ["green tea"] * 4
+    settings = TreeSettings(min_probability=share)
+    found = by_id(score_documents(numbered(spark, texts), F.col("doc_id") % 5 > 0, settings))
+
+    tree = PlainTree([text for i, text in enumerate(texts) if i % 5], settings)
+    assert {("blue",), ("hurry", "up"), ("up",)} <= tree.states
+    assert not tree.diverges(("up",)) and ("green",) not in tree.states
+    for i, text in enumerate(texts):
+        events = histories(text, settings.max_depth)
+        assert found[i].score == pytest.approx(sum(tree.log_probability(*it) for it in events))
+
+
 def test_each_states_probabilities_add_up_to_one():
     classes = np.array([3, 3, 9, *range(CLASSES)])
     overall = np.array([50, 30, 400, *[0] * CLASSES])
