@@ -34,18 +34,23 @@ _BUCKET = ["signature", "partition"]
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """A chain is every ``distance``-th content word after an anchor, ``chain_length`` of them."""
+    """A chain is every ``distance``-th content word after an anchor, ``chain_length`` of them.
+
+    A run of ``long_run`` words without an anchor is longer than is usual in prose or in a banner.
+    """
 
     anchors: tuple[str, ...] = COMMON_WORDS
     distance: int = 1
     chain_length: int = 2
+    long_run: int = 16
 
     def signatures(self, text: Column) -> Column:
         """The sorted, distinct signature hashes of a non-null text.
 
         Words are runs of letters and digits in lower case. The start of the text is an anchor too,
-        and a chain that meets the end is cut short. In a text without any anchor word, such as one
-        in another language, every word begins a chain. A text without words has no signature.
+        and a chain that meets the end is cut short. In each long run without an anchor word, such
+        as a list or a passage in another language, every word begins a chain; so it does in a
+        shorter run that is the whole text. A text without words has no signature.
         """
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
         return F.sort_array(F.array_distinct(let(words, self._of_words)))
@@ -67,9 +72,20 @@ class SpotSigs:
 
         # The n-th spot has n anchors before it, so the rest of the words before it are content.
         anchored = F.transform(spots, lambda place, n: signature(words[place], place - n))
-        starts = integers(F.lit(0), F.when(F.size(spots) > 0, 1).otherwise(F.size(content)))
+        starts = self._unanchored_starts(spots, F.size(content))
         return F.concat(anchored, F.transform(starts, lambda first: signature(F.lit(""), first)))
 
+    def _unanchored_starts(self, spots: Column, n_content: Column) -> Column:
+        """The places among the content words at which a chain begins without an anchor word."""
+
+        def of_run(start: Column, end: Column) -> Column:
+            return F.when(end - start >= self.long_run, integers(start, end)).otherwise(F.array())
+
+        first, edges = F.array(F.lit(0)), F.transform(spots, lambda place, n: place - n)
+        runs = F.zip_with(F.concat(first, edges), F.array_append(edges, n_content), of_run)
+        starts = F.concat(first, F.flatten(runs))
+        return F.when(F.size(spots) > 0, starts).otherwise(integers(F.lit(0), n_content))
+
 
 def fingerprint(docs: DataFrame, scheme: SpotSigs = SpotSigs()) -> DataFrame:
     """Add the ``signatures`` of ``text`` and, as a string, its ``fingerprint``.

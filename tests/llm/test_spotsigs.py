@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 import regex
@@ -23,7 +23,11 @@ def chains(text, scheme=SpotSigs()):
         return (anchor, *content[scheme.distance - 1 :: scheme.distance][: scheme.chain_length])
 
     spots = {chain(word, words[n + 1 :]) for n, word in enumerate(words) if word in scheme.anchors}
-    return spots | {chain("", words[n:]) for n in range(1 if spots else len(words))}
+    starts = [*range(1 if spots else len(words))]
+    for is_anchor, run in groupby(range(len(words)), lambda n: words[n] in scheme.anchors):
+        if not is_anchor and len(places := list(run)) >= scheme.long_run:
+            starts += places
+    return spots | {chain("", words[n:]) for n in starts}
 
 
 def jaccard(a, b):
@@ -60,6 +64,20 @@ def test_likeness_is_the_jaccard_of_the_chains(spark, scheme):
     assert "Python" not in physical_plan(found)
 
 
+def test_a_long_run_gives_chains_whatever_the_rest_of_the_text_holds(spark):
+    def listing(name, length):
+        return " ".join(f"{name}{n}" for n in range(length))
+
+    items, banner = listing("item", 200), "Welcome to the home of the best lists"
+    texts = [items, f"{items} and more", f"{banner} {items}", f"{banner} {listing('part', 200)}"]
+    texts += [f"the {listing('item', length)} of ours" for length in (15, 16)]
+    found = by_id(spotsigs.fingerprint(numbered(spark, texts)))
+    bare, one_anchor, framed, other, short, long = (set(found[n].signatures) for n in range(6))
+    assert jaccard(bare, one_anchor) > 0.95 and jaccard(bare, framed) > 0.95
+    assert jaccard(framed, other) < 0.05
+    assert (len(short), len(long)) == (3, 18)
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     docs = numbered(spark, ["the cat sat", "the cat sat", "a dog", None])
     found = by_id(spotsigs.fingerprint(docs))
