@@ -30,7 +30,7 @@ class Pattern(NamedTuple):
 class LexiconAutomaton:
     """Finds the patterns that words match. The first ``exact_prefix`` characters allow no edit."""
 
-    def __init__(self, patterns: list[Pattern], alphabet: Alphabet, exact_prefix: int = 1):
+    def __init__(self, patterns: list[Pattern], alphabet: Alphabet, exact_prefix: int = 0):
         self._labels = 2 * alphabet.size
         self._children: list[dict[int, int]] = [{}]
         self._editable = [exact_prefix == 0]

@@ -20,6 +20,13 @@ INSULTS = """
     slut stupid trash vermin whore worthless
 """.split()
 
+# Everyday words within reach of those insults. A corpus's own are learnt.
+HARMLESS = """
+    aitch apathetic bathetic blown boron boronic brash chore closer crash ditch flown hitch howard
+    itch laser loner looser loses lover lower mirthless pitch poser pucker rash shore sucker
+    toothless toward tucker witch
+""".split()
+
 # Characters that are typed for letters to get past filters.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 # Cyrillic and then Greek letters, with the Latin ones that they look like.
@@ -59,12 +66,17 @@ _QUOTATION = re.compile(
 
 
 class Term(NamedTuple):
-    """What a word counts for, from 0 to 1, if it is this term and if it is a misspelling of it."""
+    """What a word counts for, from 0 to 1, if it is this term and if it is a misspelling of it.
+
+    A word with another first letter is more often just another word, so it counts for only
+    ``first_letter_share`` of a misspelling.
+    """
 
     spelling: str
     weight: float = 1.0
     misspelt_weight: float = 0.8
     is_stem: bool = False
+    first_letter_share: float = 0.6
 
     @property
     def pattern(self) -> Pattern:
@@ -77,7 +89,7 @@ class Lexicon:
     """Terms, ``harmless`` words that only look like misspellings, and the words of a window."""
 
     terms: tuple[Term, ...] = tuple(map(Term, INSULTS))
-    harmless: frozenset[str] = frozenset({"lower", "lover", "loner", "loses", "looser", "laser"})
+    harmless: frozenset[str] = frozenset(HARMLESS)
     window: int = 4
 
     def hits(self, texts: pa.Array) -> pa.Array:
@@ -103,17 +115,31 @@ class Lexicon:
             following = np.searchsorted(words.starts, words.ends[word])
             after = spelt(following, min(following + self.window, words.offsets[text + 1]))
             context = _context_score(quoted, before, after)
-            hits[text].append((start, end, *self._best(found), quoted, context))
+            best = self._best(joined[words.starts[word]], found)
+            hit = (start, end, *best, quoted, context)
+            if hits[text] and hits[text][-1][1] == end:
+                # Spaced letters are read twice; the nearer and then the heavier reading counts.
+                hit = min(hits[text].pop(), hit, key=lambda it: (it[3], -it[4]))
+            hits[text].append(hit)
         columns = [np.diff(words.offsets), pa.array(hits, pa.list_(_HIT))]
         return pa.StructArray.from_arrays(columns, ["n_words", "hits"])
 
-    def _best(self, found: dict[int, int]) -> tuple[str, int, float]:
+    def begin_alike(self, word: str, spelling: str) -> bool:
+        """Whether two words have the same first letter, in either case or as a look-alike."""
+        return self._alphabet.spell(word[0]) == self._alphabet.spell(spelling[0])
+
+    def _best(self, initial: str, found: dict[int, int]) -> tuple[str, int, float]:
         """The spelling, edits and weight of the nearest term, and of several the heaviest."""
         edits = min(found.values())
+
+        def weigh(term: Term) -> float:
+            if not edits:
+                return term.weight
+            share = 1 if self.begin_alike(initial, term.spelling) else term.first_letter_share
+            return share * term.misspelt_weight / edits
+
         terms = [self.terms[number] for number, distance in found.items() if distance == edits]
-        weight, spelling = max(
-            (it.misspelt_weight / edits if edits else it.weight, it.spelling) for it in terms
-        )
+        weight, spelling = max((weigh(term), term.spelling) for term in terms)
         return spelling, edits, weight
 
     @cached_property

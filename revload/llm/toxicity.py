@@ -203,7 +203,8 @@ def _excuse_neighbours(words: DataFrame, lexicon: Lexicon, max_harmless: int) ->
     """List the words of clean texts that would pass for misspellings.
 
     The more of them a term has that were seen just once, the more are still unseen, so the less
-    an unknown neighbour of that term counts.
+    an unknown neighbour of that term counts. Those with another first letter lower only the weight
+    of their own kind.
     """
     innocent = words.where(F.col("clean") > F.col("toxic")).withColumnRenamed("word", "text")
     neighbours = (
@@ -214,9 +215,14 @@ def _excuse_neighbours(words: DataFrame, lexicon: Lexicon, max_harmless: int) ->
         .limit(max_harmless)
         .collect()
     )
-    unseen = Counter(row.term for row in neighbours if row.clean == 1)
+    unseen = Counter(
+        (row.term, lexicon.begin_alike(row.text, row.term)) for row in neighbours if row.clean == 1
+    )
     terms = [
-        term._replace(misspelt_weight=term.misspelt_weight / (1 + unseen[term.spelling]))
+        term._replace(
+            misspelt_weight=term.misspelt_weight / (1 + unseen[term.spelling, True]),
+            first_letter_share=term.first_letter_share / (1 + unseen[term.spelling, False]),
+        )
         for term in lexicon.terms
     ]
     harmless = lexicon.harmless | {row.text for row in neighbours}

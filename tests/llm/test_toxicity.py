@@ -90,6 +90,30 @@ def test_disguises_cost_no_edit(word, term, edits):
     assert hit["context"] == ADDRESSED
 
 
+# These misspellings are made up for the test.
+@pytest.mark.parametrize(
+    ("word", "term"),
+    [
+        ("!diot", "idiot"),
+        ("ldiot", "idiot"),
+        ("tsupid", "stupid"),
+        ("vorthless", "worthless"),
+        ("1oser", "loser"),
+        ("xmoron", "moron"),
+    ],
+)
+def test_an_edit_of_the_first_letter_is_a_lighter_hit(word, term):
+    [hit], [usual] = hits_in(f"so {word}"), hits_in("so 1doit")
+    assert (hit["term"], hit["edits"]) == (term, 1)
+    assert 0 < hit["weight"] < usual["weight"]
+
+
+def test_abuse_through_first_letters_alone_is_rejected(spark):
+    # This abuse is made up for the test.
+    docs = numbered(spark, ["you tsupid, vorthless ldiot", "you pitch closer toward the shore"])
+    assert sorted(by_id(toxicity.drop_toxic(docs))) == [1]
+
+
 def test_no_disguise_reaches_from_one_text_into_the_next():
     texts = ["s c", " u m", "scumm", "mm", "", "a b c d e", "s" * 10**6, "s " * 10**5]
     assert not any(found["hits"] for found in Lexicon().hits(pa.array(texts)).to_pylist())
