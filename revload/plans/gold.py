@@ -73,15 +73,17 @@ def build_months(
     as_of: date,
     rules: SpikeRules,
     only: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The fact as if the calendar held just these months, for all companies or ``only`` some.
 
     Spark picks those out before it combines the tickets if they are broadcast, and after if not.
+    The companies are dealt over ``tasks`` partitions, or over as many as Spark chooses.
     """
     parts = [silver.companies, _activity(silver, months, as_of, rules)]
     if only is not None:
         parts = [rows.join(only, "company_id", "left_semi") for rows in parts]
-    return _fill_months(*parts, months, rules)
+    return _fill_months(*parts, months, rules, tasks)
 
 
 def store_fact(
@@ -178,7 +180,11 @@ def _activity(silver: Silver, months: MonthRange, as_of: date, rules: SpikeRules
 
 
 def _fill_months(
-    companies: DataFrame, active: DataFrame, months: MonthRange, rules: SpikeRules
+    companies: DataFrame,
+    active: DataFrame,
+    months: MonthRange,
+    rules: SpikeRules,
+    tasks: int | None,
 ) -> DataFrame:
     """Turn :func:`_activity` into the fact rows of the given companies.
 
@@ -187,24 +193,23 @@ def _fill_months(
     """
     opening = F.struct("company_name", "industry").alias("company")
     timeline = companies.select("company_id", opening, F.lit(months.first - 1).alias("at"))
+    timeline = timeline.unionByName(active, allowMissingColumns=True)
+    if tasks:
+        timeline = timeline.repartition(tasks, "company_id")
     in_order = Window.partitionBy("company_id").orderBy("at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     at, month = F.col("at"), F.col("month")
     adjoins = F.lag("at").over(in_order) == at - 1
-    stretches = (
-        timeline.unionByName(active, allowMissingColumns=True)
-        .select(
-            "company_id",
-            "at",
-            "high",
-            "load",
-            F.nth_value("company", 1).over(so_far).alias("company"),
-            F.sum("step").over(so_far).alias("mrr"),
-            F.when(adjoins, F.lag("high").over(in_order)).alias("high_before"),
-            (F.lead("at", default=months.last + 1).over(in_order) - 1).alias("until"),
-        )
-        .where(F.col("company").isNotNull())
-    )
+    stretches = timeline.select(
+        "company_id",
+        "at",
+        "high",
+        "load",
+        F.nth_value("company", 1).over(so_far).alias("company"),
+        F.sum("step").over(so_far).alias("mrr"),
+        F.when(adjoins, F.lag("high").over(in_order)).alias("high_before"),
+        (F.lead("at", default=months.last + 1).over(in_order) - 1).alias("until"),
+    ).where(F.col("company").isNotNull())
     previous = F.when(month == at, F.col("high_before")).when(month == at + 1, F.col("high"))
     dense = (
         stretches.withColumn("month", F.explode(F.sequence("at", "until")))

@@ -8,8 +8,9 @@ fact that is stored by month, the closed months that no change reaches are neith
 """
 
 import logging
+import math
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial, reduce
 from operator import or_
@@ -39,6 +40,8 @@ from revload.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+COMPANY_MONTHS_PER_TASK = 500_000
+
 _NO_MONTHS = MonthRange(0, -1)
 
 
@@ -50,6 +53,7 @@ class Edition:
     months: MonthRange
     as_of: date
     rules: gold.SpikeRules = gold.STANDARD_RULES
+    tasks: int | None = None
 
     def closed_since(self, months: MonthRange, as_of: date) -> MonthRange:
         """The months in which just changes tell it from a fact of that calendar and date."""
@@ -61,7 +65,8 @@ class Edition:
         """Some months. The month before is built along, since the first is compared with it."""
         first = max(wanted.first - 1, self.months.first)
         built = MonthRange(first, wanted.last) if wanted else _NO_MONTHS
-        rows = gold.build_months(self.silver(built), built, self.as_of, self.rules, only)
+        silver = self.silver(built)
+        rows = gold.build_months(silver, built, self.as_of, self.rules, only, self.tasks)
         return rows.where(wanted.holds_month(F.col("metric_month")))
 
     def build_outside(self, closed: MonthRange, through: int) -> list[DataFrame]:
@@ -133,7 +138,9 @@ def feed_restatements(
     new, touched = with_feeds(silver, changes, as_of)
     closed, through = new.closed_since(old.months, old.as_of), number_of_month(reported_as_of)
     restated = _restated(materialize(touched), closed)
-    sides = (stack(it.build(*restated), *it.build_outside(closed, through)) for it in (old, new))
+    tasks = _comparison_tasks(new, old.months, closed, through, *restated)
+    editions = (replace(it, tasks=tasks) for it in (old, new))
+    sides = (stack(it.build(*restated), *it.build_outside(closed, through)) for it in editions)
     return restatements(*sides, reported_as_of)
 
 
@@ -147,11 +154,14 @@ def stored_restatements(lake: Lakehouse, changes: Feeds, as_of: date) -> DataFra
     closed, by_merges = _changed_since(lake, stored, new)
     reached, companies = _restated(materialize(stack(by_feeds, by_merges)), closed)
     fact, month, reported_as_of = table.read(), F.col("metric_month"), gold.as_of_date(stored)
+    through = number_of_month(reported_as_of)
+    tasks = _comparison_tasks(new, gold.months_of(stored), closed, through, reached, companies)
+    new = replace(new, tasks=tasks)
     reported = stack(
         fact.where(reached.holds_month(month)).join(companies, "company_id", "left_semi"),
         fact.where(~closed.holds_month(month)),
-    )
-    outside = new.build_outside(closed, number_of_month(reported_as_of))
+    ).repartition(tasks, "company_id")
+    outside = new.build_outside(closed, through)
     return restatements(reported, stack(new.build(reached, companies), *outside), reported_as_of)
 
 
@@ -222,5 +232,27 @@ def _restated(touched: DataFrame, closed: MonthRange) -> tuple[MonthRange, DataF
     return reached, F.broadcast(companies) if fits else companies
 
 
+def _comparison_tasks(
+    new: Edition,
+    reported: MonthRange,
+    closed: MonthRange,
+    through: int,
+    reached: MonthRange,
+    restated: DataFrame,
+) -> int:
+    """Enough tasks for each to compare about ``COMPANY_MONTHS_PER_TASK`` at most.
+
+    A task holds its company months in memory. Spark would size it by the bytes that are shuffled,
+    which are those of the sparse activity, before the months in between are generated.
+    """
+    companies = restated.agg(F.approx_count_distinct("company_id")).first()[0]
+    company_months = companies * len(_numbers(reached))
+    not_closed = (_numbers(reported) | _numbers(new.months)) - _numbers(closed)
+    if outside := sum(month <= through for month in not_closed):
+        company_months += new.silver(_NO_MONTHS).companies.count() * outside
+    cores = restated.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(company_months / COMPANY_MONTHS_PER_TASK))
+
+
 def _any_nonzero(columns: list[str]) -> Column:
     return reduce(or_, [F.col(name) != 0 for name in columns])

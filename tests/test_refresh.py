@@ -1,8 +1,10 @@
 """Merges, refreshes and rebuilds end in the same tables however they are cut up or interrupted."""
 
 import itertools
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from revload.operators import joins
 from revload.plans import gold, rebuild, refresh, silver, upsert
@@ -116,6 +118,40 @@ def test_a_refresh_equals_building_anew_as_foretold(spark, lake, caplog, case, c
     assert refresh.refresh(lake, feeds, JULY) == refreshed
 
 
+@pytest.mark.parametrize(
+    ("amount", "since", "months", "gain"),
+    [(12, "2026-03-01", (3, 4, 5, 6), 2), (10, "2026-01-01", (1, 2), 10)],
+    ids=["repriced", "backdated to before the calendar"],
+)
+def test_restatements_take_more_tasks_rather_than_larger_ones(
+    spark, lake, monkeypatch, amount, since, months, gain
+):
+    monkeypatch.setattr(refresh, "COMPANY_MONTHS_PER_TASK", 100, raising=False)
+    names = [f"C-{number:03}" for number in range(800)]
+    book = dumps(
+        spark,
+        [company(name) for name in names],
+        [subscription(name, name, 10, "2026-03-01") for name in names],
+    )
+    changed = [change(n, subscription(name, name, amount, since)) for n, name in enumerate(names)]
+    feeds = change_feeds(spark, subscriptions=changed)
+    silver.store_layer(lake, book, JUNE)
+    gold.store_fact(lake, JUNE)
+    expected = [
+        (name, day(f"2026-0{month}-01"), gain, 0, 0, False, False)
+        for name in names
+        for month in months
+    ]
+
+    for report in (
+        refresh.feed_restatements(silver.read_layer(lake), feeds, JUNE, JULY),
+        refresh.stored_restatements(lake, feeds, JULY),
+    ):
+        rows = rows_of(report.withColumn("task", F.spark_partition_id()))
+        assert [row[:-1] for row in rows] == expected
+        assert max(Counter(row[-1] for row in rows).values()) <= 200
+
+
 @pytest.mark.parametrize("case", FEEDS)
 def test_a_fact_stored_by_month_is_refreshed_alike(spark, lake, case):
     feeds = change_feeds(spark, **FEEDS[case])
