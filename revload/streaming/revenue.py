@@ -12,9 +12,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from revload.functions.dates import first_of_month, number_of_month
 from revload.operators.merge import VERSION, versioned
 from revload.plans.measures import MRR_TYPE, with_billed_months
-from revload.sources.lakehouse import Lakehouse
+from revload.sources.lakehouse import Lakehouse, UnsuitableTableError
 from revload.streaming.sinks import BEFORE_FIRST_BATCH, LiveTable, once_per_batch
 
+SUBSCRIPTIONS_PER_SHARD = 256
+# Leaves room for a book that starts small and grows through its feed.
+LEAST_SHARDS = 1024
+
 _NEVER_CHANGED = -(2**63)
 _ENTRY = f"company_id string, subscriptions long, mrr {MRR_TYPE}"
 
@@ -23,8 +27,11 @@ class MonthlyRevenue:
     """The live table ``totals``, whose log holds each company's opening revenue and its shifts.
 
     The stream's keyed state holds what each subscription bills in the month. A change takes that
-    back and adds what it bills now, so a batch reads only its own changes and their state, and
-    writes only the companies concerned.
+    back and adds what it bills now, so a batch writes only the companies concerned.
+
+    Spark calls Python once per state key, which costs far more than the work on a subscription.
+    So the key is a shard of subscriptions, by the hash of their id, and a batch reads only its own
+    changes and their shards. The number of shards is fixed when the job first starts.
     """
 
     def __init__(self, lake: Lakehouse, month: date):
@@ -45,9 +52,14 @@ class MonthlyRevenue:
         """
         if self.totals.log.state() is None:
             self._open(subscriptions)
+        shards = self._opening.stored_state().notes.get("shards")
+        if shards is None:
+            raise UnsuitableTableError(
+                f"the state of {self.totals.log.name} has no shards; start it in a new lakehouse"
+            )
         changed = self._billing(changes.withColumnRenamed("change_id", VERSION))
         opening = self._opening.read_stream().withColumn("is_change", F.lit(False))
-        shifts = _shifts(changed.withColumn("is_change", F.lit(True)).unionByName(opening))
+        shifts = _shifts(changed.withColumn("is_change", F.lit(True)).unionByName(opening), shards)
 
         def store(batch: DataFrame, batch_id: int) -> None:
             self.totals.apply(_summed(batch, "company_id").dropna(), batch_id)
@@ -58,7 +70,9 @@ class MonthlyRevenue:
         billed = self._billing(versioned(subscriptions)).where(
             F.col("company_id").isNotNull() | (F.col("version") > _NEVER_CHANGED)
         )
-        self._opening.overwrite(_summed(billed, "subscription_id", "version", "company_id"))
+        shards = max(LEAST_SHARDS, billed.count() // SUBSCRIPTIONS_PER_SHARD)
+        entries = _summed(billed, "subscription_id", "version", "company_id")
+        self._opening.overwrite(entries, shards=shards)
         totals = _summed(self._opening.read_folder(), "company_id").dropna()
         self.totals.apply(totals, BEFORE_FIRST_BATCH)
 
@@ -74,28 +88,33 @@ class MonthlyRevenue:
         )
 
 
-def _shifts(billing: DataFrame) -> DataFrame:
+def _shifts(billing: DataFrame, shards: int) -> DataFrame:
     """For each subscription's newest change so far: what it billed before, negated, and now."""
 
     # Being local, this is sent to the executors whole, so they need not have the package.
     def advance(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        version, billed = state.get if state.exists else (_NEVER_CHANGED, [])
-        newest, now = _NEVER_CHANGED, None
+        billed = list(state.get[0]) if state.exists else []
+        newest, now = {}, {}
         for rows in batches:
-            for _, number, *entry, is_change in rows.to_numpy().tolist():
+            for _, key, version, *entry, is_change in rows.to_numpy().tolist():
                 if not is_change:
-                    version = max(version, number)
-                    billed.append(tuple(entry))
-                elif number > newest:
-                    newest, now = number, tuple(entry)
-        if newest > version:
-            entries = [now, *((company, -count, -mrr) for company, count, mrr in billed)]
+                    billed.append((key, version, *entry))
+                elif version > newest.get(key, _NEVER_CHANGED):
+                    newest[key], now[key] = version, entry
+        for key, version, *_ in billed:
+            if key in now and version >= newest[key]:
+                del now[key]
+        if now:
+            replaced = (row[2:] for row in billed if row[0] in now)
+            entries = [*now.values(), *([company, -n, -mrr] for company, n, mrr in replaced)]
             yield pd.DataFrame(entries, columns=["company_id", "subscriptions", "mrr"])
-            version, billed = newest, [now]
-        state.update((version, billed))
+            billed = [row for row in billed if row[0] not in now]
+            billed += [(key, newest[key], *entry) for key, entry in now.items()]
+        state.update((billed,))
 
-    kept = f"version long, billed array<struct<{_ENTRY}>>"
-    return billing.groupBy("subscription_id").applyInPandasWithState(
+    kept = f"billed array<struct<subscription_id string, version long, {_ENTRY}>>"
+    sharded = billing.select(F.pmod(F.xxhash64("subscription_id"), shards).alias("shard"), "*")
+    return sharded.groupBy("shard").applyInPandasWithState(
         advance, _ENTRY, kept, "update", GroupStateTimeout.NoTimeout
     )
 

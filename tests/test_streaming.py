@@ -8,6 +8,7 @@ import pytest
 
 from revload.plans.silver import clean_companies
 from revload.schemas import SUBSCRIPTIONS, TICKETS
+from revload.sources.lakehouse import UnsuitableTableError
 from revload.streaming import tickets as jobs
 from revload.streaming.inbox import catch_up, read_inbox, replay
 from revload.streaming.revenue import MonthlyRevenue
@@ -148,6 +149,62 @@ def test_revenue_follows_subscriptions_that_move_and_end(spark, lake, deliver, s
     assert rows_of(revenue.totals.read()) == [("B", 1, 20), ("C", 1, 0)]
 
 
+def test_many_subscriptions_share_few_state_keys(spark, lake, deliver, monkeypatch, tmp_path):
+    monkeypatch.setattr("revload.streaming.revenue.LEAST_SHARDS", 1, raising=False)
+    opening = [subscription(f"S-{n}", "A", 10, "2026-01-01") for n in range(1024)]
+    revenue = MonthlyRevenue(lake, JULY)
+    job = partial(revenue.keep_current, dumps(spark, subscriptions=opening).subscriptions)
+    moved = [change(n, subscription(f"S-{n}", "B", 7, "2026-01-01")) for n in range(100)]
+    inbox, schema = str(tmp_path / "inbox"), SUBSCRIPTIONS.change_schema
+
+    deliver(job, schema, *moved[:60])
+    monkeypatch.setattr("revload.streaming.revenue.LEAST_SHARDS", 9)
+    frame(spark, schema, moved[40:]).write.parquet(inbox, mode="append")
+    restarted = job(read_inbox(spark, inbox, schema)).trigger(availableNow=True).start()
+    restarted.awaitTermination()
+
+    assert rows_of(revenue.totals.read()) == [("A", 924, 9240), ("B", 100, 700)]
+    assert restarted.lastProgress.stateOperators[0].numRowsTotal == 4
+
+
+def test_subscriptions_in_one_shard_keep_their_own_versions(spark, lake, deliver, monkeypatch):
+    monkeypatch.setattr("revload.streaming.revenue.LEAST_SHARDS", 1, raising=False)
+    late = 2**62
+    opening = [
+        (*subscription("S-1", "A", 10, "2026-01-01"), None),
+        (*subscription("S-1", "B", 20, "2026-01-01"), None),
+        (*subscription("S-2", "B", 5, "2026-01-01"), late),
+        (*subscription("S-3", "C", 5, "2026-01-01", "2026-02-01"), 8),
+    ]
+    merged = frame(spark, f"{SUBSCRIPTIONS.schema.toDDL()}, last_change_id long", opening)
+    revenue = MonthlyRevenue(lake, JULY)
+    arrive = partial(deliver, partial(revenue.keep_current, merged), SUBSCRIPTIONS.change_schema)
+
+    arrive(
+        change(3, subscription("S-1", "B", 1, "2026-01-01")),
+        change(2, subscription("S-1", "A", 99, "2026-01-01")),
+        change(7, subscription("S-2", "A", 99, "2026-01-01")),
+        change(9, subscription(None, "D", 4, "2026-01-01")),
+    )
+    assert rows_of(revenue.totals.read()) == [("B", 2, 6), ("D", 1, 4)]
+    arrive(
+        change(6, subscription("S-3", "C", 99, "2026-01-01")),
+        change(late + 1, subscription("S-2", "A", 2, "2026-01-01")),
+        change(10, subscription(None, None, 4, "2026-01-01")),
+    )
+    assert rows_of(revenue.totals.read()) == [("A", 1, 2), ("B", 1, 1)]
+
+
+def test_revenue_state_without_shards_is_not_taken_up(spark, lake, deliver):
+    book = dumps(spark, subscriptions=[subscription("S-1", "A", 10, "2026-01-01")])
+    job = partial(MonthlyRevenue(lake, JULY).keep_current, book.subscriptions)
+    deliver(job, SUBSCRIPTIONS.change_schema, change(1, subscription("S-1", "A", 12, "2026-01-01")))
+    opening = lake.silver("mrr_2026_07_opening")
+    opening.overwrite(opening.read_folder())
+    with pytest.raises(UnsuitableTableError, match="has no shards"):
+        deliver(job, SUBSCRIPTIONS.change_schema)
+
+
 def test_a_replay_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark, lake):
     before = spark.conf.getAll
     arriving = frame(spark, TICKETS.schema, [high("2026-05-01")] * 40).repartition(1)
