@@ -163,6 +163,20 @@ def test_only_the_two_ratio_reports_read_a_legacy_fact(revload, output, books, c
         assert not output("report", name).isEmpty()
 
 
+@pytest.fixture
+def drops_its_views(spark):
+    """Temporary views are listed in every namespace, so later tests must not inherit them."""
+
+    def views():
+        return {view.viewName for view in spark.sql("SHOW VIEWS").collect() if view.isTemporary}
+
+    before = views()
+    yield
+    for name in views() - before:
+        spark.catalog.dropTempView(name)
+
+
+@pytest.mark.usefixtures("drops_its_views")
 def test_building_and_reporting_from_catalog_tables(spark, revload, output, tmp_path, capsys):
     paying = [subscription("S", name, 40, "2026-05-01") for name in "AB"]
     book = dumps(spark, [company("A"), company("B")], paying, [ticket("T", "A", "2026-06-01", 19)])
